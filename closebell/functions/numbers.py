@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from closebell.functions.sql_text import quoted
 
-_DECIMAL_TEXT = r"^\s*+[+-]?[0-9.]++(?:[eE][+-]?[0-9]++)?\s*+$"
-
 
 def is_finite(*columns: str) -> Column:
     """Whether all the columns hold a number that is neither NaN nor infinite."""
@@ -28,9 +26,13 @@ def log_if_positive(column: str) -> Column:
 
 
 def parse_number(text: str) -> Column:
-    """A decimal text as a double. Texts like ``N/A``, ``NaN`` or ``5d`` give null."""
+    """A decimal text as a double; null for any other text."""
     text = quoted(text)
-    return F.expr(f"IF({text} RLIKE r'{_DECIMAL_TEXT}', try_cast({text} AS DOUBLE), NULL)")
+    # A cast also takes NaN, Infinity and 5d, which end in a letter, and hexadecimal like 0x1p3.
+    is_decimal = f"""
+        right(rtrim({text}), 1) BETWEEN '.' AND '9'
+        AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"""
+    return F.expr(f"IF({is_decimal}, try_cast({text} AS DOUBLE), NULL)")
 
 
 def median_of_sorted(values: str) -> Column:

@@ -102,5 +102,5 @@ def _expectations(days: DataFrame) -> DataFrame:
 def _middle_of_three(column: str, direction: int) -> Column:
     """The median of the three nearest values on one side, or the nearest if there are fewer."""
     first, second, third = (F.lag(column, direction * step).over(by_day()) for step in (1, 2, 3))
-    middle = first + second + third - F.least(first, second, third) - F.greatest(first, second, third)
-    return F.coalesce(middle, first, second, third)
+    extremes = F.least(first, second, third) + F.greatest(first, second, third)
+    return F.coalesce(first + second + third - extremes, first, second, third)

@@ -58,7 +58,7 @@ def examples(records: DataFrame) -> DataFrame:
 
 
 def with_verdicts(deliveries: DataFrame, reviews: DataFrame, cutoff: date | str) -> DataFrame:
-    """Add ``is_bad`` and ``review_set``: ``train`` before ``cutoff``, then ``test``, or ``none``."""
+    """Add ``is_bad`` and ``review_set``: train before ``cutoff``, then test, or else none."""
     review_set = (
         F.when(F.isnull("reviewed_at"), "none")
         .when(F.col("reviewed_at") < midnight(cutoff), "train")

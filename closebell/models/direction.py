@@ -54,7 +54,8 @@ def examples(bars: DataFrame) -> DataFrame:
 
 def fit(days: DataFrame, cutoff: date | str) -> LinearModel:
     """Learn from the ``examples`` whose outcome was known before ``cutoff``."""
-    return fit_logistic(days.where(F.col("next_day") < as_date(cutoff)), list(FEATURES), "actual_up")
+    known = days.where(F.col("next_day") < as_date(cutoff))
+    return fit_logistic(known, list(FEATURES), "actual_up")
 
 
 def score(days: DataFrame, model: LinearModel) -> DataFrame:

@@ -9,7 +9,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.sources.parquet import materialize
+
 _REGULARISATION = 1e-3
+_FEATURE_STEP = 0.05
 _SCORE_BINS = 10_000
 
 
@@ -30,35 +33,43 @@ class LinearModel:
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """A model of the log odds of a boolean label."""
-    return _fit(LogisticRegression(regParam=_REGULARISATION), examples, features, label)
+    estimator = LogisticRegression(regParam=_REGULARISATION, tol=1e-4)
+    return _fit(estimator, _cells(examples, features, label, label), features)
 
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """A model of a numeric label."""
     estimator = LinearRegression(regParam=_REGULARISATION, solver="normal")
-    return _fit(estimator, examples, features, label)
+    return _fit(estimator, _cells(examples, features, label), features)
+
+
+def _cells(examples: DataFrame, features: Sequence[str], label: str, *apart: str) -> DataFrame:
+    """Examples with nearly equal features as one weighted row, with their mean label.
+
+    All features have a bounded range, so the passes of a fit stop growing with the data.
+    """
+    snapped = (f"rint({name} / {_FEATURE_STEP}D) * {_FEATURE_STEP}D AS {name}" for name in features)
+    return materialize(
+        examples.groupBy(*map(F.expr, snapped), *apart).agg(
+            F.expr(f"avg(double({label})) AS label"), F.expr("double(count(*)) AS weight")
+        )
+    )
 
 
 def _fit(
-    estimator: LogisticRegression | LinearRegression,
-    examples: DataFrame,
-    features: Sequence[str],
-    label: str,
+    estimator: LogisticRegression | LinearRegression, cells: DataFrame, features: Sequence[str]
 ) -> LinearModel:
     # Two light rows with the labels 0 and 1 act as a prior, so that a fit is defined even when
     # there are no examples or all have the same label.
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr(
+    prior = cells.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {len(features)}) AS features", "double(id) AS label", "0.01D AS weight"
     )
-    training = examples.selectExpr(
-        f"CAST(array({', '.join(features)}) AS array<double>) AS features",
-        f"double({label}) AS label",
-        "1D AS weight",
-    ).unionByName(prior)
+    training = cells.selectExpr(f"array({', '.join(features)}) AS features", "label", "weight")
     fitted = estimator.setWeightCol("weight").fit(
-        training.withColumn("features", array_to_vector("features"))
+        training.unionByName(prior).withColumn("features", array_to_vector("features"))
     )
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:

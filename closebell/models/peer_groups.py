@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.numbers import is_finite
 from closebell.operators.quantiles import quantile, rank_values
+from closebell.operators.skew import HotKeys
 
 MEASURES = {"typical_range": "(high - low) / close", "typical_log_volume": "log1p(volume)"}
 
@@ -41,27 +42,19 @@ class PeerModel:
 
 
 def profiles(bars: DataFrame, tickers: DataFrame, min_bars: int = 20) -> DataFrame:
-    """The exact median of each of ``MEASURES`` for every ticker with enough distinct, sound bars."""
+    """The exact medians of the ``MEASURES`` for each ticker with enough distinct, sound bars."""
     sound = bars.where(is_finite("high", "low", "close", "volume")).where(
         "close > 0 AND high >= low AND volume >= 0"
     )
-    values = sound.distinct().selectExpr(
-        "symbol", f"posexplode(array({', '.join(MEASURES.values())})) AS (measure, value)"
-    )
-    return (
-        rank_values(values, ["symbol", "measure"], "value")
-        .where(F.col("group_weight") >= min_bars)
-        .groupBy("symbol", "measure")
-        .agg(quantile("value", 0.5).alias("median"))
-        .groupBy("symbol")
-        .agg(
-            *(
-                F.expr(f"max(IF(measure = {place}, median, NULL)) AS {name}")
-                for place, name in enumerate(MEASURES)
-            )
-        )
-        .join(tickers.select("symbol"), "symbol")
-    )
+    hot = HotKeys.find(bars, ["symbol"])
+    symbols = tickers.select("symbol")
+    for name, formula in MEASURES.items():
+        # Known not to be null, a value needs no filter, so all measures reuse one shuffle.
+        values = sound.distinct().selectExpr("symbol", f"coalesce({formula}, 0) AS value")
+        ranked = rank_values(values, ["symbol"], "value", hot).where(f"group_weight >= {min_bars}")
+        medians = ranked.groupBy("symbol").agg(quantile("value", 0.5).alias(name))
+        symbols = symbols.join(medians, "symbol")
+    return symbols
 
 
 def fit(symbols: DataFrame, groups: int = 4) -> PeerModel:

@@ -1,12 +1,14 @@
 """Proposing a quality suite from past rows.
 
-Past data is dirty too, so a rule is proposed if nearly all past rows keep it. One profiling scan
-picks the candidates, and the rules themselves then measure them exactly.
+Past data is dirty too, so a rule is proposed if nearly all past rows keep it, with a tolerance of
+about twice the share that broke it. A profile picks the candidates, and one run of all of them
+then measures them exactly.
 """
 
 import itertools
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from closebell.quality.rules import (
     NotNull,
     OfType,
     RowCount,
-    Rule,
+    RowRule,
     UniqueKey,
 )
 from closebell.quality.stored import suite_table
@@ -37,19 +39,21 @@ from closebell.quality.suites import Suite
 
 # The share of past rows that may break a proposed rule. Keys get more room, because redelivered
 # rows are the most common fault of all.
-TOLERANCE = 0.05
-KEY_TOLERANCE = 0.15
+MAX_BREAKS = 0.05
+MAX_KEY_BREAKS = 0.15
 
 MAX_SET_SIZE = 20
 
 # Two columns are only compared if their typical values are within this factor of each other.
 _SAME_SCALE = 2.0
+# Columns with more possible combinations per row than this are unique by mere chance.
+_MAX_KEY_SPACE = 200
 _DISTINCT_ERROR = 0.02
 _KEY_TYPES = (StringType, IntegralType, DateType, TimestampType, TimestampNTZType)
 
 
 def split_by_time(table: DataFrame, moment: str, held_out: float) -> tuple[DataFrame, DataFrame]:
-    """The earlier rows, and the latest share ``held_out`` of them. Undated rows count as earlier."""
+    """The earlier or undated rows, and the latest ones, which are about ``held_out`` of all."""
     day = F.expr(f"floor(unix_seconds({quoted(moment)}) / 86400)")
     last_past_day = table.agg(F.percentile(day, 1 - held_out)).first()[0]
     is_recent = (day > last_past_day).eqNullSafe(True)
@@ -58,38 +62,25 @@ def split_by_time(table: DataFrame, moment: str, held_out: float) -> tuple[DataF
 
 def propose(past: DataFrame, name: str) -> Suite:
     """The null, type, key, pair and value-set rules that the past rows keep, or nearly keep."""
+    rules = [ColumnSet(past.columns), *itertools.starmap(OfType, past.dtypes)]
     profile = _Profile(past)
-    rules: list[Rule] = [
-        ColumnSet(past.columns),
-        *(OfType(column, type_name) for column, type_name in past.dtypes),
-    ]
     if profile.rows:
-        rules += [
-            RowCount(at_least=1),
+        candidates = [
             *(NotNull(column) for column in past.columns if profile.is_filled(column)),
-            *_pair_rules(past, profile),
+            *_pair_rules(profile),
             *_set_rules(past, profile),
             *_key_rules(past, profile),
         ]
+        rules += [RowCount(at_least=1), *_nearly_kept(past, candidates)]
     return Suite(name, rules)
 
 
-def backtest(suite: Suite, target_table: str, past: DataFrame, recent: DataFrame) -> DataFrame:
-    """The suite as a rule table, with how often past and held-out rows break each rule.
-
-    ``holds`` says that the held-out rows keep the rule within the tolerance it was proposed with.
-    """
-    declared = suite_table(past.sparkSession, suite, target_table)
-    before = run_suite(past, suite).selectExpr(
-        "ordinal AS rule_id", "unexpected_percent AS past_unexpected_percent"
+def backtest(suite: Suite, target_table: str, recent: DataFrame) -> DataFrame:
+    """The suite as a rule table, with how often held-out rows break each rule and if it holds."""
+    results = run_suite(recent, suite).selectExpr(
+        "ordinal AS rule_id", "unexpected_percent AS held_out_percent", "success AS holds"
     )
-    tolerance = f"IF(expectation_type = '{UniqueKey.kind}', {KEY_TOLERANCE}, {TOLERANCE})"
-    after = run_suite(recent, suite).selectExpr(
-        "ordinal AS rule_id",
-        "unexpected_percent AS held_out_unexpected_percent",
-        f"coalesce(unexpected_percent <= 100 * {tolerance}, success) AS holds",
-    )
-    return declared.join(before, "rule_id").join(after, "rule_id")
+    return suite_table(recent.sparkSession, suite, target_table).join(results, "rule_id")
 
 
 class _Profile:
@@ -110,9 +101,9 @@ class _Profile:
         return f"struct(count({value}) AS filled, {distinct} AS distinct, {size} AS log_size)"
 
     def is_filled(self, column: str) -> bool:
-        return self.columns[column].filled >= (1 - TOLERANCE) * self.rows
+        return self.columns[column].filled >= (1 - MAX_BREAKS) * self.rows
 
-    def filled_columns(self, types: type | tuple[type, ...]) -> list[str]:
+    def filled(self, types: type | tuple[type, ...]) -> list[str]:
         fitting = (name for name, found in self._types.items() if isinstance(found, types))
         return [name for name in fitting if self.is_filled(name)]
 
@@ -121,41 +112,41 @@ def _distinct_count(columns: Sequence[str]) -> str:
     return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(map(quoted, columns))}), 14))"
 
 
-def _pair_rules(past: DataFrame, profile: _Profile) -> list[Rule]:
-    sizes = {name: profile.columns[name].log_size for name in profile.filled_columns(FractionalType)}
-    candidates = [
-        GreaterThan(one, other)
-        for one, other in itertools.permutations(sizes, 2)
-        if None not in (sizes[one], sizes[other])
-        and abs(sizes[one] - sizes[other]) < math.log(_SAME_SCALE)
-    ]
-    return _nearly_kept(past, candidates, TOLERANCE)
+def _pair_rules(profile: _Profile) -> Iterator[RowRule]:
+    sizes = {name: profile.columns[name].log_size for name in profile.filled(FractionalType)}
+    sized = [name for name, size in sizes.items() if size is not None]
+    for one, other in itertools.permutations(sized, 2):
+        if abs(sizes[one] - sizes[other]) < math.log(_SAME_SCALE):
+            yield GreaterThan(one, other)
 
 
-def _set_rules(past: DataFrame, profile: _Profile) -> Iterator[Rule]:
-    for column in profile.filled_columns(StringType):
+def _set_rules(past: DataFrame, profile: _Profile) -> Iterator[RowRule]:
+    for column in profile.filled(StringType):
         if profile.columns[column].distinct <= MAX_SET_SIZE:
             values = past.select(quoted(column)).distinct().collect()
             yield InSet(column, [value for (value,) in values])
 
 
-def _key_rules(past: DataFrame, profile: _Profile) -> list[Rule]:
-    """Minimal keys of one or two columns. Only those that a sketch finds promising are counted."""
-    enough = (1 - KEY_TOLERANCE - _DISTINCT_ERROR) * profile.rows
-    distinct = {name: profile.columns[name].distinct for name in profile.filled_columns(_KEY_TYPES)}
-    keys = [(name,) for name, count in distinct.items() if count >= enough]
+def _key_rules(past: DataFrame, profile: _Profile) -> Iterator[RowRule]:
+    """Minimal keys of one or two columns that a sketch finds promising."""
+    enough = (1 - MAX_KEY_BREAKS - _DISTINCT_ERROR) * profile.rows
+    distinct = {name: profile.columns[name].distinct for name in profile.filled(_KEY_TYPES)}
+    yield from (UniqueKey([name]) for name, count in distinct.items() if count >= enough)
     pairs = [
-        pair
-        for pair in itertools.combinations(distinct, 2)
-        if max(map(distinct.get, pair)) < enough <= math.prod(map(distinct.get, pair))
+        (one, other)
+        for one, other in itertools.combinations(distinct, 2)
+        if max(distinct[one], distinct[other]) < enough
+        and enough <= distinct[one] * distinct[other] <= _MAX_KEY_SPACE * profile.rows
     ]
     if pairs:
         counts = past.selectExpr(*map(_distinct_count, pairs)).first()
-        keys += [pair for pair, count in zip(pairs, counts) if count >= enough]
-    return _nearly_kept(past, [UniqueKey(key) for key in keys], KEY_TOLERANCE)
+        yield from (UniqueKey(pair) for pair, count in zip(pairs, counts) if count >= enough)
 
 
-def _nearly_kept(past: DataFrame, candidates: list[Rule], tolerance: float) -> list[Rule]:
+def _nearly_kept(past: DataFrame, candidates: list[RowRule]) -> Iterator[RowRule]:
+    """The candidates that few rows break, each with a tolerance that leaves room for chance."""
     counts = count_breaks(past, dict(enumerate(candidates)), {})
-    kept = counts.where(f"unexpected_count <= {tolerance} * (element_count - missing_count)")
-    return [candidates[place] for place in sorted(row.ordinal for row in kept.collect())]
+    for rule, (_, rows, exempt, breaks) in zip(candidates, sorted(counts.collect())):
+        judged = max(rows - exempt, 1)
+        if breaks <= judged * (MAX_KEY_BREAKS if isinstance(rule, UniqueKey) else MAX_BREAKS):
+            yield replace(rule, tolerance=(2 * breaks + 3 * math.sqrt(breaks)) / judged)

@@ -36,7 +36,9 @@ class VolumeModel(LinearModel):
 def examples(bars: DataFrame) -> DataFrame:
     """Each symbol's volumes that have ``LOOKBACK_DAYS`` earlier ones, with their ``FEATURES``."""
     recent = F.collect_list(F.log("volume")).over(by_day().rowsBetween(-LOOKBACK_DAYS, -1))
-    excesses = {name: f"try_element_at(recent, -{lag}) - level" for lag, name in enumerate(FEATURES, 1)}
+    excesses = {
+        name: f"try_element_at(recent, -{lag}) - level" for lag, name in enumerate(FEATURES, 1)
+    }
     return (
         daily_series(bars, "volume")
         .withColumn("recent", recent)
@@ -55,7 +57,7 @@ def examples(bars: DataFrame) -> DataFrame:
 
 
 def fit(days: DataFrame, cutoff: date | str, coverage: float = 0.95) -> VolumeModel:
-    """Learn, from the ``examples`` before ``cutoff``, bounds that hold ``coverage`` of the volumes."""
+    """Learn bounds that hold ``coverage`` of the volumes from the days before ``cutoff``."""
     past = days.where(F.col("trade_date") < as_date(cutoff))
     centre = fit_least_squares(past.where(f"abs(excess) < {_MAX_EXCESS}"), FEATURES, "excess")
     tail = (1 - coverage) / 2
@@ -63,7 +65,8 @@ def fit(days: DataFrame, cutoff: date | str, coverage: float = 0.95) -> VolumeMo
         coarse_quantile("error", tail, 0.001), coarse_quantile("error", 1 - tail, 0.001)
     )
     learned = errors.first()
-    return VolumeModel(centre.intercept, centre.weights, *(_DEFAULT_ERRORS if None in learned else learned))
+    lower, upper = _DEFAULT_ERRORS if learned[0] is None else learned
+    return VolumeModel(centre.intercept, centre.weights, lower, upper)
 
 
 def check(days: DataFrame, model: VolumeModel) -> DataFrame:

@@ -7,15 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import (
+    as_date,
     assume_utc,
     instant,
     is_malformed_date,
     midnight,
     written_day,
 )
+from closebell.functions.evaluation import once
+from closebell.functions.numbers import parse_number
 from closebell.operators.ordering import first_per_key, sort_rows
 from closebell.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
+HAS_KEY = "date IS NOT NULL AND symbol IS NOT NULL"
+
 
 class IngestError(ValueError):
     """The input cannot be turned into a bar table."""
@@ -39,11 +44,17 @@ def to_bars(
     return records.select(
         _bar_date(types["date"], calendar_dates, strict).alias("date"),
         F.expr("string(symbol) AS symbol"),
-        *(F.expr(f"try_cast({name} AS DOUBLE) AS {name}") for name in BAR_VALUES),
+        *(_bar_value(name, types[name]) for name in BAR_VALUES),
         *keep,
     )
 
 
+def _bar_value(name: str, stored_type: str) -> Column:
+    if stored_type == "string":
+        return parse_number(name).alias(name)
+    return F.expr(f"double({name}) AS {name}")
+
+
 def _bar_date(stored_type: str, calendar_dates: bool, strict: bool) -> Column:
     if stored_type == "string":
         parsed = written_day("date") if calendar_dates else instant("date")
@@ -69,7 +80,16 @@ def has_bar_key() -> Column:
 
 def delivered_bars(records: DataFrame) -> DataFrame:
     """The records that have a key, as bars with their ``record_id`` and ``received_at``."""
-    return to_bars(records.where(has_bar_key()), keep=["record_id", "received_at"])
+    dated = records.withColumn("date", once(instant("date")))
+    return to_bars(dated.where(HAS_KEY), keep=["record_id", "received_at"])
+
+
+def delivered_between(records: DataFrame, start: date | str, end: date | str) -> DataFrame:
+    """The ``delivered_bars`` on the UTC days from ``start`` to ``end``."""
+    # An offset moves an instant by less than a day, so the scan can already skip by the text.
+    earliest, too_late = as_date(start) - timedelta(days=1), as_date(end) + timedelta(days=2)
+    nearby = records.where(f"date >= '{earliest}' AND date < '{too_late}'")
+    return delivered_bars(nearby).where(dated_within(start, end))
 
 
 def latest_deliveries(deliveries: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:

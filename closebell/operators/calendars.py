@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import is_weekday, utc_day
 from closebell.operators.series import by_day, daily_series, with_trade_date
+from closebell.operators.stacking import stack
 
 
 def _with_holiday(days: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def _with_holiday(days: DataFrame, holidays: DataFrame) -> DataFrame:
 def _trading_days(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Keep the rows whose ``exchange`` trades on their ``trade_date``."""
     closed = holidays.selectExpr("exchange", "holiday AS trade_date")
-    return days.where(is_weekday("trade_date")).join(closed, ["exchange", "trade_date"], "left_anti")
+    weekdays = days.where(is_weekday("trade_date"))
+    return weekdays.join(closed, ["exchange", "trade_date"], "left_anti")
 
 
 def _ticker_days(bars: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def missing_ranges(bars: DataFrame, tickers: DataFrame, holidays: DataFrame) ->
 
     Only the gaps are expanded into days, never the whole calendar of every ticker.
     """
-    is_end = F.lag("trade_date").over(by_day()).isNull() | F.lead("trade_date").over(by_day()).isNull()
+    day_before, day_after = F.lag("trade_date").over(by_day()), F.lead("trade_date").over(by_day())
+    is_end = day_before.isNull() | day_after.isNull()
     # A bar on a closed day does not interrupt a gap, but it can begin or end the history.
     posts = (
         _with_holiday(_ticker_days(bars, tickers), holidays)
@@ -48,7 +51,7 @@ def missing_ranges(bars: DataFrame, tickers: DataFrame, holidays: DataFrame) ->
         .where("is_end OR (is_weekday AND NOT is_holiday)")
     )
     skipped = (
-        posts.withColumn("next_post", F.lead("trade_date").over(by_day()))
+        posts.withColumn("next_post", day_after)
         .where("datediff(next_post, trade_date) > 1")
         .selectExpr(
             "symbol",
@@ -111,17 +114,16 @@ def exchange_coverage(bars: DataFrame, tickers: DataFrame, holidays: DataFrame)
         .where("(trade_date < listed_on OR trade_date > delisted_on) IS NOT TRUE")
         .selectExpr("exchange", "trade_date", "true AS has_bar")
     )
-    events = calendar
-    for more in (listed, delisted, present):
-        events = events.unionByName(more, allowMissingColumns=True)
+    so_far = Window.partitionBy("exchange").orderBy("trade_date")
     days = (
-        events.groupBy("exchange", "trade_date")
+        stack([calendar, listed, delisted, present])
+        .groupBy("exchange", "trade_date")
         .agg(
             F.expr("sum(change) AS change"),
             F.expr("count(has_bar) AS present"),
             F.expr("bool_or(in_span) AS in_span"),
         )
-        .withColumn("listed", F.sum("change").over(Window.partitionBy("exchange").orderBy("trade_date")))
+        .withColumn("listed", F.sum("change").over(so_far))
         .where("in_span AND listed > 0")
     )
     return _trading_days(days, holidays).selectExpr(

@@ -76,29 +76,22 @@ def value_quantiles(records: DataFrame, percentiles: tuple[int, ...] = PERCENTIL
 
 
 def frequent_symbols(records: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The symbols with about ``min_share`` of the rows or more, from a frequent-items sketch.
+    """The symbols with about ``min_share`` of the rows or more, from frequent-items sketches.
 
-    The sketch never counts too few, and too many by less than a quarter of ``min_share`` of all
-    rows. So every symbol with that share is reported, and none with under three quarters of it.
+    The sketches are sized so that a count is off by less than a quarter of ``min_share`` of all
+    rows. So every symbol with that share is reported, and none with less than half of it.
     """
-    tracked = math.ceil(12 / min_share)
+    tracked = math.ceil(24 / min_share)
+    symbols = records.where("symbol IS NOT NULL")
     return (
-        records.where("symbol IS NOT NULL")
-        .select("symbol", _merge_group().alias("merge_group"))
+        symbols.select("symbol", _merge_group().alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"),
-            F.expr("count(*) AS row_count"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-            F.expr("sum(row_count) AS total_rows"),
-        )
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {tracked})) AS (symbol, estimated_rows)",
-            "total_rows",
-        )
-        .where(f"estimated_rows >= {min_share} * total_rows")
+        .agg(F.expr(f"approx_top_k(symbol, {tracked}, {tracked}) AS frequent"))
+        .selectExpr("inline(frequent) AS (symbol, size)")
+        .groupBy("symbol")
+        .agg(F.expr("sum(size) AS estimated_rows"))
+        .withColumn("total_rows", symbols.agg(F.count("*")).scalar())
+        .where(f"estimated_rows >= 0.75 * {min_share} * total_rows")
     )
 
 

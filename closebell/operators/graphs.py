@@ -4,11 +4,15 @@ Each step is written to shared scratch space, so plans stay small and a lost exe
 most one step.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.skew import lookup_join
-from closebell.sources.parquet import materialize
+from closebell.sources.parquet import materialize, materialize_observing
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -20,8 +24,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     walks = links.selectExpr("node", "successor AS reached", "1L AS hops", "false AS ended")
     walking = None
     while True:
-        before = walking
-        walks, walking = _materialize_counting(_double(_double(walks)), "NOT ended")
+        walks, seen = materialize_observing(_double(_double(walks)), walking="count_if(NOT ended)")
+        before, walking = walking, seen["walking"]
         # Every step ends the shortest unfinished walk that has an end, so the rest have none.
         if walking in (0, before):
             return walks.selectExpr(
@@ -41,43 +45,57 @@ def _double(walks: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the ``a`` - ``b`` edges the least node it is connected to, its ``root``.
+    """Give each ``node`` of the ``a`` - ``b`` edges the least of its component, its ``root``.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), until neither moves an edge. Edges never grow in number.
+    Each batch of edges is first collapsed on its own. What spans batches is then joined by the
+    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). Throughout, an edge points from a ``node`` to a lesser ``root``.
     """
-    edges = materialize(
-        edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    edges = materialize(_collapse_batches(edges.selectExpr("a AS node", "b AS root")).distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
+
+
+def _collapse_batches(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by one star for each of its components."""
+
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes, nodes = pd.factorize(batch.to_numpy().ravel(), sort=True)
+            roots = np.arange(len(nodes))
+            while (roots[codes[0::2]] != roots[codes[1::2]]).any():
+                ends = roots[codes].reshape(-1, 2)
+                np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
+
+    # Sorting gives a retried task the same batches, and so the same stars.
+    ordered = edges.sortWithinPartitions("root", "node")
+    return ordered.mapInPandas(collapse, edges.schema).where("node != root")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points somewhere has that one edge and no other."""
+    return (
+        edges.selectExpr("stack(2, node, true, root, false) AS (end, points)")
+        .groupBy("end")
+        .agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+        .where("unsettled")
+        .isEmpty()
     )
-    step, other_step, quiet_steps = _small_star, _large_star, 0
-    while quiet_steps < 2:
-        merged = step(edges).groupBy("node", "root").agg(F.expr("bool_or(moved) AS moved"))
-        edges, moved = _materialize_counting(merged, "moved")
-        quiet_steps = 0 if moved else quiet_steps + 1
-        step, other_step = other_step, step
-    roots = edges.selectExpr("root AS node", "root").distinct()
-    return edges.select("node", "root").unionByName(roots)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the least neighbour of the node that it points at."""
     least = edges.groupBy(F.expr("node AS parent")).agg(F.expr("min(root) AS least"))
-    children = edges.selectExpr("node", "root AS parent")
-    return lookup_join(children, least, ["parent"], "left").selectExpr(
-        "node", "coalesce(least, parent) AS root", "least IS NOT NULL AS moved"
-    )
+    moved = lookup_join(edges.selectExpr("node", "root AS parent"), least, ["parent"], "left")
+    return moved.selectExpr("node", "coalesce(least, parent) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all of its lesser neighbours, at the least of them."""
     least = edges.groupBy("node").agg(F.expr("min(root) AS least"))
-    return lookup_join(edges.select("node", "root"), least, ["node"]).selectExpr(
-        "IF(root = least, node, root) AS node", "least AS root", "root != least AS moved"
-    )
-
-
-def _materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Materialize rows and count, in the same job, those that meet a condition."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
+    moved = lookup_join(edges, least, ["node"])
+    return moved.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()

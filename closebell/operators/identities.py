@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.numbers import is_finite
+from closebell.operators.bars import HAS_KEY
 from closebell.operators.graphs import chain_ends, connected_components
 from closebell.operators.series import with_trade_date
 from closebell.operators.skew import lookup_join
@@ -45,12 +46,12 @@ def firm_histories(current: DataFrame, relabelled_bars: DataFrame) -> DataFrame:
     histories = (
         with_trade_date(relabelled_bars.where("current_symbol IS NOT NULL"))
         .groupBy("current_symbol")
-        .agg(F.expr("count(DISTINCT trade_date) AS days"), F.expr("min(trade_date) AS history_start"))
+        .agg(F.expr("count(DISTINCT trade_date) AS days"), F.expr("min(trade_date) AS start"))
     )
     return lookup_join(current, histories, ["current_symbol"], "left").selectExpr(
         *current.columns,
         "IF(status = 'loop', NULL, coalesce(days, 0)) AS history_days",
-        "history_start",
+        "start AS history_start",
     )
 
 
@@ -62,7 +63,7 @@ def mirrored_groups(bars: DataFrame) -> DataFrame:
     """
     bar = ["date", *_TRADED]
     traded = (
-        bars.where("date IS NOT NULL AND symbol IS NOT NULL AND high > low AND volume > 0")
+        bars.where(f"{HAS_KEY} AND high > low AND volume > 0")
         .where(is_finite(*_TRADED))
         .select(*bar, "symbol")
     )
@@ -72,10 +73,9 @@ def mirrored_groups(bars: DataFrame) -> DataFrame:
         .where("least != greatest")
         .drop("greatest")
     )
-    sharing = materialize(lookup_join(traded, shared, bar).select("symbol", "least", "date").distinct())
-    members = connected_components(sharing.selectExpr("symbol AS a", "least AS b")).selectExpr(
-        "node AS symbol", "root AS group_symbol"
-    )
+    sharing = materialize(lookup_join(traded, shared, bar).drop(*_TRADED).distinct())
+    links = sharing.where("symbol != least").selectExpr("symbol AS a", "least AS b").distinct()
+    members = connected_components(links).selectExpr("node AS symbol", "root AS group_symbol")
     sizes = members.groupBy("group_symbol").agg(F.expr("count(*) AS group_size"))
     days = sharing.groupBy("symbol").agg(F.expr("count(DISTINCT date) AS shared_days"))
     return lookup_join(members, sizes, ["group_symbol"]).join(days, "symbol")

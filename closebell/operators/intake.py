@@ -1,75 +1,106 @@
 """Taking in a batch of responses: what it yields, what it rejects and whether it is sound."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import is_malformed_date
-from closebell.operators.bars import IngestError, to_bars
+from closebell.functions.dates import instant, written_day
+from closebell.functions.numbers import parse_number
+from closebell.operators.bars import IngestError
 from closebell.operators.ordering import first_per_key
 from closebell.operators.responses import (
     ALL_FIELDS,
     PAGE_KEY,
-    bar_records,
+    failure_reason,
     first_pages,
-    triage,
     unnest,
+    with_records,
 )
 from closebell.operators.skew import lookup_join
-from closebell.schemas import BAR_COLUMNS
-from closebell.sources.parquet import materialize
+from closebell.schemas import BAR_COLUMNS, BAR_VALUES
+from closebell.sources.parquet import materialize_observing
+
+ORIGIN = ("response_id", "record_no")
+
+_RESPONSE = ("response_id", *PAGE_KEY, "fetched_at", "status", "body", "reason")
 
 
 class Intake:
-    """The first usable answer for each page, and each failed response, parsed once."""
+    """Responses parsed once into shared scratch space, from where every output is read.
 
-    def __init__(self, responses: DataFrame):
-        self._responses = responses
-        # Usable answers compete for their page, while each failure has a key of its own.
-        keyed = triage(responses).withColumn(
-            "failure_id", F.expr("IF(reason IS NULL, NULL, response_id)")
+    Of the usable responses that agree on the columns in ``once_per``, the one with the lowest id
+    is taken. Records with a malformed date are quarantined; so are those without any date unless
+    ``keep_undated``.
+    """
+
+    def __init__(
+        self, responses: DataFrame, once_per: Sequence[str] = PAGE_KEY, keep_undated: bool = True
+    ):
+        self._source = responses
+        undated = "coalesce(date, '') = ''" if keep_undated else "false"
+        self._accepted = F.expr(f"instant IS NOT NULL OR {undated}")
+        self._rows, self._counts = materialize_observing(
+            _flatten(_take(responses, once_per)),
+            responses="count_if(leads)",
+            failures="count(reason)",
+            records="count_if(is_record)",
+            **{name: f"count({name})" for name in BAR_COLUMNS},
         )
-        taken = first_per_key(keyed, [*PAGE_KEY, "failure_id"], ["response_id"])
-        self._taken = materialize(taken.drop("failure_id"))
-        self._pages = self._taken.where("reason IS NULL")
 
-    def bars(self, calendar_dates: bool = False) -> DataFrame:
-        """One bar per record that is not quarantined. Repeated bars stay."""
-        readable = bar_records(self._pages).where(~is_malformed_date("date"))
-        return to_bars(readable, calendar_dates=calendar_dates)
+    @property
+    def response_count(self) -> int:
+        return self._counts["responses"]
 
-    def quarantined_records(self) -> DataFrame:
-        """The records whose date is there but cannot be read."""
-        return bar_records(self._pages).where(is_malformed_date("date"))
+    @property
+    def failure_count(self) -> int:
+        return self._counts["failures"]
+
+    @property
+    def record_count(self) -> int:
+        return self._counts["records"]
+
+    def responses(self) -> DataFrame:
+        """Each response taken. One that is not usable has a ``reason`` and its whole body."""
+        return self._rows.where("leads").select(*_RESPONSE)
 
     def failed_responses(self) -> DataFrame:
-        """The responses that are not usable, each with its status, whole body and ``reason``."""
-        return self._taken.where("reason IS NOT NULL").drop("records")
+        return self.responses().where("reason IS NOT NULL")
+
+    def bars(self, calendar_dates: bool = False) -> DataFrame:
+        """One bar per accepted record, after its ``ORIGIN``. Repeated bars stay.
+
+        ``date`` is an instant or, with ``calendar_dates``, the day written in the text.
+        """
+        moment = written_day("date") if calendar_dates else F.col("instant")
+        accepted = self._rows.where("is_record").where(self._accepted)
+        return accepted.withColumn("date", moment).select(*ORIGIN, *BAR_COLUMNS)
+
+    def quarantined_records(self) -> DataFrame:
+        """The other records, with their date as text."""
+        return self._rows.where("is_record").where(~self._accepted).select(*ORIGIN, *BAR_COLUMNS)
 
     def require_bar_fields(self) -> None:
         """Raise if there are no records, or if a field of a bar is absent from all of them."""
-        filled = (
-            unnest(self._pages, [])
-            .selectExpr("count(*) AS records", *(f"count(record.{n}) AS {n}" for n in BAR_COLUMNS))
-            .first()
-        )
-        if not filled.records:
+        if not self.record_count:
             raise IngestError("The responses hold no records")
-        never_filled = {name for name in BAR_COLUMNS if not filled[name]}
+        never_filled = {name for name in BAR_COLUMNS if not self._counts[name]}
         if never_filled and (absent := never_filled - self._fields_sent(never_filled)):
             raise IngestError(f"No record has the fields {', '.join(sorted(absent))}")
 
     def _fields_sent(self, names: set[str]) -> set[str]:
         """Only the bodies tell a field that is always null from one that is never sent."""
-        records = unnest(first_pages(self._responses, ALL_FIELDS), [])
+        records = unnest(first_pages(self._source, ALL_FIELDS), [])
         fields = records.selectExpr("explode(map_keys(record)) AS field")
         return {row.field for row in fields.where(F.col("field").isin(names)).distinct().collect()}
 
-    def require_no_losses(self, requests: DataFrame) -> None:
-        """Raise on an unreadable date, or on a first or attempted page that no answer covers."""
+    def require_no_losses(self, first_pages_wanted: DataFrame) -> None:
+        """Raise on an unreadable date, or on a wanted or attempted page without a usable answer."""
         wanted = self.failed_responses().unionByName(
-            requests.selectExpr("request_id", "0 AS page_offset"), allowMissingColumns=True
+            first_pages_wanted.select(*PAGE_KEY), allowMissingColumns=True
         )
-        lost = lookup_join(wanted, self._pages.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+        answered = self.responses().where("reason IS NULL").select(*PAGE_KEY).distinct()
+        lost = lookup_join(wanted, answered, PAGE_KEY, "left_anti")
         if page := lost.orderBy(*PAGE_KEY, F.desc("response_id")).first():
             raise IngestError(
                 f"No usable response for request {page.request_id} at offset {page.page_offset}: "
@@ -77,3 +108,32 @@ class Intake:
             )
         if record := self.quarantined_records().first():
             raise IngestError(f"Unreadable date {record.date!r} in response {record.response_id}")
+
+
+def _take(responses: DataFrame, once_per: Sequence[str]) -> DataFrame:
+    """Usable responses trade their body for ``records`` and compete; each failure stands alone."""
+    failed = F.isnull("records")
+    parsed = with_records(responses).withColumns(
+        {
+            "reason": F.when(failed, failure_reason()),
+            "body": F.when(failed, F.col("body")),
+            "failure_id": F.when(failed, F.col("response_id")),
+        }
+    )
+    return first_per_key(parsed, [*once_per, "failure_id"], ["response_id"])
+
+
+def _flatten(taken: DataFrame) -> DataFrame:
+    """One typed row per record. Each response has one row that ``leads``, even without records."""
+    return (
+        taken.selectExpr(*_RESPONSE, "posexplode_outer(records) AS (record_no, record)")
+        .selectExpr(
+            *_RESPONSE,
+            "coalesce(record_no, 0) = 0 AS leads",
+            "record IS NOT NULL AS is_record",
+            "record_no",
+            "record.*",
+        )
+        .withColumns({name: parse_number(name) for name in BAR_VALUES})
+        .withColumn("instant", instant("date"))
+    )

@@ -2,15 +2,13 @@
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import is_malformed_date, written_day
-from closebell.operators.bars import to_bars
-from closebell.operators.responses import bar_records, drop_copies, triage
+from closebell.operators.intake import Intake
 from closebell.operators.skew import lookup_join
+from closebell.operators.stacking import stack
 from closebell.schemas import BAR_SCHEMA, RAW_BAR_SCHEMA, TABLE_SCHEMAS
-from closebell.sources.parquet import materialize
 from closebell.sources.partitioned import BatchLog
 
 _ORIGIN = "response_id bigint, record_no int"
@@ -42,17 +40,16 @@ class ResponseLoader:
             self.record(written)
 
     def write(self, responses: DataFrame) -> DataFrame | None:
-        """The first half of a load. Gives the ledger rows to ``record``, or None if nothing is new."""
+        """The first half of a load. Gives the rows to ``record``, or None if nothing is new."""
         load_no = self._ledger.next_batch_id()
-        new = materialize(drop_copies(triage(self._unseen(responses) if load_no else responses)))
-        if new.isEmpty():
+        unseen = self._unseen(responses) if load_no else responses
+        new = Intake(unseen, once_per=["response_id"], keep_undated=self._keep_undated)
+        if not new.response_count:
             return None
-        records = bar_records(new)
-        bars = to_bars(records.where(~self._rejected()), keep=["response_id", "record_no"])
-        self._bars.write(bars, load_no)
-        self._quarantine.write(records.where(self._rejected()), load_no)
-        self._failed.write(new.where("reason IS NOT NULL").drop("records"), load_no)
-        return new.selectExpr("response_id", "request_id", "reason IS NULL AS usable")
+        self._bars.write(new.bars(), load_no)
+        self._quarantine.write(new.quarantined_records(), load_no)
+        self._failed.write(new.failed_responses(), load_no)
+        return new.responses().selectExpr("response_id", "request_id", "reason IS NULL AS usable")
 
     def record(self, written: DataFrame) -> None:
         """The second half of a load, which makes it visible."""
@@ -69,12 +66,10 @@ class ResponseLoader:
 
     def summary(self) -> DataFrame:
         """Per usable response: how many of its records are stored as bars or in quarantine."""
-        stored = self._ledger.read().where("usable").select("response_id", "request_id")
-        for rows in (
-            self.bars().selectExpr("response_id", "date", "true AS is_bar"),
-            self.quarantined_records().selectExpr("response_id", "false AS is_bar"),
-        ):
-            stored = stored.unionByName(rows, allowMissingColumns=True)
+        usable = self._ledger.read().where("usable").select("response_id", "request_id")
+        bars = self.bars().selectExpr("response_id", "date", "true AS is_bar")
+        quarantined = self.quarantined_records().selectExpr("response_id", "false AS is_bar")
+        stored = stack([usable, bars, quarantined])
         return stored.groupBy("response_id").agg(
             F.expr("max(request_id) AS request_id"),
             F.expr("count_if(is_bar) AS bars"),
@@ -88,6 +83,3 @@ class ResponseLoader:
         lowest = responses.agg(F.min("response_id")).first()[0]
         seen = self._ledger.read().where(F.col("response_id") >= lowest).select("response_id")
         return lookup_join(responses, seen, ["response_id"], "left_anti")
-
-    def _rejected(self) -> Column:
-        return is_malformed_date("date") if self._keep_undated else F.isnull(written_day("date"))

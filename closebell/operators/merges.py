@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.bars import dated_within
+from closebell.operators.bars import HAS_KEY, dated_within
 from closebell.operators.skew import lookup_join
 from closebell.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
-_HAS_KEY = "date IS NOT NULL AND symbol IS NOT NULL"
-
 
 def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winner, one per key, replace all stored rows with its key.
@@ -37,8 +35,8 @@ def replace_range(
 
 def missing_from(stored: DataFrame, other: DataFrame) -> DataFrame:
     """The distinct bars of ``other`` whose key ``stored`` lacks. Conflicting copies all stay."""
-    candidates = other.where(_HAS_KEY)
-    return lookup_join(candidates, stored.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti").distinct()
+    held = stored.select(*BAR_KEY).distinct()
+    return lookup_join(other.where(HAS_KEY), held, BAR_KEY, "left_anti").distinct()
 
 
 def reconcile(archive: DataFrame, bars: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def reconcile(archive: DataFrame, bars: DataFrame) -> DataFrame:
     Each symbol is compared only over the span that the archive covers. NaN counts as null, and
     mere repeats are no difference.
     """
-    archive = archive.where(_HAS_KEY)
+    archive = archive.where(HAS_KEY)
     spans = archive.groupBy("symbol").agg(
         F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date")
     )
@@ -57,7 +55,10 @@ def reconcile(archive: DataFrame, bars: DataFrame) -> DataFrame:
         archive.selectExpr(*content, "true AS archived")
         .unionByName(covered.selectExpr(*content, "false AS archived"))
         .groupBy(*BAR_COLUMNS)
-        .agg(F.expr("count_if(archived) AS in_archive"), F.expr("count_if(NOT archived) AS in_bars"))
+        .agg(
+            F.expr("count_if(archived) AS in_archive"),
+            F.expr("count_if(NOT archived) AS in_bars"),
+        )
         .groupBy(*BAR_KEY)
         .agg(
             F.expr("sum(in_archive) AS archive_rows"),

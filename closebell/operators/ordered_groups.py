@@ -93,17 +93,24 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
     ) -> "OrderedGroups":
         """Group rows that ``keys`` and ``order`` tell apart, except for exact copies."""
-        whole, cut = rows, None
-        if hot := HotKeys.find(rows, keys):
-            whole, cut = rows.where(~hot.match(keys)), rows.where(hot.match(keys))
-            cut = (cut.distinct() if drop_copies else cut).repartitionByRange(*keys, *order)
-            # Range bounds come from a sample, so the pieces must be fixed before they are reused.
-            cut = materialize(cut.withColumn("_piece", F.spark_partition_id()))
+        whole, hot = HotKeys.find(rows, keys).split(rows, keys)
         if drop_copies:
             place = F.struct(*order)
             is_copy = place.eqNullSafe(F.lag(place).over(Window.partitionBy(*keys).orderBy(*order)))
             whole = whole.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
-        return cls(keys, order, whole, cut)
+            hot = None if hot is None else hot.distinct()
+        return cls.of_parts(whole, hot, keys, order)
+
+    @classmethod
+    def of_parts(
+        cls, whole: DataFrame, hot: DataFrame | None, keys: Sequence[str], order: Sequence[str]
+    ) -> "OrderedGroups":
+        """Group rows that ``HotKeys.split`` has parted. Few of the hot rows may tie in order."""
+        if hot is None:
+            return cls(keys, order, whole, None)
+        pieces = hot.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id())
+        # Range bounds come from a sample, so the pieces must be fixed before they are reused.
+        return cls(keys, order, whole, materialize(pieces))
 
     def with_columns(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""

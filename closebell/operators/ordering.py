@@ -57,7 +57,8 @@ def page(rows: DataFrame, order: Sequence[str], limit: int, offset: int = 0) ->
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
     if offset + limit > TOP_K_ROWS:
-        return number_rows(rows, order).where(F.col("row_index").between(offset, offset + limit - 1))
+        on_page = F.col("row_index").between(offset, offset + limit - 1)
+        return number_rows(rows, order).where(on_page)
     kept = rows.orderBy(*map(F.asc_nulls_last, order)).offset(offset).limit(limit)
     # A limit leaves one ordered partition, in which these ids count up from 0.
     return kept.select((F.monotonically_increasing_id() + offset).alias("row_index"), "*")

@@ -16,7 +16,8 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per request: the calls within ``ANSWER_WITHIN`` of it, and whether one had status 200."""
     requests = requests.select("request_id", "requested_at").distinct()
     calls = responses.select("request_id", "response_id", "fetched_at", "status")
-    timely = F.col("fetched_at").between(F.col("requested_at"), shifted("requested_at", ANSWER_WITHIN))
+    deadline = shifted("requested_at", ANSWER_WITHIN)
+    timely = F.col("fetched_at").between(F.col("requested_at"), deadline)
     matches = lookup_join(calls, requests, ["request_id"]).where(timely)
     return (
         matches.unionByName(requests, allowMissingColumns=True)

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ logger = logging.getLogger(__name__)
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: its place, its type and how many rows hold neither null nor NaN. One scan."""
     columns = ", ".join(
-        f"struct({text_literal(field.name)}, {place}, {text_literal(field.dataType.simpleString())},"
-        f" count(*), count({nan_as_null(field)}))"
+        f"struct({text_literal(field.name)}, {place},"
+        f" {text_literal(field.dataType.simpleString())}, count(*), count({nan_as_null(field)}))"
         for place, field in enumerate(table.schema)
     )
     names = "column_name, column_no, data_type, row_count, filled_count"
@@ -47,12 +46,6 @@ def schema_drift(table: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     )
 
 
-def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Put the same report on several tables together, labelled by ``table_name``."""
-    labelled = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def symbol_extents(bars: DataFrame) -> DataFrame:
     """Per symbol as written: its rows, its distinct UTC days and its first and last date."""
     return bars.groupBy("symbol").agg(

@@ -29,7 +29,8 @@ def plan_full_history(
     if start > end:
         raise ValueError(f"The range {start} to {end} is reversed")
     groups = _symbol_groups(number_rows(tickers.select("symbol"), ["symbol"]), [], group_size)
-    return groups.selectExpr("*", f"explode(sequence({start.year}, {end.year})) AS year").selectExpr(
+    years = groups.selectExpr("*", f"explode(sequence({start.year}, {end.year})) AS year")
+    return years.selectExpr(
         "group_no",
         f"greatest(make_date(year, 1, 1), DATE '{start}') AS date_from",
         f"least(make_date(year, 12, 31), DATE '{end}') AS date_to",
@@ -140,4 +141,5 @@ def pull_progress(requests: DataFrame, taken: DataFrame) -> DataFrame:
 def unfinished(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests that the responses do not complete, with the ``page_offset`` to resume at."""
     progress = pull_progress(requests, pages_taken(requests, responses)).where("NOT complete")
-    return requests.join(progress.selectExpr("request_id", "resume_offset AS page_offset"), "request_id")
+    offsets = progress.selectExpr("request_id", "resume_offset AS page_offset")
+    return requests.join(offsets, "request_id")

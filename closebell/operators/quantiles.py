@@ -10,18 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.ordered_groups import OrderedGroups, group_sum, running_sum
-from closebell.sources.parquet import materialize
+from closebell.operators.skew import HotKeys
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """One row per group and distinct non-null value of ``column``.
+def rank_values(
+    rows: DataFrame, keys: Sequence[str], column: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The non-null values of ``column`` in each group, ranked.
 
-    ``weight`` counts the rows with that value, ``weight_so_far`` those with at most that value,
-    and ``group_weight`` all those of the group.
+    A row stands for ``weight`` equal values. ``weight_so_far`` counts the values up to and
+    including those, and ``group_weight`` all values of the group. Passing the ``hot`` keys saves a
+    pass over rows that are costly to compute.
     """
-    values = rows.where(F.isnotnull(column)).groupBy(*keys, column).agg(F.expr("count(*) AS weight"))
+    values = rows.where(F.isnotnull(column)).selectExpr(*keys, column, "1L AS weight")
+    whole, large = (HotKeys.find(values, keys) if hot is None else hot).split(values, keys)
+    if large is not None:
+        large = large.groupBy(*keys, column).agg(F.expr("count(*) AS weight"))
     return (
-        OrderedGroups.of(materialize(values), keys, [column])
+        OrderedGroups.of_parts(whole, large, keys, [column])
         .with_columns(weight_so_far=running_sum("weight"), group_weight=group_sum("weight"))
         .rows()
     )

@@ -59,13 +59,14 @@ def daily_yield(responses: DataFrame) -> DataFrame:
 def wide_records(responses: DataFrame) -> DataFrame:
     """Every record with all known fields typed, and the names of its ``other_fields``."""
     known = ", ".join(f"'{name}'" for name in _KNOWN_FIELDS)
+    texts = ", ".join(f"record['{name}'] AS {name}" for name in _KNOWN_FIELDS)
     others = f"sort_array(array_except(map_keys(record), array({known})))"
     return (
         unnest(usable_responses(responses, ALL_FIELDS), ["response_id"])
         .selectExpr(
             "response_id",
             "record_no",
-            *(f"record['{name}'] AS {name}" for name in _KNOWN_FIELDS),
+            f"inline(array(struct({texts})))",
             f"array_join({others}, ',') AS other_fields",
         )
         .withColumns({name: parse_number(name) for name in _NUMBER_FIELDS})

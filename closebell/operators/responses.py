@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.envelopes import data_records, is_json_object, text_fields
-from closebell.functions.numbers import parse_number
+from closebell.functions.evaluation import once
 from closebell.operators.ordering import first_per_key
-from closebell.schemas import BAR_COLUMNS, BAR_VALUES
+from closebell.schemas import BAR_COLUMNS
 
 PAGE_KEY = ("request_id", "page_offset")
 
@@ -26,8 +26,7 @@ NO_FIELDS = text_fields(["unused"])
 def with_records(responses: DataFrame, record_type: str = BAR_FIELDS) -> DataFrame:
     """Add ``records``: the array that a usable response holds, and null for any other."""
     records = F.when(F.expr("status = 200"), data_records("body", record_type))
-    # Filters are not pushed through a generator, so each body is parsed only once.
-    return responses.withColumn("records", F.explode(F.array(records)))
+    return responses.withColumn("records", once(records))
 
 
 def with_record_count(responses: DataFrame) -> DataFrame:
@@ -66,21 +65,7 @@ def _usable(responses: DataFrame, record_type: str) -> DataFrame:
     return parsed.where("records IS NOT NULL").drop("body")
 
 
-def triage(responses: DataFrame) -> DataFrame:
-    """Usable responses get ``records`` and lose their body; others keep it and get a ``reason``."""
-    failed = F.isnull("records")
-    return with_records(responses).withColumns(
-        {"reason": F.when(failed, failure_reason()), "body": F.when(failed, F.col("body"))}
-    )
-
-
 def unnest(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object in ``records``, as ``record``, with its place as ``record_no``."""
     placed = pages.selectExpr(*keep, "posexplode(records) AS (record_no, record)")
     return placed.where("record IS NOT NULL")
-
-
-def bar_records(pages: DataFrame) -> DataFrame:
-    """The bar fields of each record and where it came from. Dates are still text."""
-    records = unnest(pages, ["response_id"]).select("response_id", "record_no", "record.*")
-    return records.withColumns({name: parse_number(name) for name in BAR_VALUES})

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_day
+from closebell.functions.evaluation import once
 from closebell.functions.numbers import is_finite, is_positive, median_of_sorted
+from closebell.operators.bars import HAS_KEY
 from closebell.operators.ordering import first_per_key
 
 
@@ -19,8 +21,7 @@ def by_day() -> WindowSpec:
 
 def with_trade_date(bars: DataFrame) -> DataFrame:
     """The bars that have a date and a symbol, with their UTC day as ``trade_date``."""
-    keyed = bars.where("date IS NOT NULL AND symbol IS NOT NULL")
-    return keyed.withColumn("trade_date", utc_day("date"))
+    return bars.where(HAS_KEY).withColumn("trade_date", utc_day("date"))
 
 
 def daily_series(bars: DataFrame, column: str) -> DataFrame:
@@ -44,10 +45,10 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """One bar per symbol and month, from each day's complete bar with the most volume."""
-    preference = ["volume", "close", "open", "high", "low"]
-    complete = with_trade_date(bars.where(is_finite(*preference)))
+    ranking = ["volume", "close", "open", "high", "low"]
+    complete = with_trade_date(bars.where(is_finite(*ranking)))
     return (
-        first_per_key(complete, ["symbol", "trade_date"], [F.desc(name) for name in preference])
+        first_per_key(complete, ["symbol", "trade_date"], [F.desc(name) for name in ranking])
         .groupBy("symbol", F.expr("trunc(trade_date, 'month') AS month_start"))
         .agg(
             F.expr("min_by(open, trade_date) AS open"),
@@ -100,14 +101,16 @@ def price_spikes(bars: DataFrame, factor: float = 2.0) -> DataFrame:
 
 def volume_outliers(bars: DataFrame, lookback: int = 20, factor: float = 8.0) -> DataFrame:
     """The volumes more than ``factor`` times above or below the median of the ones just before."""
-    recent = F.sort_array(F.collect_list("volume").over(by_day().rowsBetween(-lookback, -1)))
+    recent = F.collect_list("volume").over(by_day().rowsBetween(-lookback, -1))
     return (
         daily_series(bars, "volume")
-        .withColumns({"recent": recent, "day_no": F.row_number().over(by_day())})
-        .where(F.col("day_no") > lookback)
-        .withColumn("usual_volume", median_of_sorted("recent"))
+        .withColumn("recent", recent)
+        .where(F.size("recent") == lookback)
+        .withColumn("ascending", once(F.sort_array("recent")))
+        .withColumn("usual_volume", median_of_sorted("ascending"))
         .where(f"volume > {factor}D * usual_volume OR volume < usual_volume / {factor}D")
-        .selectExpr("symbol", "trade_date", "volume", "usual_volume", "volume / usual_volume AS ratio")
+        .withColumn("ratio", F.expr("volume / usual_volume"))
+        .drop("recent", "ascending")
     )
 
 
@@ -129,7 +132,9 @@ def clipped_return_bounds(
             returns,
             struct(returns AS kept, 0 AS passes, false AS settled),
             (now, step) -> IF(now.settled, now, transform(array({survivors}), rest -> struct(
-                rest AS kept, now.passes + 1 AS passes, size(rest) = size(now.kept) AS settled))[0]))"""
+                rest AS kept,
+                now.passes + 1 AS passes,
+                size(rest) = size(now.kept) AS settled))[0]))"""
     bounds = f"array(struct(mean - {reach} AS lower_bound, mean + {reach} AS upper_bound))"
     return (
         daily_series(bars, "adj_close")

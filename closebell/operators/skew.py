@@ -62,6 +62,12 @@ class HotKeys:
         """Whether the key in these columns is hot."""
         return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{each}L' for each in self.hashes)})")
 
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if not self:
+            return rows, None
+        return rows.where(~self.match(keys)), rows.where(self.match(keys))
+
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"

@@ -74,7 +74,8 @@ def delivery_lateness(spark: SparkSession, data_dir: str, late_hours: float = 48
 
 def known_bar_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest bar already held for each symbol when it was requested, to find needless calls."""
-    return deliveries.newest_known_bars(*read_tables(spark, data_dir, "eod_requests", "eod_records"))
+    requests, records = read_tables(spark, data_dir, "eod_requests", "eod_records")
+    return deliveries.newest_known_bars(requests, records)
 
 
 def volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:

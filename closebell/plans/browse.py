@@ -1,6 +1,6 @@
 """Reading and describing the stored tables."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.operators import estimates, profiles
 from closebell.operators.bars import dated_within, for_symbols
 from closebell.operators.ordering import page
+from closebell.operators.stacking import stack_labelled
 from closebell.schemas import (
     BAR_COLUMNS,
     BAR_TYPES,
@@ -64,24 +65,24 @@ def column_profile(
     spark: SparkSession, data_dir: str, tables: Iterable[str] = BAR_TABLES
 ) -> DataFrame:
     """The stored type and the number of filled values of every column of some tables."""
-    stored = _as_stored(spark, data_dir, tables)
-    return profiles.stack_reports({name: profiles.column_profile(rows) for name, rows in stored})
+    return _per_table(spark, data_dir, tables, profiles.column_profile)
 
 
 def schema_drift_report(
     spark: SparkSession, data_dir: str, tables: Iterable[str] = BAR_TABLES
 ) -> DataFrame:
     """How the stored columns and types of some tables differ from the standard bar layout."""
-    stored = _as_stored(spark, data_dir, tables)
-    return profiles.stack_reports(
-        {name: profiles.schema_drift(rows, BAR_TYPES) for name, rows in stored}
-    )
+    return _per_table(spark, data_dir, tables, lambda rows: profiles.schema_drift(rows, BAR_TYPES))
 
 
-def _as_stored(
-    spark: SparkSession, data_dir: str, tables: Iterable[str]
-) -> list[tuple[str, DataFrame]]:
-    return [(name, read_as_stored(spark, table_path(data_dir, name))) for name in tables]
+def _per_table(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[str],
+    report: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    reports = {name: report(read_as_stored(spark, table_path(data_dir, name))) for name in tables}
+    return stack_labelled(reports, "table_name")
 
 
 def parse_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:

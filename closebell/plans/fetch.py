@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.functions.dates import as_date
-from closebell.operators import pulls, response_reports
+from closebell.operators import calendars, pulls, response_reports
 from closebell.operators.responses import drop_copies
 from closebell.operators.skew import lookup_join
 from closebell.plans.ingest import DEFAULT_OUTPUT, errors_logged, ingest_responses
@@ -48,6 +48,15 @@ def catch_up_requests(
     return pulls.plan_catch_up(*read_tables(spark, data_dir, "tickers", "eod_bars"), start, end)
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that fill the holes inside the histories. Equal holes share a request."""
+    tables = read_tables(spark, data_dir, "eod_bars", "tickers", "market_holidays")
+    holes = calendars.missing_ranges(*tables)
+    return pulls.share_requests(
+        holes.selectExpr("symbol", "first_day AS date_from", "last_day AS date_to")
+    )
+
+
 @errors_logged("Fetch")
 def fetch_requests_job(
     spark: SparkSession,
@@ -92,7 +101,7 @@ def pull_from_service(
     )
     with errors_logged("Fetch"):
         responses = land_responses(request, pager, table_path(workspace.root, "eod_responses"), 1)
-    return ingest_responses(request, responses, workspace, output, strict=True)
+    return ingest_responses(responses, request, workspace, output, strict=True)
 
 
 def fetch_all_pages(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:

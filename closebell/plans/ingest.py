@@ -8,14 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.operators.bars import (
-    dated_within,
-    delivered_bars,
+    delivered_between,
     for_symbols,
     latest_deliveries,
     sort_bars,
     to_bars,
 )
-from closebell.operators.intake import Intake
+from closebell.operators.intake import ORIGIN, Intake
 from closebell.operators.loading import ResponseLoader
 from closebell.operators.ordering import page
 from closebell.operators.profiles import log_profile
@@ -30,6 +29,7 @@ from closebell.schemas import (
     DEFAULT_START,
     DEFAULT_SYMBOLS,
 )
+from closebell.sources.json_files import read_records, read_saved_pages
 from closebell.sources.parquet import read_as_stored, read_table, table_path
 from closebell.sources.publishing import publish
 from closebell.workspace import Workspace
@@ -64,25 +64,27 @@ def ingest_eod_job(
     requests = read_table(spark, data_dir, "eod_requests").select("request_id")
     responses = read_table(spark, data_dir, "eod_responses")
     answers = lookup_join(responses, requests, ["request_id"], "left_semi")
-    return ingest_responses(requests, answers, Workspace(spark, workdir), output, strict)
+    first_pages = requests.selectExpr("request_id", "0 AS page_offset")
+    return ingest_responses(answers, first_pages, Workspace(spark, workdir), output, strict)
 
 
 @errors_logged("Ingest")
 def ingest_responses(
-    requests: DataFrame, responses: DataFrame, workspace: Workspace, output: str, strict: bool
+    responses: DataFrame, first_pages: DataFrame, workspace: Workspace, output: str, strict: bool
 ) -> DataFrame:
     """Save the bars of each page's first usable answer, and return them as stored.
 
-    Failed responses and records with unreadable dates go to quarantine. With ``strict``, a page
-    without a usable answer or an unreadable date fails the job. It also fails if there are no
-    records or a bar field is absent from all. A failed job leaves the earlier table as it was.
+    Failed responses and records with unreadable dates go to quarantine. With ``strict``, the job
+    fails on an unreadable date, or if an attempted page or one of ``first_pages`` has no usable
+    answer. It always fails if there are no records or a bar field is absent from all of them.
+    A failed job leaves the earlier table as it was.
     """
     path = workspace.raw(output)
     intake = _take_in(responses, workspace, output)
     if strict:
-        intake.require_no_losses(requests)
+        intake.require_no_losses(first_pages)
     intake.require_bar_fields()
-    return publish(sort_bars(intake.bars()), path)
+    return publish(sort_bars(intake.bars().drop(*ORIGIN)), path)
 
 
 @errors_logged("Ingest")
@@ -95,7 +97,7 @@ def ingest_trade_dates_job(
     """Save all landed bars under the calendar day written in their date, and profile them."""
     workspace = Workspace(spark, workdir)
     intake = _take_in(read_table(spark, data_dir, "eod_responses"), workspace, output)
-    bars = publish(intake.bars(calendar_dates=True), workspace.raw(output))
+    bars = publish(intake.bars(calendar_dates=True).drop(*ORIGIN), workspace.raw(output))
     log_profile(bars)
     symbols = publish(bars.select("symbol").distinct(), workspace.path("reports", "symbols"))
     first_symbols = [row.symbol for row in symbols.orderBy("symbol").take(_LOGGED_ITEMS)]
@@ -111,7 +113,7 @@ def ingest_and_validate_job(
     workspace = Workspace(spark, workdir)
     path = workspace.raw(output)
     intake = _take_in(read_table(spark, data_dir, "eod_responses"), workspace, output)
-    publish(sort_bars(intake.bars()), path)
+    publish(sort_bars(intake.bars().drop(*ORIGIN)), path)
     tables = {"tickers": read_table(spark, data_dir, "tickers")}
     results = validate_table(spark, path, bar_suite(), workspace, tables)
     return results.select("ordinal", "success", "unexpected_count")
@@ -143,7 +145,7 @@ def pull_symbols_job(
 ) -> DataFrame:
     """Save one page of the latest delivered bars for some symbols and a range of UTC days."""
     records = for_symbols(read_table(spark, data_dir, "eod_records"), symbols)
-    current = latest_deliveries(delivered_bars(records).where(dated_within(start, end)))
+    current = latest_deliveries(delivered_between(records, start, end))
     kept = page(current.select(*BAR_COLUMNS), BAR_KEY, limit, offset)
     bars = publish(kept.drop("row_index").orderBy(*BAR_KEY), Workspace(spark, workdir).raw(output))
     logger.info("Fetched %d records", bars.count())
@@ -159,8 +161,33 @@ def normalize_records(
     strict: bool = False,
 ) -> DataFrame:
     """Save every delivered record as a bar, sorted, without dropping or filling anything."""
-    records = read_as_stored(spark, table_path(data_dir, "eod_records"))
-    return publish(sort_bars(to_bars(records, strict=strict)), Workspace(spark, workdir).raw(output))
+    bars = to_bars(read_as_stored(spark, table_path(data_dir, "eod_records")), strict=strict)
+    return publish(sort_bars(bars), Workspace(spark, workdir).raw(output))
+
+
+@errors_logged("Ingest")
+def ingest_json_records(
+    spark: SparkSession,
+    path: str,
+    workdir: str | None = None,
+    output: str = DEFAULT_OUTPUT,
+    strict: bool = False,
+) -> DataFrame:
+    """Save the records of JSON Lines files as a sorted bar table, whatever other keys they have."""
+    bars = to_bars(read_records(spark, path), strict=strict)
+    return publish(sort_bars(bars), Workspace(spark, workdir).raw(output))
+
+
+def ingest_saved_pages(
+    spark: SparkSession,
+    path: str,
+    workdir: str | None = None,
+    output: str = DEFAULT_OUTPUT,
+    strict: bool = False,
+) -> DataFrame:
+    """Ingest response bodies that were saved as one file each."""
+    pages = read_saved_pages(spark, path)
+    return ingest_responses(pages, pages, Workspace(spark, workdir), output, strict)
 
 
 def _take_in(responses: DataFrame, workspace: Workspace, output: str) -> Intake:
@@ -168,6 +195,8 @@ def _take_in(responses: DataFrame, workspace: Workspace, output: str) -> Intake:
     intake = Intake(responses)
     publish(intake.quarantined_records(), workspace.quarantine(output, "records"))
     failed = publish(intake.failed_responses(), workspace.quarantine(output, "responses"))
-    for row in failed.take(_LOGGED_ITEMS):
-        logger.info("Response %d failed with status %s: %r", row.response_id, row.status, row.body)
+    logger.info("Got %d records; %d responses failed", intake.record_count, intake.failure_count)
+    if intake.failure_count:
+        for row in failed.select("response_id", "status", "body").take(_LOGGED_ITEMS):
+            logger.info("Response %d failed with status %s: %r", *row)
     return intake

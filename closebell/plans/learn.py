@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from closebell.models import bad_records, direction, peer_groups, suite_learning
 from closebell.models.anomalies import anomaly_scores
 from closebell.models.linear import area_under_roc
 from closebell.models.storage import save_model
+from closebell.operators.stacking import stack
 from closebell.sources.parquet import (
     materialize,
     read_as_stored,
@@ -76,7 +76,8 @@ def symbol_peer_groups(
     spark: SparkSession, data_dir: str, workdir: str | None = None, groups: int = 4
 ) -> DataFrame:
     """Group tickers by their typical range and volume, so that limits can be set per group."""
-    symbols = materialize(peer_groups.profiles(*read_tables(spark, data_dir, "eod_bars", "tickers")))
+    bars, tickers = read_tables(spark, data_dir, "eod_bars", "tickers")
+    symbols = materialize(peer_groups.profiles(bars, tickers))
     model = peer_groups.fit(symbols, groups)
     save_model(spark, model, Workspace(spark, workdir).path("models", "peer_groups"))
     return peer_groups.assign(symbols, model)
@@ -94,11 +95,11 @@ def suggest_suite(
         table = read_as_stored(spark, table_path(data_dir, name))
         past, recent = suite_learning.split_by_time(table, moment, held_out)
         suite = suite_learning.propose(past, f"suggested_{name}")
-        tried = suite_learning.backtest(suite, name, past, recent)
+        tried = suite_learning.backtest(suite, name, recent)
         proposals.append(tried.withColumn("rule_id", F.col("rule_id") + rules_so_far))
         rules_so_far += len(suite.rules)
     path = Workspace(spark, workdir).path("suggested_rules.parquet")
-    return publish(reduce(DataFrame.unionByName, proposals), path)
+    return publish(stack(proposals), path)
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, IF(isnan(l_quantity), NULL, l_quantity) AS quantity, IF(isnan(l_extendedprice), NULL, l_extendedprice) AS price,
+    SELECT *, IF(isnan(l_quantity), NULL, l_quantity) AS quantity,
+        IF(isnan(l_extendedprice), NULL, l_extendedprice) AS price,
         l_orderkey IS NULL AND l_linenumber IS NULL AS keyless,
         count(*) OVER (PARTITION BY l_orderkey, l_linenumber) AS copies
     FROM lineitem

@@ -1,5 +1,6 @@
 WITH bars AS (SELECT * FROM eod_bars), results AS (
-    SELECT *, 100 * unexpected_count / nullif(element_count - missing_count, 0) AS unexpected_percent
+    SELECT *,
+        100 * unexpected_count / nullif(element_count - missing_count, 0) AS unexpected_percent
     FROM {{run_bar_suite}}
 )
 SELECT ordinal,

@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,11 +52,13 @@ def validate_table(
     """
     table = read_as_stored(spark, path)
     target = posixpath.basename(path.rstrip("/")).removesuffix(".parquet")
-    publish(stored.suite_table(spark, suite, target), workspace.path("suites", suite.name))
+    folder = quote(suite.name, safe="")
+    declarations = stored.suite_table(spark, suite, target)
+    publish(declarations.coalesce(1), workspace.path("suites", folder))
     results = run_suite(table, suite, tables)
     if examples:
         results = with_examples(results, table, suite, tables)
-    results = publish(results, workspace.path("results", suite.name))
+    results = publish(results.coalesce(1), workspace.path("results", folder))
     log_results(results)
     return results
 
@@ -80,7 +83,9 @@ def validate_eod_job(
     return results.drop("suite_name", "observed_value", "error")
 
 
-def validate_variant_job(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def validate_variant_job(
+    spark: SparkSession, data_dir: str, workdir: str | None = None
+) -> DataFrame:
     """Check the archive against the rules for its older layout, and log its profile."""
     path, suite = table_path(data_dir, "eod_archive"), archive_suite()
     logger.info("Suite %s has these kinds of rule: %s", suite.name, ", ".join(suite.kinds))
@@ -128,7 +133,9 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_reports.quality_trend(*read_tables(spark, data_dir, "eod_bars", "tickers"))
 
 
-def quarantine_bars_job(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def quarantine_bars_job(
+    spark: SparkSession, data_dir: str, workdir: str | None = None
+) -> DataFrame:
     """Split the stored bars into a clean table and a quarantine; gives both, as stored."""
     workspace, name = Workspace(spark, workdir), "clean_bars.parquet"
     judged = bar_reports.judge_bars(*read_tables(spark, data_dir, "eod_bars", "tickers"))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_day
-from closebell.quality.results import run_suite
-from closebell.quality.rows import breaking_examples, flag_rows, with_broken_rules
+from closebell.quality.rows import breaking_examples, breaks_any, flag_rows, with_broken_rules
 from closebell.quality.suites import (
     COMPLETENESS,
     KNOWN_SYMBOL,
@@ -13,6 +12,7 @@ from closebell.quality.suites import (
     PRICE_ORDER,
     bar_suite,
 )
+from closebell.session import small_table
 
 
 def judge_bars(bars: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -23,29 +23,22 @@ def judge_bars(bars: DataFrame, tickers: DataFrame) -> DataFrame:
 
 def failure_examples(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """For each failed row rule: its column, its number of breaking bars and the first of them."""
-    suite, tables = bar_suite(), {"tickers": tickers}
-    shown = ["date", "symbol", "high", "low"]
+    suite = bar_suite()
+    columns = [(ordinal, rule.column_name or "N/A") for ordinal, rule in suite.row_rules.items()]
     return (
-        breaking_examples(bars, suite, tables, shown)
-        .join(run_suite(bars, suite, tables), "ordinal")
-        .selectExpr(
-            "ordinal",
-            "example_no",
-            "coalesce(column_name, 'N/A') AS column_name",
-            "unexpected_count",
-            *shown,
-        )
+        breaking_examples(bars, suite, {"tickers": tickers}, ["date", "symbol", "high", "low"])
+        .join(small_table(bars.sparkSession, columns, "ordinal int, column_name string"), "ordinal")
+        .select("ordinal", "example_no", "column_name", "unexpected_count", "example.*")
     )
 
 
 def symbol_scorecard(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per symbol: how many bars have each kind of fault, and ``published`` if none has any."""
     rules = {"price_order": PRICE_ORDER, "duplicate": ONE_BAR_PER_KEY, "unknown": KNOWN_SYMBOL}
-    incomplete = " OR ".join(rule.broken(bars.schema) for rule in COMPLETENESS)
     faults = ["incomplete", *rules]
     return (
         flag_rows(bars, rules, {"tickers": tickers})
-        .withColumn("incomplete", F.expr(incomplete))
+        .withColumn("incomplete", breaks_any(bars, COMPLETENESS))
         .groupBy("symbol")
         .agg(
             F.expr("count(*) AS row_count"),

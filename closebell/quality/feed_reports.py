@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_hour, written_day
+from closebell.quality.rows import breaks_any
 from closebell.quality.suites import COMPLETENESS, PRICE_ORDER
 
 HOURLY_COUNTS = ("records", "undated", "incomplete", "price_order", "unknown_symbol")
@@ -18,8 +19,8 @@ def delivery_faults(records: DataFrame) -> DataFrame:
         "exchange",
         "symbol",
         F.isnull(written_day("date")).alias("undated"),
-        F.expr(" OR ".join(rule.broken(records.schema) for rule in rules)).alias("incomplete"),
-        F.expr(PRICE_ORDER.broken(records.schema)).alias("price_order"),
+        breaks_any(records, rules).alias("incomplete"),
+        breaks_any(records, [PRICE_ORDER]).alias("price_order"),
     )
 
 
@@ -27,8 +28,8 @@ def sampled_rates(records: DataFrame, sample: DataFrame, tickers: DataFrame) ->
     """How often each rule is broken in a sample, as an estimate for all ``records``."""
     flagged = sample.select(
         "symbol",
-        F.expr(" OR ".join(rule.broken(sample.schema) for rule in COMPLETENESS)).alias("incomplete"),
-        F.expr(PRICE_ORDER.broken(sample.schema)).alias("price_order"),
+        breaks_any(sample, COMPLETENESS).alias("incomplete"),
+        breaks_any(sample, [PRICE_ORDER]).alias("price_order"),
     )
     rules = ["incomplete", "price_order", "unknown_symbol"]
     return (

@@ -6,23 +6,24 @@ Each key rule scans only its own columns and counts them before it shuffles.
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebell.operators.stacking import stack
 from closebell.quality.rules import KeyRule, LocalRule, RowCount, RowRule, Rule, SchemaRule, Tables
 from closebell.quality.suites import Suite
 from closebell.session import small_table
 
 logger = logging.getLogger(__name__)
 
-COUNT_SCHEMA = "ordinal bigint, element_count bigint, missing_count bigint, unexpected_count bigint"
+COUNTS = ("element_count", "missing_count", "unexpected_count")
+COUNT_SCHEMA = ", ".join(f"{name} bigint" for name in ("ordinal", *COUNTS))
 
 _DECLARATION_SCHEMA = """
     rule_id bigint, expectation_type string, column_name string, ordinal bigint,
-    per_row boolean, verdict boolean, found string, error string"""
+    tolerance double, verdict boolean, found string, error string"""
 
 
 def run_suite(table: DataFrame, suite: Suite, tables: Tables | None = None) -> DataFrame:
@@ -54,36 +55,38 @@ def run_rules(
             verdict, found = rule.inspect(schema)
         else:
             ordinal = ordinals.setdefault(rule, len(ordinals))
-        per_row = isinstance(rule, RowRule)
+        tolerance = rule.tolerance if isinstance(rule, RowRule) else None
         declarations.append(
-            (rule_id, rule.kind, rule.column_name, ordinal, per_row, verdict, found, error)
+            (rule_id, rule.kind, rule.column_name, ordinal, tolerance, verdict, found, error)
         )
 
     counts = count_breaks(table, {ordinal: rule for rule, ordinal in ordinals.items()}, tables)
-    findings = {
-        "element_count": "IF(per_row, element_count, NULL)",
-        "missing_count": "IF(per_row, missing_count, NULL)",
-        "unexpected_count": "IF(per_row, unexpected_count, NULL)",
-        "unexpected_percent": """
-            IF(per_row, try_divide(100D * unexpected_count, element_count - missing_count), NULL)""",
-        "observed_value": "IF(per_row, NULL, coalesce(found, element_count || ' rows'))",
-        "error": "error",
-    }
-    details = """coalesce(
-        error,
-        'found ' || observed_value,
-        unexpected_count || ' of ' || (element_count - missing_count) || ' judged rows break it')"""
+    declared = small_table(table.sparkSession, declarations, _DECLARATION_SCHEMA)
+    return _findings(declared.join(F.broadcast(counts), "ordinal", "left"))
+
+
+def _findings(measured: DataFrame) -> DataFrame:
+    judged = "(element_count - missing_count)"
+    tolerated = f"try_divide(unexpected_count, {judged}) <= tolerance"
     return (
-        small_table(table.sparkSession, declarations, _DECLARATION_SCHEMA)
-        .join(F.broadcast(counts), "ordinal", "left")
+        measured.selectExpr("*", "tolerance IS NOT NULL AS per_row")
         .selectExpr(
             "rule_id",
             "expectation_type",
             "column_name",
-            "coalesce(verdict, unexpected_count = 0) AS success",
-            *(f"{finding} AS {name}" for name, finding in findings.items()),
+            f"coalesce(verdict, {tolerated}, unexpected_count = 0) AS success",
+            *(f"IF(per_row, {name}, NULL) AS {name}" for name in COUNTS),
+            "IF(per_row, NULL, coalesce(found, element_count || ' rows')) AS observed_value",
+            "error",
+        )
+        .selectExpr("*", f"try_divide(100D * unexpected_count, {judged}) AS unexpected_percent")
+        .selectExpr(
+            "*",
+            f"""coalesce(
+                error,
+                'found ' || observed_value,
+                unexpected_count || ' of ' || {judged} || ' judged rows break it') AS details""",
         )
-        .withColumn("details", F.expr(details))
     )
 
 
@@ -102,11 +105,10 @@ def count_breaks(table: DataFrame, rules: Mapping[int, Rule], tables: Tables) ->
     ]
     if shared:
         tallies = ", ".join(_tally(*numbered, table.schema) for numbered in shared.items())
-        names = "ordinal, element_count, missing_count, unexpected_count"
-        counts.append(table.selectExpr(f"inline(array({tallies})) AS ({names})"))
+        counts.append(table.selectExpr(f"inline(array({tallies}))").toDF("ordinal", *COUNTS))
     if not counts:
         return small_table(table.sparkSession, [], COUNT_SCHEMA)
-    return reduce(DataFrame.unionByName, counts)
+    return stack(counts)
 
 
 def _tally(ordinal: int, rule: LocalRule | RowCount, schema: StructType) -> str:
@@ -123,7 +125,7 @@ def key_values(rule: KeyRule, schema: StructType) -> dict[str, str]:
 
 
 def judged_keys(table: DataFrame, rule: KeyRule, tables: Tables) -> DataFrame:
-    """The distinct keys of a rule, each with its ``copies`` and whether ``exempt`` or ``broken``."""
+    """A rule's distinct keys, with their ``copies`` and whether ``exempt`` or ``broken``."""
     parts = key_values(rule, table.schema)
     keys = (
         table.selectExpr(*(f"{value} AS {name}" for name, value in parts.items()))

@@ -1,8 +1,8 @@
 """Judging each row of a table, to quarantine rows, show examples or score groups."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.sql_text import quoted
@@ -14,6 +14,11 @@ from closebell.quality.suites import Suite
 EXAMPLES_PER_RULE = 20
 
 
+def breaks_any(table: DataFrame, rules: Iterable[LocalRule]) -> Column:
+    """Whether a row of the table breaks any of some local rules."""
+    return F.expr(" OR ".join(rule.broken(table.schema) for rule in rules))
+
+
 def flag_rows(table: DataFrame, rules: Mapping[str, RowRule], tables: Tables) -> DataFrame:
     """Add one column per rule, under the given name, that says whether the row breaks it."""
     schema = table.schema
@@ -66,22 +71,28 @@ def breaking_examples(
 ) -> DataFrame:
     """The first breaking rows of each rule that can run, ordered by the ``shown`` columns.
 
-    Each task keeps only its own first ``limit`` rows per rule, so a rule that nearly every row
-    breaks costs no large shuffle.
+    Each ``example`` holds those columns, and ``unexpected_count`` counts all of its rule's breaks.
+    A task keeps only its own first ``limit`` rows per rule, so a rule that nearly every row breaks
+    costs no large shuffle.
     """
     rules = {
         ordinal: rule
         for ordinal, rule in suite.row_rules.items()
         if not rule.obstacle(table.schema, tables)
     }
-    shown = [quoted(name) for name in shown]
-    in_order = Window.partitionBy("ordinal").orderBy(*map(F.asc_nulls_last, shown))
-    return (
+    columns = [quoted(name) for name in shown]
+    order = [F.asc_nulls_last(f"example.{column}") for column in columns]
+    in_order = Window.partitionBy("ordinal").orderBy(*order)
+    breaks = (
         _with_ordinals(table, rules, tables)
-        .selectExpr("explode_outer(broken_rules) AS ordinal", *shown)
+        .select(F.explode_outer("broken_rules"), F.struct(*columns))
+        .toDF("ordinal", "example")
         .where("ordinal IS NOT NULL")
-        .select("ordinal", F.row_number().over(in_order).alias("example_no"), *shown)
+    )
+    return (
+        breaks.withColumn("example_no", F.row_number().over(in_order))
         .where(F.col("example_no") <= limit)
+        .join(breaks.groupBy("ordinal").agg(F.expr("count(*) AS unexpected_count")), "ordinal")
     )
 
 
@@ -91,11 +102,10 @@ def with_examples(results: DataFrame, table: DataFrame, suite: Suite, tables: Ta
     shown = [name for name in table.columns if name in checked]
     if not shown:
         return results
-    example = F.struct("example_no", F.struct(*map(quoted, shown)).alias("row"))
     examples = (
         breaking_examples(table, suite, tables, shown)
         .groupBy("ordinal")
-        .agg(F.sort_array(F.collect_list(example))["row"].alias("examples"))
+        .agg(F.expr("sort_array(collect_list(struct(example_no, example))).example AS examples"))
     )
     return (
         results.join(examples, "ordinal", "left")

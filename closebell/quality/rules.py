@@ -1,12 +1,12 @@
 """The kinds of quality rule.
 
 A value is *missing* if it is null or NaN. Column names and values match exactly, case included.
-One breaking row fails a rule. Rules are plain values, so equal declarations compare equal.
+Rules are plain values, so equal declarations compare equal.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -60,8 +60,14 @@ class SchemaRule(Rule):
         """Whether the rule holds, and what was found."""
 
 
+@dataclass(frozen=True)
 class RowRule(Rule):
-    """A rule that each row keeps, breaks or is exempt from."""
+    """A rule that each row keeps, breaks or is exempt from.
+
+    One breaking row fails it, unless it has a ``tolerance``: the share of judged rows that may.
+    """
+
+    tolerance: float = field(default=0.0, kw_only=True)
 
     def exempt(self, schema: StructType) -> str:
         """A SQL condition for the rows that are not judged: those with no checked value."""
@@ -85,7 +91,7 @@ class KeyRule(RowRule):
 
     @abstractmethod
     def judge(self, keys: DataFrame, tables: Tables) -> DataFrame:
-        """Add ``broken`` to the distinct keys, given as ``key_0``, ``key_1``, ... and ``copies``."""
+        """Add ``broken`` to distinct keys, given as ``key_0``, ``key_1``, ... and ``copies``."""
 
 
 @dataclass(frozen=True)
@@ -201,7 +207,7 @@ class InSet(_OneColumn, LocalRule):
     def broken(self, schema: StructType) -> str:
         (value,) = self.values(schema)
         type_name = schema[self.column].dataType.simpleString()
-        members = [f"try_cast({text_literal(text)} AS {type_name})" for text in sorted(self.allowed)]
+        members = [f"try_cast({text_literal(it)} AS {type_name})" for it in sorted(self.allowed)]
         return f"NOT coalesce({value} IN ({', '.join(members) or 'NULL'}), {value} IS NULL)"
 
 
@@ -219,9 +225,9 @@ class InTable(_OneColumn, KeyRule):
         return _incomparable(types[0], tables[self.table].schema[self.table_column].dataType)
 
     def judge(self, keys: DataFrame, tables: Tables) -> DataFrame:
-        allowed = tables[self.table].selectExpr(f"{quoted(self.table_column)} AS allowed").distinct()
+        allowed = tables[self.table].selectExpr(f"{quoted(self.table_column)} AS allowed")
         return (
-            keys.join(allowed, F.expr("key_0 = allowed"), "left")
+            keys.join(allowed.distinct(), F.expr("key_0 = allowed"), "left")
             .withColumn("broken", F.isnull("allowed"))
             .drop("allowed")
         )

@@ -1,11 +1,12 @@
 """Suites as data: one row per declared rule, in the layout of the ``quality_rules`` table."""
 
 from collections import defaultdict
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.operators.stacking import stack
 from closebell.quality.results import run_rules
 from closebell.quality.rules import (
     ColumnSet,
@@ -15,6 +16,7 @@ from closebell.quality.rules import (
     NotNull,
     OfType,
     RowCount,
+    RowRule,
     Rule,
     Tables,
     UniqueKey,
@@ -35,6 +37,7 @@ _ARGUMENTS = (
     "value_set",
     "value_table",
     "value_column",
+    "tolerance",
 )
 
 
@@ -75,7 +78,7 @@ def run_declared(declarations: DataFrame, tables: Tables) -> DataFrame:
         results.append(run_rules(spark.range(0), homeless))
     names = [(row.rule_id, row.suite_name) for row in rows]
     suites = small_table(spark, names, "rule_id bigint, suite_name string")
-    return suites.join(reduce(DataFrame.unionByName, results), "rule_id")
+    return suites.join(stack(results), "rule_id")
 
 
 def kinds_per_suite(declarations: DataFrame) -> DataFrame:
@@ -100,22 +103,29 @@ def _gather(declarations: DataFrame) -> list[Row]:
 
 
 def _arguments(rule: Rule) -> dict[str, object]:
-    columns = {"column_names": list(rule.checked_columns)}
+    common = {"column_names": list(rule.checked_columns)}
+    if isinstance(rule, RowRule):
+        common["tolerance"] = rule.tolerance
     match rule:
         case ColumnSet():
             return {"column_names": sorted(rule.names)}
         case RowCount():
             return {"min_value": rule.at_least, "max_value": rule.at_most}
         case OfType():
-            return columns | {"type_name": rule.type_name}
+            return common | {"type_name": rule.type_name}
         case InSet():
-            return columns | {"value_set": sorted(rule.allowed)}
+            return common | {"value_set": sorted(rule.allowed)}
         case InTable():
-            return columns | {"value_table": rule.table, "value_column": rule.table_column}
-    return columns
+            return common | {"value_table": rule.table, "value_column": rule.table_column}
+    return common
 
 
 def _rule(row: Row) -> Rule:
+    rule, tolerance = _strict_rule(row), row.asDict().get("tolerance")
+    return replace(rule, tolerance=tolerance) if tolerance and isinstance(rule, RowRule) else rule
+
+
+def _strict_rule(row: Row) -> Rule:
     given = {name: value for name, value in row.asDict().items() if value is not None}
     columns = None if None in given.get("column_names", []) else given.get("column_names")
     match row.expectation_type, columns, given:

@@ -46,7 +46,7 @@ class Suite:
 
     @property
     def row_rules(self) -> dict[int, RowRule]:
-        """The rules that judge single rows, by their ordinal."""
+        """The rules about single rows, by their ordinal."""
         return {place: rule for place, rule in self.numbered.items() if isinstance(rule, RowRule)}
 
     @property

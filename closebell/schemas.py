@@ -28,7 +28,7 @@ TABLE_SCHEMAS = {
     "quality_rules": """
         rule_id bigint, suite_name string, target_table string, expectation_type string,
         column_names array<string>, type_name string, min_value bigint, max_value bigint,
-        value_set array<string>, value_table string, value_column string""",
+        value_set array<string>, value_table string, value_column string, tolerance double""",
     "record_reviews": "record_id bigint, reviewed_at timestamp, is_bad boolean",
 }
 

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2000 shuffle partitions, adaptive execution only sees skewed blocks with this set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A response body can hold hundreds of kilobytes, and the default batch has 4096 rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -25,7 +25,8 @@ def land_responses(
 
     ``requests`` has ``request_id``, ``symbols`` (a list, or joined by commas), ``date_from``,
     ``date_to``, ``page_limit`` and optionally a ``page_offset`` to start from. Requests without
-    symbols or days are not sent. At most ``connections`` calls run at once, by default one per core.
+    symbols or days are not sent. At most ``connections`` calls run at once; by default
+    there is one per core.
 
     Answers are stored before anything reads them, so no later plan can repeat a call. A retried
     task does repeat its own calls, but only one of its tries is committed.

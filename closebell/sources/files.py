@@ -46,6 +46,11 @@ class FileSystem:
         """Remove a scratch folder that this application made once the application ends."""
         self._fs.deleteOnExit(self._path(scratch))
 
+    def discard(self, scratch: str) -> None:
+        """Remove a scratch folder that this application made and no longer reads."""
+        self._fs.delete(self._path(scratch), True)
+        self._fs.cancelDeleteOnExit(self._path(scratch))
+
     def parquet_annotations(self, file_uri: str) -> dict[str, str]:
         """The logical type of each annotated top-level column of a Parquet file."""
         parquet = self._jvm.org.apache.parquet.hadoop

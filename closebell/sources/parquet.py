@@ -1,9 +1,12 @@
 """Reading and writing plain Parquet tables."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.sql_text import quoted
@@ -16,6 +19,8 @@ _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 # Spark's default, INT96, has no statistics to skip by, and other tools read it without its zone.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one file or a folder of files."""
@@ -76,10 +81,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it tells the planner the real
-    size of the rows. The copy lasts until the application ends.
+    size of the rows. The copy lasts until its ``scratch_scope``, or else the application, ends.
     """
     spark = rows.sparkSession
     scratch = new_folder(spark, "scratch")
     write_parquet(rows, scratch)
-    FileSystem(spark, scratch).discard_on_exit(scratch)
+    files = FileSystem(spark, scratch)
+    files.discard_on_exit(scratch)
+    if cleanup := _scratch_cleanup.get():
+        cleanup.callback(files.discard, scratch)
     return spark.read.schema(rows.schema).parquet(scratch)
+
+
+def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize rows, and compute some SQL aggregates over them in the same job."""
+    observation = Observation()
+    named = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside a block when it ends. None may be read afterwards."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import midnight, utc_day
 from closebell.session import small_table
 from closebell.sources.files import FileSystem
-from closebell.sources.publishing import publish, publish_partitions, recover
+from closebell.sources.parquet import write_parquet
+from closebell.sources.publishing import publish, publish_folder, publish_partitions, recover
 
 _FREQUENCIES = {"day": "D", "week": "W", "month": "M"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -40,14 +41,10 @@ class Periods:
     def __bool__(self) -> bool:
         return bool(self.starts)
 
-    def include(self, start: Column) -> Column:
-        """Whether the period with this first day is one of these."""
-        listed = start.isin([day for day in self.starts if day])
-        return listed | start.isNull() if None in self.starts else listed
-
     def contain(self, moment: str) -> Column:
         """Whether an instant is in these periods."""
-        return self.begun_by(moment) & self.include(period_start(moment, self.grain))
+        listed = period_start(moment, self.grain).isin([day for day in self.starts if day])
+        return self.begun_by(moment) & (listed | F.isnull(moment))
 
     def begun_by(self, moment: str) -> Column:
         """Whether an instant is not before all these periods. This lets a scan skip old files."""
@@ -83,27 +80,37 @@ class PeriodTable:
 
     def read(self, periods: Periods | None = None) -> DataFrame:
         """The rows of some periods, or of all."""
-        if not self.exists():
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, {self.grain} date").parquet(self.path)
-        if rows.columns[-1] != self.grain:
-            raise ValueError(f"{self.path} is kept by {rows.columns[-1]}, not by {self.grain}")
+        folders = self._stored_folders()
         if periods is not None:
-            rows = rows.where(periods.include(F.col(self.grain)))
-        return rows.drop(self.grain)
+            folders &= set(self._folders_of(periods))
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        paths = (posixpath.join(self.path, folder) for folder in sorted(folders))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        publish(self._laid_out(rows), self.path, self.grain)
+        laid_out = self._laid_out(rows)
+        publish_folder(self.spark, self.path, lambda new: write_parquet(laid_out, new, self.grain))
 
     def replace(self, periods: Periods, rows: DataFrame) -> None:
         """Make ``rows``, which must fall in ``periods``, the content of those periods."""
         if not self.exists():
             self.create(rows)
         elif periods:
-            folders = [f"{self.grain}={start or _NULL_PARTITION}" for start in periods.starts]
+            folders = self._folders_of(periods)
             publish_partitions(self._laid_out(rows), self.path, self.grain, folders)
 
+    def _folders_of(self, periods: Periods) -> list[str]:
+        return [f"{self.grain}={start or _NULL_PARTITION}" for start in periods.starts]
+
+    def _stored_folders(self) -> set[str]:
+        names = FileSystem(self.spark, self.path).names(self.path) if self.exists() else []
+        folders = {name for name in names if "=" in name}
+        if not all(folder.startswith(f"{self.grain}=") for folder in folders):
+            raise ValueError(f"{self.path} is not partitioned by {self.grain}")
+        return folders
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         with_period = rows.withColumn(self.grain, period_start(self.moment, self.grain))

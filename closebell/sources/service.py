@@ -4,14 +4,14 @@ This module runs inside tasks and is sent along with them, so it must not import
 library.
 """
 
+import json
 import os
 import re
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from json import loads
+from time import sleep
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
@@ -95,7 +95,7 @@ class Pager:
     def _page(self, parameters: Mapping[str, object]):
         for attempt in range(self.attempts_per_page):
             if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             status, body = self.transport(parameters)
             yield Attempt(parameters["offset"], datetime.now(UTC), status, body)
             size = _record_count(body) if status == 200 else None
@@ -106,7 +106,7 @@ class Pager:
 
 def _record_count(body: str | None) -> int | None:
     try:
-        document = loads(body or "")
+        document = json.loads(body or "")
     except ValueError:
         return None
     records = document.get("data") if isinstance(document, dict) else None

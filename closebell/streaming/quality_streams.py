@@ -1,13 +1,12 @@
 """Streams that keep quality figures up to date."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import instant
+from closebell.operators.stacking import stack
 from closebell.quality.feed_reports import HOURLY_COUNTS, count_faults, delivery_faults
-from closebell.quality.results import COUNT_SCHEMA, count_breaks
+from closebell.quality.results import COUNT_SCHEMA, COUNTS, count_breaks
 from closebell.quality.suites import ONE_BAR_PER_KEY, bar_suite
 from closebell.schemas import BAR_KEY
 from closebell.session import small_table
@@ -80,12 +79,8 @@ def stream_running_suite(
             count_breaks(bars, additive, {"tickers": read_table(spark, data_dir, "tickers")}),
             _new_repeats(unique, new_keys, keys.read(before=batch_id).where(same_months)),
         ]
-        totals = reduce(DataFrame.unionByName, parts).groupBy("ordinal").agg(
-            F.expr("sum(element_count) AS element_count"),
-            F.expr("sum(missing_count) AS missing_count"),
-            F.expr("sum(unexpected_count) AS unexpected_count"),
-        )
-        results.write(totals, batch_id)
+        totals = (F.sum(name).alias(name) for name in COUNTS)
+        results.write(stack(parts).groupBy("ordinal").agg(*totals), batch_id)
 
     run_batches(read_stream(spark, data_dir, "eod_bars", pace), check, workspace, pace)
     return results_before(results.next_batch_id()).selectExpr(
@@ -102,6 +97,7 @@ def _new_repeats(ordinal: int, new_keys: DataFrame, earlier_keys: DataFrame) ->
     A key's first row breaks the rule from the moment that a second one arrives.
     """
     exempt = ONE_BAR_PER_KEY.exempt(new_keys.schema)
+    newly_breaking = f"IF({exempt} OR earlier + new = 1, 0, new + int(earlier = 1))"
     return (
         new_keys.selectExpr(*BAR_KEY, "copies AS new", "0L AS earlier")
         .unionByName(earlier_keys.selectExpr(*BAR_KEY, "0L AS new", "copies AS earlier"))
@@ -111,7 +107,7 @@ def _new_repeats(ordinal: int, new_keys: DataFrame, earlier_keys: DataFrame) ->
             f"{ordinal}L AS ordinal",
             "sum(new) AS element_count",
             f"sum(IF({exempt}, new, 0)) AS missing_count",
-            f"sum(IF({exempt} OR earlier + new = 1, 0, new + int(earlier = 1))) AS unexpected_count",
+            f"sum({newly_breaking}) AS unexpected_count",
         )
     )
 

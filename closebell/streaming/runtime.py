@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell.schemas import TABLE_SCHEMAS
 from closebell.session import settings
 from closebell.sources.files import FileSystem
-from closebell.sources.parquet import table_path
+from closebell.sources.parquet import scratch_scope, table_path
 from closebell.workspace import Workspace
 
 # Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
@@ -64,7 +64,7 @@ def run_batches(
     with settings(spark, defaults):
         query = (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(handle)
+            .foreachBatch(scratch_scope()(handle))
             .option("checkpointLocation", workspace.path("checkpoint"))
             .trigger(**trigger)
             .start()

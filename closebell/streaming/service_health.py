@@ -1,13 +1,14 @@
 """Streams that watch how well the price service answers."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import shifted
+from closebell.functions.dates import midnight, shifted
 from closebell.operators.outages import ANSWER_WITHIN, BURST_GAP, failure_bursts, request_outcomes
 from closebell.operators.skew import lookup_join
+from closebell.operators.stacking import stack
 from closebell.sources.partitioned import BatchLog, PeriodTable
 from closebell.sources.publishing import publish, read_published
 from closebell.streaming.runtime import CATCH_UP, Pace, read_stream, run_batches
@@ -42,12 +43,15 @@ def stream_request_outcomes(
         touched = table.periods_of(events.write(batch, batch_id).select(affected).dropna())
         logged = events.read().withColumn("earliest", earliest)
         requests = logged.where(touched.contain("requested_at"))
-        calls = logged.where(touched.contain("fetched_at") | touched.contain("earliest"))
-        table.replace(touched, request_outcomes(requests, calls.where(touched.begun_by("fetched_at"))))
-
-    requests = read_stream(spark, data_dir, "eod_requests", pace).select("request_id", "requested_at")
-    calls = read_stream(spark, data_dir, "eod_responses", pace).select(*_CALL_COLUMNS)
-    run_batches(calls.unionByName(requests, allowMissingColumns=True), match, workspace, pace)
+        recent = logged.where(touched.begun_by("fetched_at"))
+        calls = recent.where(touched.contain("fetched_at") | touched.contain("earliest"))
+        table.replace(touched, request_outcomes(requests, calls))
+
+    streams = [
+        read_stream(spark, data_dir, "eod_responses", pace).select(*_CALL_COLUMNS),
+        read_stream(spark, data_dir, "eod_requests", pace).select("request_id", "requested_at"),
+    ]
+    run_batches(stack(streams), match, workspace, pace)
     return table.read().drop("requested_at")
 
 
@@ -62,7 +66,8 @@ def stream_failure_bursts(
     workspace = Workspace(spark, workdir).within("failure_bursts")
     log = BatchLog(spark, workspace.path("failures"), _CALL_SCHEMA)
     path = workspace.path("bursts")
-    schema = "status int, started_at timestamp, ended_at timestamp, failures bigint, requests bigint"
+    schema = """
+        status int, started_at timestamp, ended_at timestamp, failures bigint, requests bigint"""
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
         reach = _earliest(log.write(batch, batch_id), shifted("fetched_at", -BURST_GAP))
@@ -84,5 +89,6 @@ def stream_failure_bursts(
 
 
 def _earliest(rows: DataFrame, moment: Column) -> datetime | None:
+    """Gathered as a number, since a timestamp would come back in this machine's local time."""
     micros = rows.agg(F.unix_micros(F.min(moment))).first()[0]
-    return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+    return None if micros is None else midnight("1970-01-01") + timedelta(microseconds=micros)
