@@ -86,6 +86,20 @@ def _symbol_groups(numbered: DataFrame, keys: Sequence[str], group_size: int) ->
     )
 
 
+def as_requests(plan: DataFrame) -> DataFrame:
+    """A plan in the layout of ``eod_requests``. The same symbols and days give the same id."""
+    if "request_id" in plan.columns:
+        return plan
+    return plan.selectExpr(
+        "xxhash64(symbols, date_from, date_to) AS request_id",
+        "current_timestamp() AS requested_at",
+        "split(symbols, ',') AS symbols",
+        "date_from",
+        "date_to",
+        "page_limit" if "page_limit" in plan.columns else f"{DEFAULT_PAGE_LIMIT} AS page_limit",
+    )
+
+
 def pages_taken(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The pages that a client gets by paging from offset 0 until one is short or missing.
 

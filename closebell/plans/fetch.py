@@ -22,7 +22,13 @@ from closebell.schemas import (
 from closebell.session import small_table
 from closebell.sources.fetching import land_responses
 from closebell.sources.files import FileSystem
-from closebell.sources.parquet import materialize, read_table, read_tables, table_path
+from closebell.sources.parquet import (
+    materialize,
+    read_table,
+    read_tables,
+    table_path,
+    write_parquet,
+)
 from closebell.sources.publishing import publish
 from closebell.sources.service import Pager
 from closebell.workspace import Workspace
@@ -58,21 +64,20 @@ def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @errors_logged("Fetch")
-def fetch_requests_job(
-    spark: SparkSession,
-    data_dir: str,
-    pager: Pager,
-    workdir: str | None = None,
-    connections: int | None = None,
+def fetch_requests(
+    requests: DataFrame, pager: Pager, workdir: str | None = None, connections: int | None = None
 ) -> DataFrame:
     """Fetch all pages of all requests and land every answer; gives each request's progress.
 
-    When it is run again, complete pulls cost no call and the others resume at their missing page.
+    ``requests`` is the table ``eod_requests`` or a plan from this module. The ``workdir`` gets the
+    tables ``eod_requests`` and ``eod_responses``, ready to be ingested. When the job is run again,
+    complete pulls cost no call and the others resume at their missing page.
     """
-    requests = read_table(spark, data_dir, "eod_requests")
+    spark = requests.sparkSession
     landing = Workspace(spark, workdir).root
+    requests = pending = materialize(pulls.as_requests(requests))
+    _record_requests(requests, landing)
     path = table_path(landing, "eod_responses")
-    pending = requests
     if FileSystem(spark, path).exists(path):
         pending = pulls.unfinished(requests, read_table(spark, landing, "eod_responses"))
     land_responses(pending, pager, path, connections)
@@ -80,6 +85,17 @@ def fetch_requests_job(
     return pulls.pull_progress(requests, taken)
 
 
+def _record_requests(requests: DataFrame, landing: str) -> None:
+    """Add the requests that are not there yet to the landed ones."""
+    spark, path = requests.sparkSession, table_path(landing, "eod_requests")
+    if FileSystem(spark, path).exists(path):
+        known = read_table(spark, landing, "eod_requests")
+        requests = requests.join(known, "request_id", "left_anti")
+        if requests.isEmpty():
+            return
+    write_parquet(requests, path, append=True)
+
+
 def pull_from_service(
     spark: SparkSession,
     pager: Pager,

@@ -23,10 +23,9 @@ def land_responses(
 ) -> DataFrame:
     """Fetch the requests, add every attempt to the response table at ``path`` and return those.
 
-    ``requests`` has ``request_id``, ``symbols`` (a list, or joined by commas), ``date_from``,
-    ``date_to``, ``page_limit`` and optionally a ``page_offset`` to start from. Requests without
-    symbols or days are not sent. At most ``connections`` calls run at once; by default
-    there is one per core.
+    ``requests`` has the layout of ``eod_requests``, and optionally a ``page_offset`` to start from.
+    Those without symbols or days are not sent. At most ``connections`` calls run at once; by
+    default there is one per core.
 
     Answers are stored before anything reads them, so no later plan can repeat a call. A retried
     task does repeat its own calls, but only one of its tries is committed.
@@ -59,13 +58,11 @@ def land_responses(
 
 
 def _calls(requests: DataFrame) -> DataFrame:
-    types = dict(requests.dtypes)
-    joined = "array_join(array_distinct(symbols), ',') AS symbols"
     return requests.selectExpr(
         "request_id",
-        "symbols" if types["symbols"] == "string" else joined,
+        "array_join(array_distinct(symbols), ',') AS symbols",
         "date_from",
         "date_to",
         "page_limit",
-        "page_offset" if "page_offset" in types else "0 AS page_offset",
+        "page_offset" if "page_offset" in requests.columns else "0 AS page_offset",
     ).where("symbols != '' AND date_from <= date_to")

@@ -1,7 +1,7 @@
 """Two Parquet layouts that can be updated without rewriting everything."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,61 +9,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import midnight, utc_day
+from closebell.functions.dates import utc_day
 from closebell.session import small_table
 from closebell.sources.files import FileSystem
 from closebell.sources.parquet import write_parquet
 from closebell.sources.publishing import publish, publish_folder, publish_partitions, recover
 
+# A UTC day, week or month is known by its first day. None is the period of undated rows.
+Period = date | None
+
 _FREQUENCIES = {"day": "D", "week": "W", "month": "M"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Periods:
-    """Some UTC days, weeks or months, each given by its first day. None stands for no date."""
-
-    starts: Sequence[date | None]
-    grain: str
-
-    @classmethod
-    def of(cls, rows: DataFrame, moment: str, grain: str) -> "Periods":
-        """The periods in which the rows fall. The calendar bounds how many there are."""
-        starts = rows.select(period_start(moment, grain)).distinct().collect()
-        return cls([start for (start,) in starts], grain)
-
-    @classmethod
-    def between(cls, start: date | str, end: date | str, grain: str) -> "Periods":
-        """The periods that the days from ``start`` to ``end`` fall in."""
-        periods = pd.period_range(start, end, freq=_FREQUENCIES[grain])
-        return cls([period.start_time.date() for period in periods], grain)
-
-    def __bool__(self) -> bool:
-        return bool(self.starts)
-
-    def contain(self, moment: str) -> Column:
-        """Whether an instant is in these periods."""
-        listed = period_start(moment, self.grain).isin([day for day in self.starts if day])
-        return self.begun_by(moment) & (listed | F.isnull(moment))
-
-    def begun_by(self, moment: str) -> Column:
-        """Whether an instant is not before all these periods. This lets a scan skip old files."""
-        recent = F.col(moment) >= midnight(min(filter(None, self.starts), default=date.max))
-        return recent | F.isnull(moment) if None in self.starts else recent
-
-
-def period_start(moment: str, grain: str) -> Column:
-    """The first day of the UTC ``day``, ``week`` or ``month`` in which an instant falls."""
-    if grain not in _FREQUENCIES:
-        raise ValueError(f"Unknown grain {grain!r}")
-    return utc_day(moment) if grain == "day" else F.trunc(utc_day(moment), grain)
-
-
 @dataclass(frozen=True)
 class PeriodTable:
-    """A table with one partition per day, week or month of the instant in ``moment``.
+    """A table with one partition per ``day``, ``week`` or ``month`` of the instant in ``moment``.
 
-    An update rewrites the periods that it touches, so a busy table is best kept by the day.
+    Reading or replacing some periods neither lists nor opens the files of the others.
     """
 
     spark: SparkSession
@@ -72,20 +35,36 @@ class PeriodTable:
     moment: str
     grain: str = "month"
 
+    def __post_init__(self):
+        if self.grain not in _FREQUENCIES:
+            raise ValueError(f"The grain must be one of {', '.join(_FREQUENCIES)}")
+
     def exists(self) -> bool:
         return recover(self.spark, self.path)
 
-    def periods_of(self, rows: DataFrame) -> Periods:
-        return Periods.of(rows, self.moment, self.grain)
+    def periods_of(self, rows: DataFrame) -> set[Period]:
+        """The periods in which the rows fall. The calendar bounds how many there are."""
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
+
+    def periods_between(self, start: date | str, end: date | str) -> set[Period]:
+        """The periods that the days from ``start`` to ``end`` fall in."""
+        periods = pd.period_range(start, end, freq=_FREQUENCIES[self.grain])
+        return {period.start_time.date() for period in periods}
+
+    def stored_periods(self) -> set[Period]:
+        names = FileSystem(self.spark, self.path).names(self.path) if self.exists() else []
+        folders = [name.split("=") for name in names if "=" in name]
+        if any(grain != self.grain for grain, _ in folders):
+            raise ValueError(f"{self.path} is not partitioned by {self.grain}")
+        return {None if day == _NULL_PARTITION else date.fromisoformat(day) for _, day in folders}
 
-    def read(self, periods: Periods | None = None) -> DataFrame:
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The rows of some periods, or of all."""
-        folders = self._stored_folders()
-        if periods is not None:
-            folders &= set(self._folders_of(periods))
+        stored = self.stored_periods()
+        folders = self._folders(stored if periods is None else stored.intersection(periods))
         if not folders:
             return small_table(self.spark, [], self.schema)
-        paths = (posixpath.join(self.path, folder) for folder in sorted(folders))
+        paths = (posixpath.join(self.path, folder) for folder in folders)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def create(self, rows: DataFrame) -> None:
@@ -93,28 +72,27 @@ class PeriodTable:
         laid_out = self._laid_out(rows)
         publish_folder(self.spark, self.path, lambda new: write_parquet(laid_out, new, self.grain))
 
-    def replace(self, periods: Periods, rows: DataFrame) -> None:
+    def replace(self, periods: Collection[Period], rows: DataFrame) -> None:
         """Make ``rows``, which must fall in ``periods``, the content of those periods."""
         if not self.exists():
             self.create(rows)
         elif periods:
-            folders = self._folders_of(periods)
-            publish_partitions(self._laid_out(rows), self.path, self.grain, folders)
+            publish_partitions(self._laid_out(rows), self.path, self.grain, self._folders(periods))
 
-    def _folders_of(self, periods: Periods) -> list[str]:
-        return [f"{self.grain}={start or _NULL_PARTITION}" for start in periods.starts]
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A retry may add some of them again, so readers must not mind repeats."""
+        write_parquet(self._laid_out(rows), self.path, self.grain, append=True)
 
-    def _stored_folders(self) -> set[str]:
-        names = FileSystem(self.spark, self.path).names(self.path) if self.exists() else []
-        folders = {name for name in names if "=" in name}
-        if not all(folder.startswith(f"{self.grain}=") for folder in folders):
-            raise ValueError(f"{self.path} is not partitioned by {self.grain}")
-        return folders
+    def _period(self) -> Column:
+        day = utc_day(self.moment)
+        return day if self.grain == "day" else F.trunc(day, self.grain)
+
+    def _folders(self, periods: Collection[Period]) -> list[str]:
+        return sorted(f"{self.grain}={period or _NULL_PARTITION}" for period in periods)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        with_period = rows.withColumn(self.grain, period_start(self.moment, self.grain))
-        return with_period.hint("rebalance", self.grain)
+        return rows.withColumn(self.grain, self._period()).hint("rebalance", self.grain)
 
 
 @dataclass(frozen=True)
@@ -128,10 +106,8 @@ class BatchLog:
     path: str
     schema: str
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and read it back."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         publish(rows, self._folder(batch_id))
-        return self.batch(batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))

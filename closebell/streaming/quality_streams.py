@@ -1,5 +1,7 @@
 """Streams that keep quality figures up to date."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from closebell.quality.results import COUNT_SCHEMA, COUNTS, count_breaks
 from closebell.quality.suites import ONE_BAR_PER_KEY, bar_suite
 from closebell.schemas import BAR_KEY
 from closebell.session import small_table
-from closebell.sources.parquet import read_table
-from closebell.sources.partitioned import BatchLog, Periods, PeriodTable
+from closebell.sources.parquet import materialize, read_table
+from closebell.sources.partitioned import BatchLog, PeriodTable
 from closebell.sources.publishing import publish, read_published
 from closebell.streaming.runtime import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
 from closebell.workspace import Workspace
@@ -32,16 +34,17 @@ def stream_quality_windows(
     window = ["window_start", "exchange"]
     counts = ", ".join(f"{name} bigint" for name in HOURLY_COUNTS)
     schema = f"window_start timestamp, exchange string, {counts}"
-    increments = BatchLog(spark, workspace.path("increments"), schema)
     table = PeriodTable(spark, workspace.path("counts"), schema, "window_start", grain)
+    log = replace(table, path=workspace.path("increments"), schema=f"{schema}, batch_id bigint")
 
     def add(faults: DataFrame, batch_id: int) -> None:
         tickers = read_table(spark, data_dir, "tickers")
-        added = increments.write(count_faults(faults.drop("record_id"), tickers, window), batch_id)
+        added = materialize(count_faults(faults.drop("record_id"), tickers, window))
+        log.append(added.selectExpr("*", f"{batch_id}L AS batch_id"))
         touched = table.periods_of(added)
         totals = (
-            increments.read()
-            .where(touched.contain("window_start"))
+            log.read(touched)
+            .dropDuplicates([*window, "batch_id"])
             .groupBy(*window)
             .agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
         )
@@ -53,7 +56,11 @@ def stream_quality_windows(
 
 
 def stream_running_suite(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    pace: Pace = CATCH_UP,
+    grain: str = "month",
 ) -> DataFrame:
     """Keep the results of the standard row rules current while bars are appended.
 
@@ -63,7 +70,8 @@ def stream_running_suite(
     rules = bar_suite().row_rules
     (unique,) = (ordinal for ordinal, rule in rules.items() if rule == ONE_BAR_PER_KEY)
     additive = {ordinal: rule for ordinal, rule in rules.items() if ordinal != unique}
-    keys = BatchLog(spark, workspace.path("keys"), "date timestamp, symbol string, copies bigint")
+    key_schema = "date timestamp, symbol string, copies bigint, batch_id bigint"
+    keys = PeriodTable(spark, workspace.path("keys"), key_schema, "date", grain)
     results = BatchLog(spark, workspace.path("results"), COUNT_SCHEMA)
 
     def results_before(batch_id: int) -> DataFrame:
@@ -72,12 +80,12 @@ def stream_running_suite(
         return small_table(spark, [(ordinal, 0, 0, 0) for ordinal in rules], COUNT_SCHEMA)
 
     def check(bars: DataFrame, batch_id: int) -> None:
-        new_keys = keys.write(bars.groupBy(*BAR_KEY).agg(F.expr("count(*) AS copies")), batch_id)
-        same_months = Periods.of(new_keys, "date", "month").contain("date")
+        copies = bars.groupBy(*BAR_KEY).agg(F.expr("count(*) AS copies"))
+        keys.append(copies.selectExpr("*", f"{batch_id}L AS batch_id"))
         parts = [
             results_before(batch_id),
             count_breaks(bars, additive, {"tickers": read_table(spark, data_dir, "tickers")}),
-            _new_repeats(unique, new_keys, keys.read(before=batch_id).where(same_months)),
+            _new_repeats(unique, keys.read(keys.periods_of(bars)), batch_id),
         ]
         totals = (F.sum(name).alias(name) for name in COUNTS)
         results.write(stack(parts).groupBy("ordinal").agg(*totals), batch_id)
@@ -91,18 +99,26 @@ def stream_running_suite(
     )
 
 
-def _new_repeats(ordinal: int, new_keys: DataFrame, earlier_keys: DataFrame) -> DataFrame:
-    """What a batch adds to the counts of the unique key.
+def _new_repeats(ordinal: int, logged_keys: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch adds to the counts of the unique key. Repeated log rows change nothing.
 
     A key's first row breaks the rule from the moment that a second one arrives.
     """
-    exempt = ONE_BAR_PER_KEY.exempt(new_keys.schema)
-    newly_breaking = f"IF({exempt} OR earlier + new = 1, 0, new + int(earlier = 1))"
+    exempt = ONE_BAR_PER_KEY.exempt(logged_keys.schema)
+    earlier = f"FILTER (WHERE batch_id < {batch_id})"
+    in_one_batch = f"min(batch_id) {earlier} = max(batch_id) {earlier}"
+    newly_breaking = f"""
+        CASE WHEN {exempt} THEN 0
+             WHEN was_alone THEN new + 1
+             WHEN NOT was_alone OR new > 1 THEN new
+             ELSE 0 END"""
     return (
-        new_keys.selectExpr(*BAR_KEY, "copies AS new", "0L AS earlier")
-        .unionByName(earlier_keys.selectExpr(*BAR_KEY, "0L AS new", "copies AS earlier"))
-        .groupBy(*BAR_KEY)
-        .agg(F.expr("sum(new) AS new"), F.expr("sum(earlier) AS earlier"))
+        logged_keys.groupBy(*BAR_KEY)
+        .agg(
+            F.expr(f"max(copies) FILTER (WHERE batch_id = {batch_id}) AS new"),
+            F.expr(f"max(copies) {earlier} = 1 AND {in_one_batch} AS was_alone"),
+        )
+        .where("new IS NOT NULL")
         .selectExpr(
             f"{ordinal}L AS ordinal",
             "sum(new) AS element_count",

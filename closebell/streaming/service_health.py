@@ -1,21 +1,24 @@
 """Streams that watch how well the price service answers."""
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import midnight, shifted
+from closebell.functions.dates import shifted
 from closebell.operators.outages import ANSWER_WITHIN, BURST_GAP, failure_bursts, request_outcomes
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
-from closebell.sources.partitioned import BatchLog, PeriodTable
+from closebell.sources.partitioned import PeriodTable
 from closebell.sources.publishing import publish, read_published
 from closebell.streaming.runtime import CATCH_UP, Pace, read_stream, run_batches
 from closebell.workspace import Workspace
 
+_CALL = ("response_id", "request_id", "fetched_at", "status")
 _CALL_SCHEMA = "response_id bigint, request_id bigint, fetched_at timestamp, status int"
-_CALL_COLUMNS = ("response_id", "request_id", "fetched_at", "status")
+_BURST_SCHEMA = """
+    status int, started_at timestamp, ended_at timestamp, failures bigint, requests bigint"""
+_OUTCOME_SCHEMA = """
+    request_id bigint, requested_at timestamp, attempts bigint, first_ok_at timestamp,
+    outcome string"""
 
 
 def stream_request_outcomes(
@@ -28,67 +31,69 @@ def stream_request_outcomes(
     """Keep each request's outcome, ``answered``, ``failed`` or ``silent``, as both sides arrive.
 
     A stream-stream outer join would need a watermark, and would hold back the last requests. So
-    both streams are logged, and a batch recomputes the periods whose requests it can affect.
+    requests are logged under their period, and calls under each period in which their request may
+    lie. A batch then matches again only the periods that it adds to.
     """
     workspace = Workspace(spark, workdir).within("request_outcomes")
-    events = BatchLog(spark, workspace.path("events"), f"{_CALL_SCHEMA}, requested_at timestamp")
-    schema = """
-        request_id bigint, requested_at timestamp, attempts bigint, first_ok_at timestamp,
-        outcome string"""
-    table = PeriodTable(spark, workspace.path("outcomes"), schema, "requested_at", grain)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        earliest = shifted("fetched_at", -ANSWER_WITHIN)
-        affected = F.explode(F.array("requested_at", "fetched_at", earliest)).alias("requested_at")
-        touched = table.periods_of(events.write(batch, batch_id).select(affected).dropna())
-        logged = events.read().withColumn("earliest", earliest)
-        requests = logged.where(touched.contain("requested_at"))
-        recent = logged.where(touched.begun_by("fetched_at"))
-        calls = recent.where(touched.contain("fetched_at") | touched.contain("earliest"))
-        table.replace(touched, request_outcomes(requests, calls))
-
+    event_schema = f"{_CALL_SCHEMA}, requested_at timestamp"
+    log = PeriodTable(spark, workspace.path("events"), event_schema, "requested_at", grain)
+    table = PeriodTable(spark, workspace.path("outcomes"), _OUTCOME_SCHEMA, "requested_at", grain)
+
+    def match(events: DataFrame, batch_id: int) -> None:
+        log.append(events)
+        touched = log.periods_of(events)
+        logged, is_request = log.read(touched), F.isnull("response_id")
+        outcomes = request_outcomes(logged.where(is_request), logged.where(~is_request))
+        table.replace(touched, outcomes)
+
+    requests = read_stream(spark, data_dir, "eod_requests", pace)
+    calls = read_stream(spark, data_dir, "eod_responses", pace)
+    earliest_and_latest = F.array(shifted("fetched_at", -ANSWER_WITHIN), "fetched_at")
     streams = [
-        read_stream(spark, data_dir, "eod_responses", pace).select(*_CALL_COLUMNS),
-        read_stream(spark, data_dir, "eod_requests", pace).select("request_id", "requested_at"),
+        calls.select(*_CALL, F.explode(earliest_and_latest).alias("requested_at")),
+        requests.select("request_id", "requested_at"),
     ]
     run_batches(stack(streams), match, workspace, pace)
     return table.read().drop("requested_at")
 
 
 def stream_failure_bursts(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    pace: Pace = CATCH_UP,
+    grain: str = "month",
 ) -> DataFrame:
     """Keep the bursts of failed calls per status, to show outages and spells of throttling.
 
     A batch reopens only the bursts that end late enough for one of its failures to extend or join
-    them, and groups the failures since then again.
+    them, and groups the logged failures since then again.
     """
     workspace = Workspace(spark, workdir).within("failure_bursts")
-    log = BatchLog(spark, workspace.path("failures"), _CALL_SCHEMA)
+    log = PeriodTable(spark, workspace.path("failures"), _CALL_SCHEMA, "fetched_at", grain)
     path = workspace.path("bursts")
-    schema = """
-        status int, started_at timestamp, ended_at timestamp, failures bigint, requests bigint"""
 
-    def regroup(batch: DataFrame, batch_id: int) -> None:
-        reach = _earliest(log.write(batch, batch_id), shifted("fetched_at", -BURST_GAP))
+    def regroup(failures: DataFrame, batch_id: int) -> None:
+        (reach,) = failures.agg(F.unix_micros(F.min(shifted("fetched_at", -BURST_GAP)))).first()
         if reach is None:
             return
-        stored = read_published(spark, path, schema)
-        closed = stored.where(F.col("ended_at") < reach)
-        reopened = _earliest(stored.where(F.col("ended_at") >= reach), F.col("started_at"))
-        recent = log.read().where(F.col("fetched_at") >= min(reach, reopened or reach))
-        closed_until = closed.groupBy("status").agg(F.expr("max(ended_at) AS closed_until"))
-        ungrouped = lookup_join(recent, closed_until, ["status"], "left").where(
-            "closed_until IS NULL OR fetched_at > closed_until"
-        )
-        publish(closed.unionByName(failure_bursts(ungrouped)), path)
-
-    calls = read_stream(spark, data_dir, "eod_responses", pace).select(*_CALL_COLUMNS)
+        log.append(failures)
+        stored = read_published(spark, path, _BURST_SCHEMA)
+        is_closed = F.unix_micros("ended_at") < reach
+        reopened = stored.where(~is_closed).selectExpr("started_at AS fetched_at")
+        since = min(log.periods_of(stack([failures, reopened])))
+        recent = log.read([period for period in log.stored_periods() if period >= since])
+        publish(_extend_bursts(stored.where(is_closed), recent), path)
+
+    calls = read_stream(spark, data_dir, "eod_responses", pace).select(*_CALL)
     run_batches(calls.where("NOT status <=> 200"), regroup, workspace, pace)
-    return read_published(spark, path, schema)
+    return read_published(spark, path, _BURST_SCHEMA)
 
 
-def _earliest(rows: DataFrame, moment: Column) -> datetime | None:
-    """Gathered as a number, since a timestamp would come back in this machine's local time."""
-    micros = rows.agg(F.unix_micros(F.min(moment))).first()[0]
-    return None if micros is None else midnight("1970-01-01") + timedelta(microseconds=micros)
+def _extend_bursts(closed: DataFrame, failures: DataFrame) -> DataFrame:
+    """The closed bursts, and the bursts of the failures that come after those of their status."""
+    closed_until = closed.groupBy("status").agg(F.expr("max(ended_at) AS closed_until"))
+    later = lookup_join(failures, closed_until, ["status"], "left").where(
+        "closed_until IS NULL OR fetched_at > closed_until"
+    )
+    return closed.unionByName(failure_bursts(later))

@@ -3,21 +3,18 @@
 import math
 from bisect import bisect_left, bisect_right
 
+import pandas as pd
 import pytest
 
 from closebell.operators import estimates
 from closebell.plans import browse, validate
+from closebell.sources.parquet import table_path
+from closebell.specs import spec_sql
 from tests.support import duck, rows_of, tuples_of
 
-EXACT_DISTINCT = """
-    count(*), count(DISTINCT symbol),
-    count(DISTINCT (date, symbol)) FILTER (date IS NOT NULL AND symbol IS NOT NULL)
-    FROM eod_records"""
-
 
 def test_distinct_counts_per_month_and_overall(spark, any_dir):
-    month = "date_trunc('month', received_at)::DATE"
-    exact = tuples_of(duck(any_dir, f"SELECT {month}, {EXACT_DISTINCT} GROUP BY ROLLUP ({month})"))
+    exact = tuples_of(duck(any_dir, spec_sql("exact_distinct_counts")))
     found = tuples_of(browse.approx_distinct_profile(spark, any_dir))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     for estimate, truth in zip(found, exact):
@@ -28,17 +25,14 @@ def test_saved_sketches_answer_for_any_set_of_months(spark, sample_dir, tmp_path
     browse.approx_distinct_profile(spark, sample_dir, str(tmp_path))
     saved = spark.read.parquet(f"{tmp_path}/monthly_sketches.parquet")
     (found,) = tuples_of(estimates.distinct_estimates(saved.where("month(month_start) IN (1, 3)")))
-    exact = duck(sample_dir, f"SELECT {EXACT_DISTINCT} WHERE month(received_at) IN (1, 3)")
-    assert found == pytest.approx(tuples_of(exact)[0], rel=0.05)
+    records = pd.read_parquet(table_path(sample_dir, "eod_records"))
+    keys = records.loc[records.received_at.dt.month.isin([1, 3]), ["date", "symbol"]]
+    exact = (len(keys), keys.symbol.nunique(), len(keys.dropna().drop_duplicates()))
+    assert found == pytest.approx(exact, rel=0.05)
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, any_dir):
-    sql = """
-        SELECT exchange, name, list(number ORDER BY number)
-        FROM (SELECT exchange, open, high, low, close, volume::DOUBLE AS volume, adj_close
-              FROM eod_records)
-        UNPIVOT (number FOR name IN (open, high, low, close, volume, adj_close))
-        WHERE isfinite(number) GROUP BY ALL"""
+    sql = spec_sql("finite_values")
     groups = {(exchange, name): values for exchange, name, values in tuples_of(duck(any_dir, sql))}
     found = tuples_of(browse.approx_value_quantiles(spark, any_dir))
     wanted = [(*key, percentile) for key in groups for percentile in estimates.PERCENTILES]
@@ -59,7 +53,7 @@ def check_frequent(found: list[tuple], exact: dict[str, int], share: float) -> N
 
 
 def test_frequent_symbols(spark, any_dir):
-    sql = "SELECT symbol, count(*) FROM eod_records WHERE symbol IS NOT NULL GROUP BY ALL"
+    sql = spec_sql("symbol_row_counts")
     found = tuples_of(browse.frequent_record_symbols(spark, any_dir))
     check_frequent(found, dict(tuples_of(duck(any_dir, sql))), 0.001)
 
@@ -72,14 +66,7 @@ def test_frequent_symbols_among_many_more_than_the_sketch_holds(spark):
 
 
 def test_the_sample_is_repeatable_and_its_rates_are_about_right(spark, any_dir, tmp_path):
-    sql = """
-        SELECT DISTINCT record_id,
-            date IS NULL OR symbol IS NULL OR volume IS NULL
-                OR coalesce(isnan(open) OR isnan(close), true) AS incomplete,
-            coalesce(isnan(high), true) AS no_high, coalesce(isnan(low), true) AS no_low,
-            IF(no_high OR no_low, no_high <> no_low, high <= low) AS price_order,
-            symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM tickers) AS unknown_symbol
-        FROM eod_records"""
+    sql = spec_sql("record_faults")
     records = rows_of(duck(any_dir, sql))
     found = tuples_of(validate.sampled_rule_rates(spark, any_dir, str(tmp_path)))
     drawn = {number for (number,) in tuples_of(tmp_path / "sampled_records.parquet", "record_id")}

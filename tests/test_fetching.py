@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from closebell.operators.bars import IngestError
 from closebell.plans import fetch, ingest
 from closebell.sources import service
+from closebell.sources.parquet import read_table
 from closebell.sources.service import ACCESS_KEY_VARIABLE, HttpTransport, Pager
 from tests.support import request, sent, tuples_of, write_tables
 
@@ -112,9 +113,10 @@ def test_retries_are_bounded_and_refusals_are_final(status, attempts):
 def test_a_second_fetch_resumes_where_the_first_was_cut_off(spark, tmp_path):
     requests = [request(1, page_limit=2), request(2, page_limit=9), request(3, symbols=[])]
     folder = write_tables(tmp_path, eod_requests=requests)
-    first = fetch.fetch_requests_job(spark, folder, impatient(holding(5, down_from=2)), folder)
+    table = read_table(spark, folder, "eod_requests")
+    first = fetch.fetch_requests(table, impatient(holding(5, down_from=2)), folder)
     assert tuples_of(first) == [(1, 1, 2, False, 2), (2, 1, 5, True, None), (3, 0, 0, False, 0)]
-    second = fetch.fetch_requests_job(spark, folder, impatient(holding(5)), folder)
+    second = fetch.fetch_requests(table, impatient(holding(5)), folder)
     assert tuples_of(second)[0] == (1, 3, 5, True, None)
 
     landed = tmp_path / "eod_responses.parquet"
@@ -124,6 +126,15 @@ def test_a_second_fetch_resumes_where_the_first_was_cut_off(spark, tmp_path):
     assert ingest.ingest_eod_job(spark, folder).count() == 10
 
 
+def test_a_plan_is_fetched_once_and_can_then_be_ingested(spark, tmp_path):
+    folder = write_tables(tmp_path, tickers=[{"symbol": "AAA"}, {"symbol": "BBB"}])
+    for start in ("2025-01-01", "2024-01-01"):
+        fetch.fetch_requests(fetch.request_plan(spark, folder, start), Pager(holding(3)), folder)
+    assert len(tuples_of(tmp_path / "eod_requests.parquet", "request_id")) == 2
+    assert len(tuples_of(tmp_path / "eod_responses.parquet")) == 2
+    assert ingest.ingest_eod_job(spark, folder, strict=True).count() == 6
+
+
 def test_a_pull_saves_all_pages_or_nothing(spark, tmp_path):
     def pull(transport, **options):
         pager = impatient(transport)

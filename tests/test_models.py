@@ -55,11 +55,7 @@ def test_area_under_roc_counts_ties_as_half(spark):
 
 
 def test_direction_is_scored_for_every_later_day_at_least_as_well_as_by_reversal(spark, any_dir):
-    sql = f"""
-        SELECT symbol, trade_date, simple_return,
-            lead(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) > adj_close AS actual_up
-        FROM ({spec_sql("daily_returns")})
-        QUALIFY trade_date >= '2025-02-01' AND previous_day IS NOT NULL"""
+    sql = spec_sql("scored_days")
     scored, expected = learn.next_day_direction(spark, any_dir).toArrow(), duck(any_dir, sql)
     assert_same_table(scored.drop("prob_up"), expected.drop("simple_return"))
     assert all(0 <= probability <= 1 for probability in scored["prob_up"].to_pylist())
@@ -108,11 +104,7 @@ def test_saved_models_give_the_same_answers(spark, odd_dir, tmp_path):
 
 
 def test_every_delivery_is_scored_and_later_verdicts_are_predicted(spark, any_dir):
-    sql = """
-        SELECT DISTINCT record_id,
-            CASE WHEN reviewed_at < '2025-04-15' THEN 'train'
-                 WHEN reviewed_at IS NOT NULL THEN 'test' ELSE 'none' END AS review_set, is_bad
-        FROM eod_records LEFT JOIN record_reviews USING (record_id)"""
+    sql = spec_sql("review_sets")
     scored = learn.bad_record_scores(spark, any_dir).toArrow()
     assert_same_table(scored.drop("score"), duck(any_dir, sql))
     assert all(0 <= score <= 1 for score in scored["score"].to_pylist())
@@ -130,12 +122,7 @@ def test_later_verdicts_do_not_influence_a_score(spark, sample_dir, tmp_path):
 
 
 def test_volume_bounds_are_tight_and_hold_most_later_volumes(spark, any_dir):
-    sql = """
-        SELECT symbol, date::DATE AS trade_date, max(volume) AS volume FROM eod_bars
-        WHERE date IS NOT NULL AND symbol IS NOT NULL AND isfinite(volume) AND volume > 0
-        GROUP BY 1, 2
-        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date) > 20
-            AND trade_date >= '2025-02-01'"""
+    sql = spec_sql("checked_volumes")
     checked = learn.learned_volume_bounds(spark, any_dir).toArrow()
     assert_same_table(checked.select(["symbol", "trade_date", "volume"]), duck(any_dir, sql))
     days = checked.to_pandas()
@@ -147,13 +134,7 @@ def test_volume_bounds_are_tight_and_hold_most_later_volumes(spark, any_dir):
 
 
 def test_peer_profiles_are_exact_medians(spark, any_dir):
-    sql = """
-        SELECT symbol, median((high - low) / close) AS typical_range,
-            median(ln(1 + volume)) AS typical_log_volume
-        FROM (SELECT DISTINCT * FROM eod_bars) SEMI JOIN tickers USING (symbol)
-        WHERE isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)
-            AND close > 0 AND high >= low AND volume >= 0
-        GROUP BY symbol HAVING count(*) >= 20"""
+    sql = spec_sql("peer_profiles")
     grouped = learn.symbol_peer_groups(spark, any_dir).toArrow()
     assert_same_table(grouped.drop("peer_group"), duck(any_dir, sql))
     assert set(grouped["peer_group"].to_pylist()) <= {0, 1, 2, 3}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell.session import new_folder, settings, small_table
 from closebell.sources.files import FileSystem
 from closebell.sources.parquet import materialize, read_as_stored, scratch_scope
-from closebell.sources.partitioned import BatchLog, Periods, PeriodTable
+from closebell.sources.partitioned import BatchLog, PeriodTable
 from closebell.sources.publishing import publish, read_published
 from closebell.workspace import Workspace
 from tests.support import at, tuples_of
@@ -85,7 +85,7 @@ def period_table(spark, tmp_path, grain="month") -> PeriodTable:
 @pytest.mark.parametrize("grain", ["day", "week", "month"])
 def test_only_the_named_periods_are_replaced(spark, tmp_path, grain):
     table = period_table(spark, tmp_path, grain)
-    table.replace(Periods.between("2025-03-03", "2025-03-04", grain), table.read().limit(0))
+    table.replace(table.periods_between("2025-03-03", "2025-03-04"), table.read().limit(0))
     undated = small_table(spark, [(None, 2)], table.schema)
     table.replace(table.periods_of(undated), undated)
     untouched = [(at("2025-01-31T23:59"), 1), (at("2025-02-01"), 1)]
@@ -97,7 +97,7 @@ def test_a_killed_replacement_of_periods_loses_no_row(
     spark, tmp_path, monkeypatch, die_at_move, moves
 ):
     table = period_table(spark, tmp_path)
-    periods = Periods([date(2025, 1, 1), date(2025, 2, 1)], "month")
+    periods = [date(2025, 1, 1), date(2025, 2, 1)]
     die_at_move(moves)
     with pytest.raises(OSError, match="killed"):
         table.replace(periods, table.read(periods).withColumn("n", F.lit(2)))

@@ -66,7 +66,7 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, tmp_path, name):
         ("streamed_bars", bar_streams.ResponseLoader, "record"),
         ("current_bars", PeriodTable, "replace"),
         ("quality_windows", PeriodTable, "replace"),
-        ("running_suite_results", BatchLog, "read"),
+        ("running_suite_results", BatchLog, "write"),
     ],
 )
 def test_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, monkeypatch, name, owner, step):
