@@ -66,7 +66,17 @@ def utc_month(moment: str) -> Column:
 
 def utc_hour(moment: str) -> Column:
     """The start of the UTC hour in which an instant falls."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({quoted(moment)}) / 3600) * 3600)")
+    return _cut_back(moment, 3600)
+
+
+def utc_midnight(moment: str) -> Column:
+    """The start of the UTC day in which an instant falls."""
+    return _cut_back(moment, 86400)
+
+
+def _cut_back(moment: str, seconds: int) -> Column:
+    whole_spans = f"floor(unix_seconds({quoted(moment)}) / {seconds})"
+    return F.expr(f"timestamp_seconds({whole_spans} * {seconds})")
 
 
 def shifted(moment: str, by: timedelta) -> Column:

@@ -1,4 +1,4 @@
-"""Linear models: fitted by MLlib, saved as a small table and applied as a column expression."""
+"""Linear models: fitted by MLlib and applied as a column expression."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

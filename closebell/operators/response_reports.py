@@ -16,7 +16,8 @@ from closebell.operators.responses import (
     with_record_count,
 )
 from closebell.operators.skew import lookup_join
-from closebell.schemas import BAR_KEY, BAR_VALUES
+from closebell.operators.stacking import stack
+from closebell.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 from closebell.sources.parquet import materialize
 
 _NUMBER_FIELDS = (*BAR_VALUES, "split_factor", "dividend")
@@ -93,6 +94,42 @@ def field_census(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_changes(responses: DataFrame) -> DataFrame:
+    """How each later usable answer for a page differs from the first, which an ingest keeps.
+
+    The counts are of distinct bars, so a corrected bar is one that is gone and one that is new.
+    Only the bodies of pages that were answered more than once are parsed.
+    """
+    answers = responses.where("status = 200")
+    refetched = (
+        answers.groupBy(*PAGE_KEY)
+        .agg(F.expr("min(response_id) < max(response_id) AS refetched"))
+        .where("refetched")
+    )
+    pages = materialize(usable_responses(lookup_join(answers, refetched, PAGE_KEY, "left_semi")))
+    origin = ["response_id", *PAGE_KEY, "kept_response_id"]
+    firsts = pages.groupBy(*PAGE_KEY).agg(F.expr("min(response_id) AS kept_response_id"))
+    pages = lookup_join(pages, firsts, PAGE_KEY)
+    bars = (
+        unnest(pages, origin)
+        .select(*origin, "record.*")
+        .withColumns({name: parse_number(name) for name in BAR_VALUES})
+        .distinct()
+    )
+    is_later, identity = "response_id != kept_response_id", ["kept_response_id", *BAR_COLUMNS]
+    kept = bars.where(f"NOT {is_later}").selectExpr(*identity, "true AS is_kept")
+    compared = lookup_join(bars.where(is_later), kept, identity, "left").fillna({"is_kept": False})
+    counts = (
+        stack([compared, pages.where(is_later).select(*origin)])
+        .groupBy(*origin)
+        .agg(F.expr("count_if(is_kept) AS same_bars"), F.expr("count_if(NOT is_kept) AS new_bars"))
+    )
+    sizes = kept.groupBy("kept_response_id").agg(F.expr("count(*) AS kept_bars"))
+    return lookup_join(counts, sizes, ["kept_response_id"], "left").selectExpr(
+        *counts.columns, "coalesce(kept_bars, 0) - same_bars AS gone_bars"
+    )
+
+
 def scope_audit(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per request: records for symbols or days not asked for, and symbols that got no record."""
     pages = first_pages(responses, text_fields(BAR_KEY))

@@ -152,6 +152,11 @@ def record_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_reports.field_census(read_table(spark, data_dir, "eod_responses"))
 
 
+def refetched_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed when a page was fetched again, to find corrections that an ingest leaves out."""
+    return response_reports.page_changes(read_table(spark, data_dir, "eod_responses"))
+
+
 def response_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request got the symbols and days that it asked for, and nothing else."""
     requests, responses = read_tables(spark, data_dir, "eod_requests", "eod_responses")

@@ -11,6 +11,8 @@ from closebell.session import session_builder, settings
 from tests.odd_tables import odd_tables
 from tests.support import SCHEMAS, write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -20,6 +22,9 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.driver.memory", "4g")
+        # The tests run many short jobs, for which the optimising compiler does not pay off.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
