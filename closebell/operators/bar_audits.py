@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from closebell.functions.symbols import tidy_symbol
 from closebell.schemas import BAR_KEY, BAR_VALUES
 
-_PRICES = ("open", "high", "low", "close", "adj_close")
+_PRICES = "open, high, low, close, adj_close"
 
 
 def _below(lesser: str, greater: str) -> str:
-    return f"nanvl({lesser}, NULL) < nanvl({greater}, NULL)"
+    return f"{lesser} < {greater} AND NOT isnan({greater})"
 
 
 # The faults that a bar's own numbers reveal. A comparison with null or NaN raises none.
@@ -18,7 +18,7 @@ RANGE_FAULTS = {
     "inverted": _below("high", "low"),
     "open_outside": f"{_below('open', 'low')} OR {_below('high', 'open')}",
     "close_outside": f"{_below('close', 'low')} OR {_below('high', 'close')}",
-    "bad_price": " OR ".join(f"{name} <= 0 OR {name} = double('inf')" for name in _PRICES),
+    "bad_price": f"least({_PRICES}) <= 0 OR double('inf') IN ({_PRICES})",
     "bad_volume": "volume < 0 OR volume = double('inf')",
 }
 

@@ -9,6 +9,7 @@ from closebell.operators.intake import Intake
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
 from closebell.schemas import BAR_SCHEMA, RAW_BAR_SCHEMA, TABLE_SCHEMAS
+from closebell.sources.parquet import materialize
 from closebell.sources.partitioned import BatchLog
 
 _ORIGIN = "response_id bigint, record_no int"
@@ -79,7 +80,13 @@ class ResponseLoader:
         )
 
     def _unseen(self, responses: DataFrame) -> DataFrame:
-        # Ids mostly grow, so this bound lets a small load skip most of a long ledger.
-        lowest = responses.agg(F.min("response_id")).first()[0]
-        seen = self._ledger.read().where(F.col("response_id") >= lowest).select("response_id")
-        return lookup_join(responses, seen, ["response_id"], "left_anti")
+        """Ids alone are compared first. They mostly grow, so their bounds skip most old files."""
+        ids = responses.select("response_id")
+        recent = self._ledger.read().where(F.col("response_id") >= _lowest(ids))
+        new_ids = materialize(ids.distinct().join(recent, "response_id", "left_anti"))
+        candidates = responses.where(F.col("response_id") >= _lowest(new_ids))
+        return lookup_join(candidates, new_ids, ["response_id"], "left_semi")
+
+
+def _lowest(ids: DataFrame) -> int | None:
+    return ids.agg(F.min("response_id")).first()[0]

@@ -17,13 +17,13 @@ TOP_K_ROWS = 10_000
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last.
 
-    Ties are broken by the partition that a row comes from. That lets the range shuffle spread
-    very many copies of one key over several tasks.
+    Ties are broken by the partition that a row comes from and by its hash. That lets the range
+    shuffle spread the rows of a hot key over many tasks, in the same way on every retry.
     """
     return (
-        rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*map(F.asc_nulls_last, order), "_source")
-        .drop("_source")
+        rows.withColumn("_tie_break", F.expr("spark_partition_id() * 64L + pmod(hash(*), 64)"))
+        .orderBy(*map(F.asc_nulls_last, order), "_tie_break")
+        .drop("_tie_break")
     )
 
 

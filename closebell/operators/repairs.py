@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_midnight
+from closebell.functions.evaluation import once
 from closebell.functions.numbers import is_finite
 from closebell.operators.bar_audits import RANGE_FAULTS, unknown_symbols, with_range_faults
 from closebell.operators.bars import HAS_KEY
@@ -36,14 +37,12 @@ def repair(bars: DataFrame, tickers: DataFrame) -> DataFrame:
             }
         )
     )
-    return with_range_faults(mended).selectExpr(
-        *BAR_COLUMNS,
-        "repairs",
-        f"""CASE WHEN complete IS NOT TRUE THEN 'incomplete'
-                 WHEN is_stray AND suggestion IS NULL THEN 'unknown_symbol'
-                 WHEN {" OR ".join(RANGE_FAULTS)} THEN 'impossible'
-            END AS defect""",
-    )
+    defect = F.expr(f"""
+        CASE WHEN complete IS NOT TRUE THEN 'incomplete'
+             WHEN is_stray AND suggestion IS NULL THEN 'unknown_symbol'
+             WHEN {" OR ".join(RANGE_FAULTS)} THEN 'impossible'
+        END""")
+    return with_range_faults(mended).select(*BAR_COLUMNS, "repairs", once(defect).alias("defect"))
 
 
 def best_copies(repaired: DataFrame) -> DataFrame:

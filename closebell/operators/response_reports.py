@@ -135,7 +135,7 @@ def scope_audit(requests: DataFrame, responses: DataFrame) -> DataFrame:
     pages = first_pages(responses, text_fields(BAR_KEY))
     ranges = requests.select("request_id", "date_from", "date_to")
     served = (
-        unnest(lookup_join(pages, ranges, ["request_id"]), ranges.columns)
+        unnest(lookup_join(pages, ranges, ["request_id"], keyed_like=responses), ranges.columns)
         .select(*ranges.columns, "record.*")
         .withColumn("day", written_day("date"))
         .selectExpr(

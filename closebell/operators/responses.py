@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from closebell.functions.envelopes import data_records, is_json_object, text_fields
 from closebell.functions.evaluation import once
 from closebell.operators.ordering import first_per_key
+from closebell.operators.skew import lookup_join
 from closebell.schemas import BAR_COLUMNS
 
 PAGE_KEY = ("request_id", "page_offset")
@@ -45,6 +46,15 @@ def failure_reason() -> Column:
     )
 
 
+def answers_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses to known requests.
+
+    Unknown ones are found from the ids alone. They are usually few, so no body is shuffled.
+    """
+    unknown = responses.select("request_id").distinct().join(requests, "request_id", "left_anti")
+    return lookup_join(responses, unknown, ["request_id"], "left_anti")
+
+
 def drop_copies(responses: DataFrame) -> DataFrame:
     """Keep one row per ``response_id``."""
     return first_per_key(responses, ["response_id"], ["response_id"])

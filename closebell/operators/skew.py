@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.sql_text import quoted
-from closebell.sources.parquet import materialize
+from closebell.sources.parquet import materialize_observing
 
 # A key with fewer rows than this setting is never treated as hot.
 MIN_HOT_ROWS = "spark.closebell.minHotKeyRows"
@@ -21,6 +21,9 @@ _DEFAULT_MIN_HOT_ROWS = 20_000
 # The sample is sized so that the smallest hot key shows up about this often.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Keys compress so well that a small file can hold too many of them to broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -62,6 +65,18 @@ class HotKeys:
         """Whether the key in these columns is hot."""
         return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{each}L' for each in self.hashes)})")
 
+    def one_salt(self, keys: Sequence[str]) -> Column:
+        """One of ``pieces`` numbers for a hot key, and 0 for any other.
+
+        It comes from the row's partition, which unlike a random number is the same on a retry.
+        """
+        return F.when(self.match(keys), F.spark_partition_id() % self.pieces).otherwise(0)
+
+    def every_salt(self, keys: Sequence[str]) -> Column:
+        """A generator of all the numbers that ``one_salt`` can give for a key."""
+        last = F.when(self.match(keys), self.pieces - 1).otherwise(0)
+        return F.explode(F.sequence(F.lit(0), last))
+
     def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if not self:
@@ -74,13 +89,18 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key, without piling up a hot key in one task.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and null keys match each other.
     A lookup below the session's broadcast threshold is left for Spark to broadcast. With a larger
-    one the rows of hot keys are salted, and only their lookup rows are repeated.
+    one the rows of hot keys are salted, and only their lookup rows are repeated. Hot keys are
+    looked for in ``keyed_like``, if the rows themselves are too costly to compute twice.
     """
     types = dict(rows.dtypes)
     twins = [f"_lookup_{place}" for place in range(len(keys))]
@@ -90,17 +110,16 @@ def lookup_join(
     )
     same_key = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in zip(keys, twins))
 
-    # The planner takes an aggregate to be as large as its input. Learning the real size often
-    # saves shuffling ``rows`` at all.
     if not _fits_broadcast(lookup):
-        lookup = materialize(lookup)
-        if not _fits_broadcast(lookup) and (hot := HotKeys.find(rows, keys)):
-            # A row's source partition, unlike a random number, is the same when a task is retried.
-            salt = F.when(hot.match(keys), F.spark_partition_id() % hot.pieces).otherwise(0)
-            last_salt = F.when(hot.match(twins), hot.pieces - 1).otherwise(0)
-            rows = rows.withColumn("_salt", salt)
-            lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-            same_key += " AND _salt = _lookup_salt"
+        # The planner takes an aggregate to be as large as its input. Learning the real size often
+        # saves shuffling ``rows`` at all.
+        lookup, measured = materialize_observing(lookup, size="count(*)")
+        if measured["size"] > MAX_BROADCAST_ROWS or not _fits_broadcast(lookup):
+            if hot := HotKeys.find(rows if keyed_like is None else keyed_like, keys):
+                rows = rows.withColumn("_salt", hot.one_salt(keys))
+                lookup = lookup.withColumn("_lookup_salt", hot.every_salt(twins))
+                same_key += " AND _salt = _lookup_salt"
+            lookup = lookup.hint("merge")
     return rows.join(lookup, F.expr(same_key), how).drop(*twins, "_salt", "_lookup_salt")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.functions.dates import as_date
 from closebell.operators import calendars, pulls, response_reports
 from closebell.operators.responses import drop_copies
-from closebell.operators.skew import lookup_join
 from closebell.plans.ingest import DEFAULT_OUTPUT, errors_logged, ingest_responses
 from closebell.schemas import (
     DEFAULT_END,
@@ -127,8 +126,8 @@ def fetch_all_pages(spark: SparkSession, data_dir: str, workdir: str | None = No
     """
     requests, responses = read_tables(spark, data_dir, "eod_requests", "eod_responses")
     taken = materialize(pulls.pages_taken(requests, responses))
-    pages = lookup_join(responses, taken.select("response_id"), ["response_id"], "left_semi")
-    publish(drop_copies(pages), Workspace(spark, workdir).path("pages.parquet"))
+    pages = drop_copies(responses).join(taken.select("response_id"), "response_id")
+    publish(pages, Workspace(spark, workdir).path("pages.parquet"))
     return pulls.pull_progress(requests, taken)
 
 

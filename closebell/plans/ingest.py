@@ -18,7 +18,7 @@ from closebell.operators.intake import ORIGIN, Intake
 from closebell.operators.loading import ResponseLoader
 from closebell.operators.ordering import page
 from closebell.operators.profiles import log_profile
-from closebell.operators.skew import lookup_join
+from closebell.operators.responses import answers_to
 from closebell.plans.validate import validate_table
 from closebell.quality.suites import bar_suite
 from closebell.schemas import (
@@ -61,9 +61,8 @@ def ingest_eod_job(
     strict: bool = False,
 ) -> DataFrame:
     """Turn the landed answers to all known requests into the sorted, typed bar table."""
-    requests = read_table(spark, data_dir, "eod_requests").select("request_id")
-    responses = read_table(spark, data_dir, "eod_responses")
-    answers = lookup_join(responses, requests, ["request_id"], "left_semi")
+    requests = read_table(spark, data_dir, "eod_requests")
+    answers = answers_to(requests, read_table(spark, data_dir, "eod_responses"))
     first_pages = requests.selectExpr("request_id", "0 AS page_offset")
     return ingest_responses(answers, first_pages, Workspace(spark, workdir), output, strict)
 

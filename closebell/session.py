@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A response body can hold hundreds of kilobytes, and the default batch has 4096 rows.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A stream repeats dozens of plans in each batch, which should not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

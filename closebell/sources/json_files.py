@@ -1,7 +1,12 @@
-"""Records and response bodies that were saved as JSON files."""
+"""Records and response bodies that come as JSON rather than as a table."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.functions.sql_text import quoted
+from closebell.session import small_table
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Files with one JSON record per line, as a table whose columns are the union of their keys.
@@ -12,6 +17,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
 
 
+def records_table(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few records that are already in memory, in the form that ``read_records`` gives."""
+    keys = list(dict.fromkeys(key for record in records for key in record))
+    rows = ([None if it is None else str(it) for it in map(record.get, keys)] for record in records)
+    return small_table(spark, rows, ", ".join(f"{quoted(key)} string" for key in keys))
+
+
 def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold one response body, as a response table with one request per file."""
     return spark.read.text(path, wholetext=True).selectExpr(

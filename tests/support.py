@@ -87,12 +87,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def land(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
-    """Add one more file to a table that is a folder."""
+def land(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add one more file, all at once, to a table that is a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    content = arrow_table(name, rows) if isinstance(rows, list) else rows
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):03}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".landing")
+    (table / ".landing").rename(table / f"part-{len(list(table.iterdir())):03}.parquet")
 
 
 def rows_of(table: DataFrame | pa.Table | Path | str) -> list[dict]:

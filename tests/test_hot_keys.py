@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators import ordering
+from closebell.operators import ordering, skew
 from closebell.operators.graphs import chain_ends, connected_components
 from closebell.operators.ordered_groups import (
     OrderedGroups,
@@ -20,7 +20,7 @@ from closebell.operators.ordered_groups import (
 from closebell.operators.quantiles import quantile, rank_values
 from closebell.operators.skew import HotKeys, lookup_join
 from closebell.session import settings, small_table
-from tests.support import assert_same_rows, assert_same_table, tuples_of
+from tests.support import assert_same_rows, assert_same_table, plan_of, tuples_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -59,6 +59,14 @@ def test_a_lookup_join_equals_a_plain_join_and_spreads_the_hot_key(skewed, how):
     assert largest_task(joined) < ROWS / 3
 
 
+def test_a_lookup_is_broadcast_only_while_its_measured_size_is_small(spark, monkeypatch):
+    lookup = spark.range(100_000).selectExpr("id % 100 AS id").distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" in plan_of(lookup_join(spark.range(100_000), lookup, ["id"]))
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 99)
+        assert "Broadcast" not in plan_of(lookup_join(spark.range(100_000), lookup, ["id"]))
+
+
 def test_scans_over_cut_groups_equal_plain_windows(skewed):
     groups = OrderedGroups.of(skewed.unionAll(skewed), ["key"], ["id"], drop_copies=True)
     scanned = groups.where("id < 500 OR id > 2000").with_columns(
@@ -95,6 +103,7 @@ def test_quantiles_are_exact(skewed):
 
 def test_a_sort_spreads_the_copies_of_one_key(skewed):
     assert largest_task(ordering.sort_rows(skewed.select("key"), ["key"])) < ROWS / 4
+    assert largest_task(ordering.sort_rows(skewed.coalesce(2), ["key"])) < ROWS / 4
 
 
 @pytest.mark.parametrize("top_k_rows", [10, 10_000])

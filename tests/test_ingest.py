@@ -6,6 +6,7 @@ from closebell.operators.bars import IngestError, to_bars
 from closebell.operators.loading import ResponseLoader
 from closebell.plans import fetch, ingest
 from closebell.schemas import BAR_TYPES
+from closebell.sources.json_files import records_table
 from closebell.sources.parquet import read_table
 from tests.support import (
     at,
@@ -115,11 +116,12 @@ def test_a_column_in_another_case_is_absent(spark, odd_dir):
         to_bars(records)
 
 
-def test_json_lines_with_differing_keys_become_bars(spark, tmp_path):
+def test_json_records_with_differing_keys_become_bars(spark, tmp_path):
     records = [sent(open="10", note={"a": 1}), {"symbol": "B", "date": "2025-01-03", "low": "N/A"}]
     (tmp_path / "records.json").write_text("\n".join(map(json.dumps, records)))
     bars = ingest.ingest_json_records(spark, str(tmp_path / "records.json"))
     assert tuples_of(bars) == [tuple(bar().values()), (at("2025-01-03"), "B", *[None] * 6)]
+    assert tuples_of(to_bars(records_table(spark, records))) == tuples_of(bars)
 
 
 def test_saved_pages_become_bars(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Whatever the order, batches and restarts, a stream must end like one pass over all rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -114,6 +116,23 @@ def test_results_are_stored_after_every_batch(spark, tmp_path):
     assert tuples_of(stored, "batch_id", "unexpected_count") == [(0, 0), (1, 2), (2, 3)]
 
 
+def test_a_paced_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    folder, pace = str(tmp_path), Pace(every="100 milliseconds")
+    land(tmp_path, "eod_records", [delivery(1, "2025-01-03")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(bar_streams.stream_upsert_bars, spark, folder, folder, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path, "eod_records", [delivery(2, "2025-01-04"), delivery(3, "2025-01-02")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples_of(running.result(), "record_id") == [(2,)]
+
+
 def test_rejected_rows_are_quarantined(spark, tmp_path):
     folder = write_tables(
         tmp_path,
