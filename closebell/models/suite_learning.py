@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from closebell.functions.sql_text import nan_as_null, quoted
+from closebell.operators.skew import limit_fan_in
 from closebell.quality.results import count_breaks, run_suite
 from closebell.quality.rules import (
     ColumnSet,
@@ -55,7 +56,7 @@ _KEY_TYPES = (StringType, IntegralType, DateType, TimestampType, TimestampNTZTyp
 def split_by_time(table: DataFrame, moment: str, held_out: float) -> tuple[DataFrame, DataFrame]:
     """The earlier or undated rows, and the latest ones, which are about ``held_out`` of all."""
     day = F.expr(f"floor(unix_seconds({quoted(moment)}) / 86400)")
-    last_past_day = table.agg(F.percentile(day, 1 - held_out)).first()[0]
+    last_past_day = limit_fan_in(table).agg(F.percentile(day, 1 - held_out)).first()[0]
     is_recent = (day > last_past_day).eqNullSafe(True)
     return table.where(~is_recent), table.where(is_recent)
 
@@ -88,7 +89,7 @@ class _Profile:
 
     def __init__(self, table: DataFrame):
         summaries = (f"{self._summary(field)} AS _{n}" for n, field in enumerate(table.schema))
-        self.rows, *columns = table.selectExpr("count(*)", *summaries).first()
+        self.rows, *columns = limit_fan_in(table).selectExpr("count(*)", *summaries).first()
         self.columns = dict(zip(table.columns, columns))
         self._types = {field.name: field.dataType for field in table.schema}
 
@@ -139,7 +140,7 @@ def _key_rules(past: DataFrame, profile: _Profile) -> Iterator[RowRule]:
         and enough <= distinct[one] * distinct[other] <= _MAX_KEY_SPACE * profile.rows
     ]
     if pairs:
-        counts = past.selectExpr(*map(_distinct_count, pairs)).first()
+        counts = limit_fan_in(past).selectExpr(*map(_distinct_count, pairs)).first()
         yield from (UniqueKey(pair) for pair, count in zip(pairs, counts) if count >= enough)
 
 

@@ -15,6 +15,7 @@ from closebell.functions.dates import as_date
 from closebell.functions.numbers import coarse_quantile, median_of_sorted
 from closebell.models.linear import LinearModel, fit_least_squares
 from closebell.operators.series import by_day, daily_series
+from closebell.operators.skew import limit_fan_in
 
 LOOKBACK_DAYS = 20
 FEATURES = ("excess_1", "excess_2", "excess_3")
@@ -61,10 +62,8 @@ def fit(days: DataFrame, cutoff: date | str, coverage: float = 0.95) -> VolumeMo
     past = days.where(F.col("trade_date") < as_date(cutoff))
     centre = fit_least_squares(past.where(f"abs(excess) < {_MAX_EXCESS}"), FEATURES, "excess")
     tail = (1 - coverage) / 2
-    errors = past.select((F.col("excess") - centre.value()).alias("error")).agg(
-        coarse_quantile("error", tail, 0.001), coarse_quantile("error", 1 - tail, 0.001)
-    )
-    learned = errors.first()
+    errors = limit_fan_in(past).select((F.col("excess") - centre.value()).alias("error"))
+    learned = errors.agg(*(coarse_quantile("error", it, 0.001) for it in (tail, 1 - tail))).first()
     lower, upper = _DEFAULT_ERRORS if learned[0] is None else learned
     return VolumeModel(centre.intercept, centre.weights, lower, upper)
 

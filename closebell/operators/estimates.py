@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_month
 from closebell.functions.numbers import is_finite
+from closebell.operators.skew import limit_fan_in
 from closebell.schemas import BAR_VALUES
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -15,34 +16,20 @@ PERCENTILES = (1, 25, 50, 75, 99)
 _HLL_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2500
-# Sketches are first merged in this many groups, so that no task receives one from every other.
-_MERGE_GROUPS = 64
-
-
-def _merge_group() -> Column:
-    return F.spark_partition_id() % _MERGE_GROUPS
 
 
 def monthly_sketches(records: DataFrame) -> DataFrame:
     """Per UTC month of arrival: its rows, and HyperLogLog sketches of its symbols and bar keys."""
-    hashed = records.select(
-        utc_month("received_at").alias("month_start"),
-        _merge_group().alias("merge_group"),
-        F.expr("IF(symbol IS NULL, NULL, xxhash64(symbol)) AS symbol_hash"),
-        F.expr("IF(symbol IS NULL OR date IS NULL, NULL, xxhash64(date, symbol)) AS key_hash"),
-    )
+    # Values are hashed first because a sketch passes over empty text.
+    symbol = "IF(symbol IS NULL, NULL, xxhash64(symbol))"
+    key = "IF(symbol IS NULL OR date IS NULL, NULL, xxhash64(date, symbol))"
     return (
-        hashed.groupBy("month_start", "merge_group")
+        limit_fan_in(records)
+        .groupBy(utc_month("received_at").alias("month_start"))
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr(f"hll_sketch_agg(symbol_hash, {_HLL_BITS}) AS symbol_sketch"),
-            F.expr(f"hll_sketch_agg(key_hash, {_HLL_BITS}) AS key_sketch"),
-        )
-        .groupBy("month_start")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("hll_union_agg(symbol_sketch) AS symbol_sketch"),
-            F.expr("hll_union_agg(key_sketch) AS key_sketch"),
+            F.expr(f"hll_sketch_agg({symbol}, {_HLL_BITS}) AS symbol_sketch"),
+            F.expr(f"hll_sketch_agg({key}, {_HLL_BITS}) AS key_sketch"),
         )
     )
 
@@ -66,7 +53,8 @@ def value_quantiles(records: DataFrame, percentiles: tuple[int, ...] = PERCENTIL
     )
     finite = {name: F.when(is_finite(name), F.expr(f"double({name})")) for name in BAR_VALUES}
     return (
-        records.withColumns(finite)
+        limit_fan_in(records)
+        .withColumns(finite)
         .groupBy("exchange")
         .agg(F.expr(f"inline(array({summaries})) AS (column_name, value_count, estimates)"))
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
@@ -76,21 +64,17 @@ def value_quantiles(records: DataFrame, percentiles: tuple[int, ...] = PERCENTIL
 
 
 def frequent_symbols(records: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The symbols with about ``min_share`` of the rows or more, from frequent-items sketches.
+    """The symbols with about ``min_share`` of the rows or more, from a frequent-items sketch.
 
-    The sketches are sized so that a count is off by less than a quarter of ``min_share`` of all
+    The sketch is sized so that a count is off by less than a quarter of ``min_share`` of all
     rows. So every symbol with that share is reported, and none with less than half of it.
     """
     tracked = math.ceil(24 / min_share)
-    symbols = records.where("symbol IS NOT NULL")
+    sketch = f"approx_top_k(symbol, {tracked}, {tracked})"
     return (
-        symbols.select("symbol", _merge_group().alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k(symbol, {tracked}, {tracked}) AS frequent"))
-        .selectExpr("inline(frequent) AS (symbol, size)")
-        .groupBy("symbol")
-        .agg(F.expr("sum(size) AS estimated_rows"))
-        .withColumn("total_rows", symbols.agg(F.count("*")).scalar())
+        limit_fan_in(records.where("symbol IS NOT NULL"))
+        .selectExpr(f"{sketch} AS frequent", "count(*) AS total_rows")
+        .selectExpr("inline(frequent) AS (symbol, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= 0.75 * {min_share} * total_rows")
     )
 

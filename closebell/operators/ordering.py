@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.skew import limit_fan_in
 from closebell.session import small_table
 from closebell.sources.parquet import materialize
 
@@ -59,7 +60,7 @@ def page(rows: DataFrame, order: Sequence[str], limit: int, offset: int = 0) ->
     if offset + limit > TOP_K_ROWS:
         on_page = F.col("row_index").between(offset, offset + limit - 1)
         return number_rows(rows, order).where(on_page)
-    kept = rows.orderBy(*map(F.asc_nulls_last, order)).offset(offset).limit(limit)
+    kept = limit_fan_in(rows).orderBy(*map(F.asc_nulls_last, order)).offset(offset).limit(limit)
     # A limit leaves one ordered partition, in which these ids count up from 0.
     return kept.select((F.monotonically_increasing_id() + offset).alias("row_index"), "*")
 

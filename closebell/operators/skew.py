@@ -1,4 +1,4 @@
-"""Finding hot keys, and joining on keys that may be hot.
+"""Keeping any one task from receiving too much.
 
 One symbol, or even one bar, can hold a third of a table. A shuffle on such a key would send all
 of its rows to one task.
@@ -24,6 +24,9 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Keys compress so well that a small file can hold too many of them to broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A cluster that is still starting reports few cores.
+_MIN_FAN_IN = 2000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -88,6 +91,16 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
+def limit_fan_in(rows: DataFrame) -> DataFrame:
+    """Read the rows in at most a few tasks per core, without shuffling them.
+
+    A sketch or a top-k sends one large partial result per task to a single task. This makes the
+    number of those depend on the size of the cluster rather than on that of the table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(4 * cores, _MIN_FAN_IN))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -59,6 +59,12 @@ def test_a_lookup_join_equals_a_plain_join_and_spreads_the_hot_key(skewed, how):
     assert largest_task(joined) < ROWS / 3
 
 
+def test_fan_in_stops_growing_with_the_table(spark):
+    tables = (spark.range(0, size, numPartitions=size) for size in (16, 10_000, 20_000))
+    small, large, larger = (skew.limit_fan_in(table).rdd.getNumPartitions() for table in tables)
+    assert small == 16 and large == larger
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_size_is_small(spark, monkeypatch):
     lookup = spark.range(100_000).selectExpr("id % 100 AS id").distinct()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
