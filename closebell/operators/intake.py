@@ -18,6 +18,7 @@ from closebell.operators.responses import (
     with_records,
 )
 from closebell.operators.skew import lookup_join
+from closebell.operators.stacking import stack
 from closebell.schemas import BAR_COLUMNS, BAR_VALUES
 from closebell.sources.parquet import materialize_observing
 
@@ -96,9 +97,7 @@ class Intake:
 
     def require_no_losses(self, first_pages_wanted: DataFrame) -> None:
         """Raise on an unreadable date, or on a wanted or attempted page without a usable answer."""
-        wanted = self.failed_responses().unionByName(
-            first_pages_wanted.select(*PAGE_KEY), allowMissingColumns=True
-        )
+        wanted = stack([self.failed_responses(), first_pages_wanted.select(*PAGE_KEY)])
         answered = self.responses().where("reason IS NULL").select(*PAGE_KEY).distinct()
         lost = lookup_join(wanted, answered, PAGE_KEY, "left_anti")
         if page := lost.orderBy(*PAGE_KEY, F.desc("response_id")).first():

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import HotKeys
+from closebell.operators.skew import HotKeys, shuffle_partitions
 from closebell.sources.parquet import materialize
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -90,10 +90,19 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        drop_copies: bool = False,
+        keyed_like: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Group rows that ``keys`` and ``order`` tell apart, except for exact copies."""
-        whole, hot = HotKeys.find(rows, keys).split(rows, keys)
+        """Group rows that ``keys`` and ``order`` tell apart, except for exact copies.
+
+        Hot keys are looked for in ``keyed_like``, if the rows themselves are costly to compute.
+        """
+        probe = rows if keyed_like is None else keyed_like
+        whole, hot = HotKeys.find(probe, keys).split(rows, keys)
         if drop_copies:
             place = F.struct(*order)
             is_copy = place.eqNullSafe(F.lag(place).over(Window.partitionBy(*keys).orderBy(*order)))
@@ -108,9 +117,11 @@ class OrderedGroups:
         """Group rows that ``HotKeys.split`` has parted. Few of the hot rows may tie in order."""
         if hot is None:
             return cls(keys, order, whole, None)
-        pieces = hot.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id())
+        partitions = shuffle_partitions(hot)
+        ranges = hot.repartitionByRange(partitions, *keys, *order)
         # Range bounds come from a sample, so the pieces must be fixed before they are reused.
-        return cls(keys, order, whole, materialize(pieces))
+        pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+        return cls(keys, order, whole, pieces.repartition(partitions, *keys, "_piece"))
 
     def with_columns(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import limit_fan_in
+from closebell.operators.skew import limit_fan_in, partitions_for
 from closebell.session import small_table
 from closebell.sources.parquet import materialize
 
@@ -16,15 +16,17 @@ TOP_K_ROWS = 10_000
 
 
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last.
+    """Sort ascending with nulls last, into partitions with about equally many rows.
 
     Ties are broken by the partition that a row comes from and by its hash. That lets the range
     shuffle spread the rows of a hot key over many tasks, in the same way on every retry.
     """
+    ascending = [F.asc_nulls_last(name) for name in order]
     return (
         rows.withColumn("_tie_break", F.expr("spark_partition_id() * 64L + pmod(hash(*), 64)"))
-        .orderBy(*map(F.asc_nulls_last, order), "_tie_break")
+        .repartitionByRange(partitions_for(rows), *ascending, "_tie_break")
         .drop("_tie_break")
+        .sortWithinPartitions(*ascending)
     )
 
 

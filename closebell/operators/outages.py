@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import shifted
 from closebell.operators.skew import lookup_join
+from closebell.operators.stacking import stack
 
 ANSWER_WITHIN = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=10)
@@ -20,7 +21,7 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     timely = F.col("fetched_at").between(F.col("requested_at"), deadline)
     matches = lookup_join(calls, requests, ["request_id"]).where(timely)
     return (
-        matches.unionByName(requests, allowMissingColumns=True)
+        stack([matches, requests])
         .groupBy("request_id", "requested_at")
         .agg(
             F.expr("count(DISTINCT response_id) AS attempts"),

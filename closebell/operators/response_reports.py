@@ -148,7 +148,7 @@ def scope_audit(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     asked = requests.selectExpr("request_id", "explode_outer(symbols) AS symbol", "false AS served")
     return (
-        served.unionByName(asked, allowMissingColumns=True)
+        stack([served, asked])
         .groupBy("request_id", "symbol")
         .agg(
             F.expr("bool_or(NOT served AND symbol IS NOT NULL) AS asked"),

@@ -27,6 +27,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # A cluster that is still starting reports few cores.
 _MIN_FAN_IN = 2000
 
+MIN_PARTITION_BYTES = 256 * 1024
+MAX_PARTITION_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -42,9 +45,8 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Look for hot keys in a sample. There are fewer of them than shuffle partitions."""
-        conf = rows.sparkSession.conf
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        min_rows = int(conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+        partitions = shuffle_partitions(rows)
+        min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
         sizes = (
             rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
@@ -91,6 +93,21 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions the rows need, up to the session's number of shuffle partitions.
+
+    Adaptive execution decides this by compressed shuffle size. Copies of a row compress to almost
+    nothing, so it would put all the partitions of a hot key back together.
+    """
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    bytes_each = min(max(size // (2 * cores), MIN_PARTITION_BYTES), MAX_PARTITION_BYTES)
+    return min(max(size // bytes_each, 1), shuffle_partitions(rows))
+
+
 def limit_fan_in(rows: DataFrame) -> DataFrame:
     """Read the rows in at most a few tasks per core, without shuffling them.
 
@@ -138,5 +155,8 @@ def lookup_join(
 
 def _fits_broadcast(table: DataFrame) -> bool:
     conf = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= conf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= conf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
