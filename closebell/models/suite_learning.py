@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from closebell.functions.sql_text import nan_as_null, quoted
-from closebell.operators.skew import limit_fan_in
+from closebell.operators.sizing import limit_fan_in
 from closebell.quality.results import count_breaks, run_suite
 from closebell.quality.rules import (
     ColumnSet,

@@ -15,7 +15,7 @@ from closebell.functions.dates import as_date
 from closebell.functions.numbers import coarse_quantile, median_of_sorted
 from closebell.models.linear import LinearModel, fit_least_squares
 from closebell.operators.series import by_day, daily_series
-from closebell.operators.skew import limit_fan_in
+from closebell.operators.sizing import limit_fan_in
 
 LOOKBACK_DAYS = 20
 FEATURES = ("excess_1", "excess_2", "excess_3")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_month
 from closebell.functions.numbers import is_finite
-from closebell.operators.skew import limit_fan_in
+from closebell.operators.sizing import limit_fan_in
 from closebell.schemas import BAR_VALUES
 
 PERCENTILES = (1, 25, 50, 75, 99)

@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import HotKeys, shuffle_partitions
+from closebell.operators.sizing import shuffle_partitions
+from closebell.operators.skew import HotKeys
 from closebell.sources.parquet import materialize
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -21,7 +22,12 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function that can be computed piece by piece."""
+    """A window function that can be computed piece by piece.
+
+    ``within`` computes it over the rows of one piece, and ``summarise`` reduces those rows to one
+    value. ``carry`` gathers what a piece needs from the summaries of the others, and ``combine``
+    corrects each row's own result with that.
+    """
 
     within: Callable[[WindowSpec], Column]
     summarise: Callable[[Column], Column]

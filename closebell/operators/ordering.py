@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import limit_fan_in, partitions_for
+from closebell.operators.sizing import limit_fan_in, partitions_for
 from closebell.session import small_table
 from closebell.sources.parquet import materialize
 

@@ -89,7 +89,7 @@ def _symbol_groups(numbered: DataFrame, keys: Sequence[str], group_size: int) ->
 def as_requests(plan: DataFrame) -> DataFrame:
     """A plan in the layout of ``eod_requests``. The same symbols and days give the same id."""
     if "request_id" in plan.columns:
-        return plan
+        return plan.drop("page_offset")
     return plan.selectExpr(
         "xxhash64(symbols, date_from, date_to) AS request_id",
         "current_timestamp() AS requested_at",

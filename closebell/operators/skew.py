@@ -1,4 +1,4 @@
-"""Keeping any one task from receiving too much.
+"""Finding hot keys, and joining on keys that may be hot.
 
 One symbol, or even one bar, can hold a third of a table. A shuffle on such a key would send all
 of its rows to one task.
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.sql_text import quoted
+from closebell.operators.sizing import fits_broadcast, shuffle_partitions
 from closebell.sources.parquet import materialize_observing
 
 # A key with fewer rows than this setting is never treated as hot.
@@ -24,12 +25,6 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Keys compress so well that a small file can hold too many of them to broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A cluster that is still starting reports few cores.
-_MIN_FAN_IN = 2000
-
-MIN_PARTITION_BYTES = 256 * 1024
-MAX_PARTITION_BYTES = 64 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -93,31 +88,6 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def partitions_for(rows: DataFrame) -> int:
-    """How many partitions the rows need, up to the session's number of shuffle partitions.
-
-    Adaptive execution decides this by compressed shuffle size. Copies of a row compress to almost
-    nothing, so it would put all the partitions of a hot key back together.
-    """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    bytes_each = min(max(size // (2 * cores), MIN_PARTITION_BYTES), MAX_PARTITION_BYTES)
-    return min(max(size // bytes_each, 1), shuffle_partitions(rows))
-
-
-def limit_fan_in(rows: DataFrame) -> DataFrame:
-    """Read the rows in at most a few tasks per core, without shuffling them.
-
-    A sketch or a top-k sends one large partial result per task to a single task. This makes the
-    number of those depend on the size of the cluster rather than on that of the table.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(4 * cores, _MIN_FAN_IN))
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -140,23 +110,14 @@ def lookup_join(
     )
     same_key = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in zip(keys, twins))
 
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         # The planner takes an aggregate to be as large as its input. Learning the real size often
         # saves shuffling ``rows`` at all.
         lookup, measured = materialize_observing(lookup, size="count(*)")
-        if measured["size"] > MAX_BROADCAST_ROWS or not _fits_broadcast(lookup):
+        if measured["size"] > MAX_BROADCAST_ROWS or not fits_broadcast(lookup):
             if hot := HotKeys.find(rows if keyed_like is None else keyed_like, keys):
                 rows = rows.withColumn("_salt", hot.one_salt(keys))
                 lookup = lookup.withColumn("_lookup_salt", hot.every_salt(twins))
                 same_key += " AND _salt = _lookup_salt"
             lookup = lookup.hint("merge")
     return rows.join(lookup, F.expr(same_key), how).drop(*twins, "_salt", "_lookup_salt")
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    conf = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= conf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

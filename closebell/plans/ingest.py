@@ -146,7 +146,7 @@ def pull_symbols_job(
     records = for_symbols(read_table(spark, data_dir, "eod_records"), symbols)
     current = latest_deliveries(delivered_between(records, start, end))
     kept = page(current.select(*BAR_COLUMNS), BAR_KEY, limit, offset)
-    bars = publish(kept.drop("row_index").orderBy(*BAR_KEY), Workspace(spark, workdir).raw(output))
+    bars = publish(sort_bars(kept.drop("row_index")), Workspace(spark, workdir).raw(output))
     logger.info("Fetched %d records", bars.count())
     return bars
 

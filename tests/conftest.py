@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from closebell.operators import skew
+from closebell.operators import sizing, skew
 from closebell.session import session_builder, settings
 from tests.odd_tables import odd_tables
 from tests.support import SCHEMAS, write_tables
@@ -64,7 +64,7 @@ def log(caplog) -> Callable[[], str]:
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, hot keys and many files."""
-    monkeypatch.setattr(skew, "MIN_PARTITION_BYTES", 1)
+    monkeypatch.setattr(sizing, "MIN_PARTITION_BYTES", 1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.MIN_HOT_ROWS: "3"}):
         yield
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators import ordering, skew
+from closebell.operators import ordering, sizing, skew
 from closebell.operators.graphs import chain_ends, connected_components
 from closebell.operators.ordered_groups import (
     OrderedGroups,
@@ -61,7 +61,7 @@ def test_a_lookup_join_equals_a_plain_join_and_spreads_the_hot_key(skewed, how):
 
 def test_fan_in_stops_growing_with_the_table(spark):
     tables = (spark.range(0, size, numPartitions=size) for size in (16, 10_000, 20_000))
-    small, large, larger = (skew.limit_fan_in(table).rdd.getNumPartitions() for table in tables)
+    small, large, larger = (sizing.limit_fan_in(table).rdd.getNumPartitions() for table in tables)
     assert small == 16 and large == larger
 
 

@@ -97,7 +97,7 @@ def test_a_pull_takes_symbols_days_and_a_page(spark, tmp_path):
     data_dir = write_tables(tmp_path, eod_records=records)
     asked = {"symbols": ["AAA", "AAA"], "start": "2025-02-03", "end": "2025-02-05", "limit": 2}
     pages = [ingest.pull_symbols_job(spark, data_dir, offset=offset, **asked) for offset in (0, 2)]
-    assert tuples_of(pages[0], "date") == [(at("2025-02-03T01:00"),), (at("2025-02-04"),)]
+    assert [row["date"] for row in rows_of(pages[0])] == [at("2025-02-03T01:00"), at("2025-02-04")]
     assert tuples_of(pages[1], "date") == [(at("2025-02-05T23:30"),)]
 
 
