@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from closebell.operators import sizing, skew
+from closebell.operators import sizing
 from closebell.session import session_builder, settings
 from tests.odd_tables import odd_tables
-from tests.support import SCHEMAS, write_tables
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, SCHEMAS, write_tables
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -65,11 +65,11 @@ def log(caplog) -> Callable[[], str]:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, hot keys and many files."""
     monkeypatch.setattr(sizing, "MIN_PARTITION_BYTES", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.MIN_HOT_ROWS: "3"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark) -> Iterator[None]:
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with settings(spark, FAR_FROM_UTC):
         yield

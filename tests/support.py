@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closebell.operators.skew import MIN_HOT_ROWS
 from closebell.schemas import TABLE_SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
+# Session settings under which nothing is broadcast and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS: "3"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 SCHEMAS = {
     **TABLE_SCHEMAS,
     "eod_archive": """
