@@ -69,6 +69,7 @@ class ContextTree:
             uncoded = uncoded[~seen]
             known, place = _look_up(level.contexts, tails[~seen] >> 8)
             bits[uncoded[known]] += level.escape_bits[place]
+        bits[uncoded] += 8
         return bits
 
 
