@@ -169,7 +169,7 @@ class Deobfuscator:
         costs[:, _DROPPED] = lattice.drop_cost[places]
 
         symbols = self.alphabet.symbol.take(readings, mode="clip")
-        chosen = self._viterbi(symbols, costs, lengths, lattice.grams()[starts - 1])
+        chosen = self.cheapest_readings(symbols, costs, lengths, lattice.grams()[starts - 1])
         points, dropped = lattice.points.copy(), places[chosen == _DROPPED]
         points[places] = readings[np.arange(len(places)), chosen]
         joined = np.delete(points, dropped).tobytes().decode("utf-32-le")
@@ -177,7 +177,7 @@ class Deobfuscator:
         restored = [joined[start : end - _CONTEXT] for start, end in zip(bounds, bounds[1:])]
         return pa.array(restored, pa.string())
 
-    def _viterbi(
+    def cheapest_readings(
         self, symbols: np.ndarray, costs: np.ndarray, lengths: np.ndarray, before: np.ndarray
     ) -> np.ndarray:
         """The reading of each slot on the cheapest path through its stretch."""
