@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import shifted
@@ -42,8 +42,7 @@ def failure_bursts(failures: DataFrame) -> DataFrame:
     Time is cut into slots as long as that gap. The failures of one slot are in one burst, so only
     the slots, which the calendar bounds, have to be put in order.
     """
-    slot = F.floor(F.unix_seconds("fetched_at") / BURST_GAP.total_seconds())
-    failures = failures.withColumn("slot", slot)
+    failures = failures.withColumn("slot", _slot("fetched_at"))
     in_order = Window.partitionBy("status").orderBy("slot")
     continues = F.col("first") <= F.lag(shifted("last", BURST_GAP)).over(in_order)
     bursts = (
@@ -61,3 +60,33 @@ def failure_bursts(failures: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT request_id) AS requests"),
         )
     )
+
+
+def burst_slots(bursts: DataFrame) -> DataFrame:
+    """Each burst once per ``slot`` that it spans, with the slot's start as ``fetched_at``."""
+    spanned = bursts.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
+    return spanned.withColumn("fetched_at", F.timestamp_seconds(F.col("slot") * BURST_GAP.seconds))
+
+
+def bursts_touched(bursts: DataFrame, failures: DataFrame) -> DataFrame:
+    """The bursts that have one of the failures, of their status, within ``BURST_GAP``."""
+    spans = (
+        failures.groupBy("status", _slot("fetched_at").alias("slot"))
+        .agg(F.expr("min(fetched_at) AS first"), F.expr("max(fetched_at) AS last"))
+        .selectExpr("status AS failed", "explode(sequence(slot - 1, slot + 1)) near", "first", "last")
+    )
+    is_near = F.expr("status <=> failed AND slot = near")
+    is_near &= F.col("last") >= shifted("started_at", -BURST_GAP)
+    is_near &= F.col("first") <= shifted("ended_at", BURST_GAP)
+    return burst_slots(bursts).join(spans, is_near, "left_semi").select(bursts.columns).distinct()
+
+
+def failures_in(bursts: DataFrame, failures: DataFrame) -> DataFrame:
+    """The failures in the slots of some bursts. No two bursts of a status share a slot."""
+    slots = burst_slots(bursts).select("status", "slot")
+    placed = failures.withColumn("slot", _slot("fetched_at"))
+    return lookup_join(placed, slots, ["status", "slot"], "left_semi").drop("slot")
+
+
+def _slot(moment: str) -> Column:
+    return F.floor(F.unix_seconds(moment) / BURST_GAP.seconds)

@@ -1,15 +1,17 @@
 """Two Parquet layouts that can be updated without rewriting everything."""
 
+import operator
 import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import utc_day
+from closebell.functions.dates import shifted, utc_day
 from closebell.session import small_table
 from closebell.sources.files import FileSystem
 from closebell.sources.parquet import write_parquet
@@ -67,6 +69,20 @@ class PeriodTable:
         paths = (posixpath.join(self.path, folder) for folder in folders)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_near(self, rows: DataFrame, within: timedelta) -> DataFrame:
+        """At least the stored rows that lie ``within`` a span of a few hours of any of ``rows``."""
+        bounds = self._reach(rows, within)
+        inside = (F.col(self.moment).between(first, last) for first, last in bounds.values())
+        return self.read(bounds).where(reduce(operator.or_, inside, F.lit(False)))
+
+    def read_from(self, rows: DataFrame, before: timedelta = timedelta(0)) -> DataFrame:
+        """The stored rows from a span ``before`` the earliest of ``rows`` on; none without any."""
+        bounds = self._reach(rows, before)
+        if not bounds:
+            return self.read([])
+        later = [period for period in self.stored_periods() if period and period >= min(bounds)]
+        return self.read(later).where(F.col(self.moment) >= bounds[min(bounds)][0])
+
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         laid_out = self._laid_out(rows)
@@ -83,6 +99,23 @@ class PeriodTable:
         """Add rows. A retry may add some of them again, so readers must not mind repeats."""
         write_parquet(self._laid_out(rows), self.path, self.grain, append=True)
 
+    def _reach(self, rows: DataFrame, span: timedelta) -> dict[date, tuple[Column, Column]]:
+        """The periods within a span of the rows, each with bounds by which a scan skips files."""
+        ends = {"first": shifted(self.moment, -span), "last": shifted(self.moment, span)}
+        found = (
+            rows.select(self.moment)
+            .dropna()
+            .withColumns(ends)
+            .withColumn(self.moment, F.explode(F.array(*ends)))
+            .groupBy(self._period())
+            .agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last")))
+            .collect()
+        )
+        return {
+            period: (F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+            for period, first, last in found
+        }
+
     def _period(self) -> Column:
         day = utc_day(self.moment)
         return day if self.grain == "day" else F.trunc(day, self.grain)

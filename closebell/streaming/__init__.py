@@ -2,4 +2,7 @@
 
 No job sets a watermark, because a row counts however late it comes. Every job keeps its
 checkpoint in its ``workdir`` and carries on from there when it is started again.
+
+A batch only adds files, and writes no more than it changes. Tables whose rows can change are logs
+of those changes, and a ``read_`` function beside each job merges them, also while the job runs.
 """

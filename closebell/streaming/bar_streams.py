@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.operators.bars import delivered_bars, has_bar_key, latest_deliveries
 from closebell.operators.loading import ResponseLoader
-from closebell.schemas import BAR_COLUMNS, BAR_SCHEMA, TABLE_SCHEMAS
-from closebell.sources.partitioned import BatchLog, PeriodTable
-from closebell.streaming.runtime import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
+from closebell.operators.stacking import stack
+from closebell.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, TABLE_SCHEMAS
+from closebell.sources.parquet import materialize
+from closebell.sources.partitioned import BatchLog
+from closebell.streaming.runtime import (
+    CATCH_UP,
+    Pace,
+    first_arrivals,
+    new_winners,
+    read_stream,
+    run_batches,
+)
 from closebell.workspace import Workspace
 
 
@@ -36,27 +45,35 @@ def stream_dedupe_records(
 
 
 def stream_upsert_bars(
-    spark: SparkSession,
-    data_dir: str,
-    workdir: str | None = None,
-    pace: Pace = CATCH_UP,
-    grain: str = "month",
+    spark: SparkSession, data_dir: str, workdir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each bar's latest delivery, so that corrections win and late rows do not.
 
-    The table is its own state: a batch competes with the stored rows of the periods that it
-    touches, and doing so twice changes nothing. Records without a key go to quarantine.
+    The winners so far are keyed state, and a batch stores only those that it changes. Records
+    without a key go to quarantine.
     """
-    workspace = Workspace(spark, workdir).within("current_bars")
-    schema = f"{BAR_SCHEMA}, record_id bigint, received_at timestamp"
-    table = PeriodTable(spark, workspace.path("bars"), schema, "date", grain)
+    root = Workspace(spark, workdir).root
+    workspace, changes = _current_bars(spark, root)
     quarantine = BatchLog(spark, workspace.path("quarantine"), TABLE_SCHEMAS["eod_records"])
 
-    def merge(records: DataFrame, batch_id: int) -> None:
-        quarantine.write(records.where(~has_bar_key()), batch_id)
-        deliveries = delivered_bars(records)
-        touched = table.periods_of(deliveries)
-        table.replace(touched, latest_deliveries(deliveries.unionByName(table.read(touched))))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        quarantine.write(batch.where("rejected IS NOT NULL").select("rejected.*"), batch_id)
+        changes.write(batch.where("rejected IS NULL").drop("rejected"), batch_id)
 
-    run_batches(read_stream(spark, data_dir, "eod_records", pace), merge, workspace, pace)
-    return table.read()
+    records = read_stream(spark, data_dir, "eod_records", pace)
+    winners = new_winners(delivered_bars(records), BAR_KEY, ["received_at", "record_id"])
+    rejected = records.where(~has_bar_key()).selectExpr("struct(*) AS rejected")
+    run_batches(stack([winners, rejected]), store, workspace, pace)
+    return read_current_bars(spark, root)
+
+
+def read_current_bars(spark: SparkSession, workdir: str) -> DataFrame:
+    """The table that ``stream_upsert_bars`` keeps."""
+    return latest_deliveries(_current_bars(spark, workdir)[1].read())
+
+
+def _current_bars(spark: SparkSession, workdir: str) -> tuple[Workspace, BatchLog]:
+    workspace = Workspace(spark, workdir).within("current_bars")
+    schema = f"{BAR_SCHEMA}, record_id bigint, received_at timestamp"
+    return workspace, BatchLog(spark, workspace.path("bars"), schema)

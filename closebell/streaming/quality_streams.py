@@ -1,7 +1,5 @@
 """Streams that keep quality figures up to date."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,83 +12,87 @@ from closebell.schemas import BAR_KEY
 from closebell.session import small_table
 from closebell.sources.parquet import materialize, read_table
 from closebell.sources.partitioned import BatchLog, PeriodTable
-from closebell.sources.publishing import publish, read_published
-from closebell.streaming.runtime import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
+from closebell.streaming.runtime import (
+    CATCH_UP,
+    Pace,
+    first_arrivals,
+    lone_key_changes,
+    read_stream,
+    run_batches,
+)
 from closebell.workspace import Workspace
 
+_WINDOW = ["window_start", "exchange"]
+
 
 def stream_quality_windows(
-    spark: SparkSession,
-    data_dir: str,
-    workdir: str | None = None,
-    pace: Pace = CATCH_UP,
-    grain: str = "month",
+    spark: SparkSession, data_dir: str, workdir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the number of faulty deliveries per hour and exchange. Each record counts once.
 
-    A batch logs its own counts, and the periods that it touches are summed again from that log.
+    A batch stores what it adds to each hour, however long ago that hour was.
     """
-    workspace = Workspace(spark, workdir).within("quality_windows")
-    window = ["window_start", "exchange"]
-    counts = ", ".join(f"{name} bigint" for name in HOURLY_COUNTS)
-    schema = f"window_start timestamp, exchange string, {counts}"
-    table = PeriodTable(spark, workspace.path("counts"), schema, "window_start", grain)
-    log = replace(table, path=workspace.path("increments"), schema=f"{schema}, batch_id bigint")
+    root = Workspace(spark, workdir).root
+    workspace, increments = _quality_windows(spark, root)
 
     def add(faults: DataFrame, batch_id: int) -> None:
         tickers = read_table(spark, data_dir, "tickers")
-        added = materialize(count_faults(faults.drop("record_id"), tickers, window))
-        log.append(added.selectExpr("*", f"{batch_id}L AS batch_id"))
-        touched = table.periods_of(added)
-        totals = (
-            log.read(touched)
-            .dropDuplicates([*window, "batch_id"])
-            .groupBy(*window)
-            .agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
-        )
-        table.replace(touched, totals)
+        increments.write(count_faults(faults.drop("record_id"), tickers, _WINDOW), batch_id)
 
-    records = read_stream(spark, data_dir, "eod_records", pace)
-    run_batches(first_arrivals(delivery_faults(records)), add, workspace, pace)
-    return table.read()
+    faults = delivery_faults(read_stream(spark, data_dir, "eod_records", pace))
+    run_batches(first_arrivals(faults, ["record_id"]), add, workspace, pace)
+    return read_quality_windows(spark, root)
+
+
+def read_quality_windows(spark: SparkSession, workdir: str) -> DataFrame:
+    """The table that ``stream_quality_windows`` keeps."""
+    increments = _quality_windows(spark, workdir)[1].read()
+    return increments.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
+
+
+def _quality_windows(spark: SparkSession, workdir: str) -> tuple[Workspace, BatchLog]:
+    workspace = Workspace(spark, workdir).within("quality_windows")
+    counts = ", ".join(f"{name} bigint" for name in HOURLY_COUNTS)
+    schema = f"window_start timestamp, exchange string, {counts}"
+    return workspace, BatchLog(spark, workspace.path("counts"), schema)
 
 
 def stream_running_suite(
-    spark: SparkSession,
-    data_dir: str,
-    workdir: str | None = None,
-    pace: Pace = CATCH_UP,
-    grain: str = "month",
+    spark: SparkSession, data_dir: str, workdir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the results of the standard row rules current while bars are appended.
 
-    After each batch the results so far are stored. They equal a check of all bars at once.
+    After each batch the results so far are stored. They equal a check of all bars at once. Every
+    keyed row breaks the unique key unless it is its key's only one, which keyed state keeps count of.
     """
     workspace = Workspace(spark, workdir).within("running_suite")
     rules = bar_suite().row_rules
     (unique,) = (ordinal for ordinal, rule in rules.items() if rule == ONE_BAR_PER_KEY)
     additive = {ordinal: rule for ordinal, rule in rules.items() if ordinal != unique}
-    key_schema = "date timestamp, symbol string, copies bigint, batch_id bigint"
-    keys = PeriodTable(spark, workspace.path("keys"), key_schema, "date", grain)
     results = BatchLog(spark, workspace.path("results"), COUNT_SCHEMA)
+    bars = read_stream(spark, data_dir, "eod_bars", pace)
+    exempt = ONE_BAR_PER_KEY.exempt(bars.schema)
 
     def results_before(batch_id: int) -> DataFrame:
         if batch_id:
             return results.batch(batch_id - 1)
         return small_table(spark, [(ordinal, 0, 0, 0) for ordinal in rules], COUNT_SCHEMA)
 
-    def check(bars: DataFrame, batch_id: int) -> None:
-        copies = bars.groupBy(*BAR_KEY).agg(F.expr("count(*) AS copies"))
-        keys.append(copies.selectExpr("*", f"{batch_id}L AS batch_id"))
-        parts = [
-            results_before(batch_id),
-            count_breaks(bars, additive, {"tickers": read_table(spark, data_dir, "tickers")}),
-            _new_repeats(unique, keys.read(keys.periods_of(bars)), batch_id),
-        ]
-        totals = (F.sum(name).alias(name) for name in COUNTS)
-        results.write(stack(parts).groupBy("ordinal").agg(*totals), batch_id)
-
-    run_batches(read_stream(spark, data_dir, "eod_bars", pace), check, workspace, pace)
+    def check(batch: DataFrame, batch_id: int) -> None:
+        batch, is_bar = materialize(batch), "lone_keys IS NULL"
+        repeats = batch.selectExpr(
+            f"{unique}L AS ordinal",
+            f"count_if({is_bar}) AS element_count",
+            f"count_if({is_bar} AND {exempt}) AS missing_count",
+            f"sum(IF({is_bar}, int(NOT ({exempt})), -lone_keys)) AS unexpected_count",
+        )
+        tables = {"tickers": read_table(spark, data_dir, "tickers")}
+        added = [repeats, count_breaks(batch.where(is_bar), additive, tables)]
+        totals = stack([results_before(batch_id), *added]).groupBy("ordinal")
+        results.write(totals.agg(*(F.sum(name).alias(name) for name in COUNTS)), batch_id)
+
+    changes = lone_key_changes(bars.where(f"NOT ({exempt})"), BAR_KEY)
+    run_batches(stack([changes, bars]), check, workspace, pace)
     return results_before(results.next_batch_id()).selectExpr(
         "int(ordinal) AS ordinal",
         "element_count",
@@ -99,35 +101,6 @@ def stream_running_suite(
     )
 
 
-def _new_repeats(ordinal: int, logged_keys: DataFrame, batch_id: int) -> DataFrame:
-    """What a batch adds to the counts of the unique key. Repeated log rows change nothing.
-
-    A key's first row breaks the rule from the moment that a second one arrives.
-    """
-    exempt = ONE_BAR_PER_KEY.exempt(logged_keys.schema)
-    earlier = f"FILTER (WHERE batch_id < {batch_id})"
-    in_one_batch = f"min(batch_id) {earlier} = max(batch_id) {earlier}"
-    newly_breaking = f"""
-        CASE WHEN {exempt} THEN 0
-             WHEN was_alone THEN new + 1
-             WHEN NOT was_alone OR new > 1 THEN new
-             ELSE 0 END"""
-    return (
-        logged_keys.groupBy(*BAR_KEY)
-        .agg(
-            F.expr(f"max(copies) FILTER (WHERE batch_id = {batch_id}) AS new"),
-            F.expr(f"max(copies) {earlier} = 1 AND {in_one_batch} AS was_alone"),
-        )
-        .where("new IS NOT NULL")
-        .selectExpr(
-            f"{ordinal}L AS ordinal",
-            "sum(new) AS element_count",
-            f"sum(IF({exempt}, new, 0)) AS missing_count",
-            f"sum({newly_breaking}) AS unexpected_count",
-        )
-    )
-
-
 def stream_symbol_freshness(
     spark: SparkSession,
     data_dir: str,
@@ -137,10 +110,24 @@ def stream_symbol_freshness(
 ) -> DataFrame:
     """Keep when each symbol was last delivered; gives every listed ticker and whether it is stale.
 
-    The clock is the latest arrival in the whole feed, so a replay gives the same answer.
+    The clock is the latest arrival in the whole feed, so a replay gives the same answer. A batch
+    stores the symbols that it brings, and those that go stale as it moves the clock on.
     """
-    workspace = Workspace(spark, workdir).within("symbol_freshness")
-    path = workspace.path("last_seen")
+    root = Workspace(spark, workdir).root
+    workspace, log = _freshness(spark, root)
+    cutoffs = BatchLog(spark, workspace.path("cutoffs"), "stale_before timestamp")
+    quiet_since = f"timestamp_micros(unix_micros(last_received_at) - {stale_hours * 3_600_000_000}L)"
+
+    def flag(seen: DataFrame, batch_id: int) -> None:
+        seen = materialize(seen)
+        earlier = cutoffs.batch(batch_id - 1) if batch_id else cutoffs.read(before=0)
+        candidates = stack([earlier, seen.selectExpr(f"{quiet_since} AS stale_before")])
+        cutoffs.write(candidates.agg(F.max("stale_before").alias("stale_before")), batch_id)
+        is_stale = F.col("last_received_at") < cutoffs.batch(batch_id).scalar()
+        were_fresh = log.read_from(earlier.selectExpr("stale_before AS last_received_at"))
+        quiet = _latest_sightings(were_fresh).where(is_stale).join(seen, "symbol", "left_anti")
+        log.append(stack([seen, quiet]).withColumn("stale", is_stale))
+
     last_seen = (
         read_stream(spark, data_dir, "eod_records", pace)
         .groupBy("symbol")
@@ -149,15 +136,26 @@ def stream_symbol_freshness(
             F.max(instant("date")).alias("newest_date"),
         )
     )
-    run_batches(last_seen, lambda state, _: publish(state, path), workspace, pace, "complete")
-
-    state = read_published(spark, path, last_seen.schema.toDDL())
-    clock = state.agg(F.expr("max(unix_micros(last_received_at))")).scalar()
-    quiet_micros = clock - F.unix_micros("last_received_at")
-    return (
-        read_table(spark, data_dir, "tickers")
-        .where("delisted_on IS NULL")
-        .select("symbol")
-        .join(state, "symbol", "left")
-        .withColumn("stale", F.coalesce(quiet_micros > stale_hours * 3_600_000_000, F.lit(True)))
+    run_batches(last_seen, flag, workspace, pace)
+    listed = read_table(spark, data_dir, "tickers").where("delisted_on IS NULL").select("symbol")
+    return listed.join(read_symbol_freshness(spark, root), "symbol", "left").fillna({"stale": True})
+
+
+def read_symbol_freshness(spark: SparkSession, workdir: str) -> DataFrame:
+    """The table that ``stream_symbol_freshness`` keeps, of every symbol ever delivered."""
+    return _latest_sightings(_freshness(spark, workdir)[1].read())
+
+
+def _freshness(spark: SparkSession, workdir: str) -> tuple[Workspace, PeriodTable]:
+    workspace = Workspace(spark, workdir).within("symbol_freshness")
+    schema = "symbol string, last_received_at timestamp, newest_date timestamp, stale boolean"
+    return workspace, PeriodTable(spark, workspace.path("last_seen"), schema, "last_received_at")
+
+
+def _latest_sightings(log: DataFrame) -> DataFrame:
+    """A symbol's times only grow, and between two deliveries it can only turn stale."""
+    return log.groupBy("symbol").agg(
+        F.expr("max(last_received_at) AS last_received_at"),
+        F.expr("max(newest_date) AS newest_date"),
+        F.expr("max(struct(last_received_at, stale)).stale AS stale"),
     )

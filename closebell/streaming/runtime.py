@@ -1,10 +1,10 @@
 """Reading tables as streams and running a handler on each batch."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.schemas import TABLE_SCHEMAS
@@ -75,16 +75,43 @@ def run_batches(
         query.stop()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first comes.
 
-    ``dropDuplicates`` would shuffle every copy of a row to the same task. An aggregate combines
-    them first, and a row is new exactly if the first and the last batch that had it are the same.
+    Rows are told apart by ``keys``, or by all columns. ``dropDuplicates`` would shuffle every copy
+    to the same task. An aggregate combines them first, and a row is new exactly if the first and
+    the last batch that had it are the same.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+    keys = keys or stream.columns
+    others = (F.first(name).alias(name) for name in stream.columns if name not in keys)
+    is_new = F.expr("min(_batch) = max(_batch) AS _is_new")
+    return _by_key(stream, keys).agg(*others, is_new).where("_is_new").drop("_is_new")
+
+
+def new_winners(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by ``order``, in the batch in which it beats all rows before it."""
+    others = [name for name in stream.columns if name not in (*keys, *order)]
+    best = F.max(F.struct(*order, F.expr("-_batch AS _seniority"), *others)).alias("_best")
+    winners = _by_key(stream, keys).agg(best, F.expr("max(_batch) AS _batch"))
+    return winners.where("_best._seniority = -_batch").select(*keys, "_best.*").select(stream.columns)
+
+
+def lone_key_changes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lone_keys``: 1 when a key gets its only row, and -1 when a later batch brings another.
+
+    A key had one row before this batch exactly if all of its rows but the first are in this batch,
+    which the sum of their batches' times tells.
+    """
+    seen = _by_key(stream, keys).agg(
+        F.expr("count(*) AS copies"),
+        F.expr("min(_batch) AS first"),
+        F.expr("max(_batch) AS last"),
+        F.expr("sum(CAST(_batch AS decimal(20))) AS total"),
     )
+    was_lone = "first < last AND total = first + CAST(copies - 1 AS decimal(17)) * last"
+    return seen.where(f"copies = 1 OR {was_lone}").selectExpr("IF(copies = 1, 1, -1) AS lone_keys")
+
+
+def _by_key(stream: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows, grouped, with the time of their ``_batch``, which a replay does not change."""
+    return stream.withColumn("_batch", F.unix_millis(F.current_timestamp())).groupBy(*keys)

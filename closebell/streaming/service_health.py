@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import shifted
-from closebell.operators.outages import ANSWER_WITHIN, BURST_GAP, failure_bursts, request_outcomes
+from closebell.operators import outages
+from closebell.operators.ordering import first_per_key
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
-from closebell.sources.partitioned import PeriodTable
-from closebell.sources.publishing import publish, read_published
+from closebell.sources.parquet import materialize
+from closebell.sources.partitioned import BatchLog, PeriodTable
 from closebell.streaming.runtime import CATCH_UP, Pace, read_stream, run_batches
 from closebell.workspace import Workspace
 
 _CALL = ("response_id", "request_id", "fetched_at", "status")
 _CALL_SCHEMA = "response_id bigint, request_id bigint, fetched_at timestamp, status int"
-_BURST_SCHEMA = """
-    status int, started_at timestamp, ended_at timestamp, failures bigint, requests bigint"""
-_OUTCOME_SCHEMA = """
-    request_id bigint, requested_at timestamp, attempts bigint, first_ok_at timestamp,
-    outcome string"""
 
 
 def stream_request_outcomes(
@@ -31,30 +26,42 @@ def stream_request_outcomes(
     """Keep each request's outcome, ``answered``, ``failed`` or ``silent``, as both sides arrive.
 
     A stream-stream outer join would need a watermark, and would hold back the last requests. So
-    requests are logged under their period, and calls under each period in which their request may
-    lie. A batch then matches again only the periods that it adds to.
+    both sides are logged by time. A batch matches again only the requests that it names, from the
+    part of the log that lies within an hour of it.
     """
-    workspace = Workspace(spark, workdir).within("request_outcomes")
-    event_schema = f"{_CALL_SCHEMA}, requested_at timestamp"
-    log = PeriodTable(spark, workspace.path("events"), event_schema, "requested_at", grain)
-    table = PeriodTable(spark, workspace.path("outcomes"), _OUTCOME_SCHEMA, "requested_at", grain)
+    root = Workspace(spark, workdir).root
+    workspace, outcomes = _request_outcomes(spark, root)
+    schema = f"{_CALL_SCHEMA}, requested_at timestamp, moment timestamp"
+    log = PeriodTable(spark, workspace.path("events"), schema, "moment", grain)
 
     def match(events: DataFrame, batch_id: int) -> None:
         log.append(events)
-        touched = log.periods_of(events)
-        logged, is_request = log.read(touched), F.isnull("response_id")
-        outcomes = request_outcomes(logged.where(is_request), logged.where(~is_request))
-        table.replace(touched, outcomes)
+        nearby = log.read_near(events, outages.ANSWER_WITHIN)
+        named = lookup_join(nearby, events.select("request_id").distinct(), ["request_id"])
+        named, is_request = materialize(named), F.isnull("response_id")
+        matched = outages.request_outcomes(named.where(is_request), named.where(~is_request))
+        outcomes.write(matched.drop("requested_at"), batch_id)
 
     requests = read_stream(spark, data_dir, "eod_requests", pace)
     calls = read_stream(spark, data_dir, "eod_responses", pace)
-    earliest_and_latest = F.array(shifted("fetched_at", -ANSWER_WITHIN), "fetched_at")
     streams = [
-        calls.select(*_CALL, F.explode(earliest_and_latest).alias("requested_at")),
-        requests.select("request_id", "requested_at"),
+        calls.selectExpr(*_CALL, "fetched_at AS moment"),
+        requests.selectExpr("request_id", "requested_at", "requested_at AS moment"),
     ]
     run_batches(stack(streams), match, workspace, pace)
-    return table.read().drop("requested_at")
+    return read_request_outcomes(spark, root)
+
+
+def read_request_outcomes(spark: SparkSession, workdir: str) -> DataFrame:
+    """The table that ``stream_request_outcomes`` keeps. The version that saw most calls holds."""
+    versions = _request_outcomes(spark, workdir)[1].read()
+    return first_per_key(versions, ["request_id"], [F.desc("attempts")])
+
+
+def _request_outcomes(spark: SparkSession, workdir: str) -> tuple[Workspace, BatchLog]:
+    workspace = Workspace(spark, workdir).within("request_outcomes")
+    schema = "request_id bigint, attempts bigint, first_ok_at timestamp, outcome string"
+    return workspace, BatchLog(spark, workspace.path("outcomes"), schema)
 
 
 def stream_failure_bursts(
@@ -66,34 +73,43 @@ def stream_failure_bursts(
 ) -> DataFrame:
     """Keep the bursts of failed calls per status, to show outages and spells of throttling.
 
-    A batch reopens only the bursts that end late enough for one of its failures to extend or join
-    them, and groups the logged failures since then again.
+    A batch reopens only the bursts that one of its failures extends or joins. It withdraws them,
+    and stores what their logged failures and its own now make up.
     """
-    workspace = Workspace(spark, workdir).within("failure_bursts")
+    root = Workspace(spark, workdir).root
+    workspace, bursts = _failure_bursts(spark, root)
     log = PeriodTable(spark, workspace.path("failures"), _CALL_SCHEMA, "fetched_at", grain)
-    path = workspace.path("bursts")
 
     def regroup(failures: DataFrame, batch_id: int) -> None:
-        (reach,) = failures.agg(F.unix_micros(F.min(shifted("fetched_at", -BURST_GAP)))).first()
-        if reach is None:
-            return
         log.append(failures)
-        stored = read_published(spark, path, _BURST_SCHEMA)
-        is_closed = F.unix_micros("ended_at") < reach
-        reopened = stored.where(~is_closed).selectExpr("started_at AS fetched_at")
-        since = min(log.periods_of(stack([failures, reopened])))
-        recent = log.read([period for period in log.stored_periods() if period >= since])
-        publish(_extend_bursts(stored.where(is_closed), recent), path)
+        ends = failures.selectExpr("fetched_at AS ended_at")
+        recent = bursts.read_from(ends, outages.BURST_GAP).where(F.col("batch_id") < batch_id)
+        reopened = materialize(outages.bursts_touched(_standing(recent), failures))
+        logged = log.read_near(outages.burst_slots(reopened), outages.BURST_GAP)
+        members = materialize(stack([failures, outages.failures_in(reopened, logged)]))
+        changes = [
+            reopened.withColumn("withdrawn", F.lit(True)),
+            outages.failure_bursts(members).withColumn("withdrawn", F.lit(False)),
+        ]
+        bursts.append(stack(changes).selectExpr("*", f"{batch_id}L AS batch_id"))
 
     calls = read_stream(spark, data_dir, "eod_responses", pace).select(*_CALL)
     run_batches(calls.where("NOT status <=> 200"), regroup, workspace, pace)
-    return read_published(spark, path, _BURST_SCHEMA)
+    return read_failure_bursts(spark, root)
+
+
+def read_failure_bursts(spark: SparkSession, workdir: str) -> DataFrame:
+    """The table that ``stream_failure_bursts`` keeps."""
+    return _standing(_failure_bursts(spark, workdir)[1].read())
+
+
+def _failure_bursts(spark: SparkSession, workdir: str) -> tuple[Workspace, PeriodTable]:
+    workspace = Workspace(spark, workdir).within("failure_bursts")
+    schema = """status int, started_at timestamp, ended_at timestamp, failures bigint,
+        requests bigint, withdrawn boolean, batch_id bigint"""
+    return workspace, PeriodTable(spark, workspace.path("bursts"), schema, "ended_at")
 
 
-def _extend_bursts(closed: DataFrame, failures: DataFrame) -> DataFrame:
-    """The closed bursts, and the bursts of the failures that come after those of their status."""
-    closed_until = closed.groupBy("status").agg(F.expr("max(ended_at) AS closed_until"))
-    later = lookup_join(failures, closed_until, ["status"], "left").where(
-        "closed_until IS NULL OR fetched_at > closed_until"
-    )
-    return closed.unionByName(failure_bursts(later))
+def _standing(changes: DataFrame) -> DataFrame:
+    latest = first_per_key(changes, ["status", "started_at"], [F.desc("batch_id"), "withdrawn"])
+    return latest.where("NOT withdrawn").drop("withdrawn", "batch_id")

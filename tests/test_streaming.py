@@ -2,9 +2,11 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -66,9 +68,12 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, tmp_path, name):
     "name, owner, step",
     [
         ("streamed_bars", bar_streams.ResponseLoader, "record"),
-        ("current_bars", PeriodTable, "replace"),
-        ("quality_windows", PeriodTable, "replace"),
+        ("current_bars", BatchLog, "write"),
+        ("quality_windows", BatchLog, "write"),
         ("running_suite_results", BatchLog, "write"),
+        ("request_outcomes", BatchLog, "write"),
+        ("symbol_freshness", PeriodTable, "append"),
+        ("failure_bursts", PeriodTable, "read_near"),
     ],
 )
 def test_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, monkeypatch, name, owner, step):
@@ -144,3 +149,63 @@ def test_rejected_rows_are_quarantined(spark, tmp_path):
     assert tuples_of(tmp_path / "streamed_responses/quarantine", "date") == [("soon",)]
     assert tuples_of(tmp_path / "streamed_responses/failed", "reason") == [("bad_status",)]
     assert tuples_of(tmp_path / "current_bars/quarantine", "record_id") == [(2,)]
+
+
+def rows_written(workdir: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in workdir.rglob("part-*.parquet"))
+
+
+def hourly(name: str, hour: int, number: int) -> dict:
+    """A row of an input table, in an hour of January, with a key of its own."""
+    moment, symbol = at("2025-01-01") + timedelta(hours=hour), f"S{number}"
+    return {
+        "eod_bars": bar(symbol=symbol),
+        "eod_records": delivery(number, "2025-01-01", symbol=symbol) | {"received_at": moment},
+        "eod_requests": request(number, requested_at=moment),
+        "eod_responses": response(number, None, number, fetched_at=moment, status=500),
+    }[name]
+
+
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("current_bars", 1),
+        ("quality_windows", 1),
+        ("running_suite_results", 8),
+        ("symbol_freshness", 2),
+        ("request_outcomes", 3),
+        ("failure_bursts", 3),
+    ],
+)
+def test_a_late_row_writes_only_what_it_changes(spark, tmp_path, name, rows):
+    (job, inputs), workdir, sizes = STREAMS[name], tmp_path / "out", []
+    data_dir = write_tables(tmp_path / "in", tickers=[{"symbol": "S1"}, {"symbol": "S299"}])
+    for batch in ([(hour, hour) for hour in range(300)], [(3, 300)]):
+        for table in inputs:
+            land(tmp_path / "in", table, [hourly(table, *place) for place in batch])
+        result = job(spark, data_dir, str(workdir))
+        sizes.append(rows_written(workdir))
+    assert sizes[1] - sizes[0] == rows
+    assert_same_table(result, duck(data_dir, spec_sql(name)))
+
+
+def test_a_repeated_or_older_delivery_is_not_stored(spark, tmp_path):
+    for row in (delivery(2, "2025-01-04"), delivery(2, "2025-01-04"), delivery(3, "2025-01-03")):
+        land(tmp_path, "eod_records", [row])
+    bar_streams.stream_upsert_bars(spark, str(tmp_path), str(tmp_path), Pace(files_per_batch=1))
+    assert tuples_of(tmp_path / "current_bars/bars", "record_id") == [(2,)]
+
+
+def test_the_stale_flag_is_stored_as_the_clock_moves(spark, tmp_path):
+    folder = write_tables(tmp_path, tickers=[])
+    steps = [
+        ("2025-01-28", "A", [("A", False)]),
+        ("2025-02-02", "B", [("A", False), ("B", False)]),
+        ("2025-02-02T00:00:01", "B", [("A", True), ("B", False)]),
+        ("2025-02-09", "A", [("A", False), ("B", True)]),
+    ]
+    for number, (received, symbol, flags) in enumerate(steps):
+        land(tmp_path, "eod_records", [delivery(number, received, symbol=symbol)])
+        quality_streams.stream_symbol_freshness(spark, folder, folder)
+        stored = quality_streams.read_symbol_freshness(spark, folder)
+        assert tuples_of(stored, "symbol", "stale") == flags
