@@ -1,9 +1,15 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
 import posixpath
+import re
 
 from pyspark.sql import SparkSession
 
+# Where, inside its work folder, a whole table waits while its replacement is moved in.
+OUTGOING, WHOLE_TABLE = "outgoing", "table"
+
+_PARQUET_COLUMN = re.compile(r"^  \w+ (\S+) (.+?)(?: \(([A-Z]\S*)\))?(?: = \d+)?;$", re.MULTILINE)
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
@@ -51,16 +57,22 @@ class FileSystem:
         self._fs.delete(self._path(scratch), True)
         self._fs.cancelDeleteOnExit(self._path(scratch))
 
-    def parquet_annotations(self, file_uri: str) -> dict[str, str]:
-        """The logical type of each annotated top-level column of a Parquet file."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        path = self._path(self._jvm.java.net.URI(file_uri))
-        reader = parquet.ParquetFileReader.open(
-            parquet.util.HadoopInputFile.fromPath(path, self._conf)
-        )
+    def parquet_types(self, file_uri: str) -> dict[str, str]:
+        """The logical type of each plain top-level column of a Parquet file, or its physical one."""
+        parquet = "org.apache.parquet.hadoop"
+        path = self._path(getattr(self._jvm, "java.net.URI")(file_uri))
+        file = getattr(self._jvm, f"{parquet}.util.HadoopInputFile").fromPath(path, self._conf)
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._conf)
+        reader = getattr(self._jvm, f"{parquet}.ParquetFileReader").open(file, options.build())
         try:
-            fields = reader.getFileMetaData().getSchema().getFields()
-            found = {field.getName(): field.getLogicalTypeAnnotation() for field in fields}
-            return {name: note.toString() for name, note in found.items() if note is not None}
+            schema = reader.getFileMetaData().getSchema().toString()
         finally:
             reader.close()
+        columns = _PARQUET_COLUMN.findall(schema)
+        return {name: logical or physical for physical, name, logical in columns}
+
+
+def work_folder(table: str) -> str:
+    """The hidden folder beside a table in which its replacements are prepared."""
+    parent, name = posixpath.split(table.rstrip("/"))
+    return posixpath.join(parent, f".{name}.work")

@@ -1,20 +1,36 @@
 """Reading and writing plain Parquet tables."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from closebell.functions.sql_text import quoted
 from closebell.schemas import TABLE_SCHEMAS
 from closebell.session import new_folder, settings
-from closebell.sources.files import FileSystem
+from closebell.sources.files import OUTGOING, WHOLE_TABLE, FileSystem, work_folder
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+_ZONED_NANOS, _LOCAL_NANOS = "TIMESTAMP(NANOS,true)", "TIMESTAMP(NANOS,false)"
+_NANOSECOND_TYPES = {_ZONED_NANOS: "timestamp", _LOCAL_NANOS: "timestamp_ntz"}
+_MICROS = "({0} - pmod({0}, 1000)) DIV 1000"
+
+# For a stored Parquet type and a wanted Spark type: the type to read, and the SQL to convert it.
+_CONVERSIONS = {
+    (_ZONED_NANOS, "timestamp"): ("bigint", f"timestamp_micros({_MICROS})"),
+    (_LOCAL_NANOS, "timestamp"): ("bigint", f"timestamp_micros({_MICROS})"),
+    (_LOCAL_NANOS, "timestamp_ntz"): (
+        "bigint",
+        f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * ({_MICROS})",
+    ),
+    ("DATE", "timestamp"): ("date", "timestamp_seconds(unix_date({0}) * 86400L)"),
+    ("int64", "double"): ("bigint", "double({0})"),
+}
 
 # Spark's default, INT96, has no statistics to skip by, and other tools read it without its zone.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -28,8 +44,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table with its declared schema.
+
+    pandas infers types from values, so it may have stored an instant in nanoseconds or as a day,
+    and a double as an integer. Such columns are converted, with zone-less times taken as UTC.
+    """
+    path = readable_path(spark, table_path(data_dir, name))
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    stored = _stored_types(table)
+    conversions = {
+        column: _CONVERSIONS[stored[column], wanted]
+        for column, wanted in table.dtypes
+        if (stored.get(column), wanted) in _CONVERSIONS
+    }
+    return _converted(table, [path], conversions)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,35 +66,64 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table with the columns and types that its files have.
+    """A Parquet table with the columns and types that its files have."""
+    return read_files(spark, [readable_path(spark, path)])
+
 
-    Spark refuses the nanosecond timestamps that pandas writes. On meeting one, this tells the
-    session to read them as integers from then on, and converts them to microsecond timestamps.
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Parquet files of one layout, as they are stored.
+
+    Spark refuses the nanosecond timestamps that pandas writes, so they are read as integers and
+    converted to microsecond timestamps.
     """
     try:
-        table = spark.read.parquet(path)
+        table = spark.read.parquet(*paths)
+        if spark.conf.get(_NANOS_AS_LONG).lower() != "true":
+            return table
     except AnalysisException as error:
         if "TIMESTAMP(NANOS" not in str(error):
             raise
-        spark.conf.set(_NANOS_AS_LONG, "true")
-        table = spark.read.parquet(path)
-    if spark.conf.get(_NANOS_AS_LONG).lower() != "true":
+        with settings(spark, {_NANOS_AS_LONG: "true"}):
+            table = spark.read.parquet(*paths)
+    conversions = {
+        column: _CONVERSIONS[stored, _NANOSECOND_TYPES[stored]]
+        for column, stored in _stored_types(table).items()
+        if stored in _NANOSECOND_TYPES
+    }
+    return _converted(table, paths, conversions)
+
+
+def existing_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Those of some tables that the folder has, as they are stored."""
+    files = FileSystem(spark, data_dir)
+    paths = {name: readable_path(spark, table_path(data_dir, name)) for name in names}
+    return {name: read_files(spark, [path]) for name, path in paths.items() if files.exists(path)}
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where a table can be read, even if its writer was killed while replacing it."""
+    files, set_aside = FileSystem(spark, path), f"{work_folder(path)}/{OUTGOING}/{WHOLE_TABLE}"
+    return set_aside if not files.exists(path) and files.exists(set_aside) else path
+
+
+def _stored_types(table: DataFrame) -> dict[str, str]:
+    files = table._jdf.inputFiles()
+    return FileSystem(table.sparkSession, files[0]).parquet_types(files[0]) if len(files) else {}
+
+
+def _converted(
+    table: DataFrame, paths: Sequence[str], conversions: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    if not conversions:
         return table
-    annotations = FileSystem(spark, path).parquet_annotations(table.inputFiles()[0])
-    return table.withColumns(
-        {
-            name: _from_nanoseconds(name, zoned=annotation == "TIMESTAMP(NANOS,true)")
-            for name, annotation in annotations.items()
-            if annotation.startswith("TIMESTAMP(NANOS")
-        }
-    )
-
-
-def _from_nanoseconds(name: str, zoned: bool) -> Column:
-    micros = f"({quoted(name)} - pmod({quoted(name)}, 1000)) DIV 1000"
-    if zoned:
-        return F.expr(f"timestamp_micros({micros})")
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * ({micros})")
+    fields = [
+        StructField(field.name, DataType.fromDDL(conversions[field.name][0]))
+        if field.name in conversions
+        else field
+        for field in table.schema
+    ]
+    converted = {name: F.expr(sql.format(quoted(name))) for name, (_, sql) in conversions.items()}
+    return table.sparkSession.read.schema(StructType(fields)).parquet(*paths).withColumns(converted)
 
 
 def write_parquet(

@@ -8,7 +8,8 @@ New rows are written beside the table and renamed into place once they are compl
     .bars.parquet.work/retired/   what earlier runs replaced
 
 Nothing is deleted. How long to keep ``retired`` is for the owner of the storage to decide.
-A table has one writer at a time.
+A table has one writer at a time. If it is killed between the two renames, the library's readers
+find the table under ``outgoing``, and the next writer puts it back.
 """
 
 import logging
@@ -19,14 +20,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.session import small_table
-from closebell.sources.files import FileSystem
+from closebell.sources.files import OUTGOING, WHOLE_TABLE, FileSystem, work_folder
 from closebell.sources.parquet import write_parquet
 
 logger = logging.getLogger(__name__)
 
-_WHOLE_TABLE = "table"
-
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the table at ``path``, creating folders as needed, and read it back."""
@@ -39,7 +37,7 @@ def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     """Make whatever ``write`` puts into the folder it is given the content of ``path``."""
     swap = _Swap(spark, path)
     write(swap.staged)
-    swap.exchange({_WHOLE_TABLE: swap.staged})
+    swap.exchange({WHOLE_TABLE: swap.staged})
     logger.info("Saved %s", path)
 
 
@@ -57,22 +55,14 @@ def recover(spark: SparkSession, path: str) -> bool:
     return swap.files.exists(path)
 
 
-def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What the table's own writer last published; no rows if it never has."""
-    if not recover(spark, path):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 class _Swap:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        parent, name = posixpath.split(self.path)
-        if name in ("", ".", ".."):
+        if posixpath.basename(self.path) in ("", ".", ".."):
             raise ValueError(f"{path!r} does not name a table")
         self.files = FileSystem(spark, path)
-        self.work = posixpath.join(parent, f".{name}.work")
-        self.outgoing = posixpath.join(self.work, "outgoing")
+        self.work = work_folder(path)
+        self.outgoing = posixpath.join(self.work, OUTGOING)
         self.staged = posixpath.join(self.work, "staged", _run_name())
 
     def exchange(self, replacements: dict[str, str]) -> None:
@@ -100,7 +90,7 @@ class _Swap:
             self.files.move(self.outgoing, posixpath.join(self.work, "retired", _run_name()))
 
     def _place_of(self, part: str) -> str:
-        return self.path if part == _WHOLE_TABLE else posixpath.join(self.path, part)
+        return self.path if part == WHOLE_TABLE else posixpath.join(self.path, part)
 
 
 def _run_name() -> str:

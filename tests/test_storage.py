@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from closebell.plans import browse, derive, validate
 from closebell.session import new_folder, settings, small_table
 from closebell.sources.files import FileSystem
 from closebell.sources.parquet import materialize, read_as_stored, scratch_scope
 from closebell.sources.partitioned import BatchLog, PeriodTable
-from closebell.sources.publishing import publish, read_published
+from closebell.sources.publishing import publish
 from closebell.workspace import Workspace
-from tests.support import at, tuples_of
+from tests.support import assert_same_table, at, bar, tuples_of, write_tables
 
 
 @pytest.fixture
@@ -70,8 +71,9 @@ def test_a_killed_replacement_leaves_one_whole_table(
     die_at_move(moves)
     with pytest.raises(OSError, match="killed"):
         publish(spark.range(3), path)
+    assert read_as_stored(spark, path).count() == rows
     monkeypatch.undo()
-    assert read_published(spark, path, "id bigint").count() == rows
+    assert publish(spark.range(5), path).count() == 5
 
 
 def period_table(spark, tmp_path, grain="month") -> PeriodTable:
@@ -132,6 +134,21 @@ def test_nanosecond_timestamps_keep_their_kind(spark, tmp_path):
         assert dict(table.dtypes) == {"zoned": "timestamp", "local": "timestamp_ntz", "n": "bigint"}
         texts = ["1969-12-31T23:59:59.999999", "2025-01-03T01:02:03.000004"]
         assert tuples_of(table) == [(at(text), datetime.fromisoformat(text), 1) for text in texts]
+    assert session.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
+@pytest.mark.usefixtures("far_from_utc")
+@pytest.mark.parametrize("stored_as", ["zoned", "zone-less", "days"])
+def test_reports_read_bars_that_pandas_wrote(spark, tmp_path, stored_as):
+    bars = [bar(), bar("2025-01-03", adj_close=22.0, low=None)]
+    native = write_tables(tmp_path / "native", eod_bars=bars, tickers=[])
+    folder, frame = write_tables(tmp_path / "pandas", tickers=[]), pd.DataFrame(bars)
+    dates = {"zoned": frame.date, "zone-less": frame.date.dt.tz_localize(None)}
+    frame["date"] = dates.get(stored_as, frame.date.dt.date)
+    frame.to_parquet(f"{folder}/eod_bars.parquet")
+    reports = [browse.preview_bars, browse.bars_in_date_range, browse.distinct_symbols]
+    for report in (*reports, derive.daily_returns, validate.failure_report):
+        assert_same_table(report(spark, folder), report(spark, native))
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
