@@ -102,9 +102,14 @@ def sort_bars(bars: DataFrame) -> DataFrame:
     return sort_rows(bars, BAR_KEY)
 
 
+def symbol_list(symbols: Iterable[str]) -> list[str]:
+    """The distinct symbols in order. A single string is one symbol, not its letters."""
+    return [symbols] if isinstance(symbols, str) else sorted(set(symbols))
+
+
 def for_symbols(rows: DataFrame, symbols: Iterable[str]) -> DataFrame:
     """The rows whose symbol is exactly one of ``symbols``."""
-    return rows.where(F.col("symbol").isin(sorted(set(symbols))))
+    return rows.where(F.col("symbol").isin(symbol_list(symbols)))
 
 
 def dated_within(start: date | str, end: date | str) -> Column:

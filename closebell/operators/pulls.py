@@ -100,13 +100,15 @@ def as_requests(plan: DataFrame) -> DataFrame:
     )
 
 
-def pages_taken(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def pages_taken(requests: DataFrame, responses: DataFrame, as_granted: bool = False) -> DataFrame:
     """The pages that a client gets by paging from offset 0 until one is short or missing.
 
-    Nothing walks from page to page. Every full page calls for the next offset, and a pull stops
-    at the lowest offset that is called for but has no full page.
+    A page is full at the request's limit or, with ``as_granted``, at a lower one that its body
+    states. Nothing walks from page to page. Every full page calls for the next offset, and a pull
+    stops at the lowest offset that is called for but has no full page.
     """
     limits = requests.select("request_id", "page_limit")
+    stated = "get_json_object(body, '$.pagination.limit')" if as_granted else "NULL"
     answers = materialize(
         with_record_count(responses.where("status = 200 AND page_offset >= 0"))
         .where("record_count IS NOT NULL")
@@ -114,11 +116,14 @@ def pages_taken(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(response_id) AS response_id"),
             F.expr("min_by(record_count, response_id) AS record_count"),
+            F.expr(f"min_by(try_cast({stated} AS int), response_id) AS granted"),
         )
     )
+    in_step = "IF(page_limit < 1, page_offset, page_offset % page_limit) = 0"
     pages = (
         lookup_join(answers, limits, ["request_id"])
-        .where("IF(page_limit < 1, page_offset, page_offset % page_limit) = 0")
+        .where(f"granted > 0 OR {in_step}")
+        .withColumn("page_limit", F.expr("least(page_limit, IF(granted > 0, granted, NULL))"))
         .withColumn("is_full", F.expr("page_limit >= 1 AND record_count >= page_limit"))
     )
     full = pages.where("is_full")
@@ -138,22 +143,24 @@ def pull_progress(requests: DataFrame, taken: DataFrame) -> DataFrame:
         F.expr("count(*) AS pages"),
         F.expr("sum(record_count) AS records"),
         F.expr("NOT bool_and(is_full) AS complete"),
+        F.expr("max(stop_offset) AS stop_offset"),
     )
     return (
         requests.join(totals, "request_id", "left")
-        .fillna({"pages": 0, "records": 0, "complete": False})
+        .fillna({"pages": 0, "records": 0, "complete": False, "stop_offset": 0})
         .selectExpr(
             "request_id",
             "pages",
             "records",
             "complete",
-            "IF(complete, NULL, pages * page_limit) AS resume_offset",
+            "IF(complete, NULL, stop_offset) AS resume_offset",
         )
     )
 
 
 def unfinished(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests that the responses do not complete, with the ``page_offset`` to resume at."""
-    progress = pull_progress(requests, pages_taken(requests, responses)).where("NOT complete")
+    taken = pages_taken(requests, responses, as_granted=True)
+    progress = pull_progress(requests, taken).where("NOT complete")
     offsets = progress.selectExpr("request_id", "resume_offset AS page_offset")
     return requests.join(offsets, "request_id")

@@ -5,10 +5,13 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebell.functions.dates import as_date
 from closebell.operators import calendars, pulls, response_reports
+from closebell.operators.bars import symbol_list
 from closebell.operators.responses import drop_copies
+from closebell.operators.skew import lookup_join
 from closebell.plans.ingest import DEFAULT_OUTPUT, errors_logged, ingest_responses
 from closebell.schemas import (
     DEFAULT_END,
@@ -64,7 +67,11 @@ def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @errors_logged("Fetch")
 def fetch_requests(
-    requests: DataFrame, pager: Pager, workdir: str | None = None, connections: int | None = None
+    requests: DataFrame,
+    pager: Pager,
+    workdir: str | None = None,
+    connections: int | None = None,
+    wave_size: int | None = None,
 ) -> DataFrame:
     """Fetch all pages of all requests and land every answer; gives each request's progress.
 
@@ -79,9 +86,9 @@ def fetch_requests(
     path = table_path(landing, "eod_responses")
     if FileSystem(spark, path).exists(path):
         pending = pulls.unfinished(requests, read_table(spark, landing, "eod_responses"))
-    land_responses(pending, pager, path, connections)
-    taken = pulls.pages_taken(requests, read_table(spark, landing, "eod_responses"))
-    return pulls.pull_progress(requests, taken)
+    land_responses(pending, pager, path, connections, wave_size)
+    responses = read_table(spark, landing, "eod_responses")
+    return pulls.pull_progress(requests, pulls.pages_taken(requests, responses, as_granted=True))
 
 
 def _record_requests(requests: DataFrame, landing: str) -> None:
@@ -106,17 +113,26 @@ def pull_from_service(
     limit: int = DEFAULT_PAGE_LIMIT,
     offset: int = 0,
 ) -> DataFrame:
-    """Fetch one pull and save it as a sorted bar table. Any page that fails, fails the job."""
-    workspace = Workspace(spark, workdir)
-    request = small_table(
-        spark,
-        [(time.time_ns(), list(symbols), as_date(start), as_date(end), limit, offset)],
-        """request_id bigint, symbols array<string>, date_from date, date_to date,
-           page_limit int, page_offset int""",
-    )
+    """Fetch one pull and save it as a sorted bar table. Any page that fails, fails the job.
+
+    The pull is cut by symbols and years into requests that run in parallel. An offset or a single
+    page counts over the whole pull, so with either it stays one request.
+    """
+    workspace, symbols = Workspace(spark, workdir), symbol_list(symbols)
+    if pager.all_pages and not offset:
+        tickers = small_table(spark, zip(symbols), "symbol string")
+        plan = pulls.plan_full_history(tickers, start, end, page_limit=limit)
+    else:
+        whole = [(",".join(symbols), as_date(start), as_date(end), limit)]
+        schema = "symbols string, date_from date, date_to date, page_limit int"
+        plan = small_table(spark, whole, schema)
+    # The same pull made again is a new request, whose answers must not be taken for repeats.
+    own_id = F.xxhash64("request_id", F.lit(time.time_ns()))
+    own = {"request_id": own_id, "page_offset": F.lit(offset)}
+    requests = pulls.as_requests(plan).withColumns(own)
     with errors_logged("Fetch"):
-        responses = land_responses(request, pager, table_path(workspace.root, "eod_responses"), 1)
-    return ingest_responses(responses, request, workspace, output, strict=True)
+        responses = land_responses(requests, pager, table_path(workspace.root, "eod_responses"))
+    return ingest_responses(responses, requests, workspace, output, strict=True)
 
 
 def fetch_all_pages(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
@@ -126,8 +142,8 @@ def fetch_all_pages(spark: SparkSession, data_dir: str, workdir: str | None = No
     """
     requests, responses = read_tables(spark, data_dir, "eod_requests", "eod_responses")
     taken = materialize(pulls.pages_taken(requests, responses))
-    pages = drop_copies(responses).join(taken.select("response_id"), "response_id")
-    publish(pages, Workspace(spark, workdir).path("pages.parquet"))
+    pages = lookup_join(responses, taken.select("response_id"), ["response_id"], "left_semi")
+    publish(drop_copies(pages), Workspace(spark, workdir).path("pages.parquet"))
     return pulls.pull_progress(requests, taken)
 
 

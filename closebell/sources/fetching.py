@@ -1,10 +1,11 @@
 """Fetching many requests in parallel and landing the raw answers."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,14 +13,20 @@ from pyspark.sql.types import StructType
 from closebell.schemas import TABLE_SCHEMAS
 from closebell.sources import service
 from closebell.sources.files import FileSystem
-from closebell.sources.parquet import write_parquet
+from closebell.sources.parquet import materialize_observing, write_parquet
 
 # The client travels with its tasks, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(service)
 
+_WAVE_PER_CONNECTION = 32
+
 
 def land_responses(
-    requests: DataFrame, pager: service.Pager, path: str, connections: int | None = None
+    requests: DataFrame,
+    pager: service.Pager,
+    path: str,
+    connections: int | None = None,
+    wave_size: int | None = None,
 ) -> DataFrame:
     """Fetch the requests, add every attempt to the response table at ``path`` and return those.
 
@@ -27,15 +34,16 @@ def land_responses(
     Those without symbols or days are not sent. At most ``connections`` calls run at once; by
     default there is one per core.
 
-    Answers are stored before anything reads them, so no later plan can repeat a call. A retried
-    task does repeat its own calls, but only one of its tries is committed.
+    Answers are stored before anything reads them, so no later plan can repeat a call. They are
+    committed in waves of about ``wave_size`` requests, so a crash repeats at most one wave, and a
+    lost executor only its part of one.
     """
     spark = requests.sparkSession
     schema = StructType.fromDDL(TABLE_SCHEMAS["eod_responses"])
     first_id = 0
     if FileSystem(spark, path).exists(path):
-        landed = spark.read.schema(schema).parquet(path)
-        first_id = landed.selectExpr("coalesce(max(response_id) + 1, 0)").first()[0]
+        earlier = spark.read.schema(schema).parquet(path)
+        first_id = earlier.selectExpr("coalesce(max(response_id) + 1, 0)").first()[0]
 
     attempt_schema = StructType([field for field in schema if field.name != "response_id"])
     arrow_schema = to_arrow_schema(attempt_schema)
@@ -47,13 +55,21 @@ def land_responses(
                     row = {"request_id": request["request_id"], **attempt._asdict()}
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
-    attempts = (
-        _calls(requests)
-        .repartition(connections or spark.sparkContext.defaultParallelism, "request_id")
-        .mapInArrow(fetch, attempt_schema)
-        .select((F.monotonically_increasing_id() + first_id).alias("response_id"), "*")
-    )
-    write_parquet(attempts, path, append=True)
+    connections = connections or spark.sparkContext.defaultParallelism
+    calls, seen = materialize_observing(_calls(requests), count="count(*)")
+    waves = max(math.ceil(seen["count"] / (wave_size or _WAVE_PER_CONNECTION * connections)), 1)
+    next_id = first_id
+    for wave in range(waves):
+        landed = Observation()
+        attempts = (
+            calls.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
+            .repartition(connections, "request_id")
+            .mapInArrow(fetch, attempt_schema)
+            .select((F.monotonically_increasing_id() + next_id).alias("response_id"), "*")
+            .observe(landed, F.expr(f"coalesce(max(response_id) + 1, {next_id}) AS next_id"))
+        )
+        write_parquet(attempts, path, append=True)
+        next_id = landed.get["next_id"]
     return spark.read.schema(schema).parquet(path).where(F.col("response_id") >= first_id)
 
 

@@ -73,6 +73,7 @@ class Attempt(NamedTuple):
 class Pager:
     """Fetches the pages of a request until one is short or cannot be had.
 
+    A service may grant smaller pages than were asked for, and says so in ``pagination.limit``.
     Throttling, server faults, silence and broken bodies are retried, with a pause that doubles.
     Without ``all_pages``, only the page at the request's offset is fetched.
     """
@@ -87,10 +88,13 @@ class Pager:
         limit, offset = request["page_limit"], request["page_offset"]
         asked = {name: str(request[name]) for name in ("symbols", "date_from", "date_to")}
         while True:
-            size = yield from self._page({**asked, "sort": "ASC", "limit": limit, "offset": offset})
-            if not self.all_pages or size is None or not 1 <= limit <= size:
+            page = yield from self._page({**asked, "sort": "ASC", "limit": limit, "offset": offset})
+            if not self.all_pages or page is None:
                 return
-            offset += limit
+            granted = _granted_limit(page, limit)
+            if not 1 <= granted <= len(page["data"]):
+                return
+            offset += granted
 
     def _page(self, parameters: Mapping[str, object]):
         for attempt in range(self.attempts_per_page):
@@ -98,19 +102,24 @@ class Pager:
                 sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             status, body = self.transport(parameters)
             yield Attempt(parameters["offset"], datetime.now(UTC), status, body)
-            size = _record_count(body) if status == 200 else None
-            if size is not None or not _may_pass(status):
-                return size
+            page = _usable_page(body) if status == 200 else None
+            if page is not None or not _may_pass(status):
+                return page
         return None
 
 
-def _record_count(body: str | None) -> int | None:
+def _usable_page(body: str | None) -> dict | None:
     try:
-        document = json.loads(body or "")
+        page = json.loads(body or "")
     except ValueError:
         return None
-    records = document.get("data") if isinstance(document, dict) else None
-    return len(records) if isinstance(records, list) else None
+    return page if isinstance(page, dict) and isinstance(page.get("data"), list) else None
+
+
+def _granted_limit(page: dict, asked: int) -> int:
+    pagination = page.get("pagination")
+    stated = str(pagination.get("limit")) if isinstance(pagination, dict) else ""
+    return int(stated) if stated.isdecimal() and 0 < int(stated) < asked else asked
 
 
 def _may_pass(status: int | None) -> bool:

@@ -7,7 +7,7 @@ from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from closebell.operators.bars import IngestError
 from closebell.plans import fetch, ingest
@@ -155,3 +155,55 @@ def test_plans_put_each_symbol_into_exactly_one_group_of_a_hundred(spark, tmp_pa
     for plan in (fetch.request_plan, fetch.catch_up_requests):
         planned = plan(spark, data_dir, "2025-02-01", "2025-02-05")
         assert tuples_of(planned, "group_no", "symbols") == groups
+
+
+def capped(count: int, cap: int, down_from: int | None = None) -> service.Transport:
+    """A service that grants at most ``cap`` records per page, and says so."""
+    uncapped = holding(count, down_from)
+
+    def transport(parameters):
+        status, body = uncapped({**parameters, "limit": cap})
+        return status, body.replace("{", f'{{"pagination": {{"limit": {cap}}}, ', 1)
+
+    return transport
+
+
+def test_a_service_that_caps_its_pages_still_yields_every_record(spark, tmp_path):
+    folder = write_tables(tmp_path, eod_requests=[request(1, page_limit=20)])
+    table = read_table(spark, folder, "eod_requests")
+    cut_off = fetch.fetch_requests(table, impatient(capped(25, 10, down_from=10)), folder)
+    assert tuples_of(cut_off) == [(1, 1, 10, False, 10)]
+    resumed = fetch.fetch_requests(table, Pager(capped(25, 10)), folder)
+    assert tuples_of(resumed) == [(1, 3, 25, True, None)]
+    assert fetch.pull_from_service(spark, Pager(capped(25, 10)), limit=20).count() == 25
+
+
+def test_a_crash_repeats_only_the_last_wave(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def crash_at_the_fortieth_call(parameters):
+        with calls.open("a") as tally:
+            tally.write(".")
+        if len(calls.read_text()) == 40:
+            raise RuntimeError("crashed")
+        return 200, '{"data": []}'
+
+    folder = write_tables(tmp_path, eod_requests=[request(number) for number in range(40)])
+    job = (read_table(spark, folder, "eod_requests"), Pager(crash_at_the_fortieth_call), folder)
+    with pytest.raises(Exception, match="crashed"):
+        fetch.fetch_requests(*job, connections=1, wave_size=10)
+    landed = len(tuples_of(tmp_path / "eod_responses.parquet"))
+    assert fetch.fetch_requests(*job, connections=1).where("complete").count() == 40
+    assert landed >= 25 and len(calls.read_text()) == 80 - landed
+
+
+def test_a_large_pull_is_fetched_by_several_tasks_and_a_string_is_one_symbol(spark):
+    def name_the_task(parameters):
+        task = TaskContext.get().partitionId()
+        records = [sent(symbol=name, volume=task) for name in parameters["symbols"].split(",")]
+        return 200, json.dumps({"data": records})
+
+    symbols, pager = [f"S{number}" for number in range(250)], Pager(name_the_task)
+    bars = fetch.pull_from_service(spark, pager, symbols=symbols, start="2022-01-01")
+    assert bars.count() == 4 * 250 and len(set(tuples_of(bars, "volume"))) > 1
+    assert tuples_of(fetch.pull_from_service(spark, pager, symbols="AB"), "symbol") == [("AB",)]
