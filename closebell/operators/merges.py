@@ -5,22 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import utc_midnight
 from closebell.operators.bars import HAS_KEY, dated_within
 from closebell.operators.skew import lookup_join
+from closebell.operators.stacking import stack
 from closebell.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from closebell.sources.parquet import materialize
 
 
 def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winner, one per key, replace all stored rows with its key.
 
-    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``. Columns that only the
+    winners have are null in the rows kept.
     """
-    kept = lookup_join(stored, winners.select(*BAR_KEY), BAR_KEY, "left_anti")
-    known = stored.groupBy(*BAR_KEY).agg(F.expr("true AS known"))
+    keys = winners.select(*BAR_KEY).withColumn("beaten", F.lit(True))
+    judged = materialize(lookup_join(stored, keys, BAR_KEY, "left"))
+    known = judged.where("beaten").select(*BAR_KEY, "beaten").distinct()
     merged = winners.join(known, list(BAR_KEY), "left")
-    return kept.selectExpr(*BAR_COLUMNS, "'kept' AS action").unionByName(
-        merged.selectExpr(*BAR_COLUMNS, "IF(known, 'updated', 'inserted') AS action")
-    )
+    parts = [
+        merged.selectExpr(*winners.columns, "IF(beaten, 'updated', 'inserted') AS action"),
+        judged.where("beaten IS NULL").selectExpr(*BAR_COLUMNS, "'kept' AS action"),
+    ]
+    return stack(parts)
+
+
+def daily_digests(bars: DataFrame) -> DataFrame:
+    """Per UTC day, as the ``date`` of its midnight, a ``digest`` that changes when its rows do."""
+    # A hash skips nulls, so where they stand has to be hashed as well.
+    row = F.xxhash64(*BAR_COLUMNS, *map(F.isnull, BAR_COLUMNS)).cast("decimal(20)")
+    return bars.groupBy(utc_midnight("date").alias("date")).agg(F.sum(row).alias("digest"))
 
 
 def replace_range(

@@ -1,5 +1,7 @@
 """Repairing the faults of stored bars that have one evident cure. No number is ever invented."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,12 @@ from closebell.functions.evaluation import once
 from closebell.functions.numbers import is_finite
 from closebell.operators.bar_audits import RANGE_FAULTS, unknown_symbols, with_range_faults
 from closebell.operators.bars import HAS_KEY
-from closebell.operators.ordering import first_per_key
 from closebell.operators.skew import lookup_join
 from closebell.schemas import BAR_COLUMNS, BAR_KEY
+from closebell.sources.parquet import materialize
+
+# From this factor off the symbol's median on, a volume may be wrong by a power of ten.
+_OFF_SCALE = 7
 
 
 def repair(bars: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -45,12 +50,26 @@ def repair(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     return with_range_faults(mended).select(*BAR_COLUMNS, "repairs", once(defect).alias("defect"))
 
 
-def best_copies(repaired: DataFrame) -> DataFrame:
-    """One bar per key from the rows of ``repair`` that have no defect.
+def rank_versions(repaired: DataFrame) -> DataFrame:
+    """The distinct rows of ``repair`` without a defect, and which one ``wins`` each key.
 
-    A copy that needed no repair wins, and then the one with the most volume, since a provisional
-    bar has seen only part of the day's trades.
+    A volume on the scale of the symbol's median wins first, then a version that needed no repair,
+    and then the one with the most volume, since a provisional bar has seen only part of the day's
+    trades. A key with several versions is ``conflicting``.
     """
-    ranking = ["volume", "close", "open", "high", "low", "nanvl(adj_close, NULL)", "adj_close"]
-    order = [F.expr("repairs != ''"), *(F.desc(F.expr(name)) for name in ranking), "repairs"]
-    return first_per_key(repaired.where("defect IS NULL").drop("defect"), BAR_KEY, order)
+    sound = repaired.where("defect IS NULL")
+    # Rounding bounds the number of different values that the median has to keep.
+    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY rint(10 * log10(volume))) / 10 AS usual"
+    versions = sound.groupBy(*BAR_COLUMNS).agg(F.min("repairs").alias("repairs"))
+    versions = lookup_join(versions, sound.groupBy("symbol").agg(F.expr(median)), ["symbol"])
+    merit = f"""struct(
+        -ifnull(floor(abs(log10(volume) - usual) + {1 - math.log10(_OFF_SCALE)}D), 0), repairs = '',
+        volume, close, open, high, low, nanvl(adj_close, NULL), adj_close)"""
+    versions = materialize(versions.withColumn("merit", F.expr(merit)))
+    keys = versions.groupBy(*BAR_KEY).agg(F.expr("max(merit) best"), F.expr("count(*) versions"))
+    return lookup_join(versions, keys.where("versions > 1"), BAR_KEY, "left").selectExpr(
+        *BAR_COLUMNS,
+        "repairs",
+        "best IS NOT NULL AS conflicting",
+        "ifnull(merit = best, true) AS wins",
+    )

@@ -53,6 +53,13 @@ class PeriodTable:
         periods = pd.period_range(start, end, freq=_FREQUENCIES[self.grain])
         return {period.start_time.date() for period in periods}
 
+    def falls_in(self, periods: Collection[Period]) -> Column:
+        """Whether a row falls in one of the periods."""
+        dated = [period for period in periods if period]
+        return F.coalesce(self._period().isin(dated), F.lit(False)) | (
+            F.isnull(self.moment) & F.lit(None in periods)
+        )
+
     def stored_periods(self) -> set[Period]:
         names = FileSystem(self.spark, self.path).names(self.path) if self.exists() else []
         folders = [name.split("=") for name in names if "=" in name]
