@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from closebell.quality.suites import (
 )
 from closebell.schemas import BAR_COLUMNS
 from closebell.sources.parquet import (
+    existing_tables,
     materialize,
     read_as_stored,
     read_table,
@@ -43,12 +45,12 @@ def validate_table(
     suite: Suite,
     workspace: Workspace,
     tables: Tables,
-    examples: bool = False,
+    examples: bool = True,
 ) -> DataFrame:
     """Check a Parquet table as it is stored; save the suite and its results, and log them.
 
-    Failed rules are results, not errors. With ``examples``, a second pass adds some breaking rows
-    to the details of each.
+    Failed rules are results, not errors. With ``examples``, one more scan adds some offending
+    values to each.
     """
     table = read_as_stored(spark, path)
     target = posixpath.basename(path.rstrip("/")).removesuffix(".parquet")
@@ -69,7 +71,7 @@ def validate_eod_job(
     workdir: str | None = None,
     input_path: str | None = None,
     suite_name: str = STANDARD_SUITE_NAME,
-    examples: bool = False,
+    examples: bool = True,
 ) -> DataFrame:
     """Check the stored bars, or the table at ``input_path``, against the 18 standard rules."""
     results = validate_table(
@@ -77,10 +79,10 @@ def validate_eod_job(
         input_path or table_path(data_dir, "eod_bars"),
         bar_suite(suite_name),
         Workspace(spark, workdir),
-        {"tickers": read_table(spark, data_dir, "tickers")},
+        existing_tables(spark, data_dir, "tickers"),
         examples,
     )
-    return results.drop("suite_name", "observed_value", "error")
+    return results.drop("suite_name", "observed_value", "error", "examples")
 
 
 def validate_variant_job(
@@ -90,7 +92,7 @@ def validate_variant_job(
     path, suite = table_path(data_dir, "eod_archive"), archive_suite()
     logger.info("Suite %s has these kinds of rule: %s", suite.name, ", ".join(suite.kinds))
     log_profile(read_as_stored(spark, path))
-    tables = {"tickers": read_table(spark, data_dir, "tickers")}
+    tables = existing_tables(spark, data_dir, "tickers")
     results = validate_table(spark, path, suite, Workspace(spark, workdir), tables)
     return results.select("ordinal", "success", "unexpected_count")
 
@@ -101,21 +103,29 @@ def validate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("ordinal", "success", "missing_count", "unexpected_count")
 
 
-def run_stored_suites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every saved rule on the table that it names. One that cannot run has ``errored``."""
-    return _stored_results(spark, data_dir).selectExpr(
+def run_stored_suites(
+    spark: SparkSession, data_dir: str, rules_dir: str | None = None
+) -> DataFrame:
+    """Run every saved rule on the table that it names. One that cannot run has ``errored``.
+
+    ``quality_rules`` and its tables of allowed values lie in ``rules_dir``, or beside the data.
+    """
+    return _stored_results(spark, data_dir, rules_dir or data_dir).selectExpr(
         "rule_id", "suite_name", "success", "error IS NOT NULL AS errored", "unexpected_count"
     )
 
 
-def suite_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def suite_summaries(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
     """Each saved suite's verdict: how many of its rules pass, and whether all do."""
-    return summarise(_stored_results(spark, data_dir))
+    return summarise(_stored_results(spark, data_dir, rules_dir or data_dir))
 
 
-def _stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = {name: read_as_stored(spark, table_path(data_dir, name)) for name in RULE_TARGETS}
-    return stored.run_declared(read_table(spark, data_dir, "quality_rules"), tables)
+def _stored_results(spark: SparkSession, data_dir: str, rules_dir: str) -> DataFrame:
+    return stored.run_declared(
+        read_table(spark, rules_dir, "quality_rules"),
+        existing_tables(spark, data_dir, *RULE_TARGETS),
+        value_tables=partial(existing_tables, spark, rules_dir),
+    )
 
 
 def suite_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +148,8 @@ def quarantine_bars_job(
 ) -> DataFrame:
     """Split the stored bars into a clean table and a quarantine; gives both, as stored."""
     workspace, name = Workspace(spark, workdir), "clean_bars.parquet"
-    judged = bar_reports.judge_bars(*read_tables(spark, data_dir, "eod_bars", "tickers"))
+    bars, tickers = read_tables(spark, data_dir, "eod_bars", "tickers")
+    judged = materialize(bar_reports.judge_bars(bars, tickers))
     faulty = publish(judged.where("broken_rules != ''"), workspace.quarantine(name, "bars"))
     clean = publish(judged.where("broken_rules = ''").select(*BAR_COLUMNS), workspace.path(name))
     return (

@@ -155,4 +155,5 @@ def log_results(results: DataFrame) -> None:
     logger.info("%d of %d rules passed: %s", len(rules) - len(failed), len(rules), verdict)
     for result in failed:
         column = result.column_name or "N/A"
-        logger.info("Failed %s on %s: %s", result.expectation_type, column, result.details)
+        details = ", such as ".join(filter(None, [result.details, result.asDict().get("examples")]))
+        logger.info("Failed %s on %s: %s", result.expectation_type, column, details)

@@ -5,11 +5,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.evaluation import once
 from closebell.functions.sql_text import quoted
 from closebell.operators.skew import lookup_join
+from closebell.operators.stacking import stack
 from closebell.quality.results import judged_keys, key_values
 from closebell.quality.rules import KeyRule, LocalRule, RowRule, Tables
 from closebell.quality.suites import Suite
+from closebell.sources.parquet import materialize
 
 EXAMPLES_PER_RULE = 20
 
@@ -72,43 +75,66 @@ def breaking_examples(
     """The first breaking rows of each rule that can run, ordered by the ``shown`` columns.
 
     Each ``example`` holds those columns, and ``unexpected_count`` counts all of its rule's breaks.
-    A task keeps only its own first ``limit`` rows per rule, so a rule that nearly every row breaks
-    costs no large shuffle.
+    The rows are judged once, for both.
     """
-    rules = {
-        ordinal: rule
-        for ordinal, rule in suite.row_rules.items()
-        if not rule.obstacle(table.schema, tables)
-    }
-    columns = [quoted(name) for name in shown]
-    order = [F.asc_nulls_last(f"example.{column}") for column in columns]
-    in_order = Window.partitionBy("ordinal").orderBy(*order)
-    breaks = (
-        _with_ordinals(table, rules, tables)
-        .select(F.explode_outer("broken_rules"), F.struct(*columns))
-        .toDF("ordinal", "example")
-        .where("ordinal IS NOT NULL")
-    )
-    return (
-        breaks.withColumn("example_no", F.row_number().over(in_order))
-        .where(F.col("example_no") <= limit)
-        .join(breaks.groupBy("ordinal").agg(F.expr("count(*) AS unexpected_count")), "ordinal")
-    )
+    breaks = materialize(_breaks(table, _runnable(suite, table, tables), tables, shown))
+    counts = breaks.groupBy("ordinal").agg(F.expr("count(*) AS unexpected_count"))
+    return _first_per_rule(breaks, limit).join(counts, "ordinal")
 
 
 def with_examples(results: DataFrame, table: DataFrame, suite: Suite, tables: Tables) -> DataFrame:
-    """Add the first few breaking rows of each failed row rule to the ``details`` of its result."""
+    """Add ``examples``: the first few offending rows, or keys, of each row rule, as JSON."""
+    rules = _runnable(suite, table, tables)
     checked = {name for rule in suite.rules for name in rule.checked_columns}
     shown = [name for name in table.columns if name in checked]
-    if not shown:
-        return results
+    local = {ordinal: rule for ordinal, rule in rules.items() if isinstance(rule, LocalRule)}
+    keyed = (ordinal for ordinal in rules if ordinal not in local)
+    breaks = [_breaking_keys(table, ordinal, rules[ordinal], tables) for ordinal in keyed]
+    if local:
+        breaks.append(_breaks(table, local, tables, shown))
+    if not breaks:
+        return results.withColumn("examples", F.lit(None).cast("string"))
+    as_text = ("ordinal", "struct(example_no, to_json(example) AS text) AS example")
     examples = (
-        breaking_examples(table, suite, tables, shown)
+        stack(_first_per_rule(some, EXAMPLES_PER_RULE).selectExpr(*as_text) for some in breaks)
         .groupBy("ordinal")
-        .agg(F.expr("sort_array(collect_list(struct(example_no, example))).example AS examples"))
+        .agg(F.expr("array_join(sort_array(collect_list(example)).text, ',') AS texts"))
+        .selectExpr("ordinal", "'[' || texts || ']' AS examples")
     )
+    # There is one row per rule.
+    joined = results.join(F.broadcast(examples), "ordinal", "left")
+    return joined.select(*results.columns, "examples")
+
+
+def _runnable(suite: Suite, table: DataFrame, tables: Tables) -> dict[int, RowRule]:
+    rules = suite.row_rules.items()
+    return {ordinal: rule for ordinal, rule in rules if not rule.obstacle(table.schema, tables)}
+
+
+def _breaks(
+    table: DataFrame, rules: Mapping[int, RowRule], tables: Tables, shown: list[str]
+) -> DataFrame:
+    """An ``example`` of the shown columns for each row and ``ordinal`` of a rule that it breaks."""
     return (
-        results.join(examples, "ordinal", "left")
-        .withColumn("details", F.concat_ws(", such as ", "details", F.to_json("examples")))
-        .select(results.columns)
+        _with_ordinals(table, rules, tables)
+        .select(F.explode_outer("broken_rules"), F.struct(*map(quoted, shown)))
+        .toDF("ordinal", "example")
+        .where("ordinal IS NOT NULL")
     )
+
+
+def _breaking_keys(table: DataFrame, ordinal: int, rule: KeyRule, tables: Tables) -> DataFrame:
+    parts = dict(zip(rule.checked_columns, key_values(rule, table.schema)))
+    example = F.struct(*(F.col(part).alias(name) for name, part in parts.items()))
+    # No filter may reach the scan, or these keys could not share the shuffle that counts them.
+    verdict = once(F.col("broken")).alias("broken")
+    keys = judged_keys(table, rule, tables).select(example.alias("example"), verdict)
+    return keys.where("broken").select(F.lit(ordinal).alias("ordinal"), "example")
+
+
+def _first_per_rule(breaks: DataFrame, limit: int) -> DataFrame:
+    """Each task keeps only its first rows, so a rule that all rows break costs no large shuffle."""
+    names = breaks.schema["example"].dataType.names
+    order = [F.asc_nulls_last(f"example.{quoted(name)}") for name in names]
+    place = F.row_number().over(Window.partitionBy("ordinal").orderBy(*order))
+    return breaks.withColumn("example_no", place).where(F.col("example_no") <= limit)

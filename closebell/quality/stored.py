@@ -1,6 +1,7 @@
 """Suites as data: one row per declared rule, in the layout of the ``quality_rules`` table."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,9 +27,6 @@ from closebell.quality.suites import Suite
 from closebell.schemas import TABLE_SCHEMAS
 from closebell.session import small_table
 
-# Rules become expressions of one plan, so a rule table is configuration and must stay small.
-MAX_DECLARATIONS = 100_000
-
 _ARGUMENTS = (
     "column_names",
     "type_name",
@@ -58,10 +56,13 @@ def load_suite(declarations: DataFrame, name: str) -> Suite:
     return Suite(name, map(_rule, rows))
 
 
-def run_declared(declarations: DataFrame, tables: Tables) -> DataFrame:
+def run_declared(
+    declarations: DataFrame, tables: Tables, value_tables: Callable[..., Tables] = lambda *_: {}
+) -> DataFrame:
     """Run every declared rule on the table that it names; one result per ``rule_id``.
 
     All suites of one table share their scans, and a rule declared twice is measured once.
+    ``value_tables`` finds, by their names, the tables of allowed values that ``tables`` lacks.
     """
     spark = declarations.sparkSession
     rows = _gather(declarations)
@@ -73,7 +74,9 @@ def run_declared(declarations: DataFrame, tables: Tables) -> DataFrame:
         else:
             reason = f"There is no table {row.target_table!r}"
             homeless[row.rule_id] = Unusable(row.expectation_type, reason)
-    results = [run_rules(tables[name], rules, tables) for name, rules in by_table.items()]
+    wanted = {row.asDict().get("value_table") for row in rows} - {None, *tables}
+    known = {**value_tables(*wanted), **tables}
+    results = [run_rules(tables[name], rules, known) for name, rules in by_table.items()]
     if homeless or not results:
         results.append(run_rules(spark.range(0), homeless))
     names = [(row.rule_id, row.suite_name) for row in rows]
@@ -96,10 +99,8 @@ def kinds_per_suite(declarations: DataFrame) -> DataFrame:
 
 
 def _gather(declarations: DataFrame) -> list[Row]:
-    rows = declarations.orderBy("rule_id").take(MAX_DECLARATIONS + 1)
-    if len(rows) > MAX_DECLARATIONS:
-        raise ValueError(f"Cannot run more than {MAX_DECLARATIONS} rules at once")
-    return rows
+    """Rules are configuration: they become the expressions of a plan, so the planner needs all."""
+    return sorted(declarations.collect(), key=lambda row: row.rule_id)
 
 
 def _arguments(rule: Rule) -> dict[str, object]:

@@ -121,13 +121,18 @@ def test_a_pandas_table_passes_only_once_it_is_normalised(spark, tmp_path):
 def test_validation_saves_its_suite_and_reports_failures(spark, tmp_path, log):
     bars = [bar(), bar("2025-01-03", high=9.0, open=None)]
     data_dir = write_tables(tmp_path / "in", eod_bars=bars, tickers=[{"symbol": "AAA"}])
-    validate.validate_eod_job(spark, data_dir, str(tmp_path), suite_name="mine", examples=True)
+    validate.validate_eod_job(spark, data_dir, str(tmp_path), suite_name="mine")
     assert "16 of 18 rules passed: some failed" in log()
     assert "expect_column_values_to_not_be_null on open: 1 of 2" in log()
     assert 'on N/A: 1 of 2 judged rows break it, such as [{"date":"2025-01-03' in log()
     assert load_suite(spark.read.parquet(f"{tmp_path}/suites/mine"), "mine") == bar_suite("mine")
 
 
+def test_without_tickers_only_their_rule_fails(spark, tmp_path):
+    data_dir = write_tables(tmp_path, eod_bars=[bar()])
+    assert failed(validate.validate_eod_job(spark, data_dir)) == [18]
+
+
 def test_the_clean_table_passes_the_suite(spark, odd_dir, tmp_path):
     validate.quarantine_bars_job(spark, odd_dir, str(tmp_path))
     clean = str(tmp_path / "clean_bars.parquet")
