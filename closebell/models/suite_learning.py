@@ -8,7 +8,7 @@ then measures them exactly.
 import itertools
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,33 +22,33 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from closebell.functions.dates import utc_day
 from closebell.functions.sql_text import nan_as_null, quoted
 from closebell.operators.sizing import limit_fan_in
 from closebell.quality.results import count_breaks, run_suite
 from closebell.quality.rules import (
     ColumnSet,
     GreaterThan,
-    InSet,
+    InTable,
     NotNull,
     OfType,
     RowCount,
     RowRule,
+    Tables,
     UniqueKey,
 )
 from closebell.quality.stored import suite_table
 from closebell.quality.suites import Suite
+from closebell.session import small_table
+from closebell.sources.parquet import materialize_observing
 
 # The share of past rows that may break a proposed rule. Keys get more room, because redelivered
 # rows are the most common fault of all.
 MAX_BREAKS = 0.05
 MAX_KEY_BREAKS = 0.15
 
-MAX_SET_SIZE = 20
-
 # Two columns are only compared if their typical values are within this factor of each other.
 _SAME_SCALE = 2.0
-# Columns with more possible combinations per row than this are unique by mere chance.
-_MAX_KEY_SPACE = 200
 _DISTINCT_ERROR = 0.02
 _KEY_TYPES = (StringType, IntegralType, DateType, TimestampType, TimestampNTZType)
 
@@ -61,27 +61,50 @@ def split_by_time(table: DataFrame, moment: str, held_out: float) -> tuple[DataF
     return table.where(~is_recent), table.where(is_recent)
 
 
-def propose(past: DataFrame, name: str) -> Suite:
-    """The null, type, key, pair and value-set rules that the past rows keep, or nearly keep."""
-    rules = [ColumnSet(past.columns), *itertools.starmap(OfType, past.dtypes)]
-    profile = _Profile(past)
-    if profile.rows:
-        candidates = [
-            *(NotNull(column) for column in past.columns if profile.is_filled(column)),
-            *_pair_rules(profile),
-            *_set_rules(past, profile),
-            *_key_rules(past, profile),
-        ]
-        rules += [RowCount(at_least=1), *_nearly_kept(past, candidates)]
-    return Suite(name, rules)
+@dataclass(frozen=True)
+class Proposal:
+    """A suite, the tables of allowed values that it names, and how telling each of its keys is.
+
+    ``chance_unique`` is, by ordinal, the share of rows that would have a key of their own even if
+    its columns were drawn at random from their values. Near 1, the key may hold by mere chance.
+    """
+
+    suite: Suite
+    value_tables: Tables
+    chance_unique: dict[int, float]
 
 
-def backtest(suite: Suite, target_table: str, recent: DataFrame) -> DataFrame:
+def propose(past: DataFrame, name: str, moment: str | None = None) -> Proposal:
+    """The null, type, key, pair and value-set rules that the past rows keep, or nearly keep.
+
+    ``moment`` names the instants at which the rows came, if those are known.
+    """
+    rules = [ColumnSet(past.columns), *itertools.starmap(OfType, past.dtypes)]
+    profile, value_tables = _Profile(past), {}
+    if profile.rows:
+        candidates = [NotNull(column) for column in past.columns if profile.is_filled(column)]
+        candidates += _pair_rules(profile)
+        for column, values in _settled_values(past, profile, moment):
+            value_tables[f"{name}_{column}"] = values
+            candidates.append(InTable(column, f"{name}_{column}", "value"))
+        candidates += _key_rules(past, profile)
+        rules += [RowCount(at_least=1), *_nearly_kept(past, candidates, value_tables)]
+    suite = Suite(name, rules)
+    keys = {place: rule for place, rule in suite.numbered.items() if isinstance(rule, UniqueKey)}
+    chances = {ordinal: profile.chance_unique(rule.columns) for ordinal, rule in keys.items()}
+    return Proposal(suite, value_tables, chances)
+
+
+def backtest(proposal: Proposal, target_table: str, recent: DataFrame) -> DataFrame:
     """The suite as a rule table, with how often held-out rows break each rule and if it holds."""
-    results = run_suite(recent, suite).selectExpr(
+    spark = recent.sparkSession
+    results = run_suite(recent, proposal.suite, proposal.value_tables).selectExpr(
         "ordinal AS rule_id", "unexpected_percent AS held_out_percent", "success AS holds"
     )
-    return suite_table(recent.sparkSession, suite, target_table).join(results, "rule_id")
+    schema = "rule_id int, chance_unique double"
+    chances = small_table(spark, proposal.chance_unique.items(), schema)
+    rules = suite_table(spark, proposal.suite, target_table)
+    return rules.join(results, "rule_id").join(chances, "rule_id", "left")
 
 
 class _Profile:
@@ -108,6 +131,10 @@ class _Profile:
         fitting = (name for name, found in self._types.items() if isinstance(found, types))
         return [name for name in fitting if self.is_filled(name)]
 
+    def chance_unique(self, columns: Sequence[str]) -> float:
+        combinations = math.prod(self.columns[name].distinct for name in columns)
+        return math.exp(-(self.rows - 1) / combinations)
+
 
 def _distinct_count(columns: Sequence[str]) -> str:
     return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(map(quoted, columns))}), 14))"
@@ -121,11 +148,22 @@ def _pair_rules(profile: _Profile) -> Iterator[RowRule]:
             yield GreaterThan(one, other)
 
 
-def _set_rules(past: DataFrame, profile: _Profile) -> Iterator[RowRule]:
+def _settled_values(
+    past: DataFrame, profile: _Profile, moment: str | None
+) -> Iterator[tuple[str, DataFrame]]:
+    """The text columns in which few rows had a new value, each with all of its values.
+
+    Each day is held out against the days before it. Without days, each row is.
+    """
+    day = utc_day(moment) if moment else F.lit(0)
+    first_day = "min_by(count, struct(day IS NULL, day))" if moment else "1L"
     for column in profile.filled(StringType):
-        if profile.columns[column].distinct <= MAX_SET_SIZE:
-            values = past.select(quoted(column)).distinct().collect()
-            yield InSet(column, [value for (value,) in values])
+        days = past.groupBy(F.col(quoted(column)).alias("value"), day.alias("day")).count()
+        values = days.where("value IS NOT NULL").groupBy("value")
+        values = values.agg(F.expr(f"{first_day} AS rows_when_new"))
+        values, seen = materialize_observing(values, new="sum(rows_when_new)")
+        if seen["new"] <= MAX_BREAKS * profile.rows:
+            yield column, values
 
 
 def _key_rules(past: DataFrame, profile: _Profile) -> Iterator[RowRule]:
@@ -136,18 +174,20 @@ def _key_rules(past: DataFrame, profile: _Profile) -> Iterator[RowRule]:
     pairs = [
         (one, other)
         for one, other in itertools.combinations(distinct, 2)
-        if max(distinct[one], distinct[other]) < enough
-        and enough <= distinct[one] * distinct[other] <= _MAX_KEY_SPACE * profile.rows
+        if max(distinct[one], distinct[other]) < enough <= distinct[one] * distinct[other]
     ]
     if pairs:
         counts = limit_fan_in(past).selectExpr(*map(_distinct_count, pairs)).first()
         yield from (UniqueKey(pair) for pair, count in zip(pairs, counts) if count >= enough)
 
 
-def _nearly_kept(past: DataFrame, candidates: list[RowRule]) -> Iterator[RowRule]:
+def _nearly_kept(past: DataFrame, candidates: list[RowRule], tables: Tables) -> Iterator[RowRule]:
     """The candidates that few rows break, each with a tolerance that leaves room for chance."""
-    counts = count_breaks(past, dict(enumerate(candidates)), {})
+    counts = count_breaks(past, dict(enumerate(candidates)), tables)
     for rule, (_, rows, exempt, breaks) in zip(candidates, sorted(counts.collect())):
+        if isinstance(rule, InTable):
+            # No past row breaks a set that was made of them all, but each new value once did.
+            (breaks,) = tables[rule.table].agg(F.sum("rows_when_new")).first()
         judged = max(rows - exempt, 1)
         if breaks <= judged * (MAX_KEY_BREAKS if isinstance(rule, UniqueKey) else MAX_BREAKS):
             yield replace(rule, tolerance=(2 * breaks + 3 * math.sqrt(breaks)) / judged)

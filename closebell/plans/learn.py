@@ -88,18 +88,20 @@ def suggest_suite(
 ) -> DataFrame:
     """Propose a suite each for the bars and the feed, and try it on their latest rows.
 
-    The proposal is saved in the layout of ``quality_rules``, ready to be run like any saved suite.
+    The folder ``suggested`` gets the proposal as ``quality_rules``, and its tables of allowed
+    values. Name it as the ``rules_dir`` of ``run_stored_suites`` to run them.
     """
-    proposals, rules_so_far = [], 0
+    folder, proposals, rules_so_far = Workspace(spark, workdir).path("suggested"), [], 0
     for name, moment in _TIME_COLUMNS.items():
         table = read_as_stored(spark, table_path(data_dir, name))
         past, recent = suite_learning.split_by_time(table, moment, held_out)
-        suite = suite_learning.propose(past, f"suggested_{name}")
-        tried = suite_learning.backtest(suite, name, recent)
+        proposal = suite_learning.propose(past, f"suggested_{name}", moment)
+        for values_name, values in proposal.value_tables.items():
+            publish(values, table_path(folder, values_name))
+        tried = suite_learning.backtest(proposal, name, recent)
         proposals.append(tried.withColumn("rule_id", F.col("rule_id") + rules_so_far))
-        rules_so_far += len(suite.rules)
-    path = Workspace(spark, workdir).path("suggested_rules.parquet")
-    return publish(stack(proposals), path)
+        rules_so_far += len(proposal.suite.rules)
+    return publish(stack(proposals), table_path(folder, "quality_rules"))
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

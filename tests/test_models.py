@@ -2,7 +2,6 @@
 
 import itertools
 import math
-import shutil
 from dataclasses import replace
 from datetime import timedelta
 from random import Random
@@ -18,7 +17,7 @@ from closebell.models.linear import LinearModel, area_under_roc
 from closebell.models.storage import load_model
 from closebell.plans import derive, learn, validate
 from closebell.quality.results import run_suite
-from closebell.quality.rules import GreaterThan, InSet, NotNull, UniqueKey
+from closebell.quality.rules import GreaterThan, InTable, NotNull, UniqueKey
 from closebell.session import small_table
 from closebell.sources.parquet import read_table, table_path
 from closebell.specs import spec_sql
@@ -187,19 +186,48 @@ def test_proposed_rules_tolerate_the_usual_dirt_but_no_more(spark):
         "19D + id % 7 AS cost",
         "1e6 + id AS stock",
     )
-    suite = suite_learning.propose(past, "trial")
+    proposal = suite_learning.propose(past, "trial")
+    suite, tables = proposal.suite, proposal.value_tables
+    assert tuples_of(tables["trial_grade"], "value") == [("a",), ("b",)]
     assert {replace(rule, tolerance=0) for rule in suite.row_rules.values()} == {
         *(NotNull(name) for name in past.columns if name != "note"),
         GreaterThan("price", "cost"),
-        InSet("grade", ["a", "b"]),
+        InTable("grade", "trial_grade", "value"),
         UniqueKey(["shop", "week"]),
     }
-    assert run_suite(past, suite).where("NOT success").isEmpty()
+    assert run_suite(past, suite, tables).where("NOT success").isEmpty()
     worse = past.withColumn("price", F.expr("IF(shop < 5, 1D, price)"))
-    broken = run_suite(worse, suite).where("NOT success")
+    broken = run_suite(worse, suite, tables).where("NOT success")
     assert tuples_of(broken, "expectation_type") == [(GreaterThan.kind,)]
 
 
+def test_a_sparse_key_and_a_large_set_of_values_are_proposed(spark):
+    past = spark.range(40_000).selectExpr(
+        "timestamp_seconds((id DIV 40 * 10 + id % 40) * 86400) AS date",
+        "'S' || (id DIV 40) AS symbol",
+    )
+    proposal = suite_learning.propose(past, "trial", "date")
+    rules = {replace(rule, tolerance=0): place for place, rule in proposal.suite.row_rules.items()}
+    chance = proposal.chance_unique[rules[UniqueKey(["date", "symbol"])]]
+    assert chance == pytest.approx(math.exp(-40_000 / (10_030 * 1000)), abs=1e-3)
+    assert InTable("symbol", "trial_symbol", "value") in rules
+    assert proposal.value_tables["trial_symbol"].count() == 1000
+
+
+def test_peer_groups_of_thousands_of_symbols_cost_little_more_than_the_planted_ones(spark):
+    random, planted = np.random.default_rng(0), np.repeat(range(4), [4000, 1500, 400, 100])
+    points = np.array([[0, 0], [6, 0], [0, 7], [12, 12]])[planted] + random.normal(size=(6000, 2))
+    rows = np.column_stack([points, planted]).tolist()
+    symbols = small_table(spark, rows, "typical_range double, typical_log_volume double, it double")
+    found = peer_groups.assign(symbols, peer_groups.fit(symbols)).toPandas()
+    standard = found.iloc[:, :2] / points.std(axis=0)
+
+    def cost(labels: pd.Series) -> float:
+        return ((standard - standard.groupby(labels).transform("mean")) ** 2).to_numpy().sum()
+
+    assert cost(found.peer_group) <= 1.05 * cost(found.it)
+
+
 def test_proposed_suites_hold_on_later_rows_and_run_as_saved_suites(spark, sample_dir, tmp_path):
     proposed = rows_of(learn.suggest_suite(spark, sample_dir, str(tmp_path)))
     bar_rules = [rule for rule in proposed if rule["target_table"] == "eod_bars"]
@@ -208,10 +236,8 @@ def test_proposed_suites_hold_on_later_rows_and_run_as_saved_suites(spark, sampl
     assert (GreaterThan.kind, ["high", "low"]) in holding
     assert sum(rule["holds"] for rule in proposed) >= 0.9 * len(proposed)
 
-    shutil.copytree(tmp_path / "suggested_rules.parquet", tmp_path / "quality_rules.parquet")
-    for name in validate.RULE_TARGETS:
-        (tmp_path / f"{name}.parquet").symlink_to(table_path(sample_dir, name))
-    results = validate.run_stored_suites(spark, str(tmp_path))
+    assert any(rule["value_table"] and rule["column_names"] == ["symbol"] for rule in bar_rules)
+    results = validate.run_stored_suites(spark, sample_dir, str(tmp_path / "suggested"))
     assert tuples_of(results, "errored") == [(False,)] * len(proposed)
 
 
