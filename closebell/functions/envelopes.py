@@ -1,6 +1,7 @@
 """Reading the JSON envelope in which the service answers.
 
-A good body is ``{"data": [record, ...]}`` and an error body is ``{"error": {"code": ...}}``.
+A good body is ``{"data": [record, ...]}`` and an error body is ``{"error": {"code": ...}}``. A key
+may occur twice in an object, and then its last value counts.
 """
 
 from collections.abc import Sequence
@@ -22,25 +23,30 @@ def data_records(body: str, record_type: str) -> Column:
     """The array under ``data``, or null unless the body is a JSON object that has such an array.
 
     Elements that are not objects keep their place as nulls. ``from_json`` gives up on an array
-    with such elements, so the slower variant parser has the last word on what it rejects.
+    with such elements, so a body that it rejects is read again element by element.
     """
-    parsed = (
-        f"from_json({_fenced(body)}, 'array<struct<data: array<{record_type}>>>', {_STRICT_JSON})"
-    )
-    return F.coalesce(
-        F.expr(f"{_inside_fence(parsed)}.data"),
-        F.try_variant_get(_document(body), "$.data", f"array<{record_type}>"),
-    )
+    body = quoted(body)
+    # Read as text, the string "{}" looks like the object {}, unless its brace is masked first.
+    masked = rf"""regexp_replace({body}, r'"(?=[{{]|\\u007[bB])', '"_')"""
+    one_by_one = f"""
+        zip_with(
+            {_document(body, "data: array<string>")}.data,
+            {_document(masked, "data: array<string>")}.data,
+            (element, look) -> IF(
+                startswith(look, '{{'), from_json(element, '{record_type}', {_STRICT_JSON}), NULL
+            ))"""
+    return F.expr(f"coalesce({_document(body, f'data: array<{record_type}>')}.data, {one_by_one})")
 
 
 def is_json_object(body: str) -> Column:
     """Whether the whole text is one JSON object."""
-    return F.isnotnull(F.try_variant_get(_document(body), "$", "map<string, variant>"))
+    return F.expr(f"{_document(quoted(body), 'unused: string')} IS NOT NULL")
 
 
 def error_code(body: str) -> Column:
     """The text under ``error.code``, if the body is a JSON object that has one."""
-    return F.try_variant_get(_document(body), "$.error.code", "string")
+    code = F.expr(f"{_document(quoted(body), 'error: struct<code: string>')}.error.code")
+    return F.when(is_json_object(body), code)
 
 
 def json_type(value: str) -> Column:
@@ -56,18 +62,11 @@ def json_type(value: str) -> Column:
         END""")
 
 
-def _document(body: str) -> Column:
-    return F.expr(_inside_fence(f"try_cast(try_parse_json({_fenced(body)}) AS array<variant>)"))
-
-
-def _fenced(body: str) -> str:
-    """The body as the first of two array elements.
+def _document(body: str, fields: str) -> str:
+    """Some fields of the body, which is parsed as the first of two array elements.
 
     Spark's parsers ignore whatever follows the first JSON value. Inside an array, such trailing
     text is a syntax error or changes the number of elements.
     """
-    return f"concat('[', {quoted(body)}, ',null]')"
-
-
-def _inside_fence(parsed: str) -> str:
+    parsed = f"from_json(concat('[', {body}, ',null]'), 'array<struct<{fields}>>', {_STRICT_JSON})"
     return f"transform(array({parsed}), pair -> IF(size(pair) = 2, pair[0], NULL))[0]"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import utc_day, written_day
+from closebell.functions.dates import instant, utc_day, written_day
 from closebell.functions.envelopes import error_code, json_type, text_fields
 from closebell.functions.numbers import parse_number
 from closebell.operators.responses import (
@@ -98,7 +98,8 @@ def page_changes(responses: DataFrame) -> DataFrame:
     """How each later usable answer for a page differs from the first, which an ingest keeps.
 
     The counts are of distinct bars, so a corrected bar is one that is gone and one that is new.
-    Only the bodies of pages that were answered more than once are parsed.
+    Dates are compared as instants, and as text only if unreadable. Only the bodies of pages that
+    were answered more than once are parsed.
     """
     answers = responses.where("status = 200")
     refetched = (
@@ -114,6 +115,8 @@ def page_changes(responses: DataFrame) -> DataFrame:
         unnest(pages, origin)
         .select(*origin, "record.*")
         .withColumns({name: parse_number(name) for name in BAR_VALUES})
+        .withColumn("instant", instant("date"))
+        .withColumn("date", F.expr("struct(instant, IF(instant IS NULL, date, NULL) AS text)"))
         .distinct()
     )
     is_later, identity = "response_id != kept_response_id", ["kept_response_id", *BAR_COLUMNS]

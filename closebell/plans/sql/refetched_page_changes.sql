@@ -1,7 +1,8 @@
 WITH contents AS (
     SELECT response_id, responses.request_id, page_offset, responses.is_first,
-        coalesce(list(DISTINCT (date_text, symbol, open, high, low, close, volume, adj_close))
-            FILTER (record IS NOT NULL), []) AS bars
+        coalesce(list(DISTINCT (
+            instant, IF(instant IS NULL, date_text, NULL), symbol, open, high, low, close, volume, adj_close
+        )) FILTER (record IS NOT NULL), []) AS bars
     FROM {{usable_responses}} AS responses
     LEFT JOIN {{response_records}} USING (response_id)
     GROUP BY ALL

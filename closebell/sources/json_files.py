@@ -2,19 +2,36 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from closebell.functions.evaluation import once
 from closebell.functions.sql_text import quoted
 from closebell.session import small_table
+from closebell.sources.parquet import materialize
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Files with one JSON record per line, as a table whose columns are the union of their keys.
+def read_records(spark: SparkSession, path: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """Files with one JSON record per line, as a table with a column for each key that some have.
 
-    Values are kept as text, so that a column in which only some numbers are quoted loses none of
-    them. A line that is not JSON fails the job.
+    Only ``keys`` are looked for, if given, and they match in their exact case. Values are kept as
+    text, so that a column in which only some numbers are quoted loses none of them. A line that is
+    neither blank nor a JSON object fails the job.
     """
-    return spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
+    parsed = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    records = lines.select(once(parsed).alias("record"))
+    if keys is None:
+        found = records.selectExpr("explode(map_keys(record))").distinct()
+        keys = sorted(key for (key,) in found.collect())
+    if not keys:
+        return records.select()
+    observation = Observation()
+    is_sent = F.array(*(F.bool_or(F.map_contains_key("record", key)) for key in keys))
+    values = (F.col("record")[key].alias(f"_{place}") for place, key in enumerate(keys))
+    table = materialize(records.observe(observation, is_sent.alias("is_sent")).select(*values))
+    sent = {f"_{place}": key for place, key in enumerate(keys) if observation.get["is_sent"][place]}
+    return table.select(*sent).toDF(*sent.values())
 
 
 def records_table(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:

@@ -83,6 +83,7 @@ def test_only_a_whole_json_object_with_an_array_has_records(spark):
         ' {"data": []}\n': 0,
         '{"data": [{"a": 1, "a": 2}]}': 1,
         '{"error": "x", "data": [1, null, [], {}]}': 4,
+        '{"a": 1, "a": 2, "data": [1, {"a": 1, "a": 2}]}': 2,
         **dict.fromkeys(broken),
     }
     record_type = envelopes.text_fields(["a"])

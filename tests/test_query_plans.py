@@ -47,7 +47,8 @@ def test_all_local_rules_share_one_scan(spark, odd_dir):
 def test_bodies_and_dates_are_parsed_once_and_reduced_before_the_shuffle(spark, odd_dir):
     pages = plan_of(first_pages(read_table(spark, odd_dir, "eod_responses")))
     winners = plan_of(latest_deliveries(delivered_bars(read_table(spark, odd_dir, "eod_records"))))
-    assert (pages.count("from_json"), winners.count("RLIKE")) == (1, 1)
+    typed_parse = "StructField(data,ArrayType(StructType"
+    assert (pages.count(typed_parse), winners.count("RLIKE")) == (1, 1)
     for plan in (pages, winners):
         assert plan.count("Exchange") == 1
         assert "Partial" in plan.partition("Exchange")[2]
