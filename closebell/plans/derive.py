@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.operators import calendars, series
+from closebell.operators import calendars, indicators, series
 from closebell.sources.parquet import read_table, read_tables
+from closebell.sources.publishing import publish
+from closebell.workspace import Workspace
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +13,14 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_returns(read_table(spark, data_dir, "eod_bars"))
 
 
+def price_indicators_job(
+    spark: SparkSession, data_dir: str, workdir: str | None = None
+) -> DataFrame:
+    """Save each symbol's daily moving averages, volatility, relative strength and drawdown."""
+    days = indicators.price_indicators(read_table(spark, data_dir, "eod_bars"))
+    return publish(days, Workspace(spark, workdir).path("price_indicators.parquet"))
+
+
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars rolled up into one bar per symbol and month."""
     return series.monthly_bars(read_table(spark, data_dir, "eod_bars"))
