@@ -1,4 +1,4 @@
-"""The command line: ``pull`` from the service, ``validate`` a table, or ``run`` any entry point."""
+"""The command line: ``pull`` bars, ``combine`` pulls, ``validate`` a table, or ``run`` a job."""
 
 import argparse
 import inspect
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.plans import audit, browse, derive, fetch, ingest, learn, maintain, validate
 from closebell.quality.suites import STANDARD_SUITE_NAME, bar_suite
 from closebell.schemas import DEFAULT_END, DEFAULT_PAGE_LIMIT, DEFAULT_START, DEFAULT_SYMBOLS
-from closebell.session import session_builder
+from closebell.session import session_builder, settings
+from closebell.sources.parquet import read_as_stored
 from closebell.sources.service import HttpTransport, Pager
 from closebell.streaming import bar_streams, quality_streams, service_health
-from closebell.workspace import Workspace
+from closebell.workspace import WORKDIR_SETTING, Workspace
 
 SERVICE_URL_VARIABLE = "CLOSEBELL_SERVICE_URL"
 
@@ -69,12 +70,20 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS, help="allowed symbols")
     check.add_argument("--workdir", default=".")
 
+    combine = commands.add_parser("combine", help="make one checked table of a folder of pulls")
+    combine.set_defaults(command=_combine)
+    combine.add_argument("folder")
+    combine.add_argument("--output", default=ingest.COMBINED_OUTPUT, help="name under data/raw")
+    combine.add_argument("--tickers", help="a Parquet table of the allowed symbols")
+    combine.add_argument("--workdir", default=".")
+
     run = commands.add_parser("run", help="run a job or report on a folder of tables")
     run.set_defaults(command=_run)
     run.add_argument("name", choices=sorted(entry_points()), metavar="name", help="%(choices)s")
     run.add_argument("data_dir")
     run.add_argument("settings", nargs="*", type=_setting, metavar="parameter=value")
     run.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    run.add_argument("--workdir", default=".")
     return parser
 
 
@@ -97,9 +106,15 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = Workspace(spark, options.workdir)
     path = options.input or workspace.raw(ingest.DEFAULT_OUTPUT)
     suite = bar_suite(options.suite_name, symbols=options.symbols)
-    validate.validate_table(spark, path, suite, workspace, tables={}, examples=True)
+    validate.validate_table(spark, path, suite, workspace, tables={})
+
+
+def _combine(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = {"tickers": read_as_stored(spark, options.tickers)} if options.tickers else None
+    ingest.combine_saved_pulls(spark, options.folder, options.output, options.workdir, tables)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = entry_points()[options.name](spark, options.data_dir, **dict(options.settings))
+    with settings(spark, {WORKDIR_SETTING: options.workdir}):
+        result = entry_points()[options.name](spark, options.data_dir, **dict(options.settings))
     result.show(options.show, truncate=60)

@@ -20,7 +20,7 @@ from closebell.operators.responses import (
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
 from closebell.schemas import BAR_COLUMNS, BAR_VALUES
-from closebell.sources.parquet import materialize_observing
+from closebell.sources.parquet import materialize, materialize_observing
 
 ORIGIN = ("response_id", "record_no")
 
@@ -41,13 +41,23 @@ class Intake:
         self._source = responses
         undated = "coalesce(date, '') = ''" if keep_undated else "false"
         self._accepted = F.expr(f"instant IS NOT NULL OR {undated}")
-        self._rows, self._counts = materialize_observing(
-            _flatten(_take(responses, once_per)),
-            responses="count_if(leads)",
+        rows, parsed = materialize_observing(_flatten(_parse(responses)), count="count_if(leads)")
+        # The contest is held among ids, so no page is ever shuffled. Each failure stands alone.
+        entries = rows.where("leads").selectExpr(
+            *("row_id", "response_id", *PAGE_KEY, "reason", "holds.*"),
+            "IF(reason IS NULL, NULL, response_id) AS failure_id",
+        )
+        taken, self._counts = materialize_observing(
+            first_per_key(entries, [*once_per, "failure_id"], ["response_id", "row_id"]),
+            responses="count(*)",
             failures="count(reason)",
-            records="count_if(is_record)",
-            **{name: f"count({name})" for name in BAR_COLUMNS},
+            records="coalesce(sum(records), 0)",
+            **{name: f"count_if({name})" for name in BAR_COLUMNS},
         )
+        self._rows = rows
+        if self.response_count < parsed["count"]:
+            beaten = materialize(entries.select("row_id").join(taken, "row_id", "left_anti"))
+            self._rows = lookup_join(rows, beaten, ["row_id"], "left_anti")
 
     @property
     def response_count(self) -> int:
@@ -109,25 +119,27 @@ class Intake:
             raise IngestError(f"Unreadable date {record.date!r} in response {record.response_id}")
 
 
-def _take(responses: DataFrame, once_per: Sequence[str]) -> DataFrame:
-    """Usable responses trade their body for ``records`` and compete; each failure stands alone."""
+def _parse(responses: DataFrame) -> DataFrame:
+    """Usable responses trade their body for ``records``, and say what those hold."""
     failed = F.isnull("records")
-    parsed = with_records(responses).withColumns(
+    filled = ", ".join(f"exists(records, r -> r.{name} IS NOT NULL) {name}" for name in BAR_COLUMNS)
+    return with_records(responses).withColumns(
         {
+            "row_id": F.monotonically_increasing_id(),
             "reason": F.when(failed, failure_reason()),
             "body": F.when(failed, F.col("body")),
-            "failure_id": F.when(failed, F.col("response_id")),
+            "holds": F.expr(f"struct(array_size(array_compact(records)) AS records, {filled})"),
         }
     )
-    return first_per_key(parsed, [*once_per, "failure_id"], ["response_id"])
 
 
-def _flatten(taken: DataFrame) -> DataFrame:
+def _flatten(parsed: DataFrame) -> DataFrame:
     """One typed row per record. Each response has one row that ``leads``, even without records."""
+    shared = ("row_id", *_RESPONSE, "holds")
     return (
-        taken.selectExpr(*_RESPONSE, "posexplode_outer(records) AS (record_no, record)")
+        parsed.selectExpr(*shared, "posexplode_outer(records) AS (record_no, record)")
         .selectExpr(
-            *_RESPONSE,
+            *shared,
             "coalesce(record_no, 0) = 0 AS leads",
             "record IS NOT NULL AS is_record",
             "record_no",

@@ -64,7 +64,8 @@ def failure_bursts(failures: DataFrame) -> DataFrame:
 
 def burst_slots(bursts: DataFrame) -> DataFrame:
     """Each burst once per ``slot`` that it spans, with the slot's start as ``fetched_at``."""
-    spanned = bursts.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
+    slots = F.sequence(_slot("started_at"), _slot("ended_at"))
+    spanned = bursts.withColumn("slot", F.explode(slots))
     return spanned.withColumn("fetched_at", F.timestamp_seconds(F.col("slot") * BURST_GAP.seconds))
 
 
@@ -73,7 +74,8 @@ def bursts_touched(bursts: DataFrame, failures: DataFrame) -> DataFrame:
     spans = (
         failures.groupBy("status", _slot("fetched_at").alias("slot"))
         .agg(F.expr("min(fetched_at) AS first"), F.expr("max(fetched_at) AS last"))
-        .selectExpr("status AS failed", "explode(sequence(slot - 1, slot + 1)) near", "first", "last")
+        .withColumn("near", F.expr("explode(sequence(slot - 1, slot + 1))"))
+        .selectExpr("status AS failed", "near", "first", "last")
     )
     is_near = F.expr("status <=> failed AND slot = near")
     is_near &= F.col("last") >= shifted("started_at", -BURST_GAP)

@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebell.operators.bars import (
+    IngestError,
     delivered_between,
     for_symbols,
     latest_deliveries,
@@ -20,6 +22,7 @@ from closebell.operators.ordering import page
 from closebell.operators.profiles import log_profile
 from closebell.operators.responses import answers_to
 from closebell.plans.validate import validate_table
+from closebell.quality.rules import Tables
 from closebell.quality.suites import bar_suite
 from closebell.schemas import (
     BAR_COLUMNS,
@@ -30,13 +33,21 @@ from closebell.schemas import (
     DEFAULT_SYMBOLS,
 )
 from closebell.sources.json_files import read_records, read_saved_pages
-from closebell.sources.parquet import read_as_stored, read_table, table_path
+from closebell.sources.parquet import (
+    existing_tables,
+    materialize,
+    read_as_stored,
+    read_table,
+    table_path,
+)
 from closebell.sources.publishing import publish
+from closebell.sources.saved_pulls import LAYOUTS, read_saved_pulls
 from closebell.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_OUTPUT = "eod_data.parquet"
+COMBINED_OUTPUT = "combined_pulls.parquet"
 LOADED_FOLDER = "loaded"
 
 # A log shows this many items of a list. The whole list is always written as a table.
@@ -76,14 +87,14 @@ def ingest_responses(
     Failed responses and records with unreadable dates go to quarantine. With ``strict``, the job
     fails on an unreadable date, or if an attempted page or one of ``first_pages`` has no usable
     answer. It always fails if there are no records or a bar field is absent from all of them.
-    A failed job leaves the earlier table as it was.
+    A failed job leaves the earlier table and its quarantine as they were.
     """
     path = workspace.raw(output)
-    intake = _take_in(responses, workspace, output)
-    if strict:
-        intake.require_no_losses(first_pages)
-    intake.require_bar_fields()
-    return publish(sort_bars(intake.bars().drop(*ORIGIN)), path)
+    with _taken_in(responses, workspace, output) as intake:
+        if strict:
+            intake.require_no_losses(first_pages)
+        intake.require_bar_fields()
+        return publish(sort_bars(intake.bars().drop(*ORIGIN)), path)
 
 
 @errors_logged("Ingest")
@@ -95,8 +106,8 @@ def ingest_trade_dates_job(
 ) -> DataFrame:
     """Save all landed bars under the calendar day written in their date, and profile them."""
     workspace = Workspace(spark, workdir)
-    intake = _take_in(read_table(spark, data_dir, "eod_responses"), workspace, output)
-    bars = publish(intake.bars(calendar_dates=True).drop(*ORIGIN), workspace.raw(output))
+    with _taken_in(read_table(spark, data_dir, "eod_responses"), workspace, output) as intake:
+        bars = publish(intake.bars(calendar_dates=True).drop(*ORIGIN), workspace.raw(output))
     log_profile(bars)
     symbols = publish(bars.select("symbol").distinct(), workspace.path("reports", "symbols"))
     first_symbols = [row.symbol for row in symbols.orderBy("symbol").take(_LOGGED_ITEMS)]
@@ -106,15 +117,19 @@ def ingest_trade_dates_job(
 
 @errors_logged("Ingest and validation")
 def ingest_and_validate_job(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, output: str = DEFAULT_OUTPUT
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    output: str = DEFAULT_OUTPUT,
+    examples: bool = True,
 ) -> DataFrame:
     """Save all landed bars, then check the stored table against the standard suite."""
     workspace = Workspace(spark, workdir)
     path = workspace.raw(output)
-    intake = _take_in(read_table(spark, data_dir, "eod_responses"), workspace, output)
-    publish(sort_bars(intake.bars().drop(*ORIGIN)), path)
-    tables = {"tickers": read_table(spark, data_dir, "tickers")}
-    results = validate_table(spark, path, bar_suite(), workspace, tables)
+    with _taken_in(read_table(spark, data_dir, "eod_responses"), workspace, output) as intake:
+        publish(sort_bars(intake.bars().drop(*ORIGIN)), path)
+    tables = existing_tables(spark, data_dir, "tickers")
+    results = validate_table(spark, path, bar_suite(), workspace, tables, examples)
     return results.select("ordinal", "success", "unexpected_count")
 
 
@@ -173,7 +188,7 @@ def ingest_json_records(
     strict: bool = False,
 ) -> DataFrame:
     """Save the records of JSON Lines files as a sorted bar table, whatever other keys they have."""
-    bars = to_bars(read_records(spark, path), strict=strict)
+    bars = to_bars(read_records(spark, path, BAR_COLUMNS), strict=strict)
     return publish(sort_bars(bars), Workspace(spark, workdir).raw(output))
 
 
@@ -189,13 +204,50 @@ def ingest_saved_pages(
     return ingest_responses(pages, pages, Workspace(spark, workdir), output, strict)
 
 
-def _take_in(responses: DataFrame, workspace: Workspace, output: str) -> Intake:
-    """Parse the responses, and store and report what cannot become a bar."""
+@errors_logged("Combining")
+def combine_saved_pulls(
+    spark: SparkSession,
+    folder: str,
+    output: str = COMBINED_OUTPUT,
+    workdir: str | None = None,
+    tables: Tables | None = None,
+) -> DataFrame:
+    """Save the distinct bars of a folder of Parquet pulls as one sorted table, and validate it.
+
+    The files may differ in their types of date and volume. Gives each bar with how many of its
+    rows had zoned, zone-less and calendar dates. The allowed symbols are those of ``tickers`` in
+    ``tables``, or without ``tables`` the default ones. The default ``workdir`` is the same on
+    every run.
+    """
+    workspace = Workspace.lasting(spark, workdir)
+    path = workspace.raw(output)
+    counts = (F.expr(f"count_if(layout = '{name}') AS {name}_rows") for name in LAYOUTS.values())
+    bars = materialize(read_saved_pulls(spark, folder).groupBy(*BAR_COLUMNS).agg(*counts))
+    publish(sort_bars(bars.select(*BAR_COLUMNS)), path)
+    suite = bar_suite(symbols=DEFAULT_SYMBOLS if tables is None else None)
+    validate_table(spark, path, suite, workspace, tables or {})
+    return bars
+
+
+@contextmanager
+def _taken_in(responses: DataFrame, workspace: Workspace, output: str) -> Iterator[Intake]:
+    """Parse the responses for a block that saves their bars, then store what it had to leave out.
+
+    If the block fails, the stored table keeps its quarantine, and the run reports beside it.
+    """
     intake = Intake(responses)
-    publish(intake.quarantined_records(), workspace.quarantine(output, "records"))
-    failed = publish(intake.failed_responses(), workspace.quarantine(output, "responses"))
     logger.info("Got %d records; %d responses failed", intake.record_count, intake.failure_count)
+    try:
+        yield intake
+    except IngestError:
+        _quarantine(intake, workspace.quarantine(output, "failed_run"))
+        raise
+    _quarantine(intake, workspace.quarantine(output))
+
+
+def _quarantine(intake: Intake, folder: str) -> None:
+    publish(intake.quarantined_records(), f"{folder}/records")
+    failed = publish(intake.failed_responses(), f"{folder}/responses")
     if intake.failure_count:
         for row in failed.select("response_id", "status", "body").take(_LOGGED_ITEMS):
             logger.info("Response %d failed with status %s: %r", *row)
-    return intake

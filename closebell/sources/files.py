@@ -58,7 +58,7 @@ class FileSystem:
         self._fs.cancelDeleteOnExit(self._path(scratch))
 
     def parquet_types(self, file_uri: str) -> dict[str, str]:
-        """The logical type of each plain top-level column of a Parquet file, or its physical one."""
+        """The logical, or else physical, type of each plain top-level column of a Parquet file."""
         parquet = "org.apache.parquet.hadoop"
         path = self._path(getattr(self._jvm, "java.net.URI")(file_uri))
         file = getattr(self._jvm, f"{parquet}.util.HadoopInputFile").fromPath(path, self._conf)
@@ -76,3 +76,8 @@ def work_folder(table: str) -> str:
     """The hidden folder beside a table in which its replacements are prepared."""
     parent, name = posixpath.split(table.rstrip("/"))
     return posixpath.join(parent, f".{name}.work")
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)

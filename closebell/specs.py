@@ -16,12 +16,15 @@ def spec_sql(name: str) -> str:
     """The SQL in ``name.sql``, with its shared parts filled in."""
     for folder in _FOLDERS:
         if (file := folder / f"{name}.sql").is_file():
-            return _expand(file.read_text(encoding="utf-8"))
+            return expand_shared(file.read_text(encoding="utf-8"))
     raise LookupError(f"There is no SQL named {name!r}")
 
 
-def _expand(sql: str) -> str:
+def expand_shared(sql: str) -> str:
+    """Fill in the shared parts that some SQL names."""
+
     def shared(match: re.Match) -> str:
-        return "(\n" + _expand((_SHARED / f"{match[1]}.sql").read_text(encoding="utf-8")) + ")"
+        part = (_SHARED / f"{match[1]}.sql").read_text(encoding="utf-8")
+        return f"(\n{expand_shared(part)})"
 
     return re.sub(r"\{\{(\w+)\}\}", shared, sql)

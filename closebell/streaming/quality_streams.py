@@ -1,9 +1,11 @@
 """Streams that keep quality figures up to date."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import instant
+from closebell.functions.dates import instant, shifted
 from closebell.operators.stacking import stack
 from closebell.quality.feed_reports import HOURLY_COUNTS, count_faults, delivery_faults
 from closebell.quality.results import COUNT_SCHEMA, COUNTS, count_breaks
@@ -63,7 +65,7 @@ def stream_running_suite(
     """Keep the results of the standard row rules current while bars are appended.
 
     After each batch the results so far are stored. They equal a check of all bars at once. Every
-    keyed row breaks the unique key unless it is its key's only one, which keyed state keeps count of.
+    keyed row breaks the unique key unless it is its key's only one, and keyed state counts those.
     """
     workspace = Workspace(spark, workdir).within("running_suite")
     rules = bar_suite().row_rules
@@ -116,12 +118,12 @@ def stream_symbol_freshness(
     root = Workspace(spark, workdir).root
     workspace, log = _freshness(spark, root)
     cutoffs = BatchLog(spark, workspace.path("cutoffs"), "stale_before timestamp")
-    quiet_since = f"timestamp_micros(unix_micros(last_received_at) - {stale_hours * 3_600_000_000}L)"
+    stale_before = shifted("last_received_at", -timedelta(hours=stale_hours)).alias("stale_before")
 
     def flag(seen: DataFrame, batch_id: int) -> None:
         seen = materialize(seen)
         earlier = cutoffs.batch(batch_id - 1) if batch_id else cutoffs.read(before=0)
-        candidates = stack([earlier, seen.selectExpr(f"{quiet_since} AS stale_before")])
+        candidates = stack([earlier, seen.select(stale_before)])
         cutoffs.write(candidates.agg(F.max("stale_before").alias("stale_before")), batch_id)
         is_stale = F.col("last_received_at") < cutoffs.batch(batch_id).scalar()
         were_fresh = log.read_from(earlier.selectExpr("stale_before AS last_received_at"))

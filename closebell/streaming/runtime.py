@@ -93,7 +93,8 @@ def new_winners(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = [name for name in stream.columns if name not in (*keys, *order)]
     best = F.max(F.struct(*order, F.expr("-_batch AS _seniority"), *others)).alias("_best")
     winners = _by_key(stream, keys).agg(best, F.expr("max(_batch) AS _batch"))
-    return winners.where("_best._seniority = -_batch").select(*keys, "_best.*").select(stream.columns)
+    changed = winners.where("_best._seniority = -_batch")
+    return changed.select(*keys, "_best.*").select(stream.columns)
 
 
 def lone_key_changes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,14 +7,21 @@ from pyspark.sql import SparkSession
 from closebell.session import new_folder
 
 RAW_FOLDER = "data/raw"
+WORKDIR_SETTING = "spark.closebell.workdir"
 
 
 class Workspace:
-    """A job's ``workdir``, or else a new folder under ``spark.checkpoint.dir``."""
+    """A job's ``workdir``, else the session's, else a new folder under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, workdir: str | None):
         self._spark = spark
-        self.root = new_folder(spark, "run") if workdir is None else str(workdir)
+        self.root = str(workdir or spark.conf.get(WORKDIR_SETTING, "") or new_folder(spark, "run"))
+
+    @classmethod
+    def lasting(cls, spark: SparkSession, workdir: str | None) -> "Workspace":
+        """A workspace whose last resort is the session's warehouse, the same on every run."""
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        return cls(spark, workdir or spark.conf.get(WORKDIR_SETTING, warehouse))
 
     def path(self, *parts: str) -> str:
         return posixpath.join(self.root, *parts)
@@ -29,6 +36,6 @@ class Workspace:
             raise ValueError(f"{name!r} does not name a table")
         return name if ":/" in name else self.path(RAW_FOLDER, name)
 
-    def quarantine(self, table: str, kind: str) -> str:
-        """Where the rows of one kind go that were kept out of a table."""
-        return self.path("quarantine", posixpath.basename(str(table).rstrip("/")), kind)
+    def quarantine(self, table: str, *kind: str) -> str:
+        """Where the rows go that were kept out of a table, or those of one kind."""
+        return self.path("quarantine", posixpath.basename(str(table).rstrip("/")), *kind)

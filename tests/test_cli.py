@@ -23,5 +23,13 @@ def test_any_entry_point_runs_with_parameters(odd_dir, capsys):
     assert capsys.readouterr().out.count("CCC") == 3
 
 
+def test_run_writes_where_validate_looks_and_takes_one_symbol(odd_dir, tmp_path, log):
+    shared = ["--workdir", str(tmp_path)]
+    cli.main(["run", "pull_symbols_job", odd_dir, "symbols=BZLQ", *shared])
+    assert set(tuples_of(tmp_path / "data/raw/eod_data.parquet", "symbol")) == {("BZLQ",)}
+    cli.main(["validate", *shared])
+    assert "of 18 rules passed" in log()
+
+
 def test_every_entry_point_says_what_it_does():
     assert all(function.__doc__ for function in cli.entry_points().values())

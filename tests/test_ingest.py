@@ -1,12 +1,13 @@
 import json
 
+import pandas as pd
 import pytest
 
 from closebell.operators.bars import IngestError, to_bars
 from closebell.operators.loading import ResponseLoader
 from closebell.plans import fetch, ingest
 from closebell.schemas import BAR_TYPES
-from closebell.sources.json_files import records_table
+from closebell.sources.json_files import read_records, records_table
 from closebell.sources.parquet import read_table
 from tests.support import (
     at,
@@ -157,3 +158,53 @@ def test_each_page_taken_is_saved_once(spark, tmp_path):
     progress = fetch.fetch_all_pages(spark, write_tables(tmp_path / "in", **tables), str(tmp_path))
     assert tuples_of(progress) == [(1, 1, 1, False, 1)]
     assert rows_of(tmp_path / "pages.parquet") == [first]
+
+
+def test_a_failed_run_keeps_the_earlier_quarantine_and_reports_beside_it(run_ingest, tmp_path):
+    run_ingest([response(1, [sent(), sent("soon")])])
+    with pytest.raises(IngestError, match="no records"):
+        run_ingest([response(2, "down", status=500)])
+    quarantine = tmp_path / "quarantine/eod_data.parquet"
+    assert tuples_of(quarantine / "records", "date") == [("soon",)]
+    assert tuples_of(quarantine / "responses") == []
+    assert tuples_of(quarantine / "failed_run/responses", "body") == [("down",)]
+
+
+def test_repeated_keys_spoil_neither_a_page_nor_a_failure_reason(run_ingest, spark, tmp_path):
+    record = json.dumps(sent()).replace("{", '{"close": 1, ')
+    page = f'{{"a": 1, "a": 2, "data": [7, {json.dumps(record)}, "\\u007b}}", {record}]}}'
+    refusal = '{"a": 1, "a": 2, "error": {"code": "busy"}}'
+    assert rows_of(run_ingest([response(1, refusal), response(2, page)])) == [bar()]
+    failures = fetch.failed_responses(spark, str(tmp_path / "in"))
+    assert tuples_of(failures, "response_id", "reason", "error_code") == [(1, "no_data", "busy")]
+
+
+def test_json_keys_that_differ_only_in_case_are_different_keys(spark, tmp_path):
+    records, path = [sent(note="a"), sent(Note="b", Close=0)], tmp_path / "records.json"
+    path.write_text("\n\n".join(map(json.dumps, records)))
+    assert rows_of(ingest.ingest_json_records(spark, str(path))) == [bar(), bar()]
+    assert read_records(spark, str(path)).columns == sorted([*BAR_TYPES, "note", "Note", "Close"])
+
+
+def test_a_refetched_bar_is_the_same_however_its_date_is_written(spark, tmp_path):
+    pages = [[sent("2025-01-02"), sent("soon")], [sent("2025-01-02T00:00:00+0000"), sent("later")]]
+    folder = write_tables(tmp_path, eod_responses=[response(*page) for page in enumerate(pages)])
+    changes = fetch.refetched_page_changes(spark, folder)
+    assert tuples_of(changes, "same_bars", "new_bars", "gone_bars") == [(1, 1, 1)]
+
+
+@pytest.mark.usefixtures("far_from_utc")
+def test_saved_pulls_of_every_layout_become_one_checked_table(spark, tmp_path, log):
+    frame = pd.DataFrame([bar("2025-01-03", "BZLQ"), bar(symbol="BZLQ"), bar(None, "STRAY")])
+    (folder := tmp_path / "pulls").mkdir()
+    frame.astype({"volume": float}).to_parquet(folder / "one [1].parquet")
+    frame[:1].to_parquet(folder / "two%20")
+    zoneless = frame[:2].assign(date=frame.date.dt.tz_localize(None))
+    zoneless.iloc[:, ::-1].to_parquet(folder / "three")
+    frame[1:].assign(date=frame.date.dt.date).to_parquet(folder / "four")
+    combined = ingest.combine_saved_pulls(spark, str(folder), workdir=str(tmp_path))
+    counts = tuples_of(combined, "date", "zoned_rows", "zoneless_rows", "calendar_rows")
+    assert counts == [(None, 1, 0, 1), (at("2025-01-02"), 1, 1, 1), (at("2025-01-03"), 2, 1, 0)]
+    stored = rows_of(tmp_path / "data/raw/combined_pulls.parquet")
+    assert stored == [bar(symbol="BZLQ"), bar("2025-01-03", "BZLQ"), bar(None, "STRAY")]
+    assert "16 of 18 rules passed" in log() and 'such as [{"symbol":"STRAY",' in log()
