@@ -2,8 +2,8 @@
 
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A bucket of
 sets is split by the tokens at ``1 / threshold`` sampled places on average, so a pair at the
-threshold stays together in one of the parts on average, while less alike pairs soon part. Each
-level of that recursion is a Spark job over all buckets of all runs.
+threshold stays together in one of the parts on average, while less alike pairs soon part. As long
+as buckets are too large for a task, each level of that recursion is a Spark job over all of them.
 
 The result is a table of *cells*: groups of sets among which the links must be looked for.
 """
@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.arrays import component_roots, scramble
-from closebell.llm.batches import bounded_slices
-from closebell.llm.shingles import SAMPLES, SKETCH_BITS
+from closebell.llm.bucket_search import CELL_SCHEMA, DENSE, BucketSearch
+from closebell.llm.shingles import SAMPLES
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
 from closebell.sources.parquet import materialize, materialize_observing
@@ -34,25 +33,26 @@ _EXPECTED_DEPTH = 3
 # The share of the allowed misses that comparing sketches may cause.
 _SKETCH_MISSES = 0.01
 
-# Splitting is futile once random members of a bucket reach this share of the threshold.
-_DENSE = 0.9
-
 
 @dataclass(frozen=True)
 class ChosenPaths:
     """Finds a pair at ``threshold`` with probability ``recall`` or more, and closer ones likelier.
 
-    A bucket of at most ``bucket_limit`` sets is searched by brute force instead of being split.
+    A bucket of at most ``bucket_limit`` sets is searched by brute force instead of being split,
+    and one of at most ``task_limit`` sets is handled by a single task.
     """
 
     threshold: float = 0.8
     recall: float = 0.999
     bucket_limit: int = 512
+    task_limit: int = 1 << 16
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit >= 1):
-            raise ValueError("threshold must be in (0, 1], recall in (0, 1), bucket_limit positive")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
+        if not 1 <= self.bucket_limit <= self.task_limit:
+            raise ValueError("bucket_limit must be between 1 and task_limit")
         if not self._min_equal_tokens():
             raise ValueError(f"{SAMPLES} samples cannot reach this recall at so low a threshold")
 
@@ -63,21 +63,17 @@ class ChosenPaths:
         runs are added until those made, at the depths that they reached, give the recall.
         """
         sets = sets.select("node", "tokens", "sketch")
-        levels, depths = [], []
-        while self.recall_of(depths) < self.recall:
-            depth = max(depths, default=_EXPECTED_DEPTH - 1) + 1
-            enough = (n for n in itertools.count(1) if self._suffice(depths + n * [depth]))
-            runs = range(len(depths), len(depths) + next(enough))
-            found = self._descend(sets, runs)
-            levels += found
-            depths += [len(found)] * len(runs)
-            # A set that was never in a split bucket has lost no pair to the recursion.
-            sets = sets.join(found[0].where("NOT dense").select("node"), "node", "left_semi")
+        cells, depths = [], []
+        while not self._suffice(depths):
+            planned = max(depths, default=_EXPECTED_DEPTH - 1) + 1
+            count = next(n for n in itertools.count(1) if self._suffice(depths + n * [planned]))
+            found, crowded, depth = self._descend(sets, range(len(depths), len(depths) + count))
+            cells += found
+            depths += count * [depth]
+            # A set that was only in small buckets has lost no pair to the recursion.
+            sets = crowded
         logger.info("Made %d runs, to a depth of %d", len(depths), max(depths))
-
-        placed = stack(levels)
-        dense = placed.where("dense").selectExpr("path AS cell", "anchor", "node")
-        return self._brute_force(placed.where("dense IS NULL")).unionByName(dense)
+        return stack(cells)
 
     def recall_of(self, depths: Sequence[int]) -> float:
         """The chance that runs of these depths find a pair whose similarity is the threshold."""
@@ -105,10 +101,31 @@ class ChosenPaths:
         at_most = np.cumsum(self._chance_of_equal_tokens())
         return int(np.searchsorted(at_most, _SKETCH_MISSES * (1 - self.recall)))
 
-    def _descend(self, sets: DataFrame, runs: range) -> list[DataFrame]:
-        """One table per level, of each ``node`` in each bucket, which is known by its ``path``.
-
-        ``dense`` is null in a small bucket, and false in a large one that the next level splits.
+    def _descend(self, sets: DataFrame, runs: range) -> tuple[list[DataFrame], DataFrame, int]:
+        """The cells of some runs, the sets that were in a large bucket, and the depth reached."""
+        search = BucketSearch(self.threshold, self.bucket_limit, self._min_equal_tokens())
+        active = sets.withColumn("paths", F.lit(list(runs)).cast("array<bigint>"))
+        cells, crowded, depth = [], sets.limit(0), 0
+        for level in itertools.count(1):
+            placed, buckets = self._split(active, probe=level > 1)
+            cells.append(_search_small(placed.where("fate IS NULL"), search))
+            cells.append(placed.where("fate = 'dense'").selectExpr("path cell", "anchor", "node"))
+            depth = max(depth, level)
+            if buckets["task"] or buckets["split"]:
+                active = _with_open_paths(active.select(sets.columns), placed)
+                crowded = active.select(sets.columns) if level == 1 else crowded
+            if buckets["task"]:
+                found, further = _search_in_tasks(active, search)
+                cells.append(found)
+                depth = max(depth, level + further)
+            if not buckets["split"]:
+                return cells, crowded, depth
+
+    def _split(self, active: DataFrame, probe: bool) -> tuple[DataFrame, dict[str, int]]:
+        """Put each set into the buckets below its ``paths``, and count the buckets left open.
+
+        A large bucket's ``fate`` is to go to one ``task``, to stay as it is because it is
+        ``dense``, or to be ``split`` by the next level.
         """
         # A path's high bits decide its number of branches, and its low bits their places. The
         # roots are small numbers, so they get the fewest branches and each another place.
@@ -116,60 +133,57 @@ class ChosenPaths:
         children = F.expr(f"""
             explode(flatten(transform(paths, path -> transform(sequence(1, {branches}), branch ->
                 xxhash64(path, branch, tokens[int(pmod(path ^ 37 * branch, {SAMPLES}))])))))""")
-        # Two random members show whether a bucket is dense. In expectation, stopping on their
-        # word costs as many comparisons as the bucket has similar pairs.
+        # Two random members show whether a bucket is dense. In expectation, stopping on their word
+        # costs as many comparisons as the bucket has similar pairs. The first level is not probed:
+        # it has a bucket for nearly every row, too many to carry tokens for.
         alike = f"""
             size(array_intersect(
                 min_by(tokens, xxhash64(path, node)), max_by(tokens, xxhash64(path, node))
-            )) >= {_DENSE * self.threshold} * size(array_distinct(first(tokens)))"""
-
-        levels, active = [], sets.withColumn("paths", F.lit(list(runs)).cast("array<bigint>"))
-        while True:
-            members = active.select("node", "tokens", "sketch", children.alias("path"))
-            # The first level has a bucket for nearly every row, too many to carry tokens for.
-            dense = F.expr(alike if levels else "false").alias("dense")
-            sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node"), dense)
-            large = sizes.where(F.col("size") > self.bucket_limit).drop("size")
-            large, seen = materialize_observing(
-                large.toDF("path", "anchor", "dense"), to_split="count_if(NOT dense)"
-            )
-            levels.append(materialize(lookup_join(members.drop("tokens"), large, ["path"], "left")))
-            if not seen["to_split"]:
-                return levels
-            paths = levels[-1].where("NOT dense").groupBy("node").agg(F.collect_list("path"))
-            active = materialize(active.drop("paths").join(paths.toDF("node", "paths"), "node"))
-
-    def _brute_force(self, members: DataFrame) -> DataFrame:
-        """Compare all sketches of each small bucket, and make a cell of those that hang together."""
-        max_different = SAMPLES - self._min_equal_tokens()
-
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes = batch["sets"].value_lengths().to_numpy().astype(np.int64)
-                for part in bounded_slices(sizes * sizes, 1 << 22):
-                    yield _close_groups(batch["sets"][part].flatten(), sizes[part], max_different)
-
-        # Most buckets have one member, so aggregating before the shuffle would only widen them.
-        buckets = members.select("path", "node", "sketch").repartition("path").groupBy("path")
-        buckets = buckets.agg(F.expr("sort_array(collect_list(struct(node, sketch))) AS sets"))
-        buckets = buckets.where("size(sets) > 1").select("sets")
-        return buckets.mapInArrow(search, "cell bigint, anchor bigint, node bigint")
-
-
-def _close_groups(sets: pa.StructArray, sizes: np.ndarray, max_different: int) -> pa.RecordBatch:
-    nodes = sets.field("node").to_numpy()
-    sketches = np.frombuffer(b"".join(sets.field("sketch").to_pylist()), np.uint64)
-    planes = sketches.reshape(-1, SKETCH_BITS).T.copy()
-    bucket_end, earlier, pairs = np.repeat(np.cumsum(sizes), sizes), np.arange(len(nodes)), []
-    for gap in range(1, sizes.max()):
-        earlier = earlier[earlier + gap < bucket_end[earlier]]
-        different = np.bitwise_or.reduce(planes.take(earlier, 1) ^ planes.take(earlier + gap, 1))
-        close = earlier[np.bitwise_count(different) <= max_different]
-        pairs.append([close, close + gap])
-    roots = component_roots(len(nodes), *np.concatenate(pairs, axis=1))
-
-    # A cell is named after its members, so the runs that find the same one add no work.
-    names = np.zeros(len(nodes), np.uint64)
-    np.add.at(names, roots, scramble(nodes))
-    cells = {"cell": names[roots].view(np.int64), "anchor": nodes[roots], "node": nodes}
-    return pa.record_batch(cells).filter(np.bincount(roots)[roots] > 1)
+            )) >= {DENSE * self.threshold * SAMPLES}"""
+        fate = f"""
+            CASE WHEN count(*) <= {self.bucket_limit} THEN NULL
+                 WHEN count(*) <= {self.task_limit} THEN 'task'
+                 WHEN {alike if probe else "false"} THEN 'dense'
+                 ELSE 'split' END"""
+        members = active.select("node", "tokens", "sketch", children.alias("path"))
+        buckets = members.groupBy("path").agg(F.expr("min(node) anchor"), F.expr(f"{fate} fate"))
+        large, counts = materialize_observing(
+            buckets.where("fate IS NOT NULL"),
+            task="count_if(fate = 'task')",
+            split="count_if(fate = 'split')",
+        )
+        return materialize(lookup_join(members.drop("tokens"), large, ["path"], "left")), counts
+
+
+def _with_open_paths(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """The sets that are in an open bucket, with the ``paths`` to split and the ``task_paths``."""
+    paths = (
+        placed.where("fate IN ('split', 'task')")
+        .groupBy("node")
+        .agg(
+            F.expr("collect_list(IF(fate = 'split', path, NULL)) AS paths"),
+            F.expr("collect_list(IF(fate = 'task', path, NULL)) AS task_paths"),
+        )
+    )
+    return materialize(sets.join(paths, "node"))
+
+
+def _search_in_tasks(active: DataFrame, search: BucketSearch) -> tuple[DataFrame, int]:
+    members = active.selectExpr("node", "tokens", "sketch", "explode(task_paths) AS path")
+    found = members.groupBy("path").applyInArrow(
+        lambda bucket: search.recurse(bucket), f"{CELL_SCHEMA}, depth bigint"
+    )
+    found, seen = materialize_observing(found, depth="max(depth)")
+    return found.where("depth IS NULL").drop("depth"), seen["depth"]
+
+
+def _search_small(members: DataFrame, search: BucketSearch) -> DataFrame:
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["sets"].value_lengths().to_numpy().astype(np.int64)
+            yield from search.brute_force(batch["sets"].flatten(), sizes)
+
+    # Most buckets have one member, so aggregating before the shuffle would only widen them.
+    buckets = members.select("path", "node", "sketch").repartition("path").groupBy("path")
+    buckets = buckets.agg(F.expr("sort_array(collect_list(struct(node, sketch))) AS sets"))
+    return buckets.where("size(sets) > 1").select("sets").mapInArrow(compare, CELL_SCHEMA)

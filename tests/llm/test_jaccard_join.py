@@ -44,7 +44,8 @@ def test_dense_groups_chains_and_shared_passages_agree_with_brute_force(spark, m
     texts += [numbered_words("chain", 6 * step, 6 * step + 100) for step in range(40)]
     texts += [f"{prose(2, 30)} {prose(100 + n, 60)}" for n in range(100)]
     random.shuffle(texts)
-    joined = jaccard_join(documents(spark, texts), ChosenPaths(bucket_limit=24), block_sets=16)
+    search = ChosenPaths(bucket_limit=12, task_limit=48)
+    joined = jaccard_join(documents(spark, texts), search, block_sets=16)
     assert tuples_of(joined, "doc_id", "class_id", "n_links") == by_brute_force(texts)
     assert int(re.search(r"to a depth of (\d+)", log())[1]) > 1
 
@@ -61,7 +62,8 @@ def test_pairs_exactly_at_the_threshold_reach_the_recall_and_none_below_links(sp
 def test_deeper_recursions_need_more_runs():
     search = ChosenPaths()
     assert search.recall_of([1]) == pytest.approx(0.8, abs=1e-4)
-    assert search.recall_of([1] * 5) > 0.999 > search.recall_of([6] * 15) > search.recall_of([6] * 5)
+    assert search.recall_of([1] * 5) > 0.999 > search.recall_of([6] * 15)
+    assert search.recall_of([6] * 15) > search.recall_of([6] * 5)
 
 
 def test_odd_rows_have_defined_classes(spark):
