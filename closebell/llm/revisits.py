@@ -69,10 +69,10 @@ def resolve_revisits(
     return paired.select(
         F.col("capture.id").alias("record_id"),
         "url",
-        "match.canonical_url",
+        "canonical_url",
         F.col("capture.at").alias("captured_at"),
-        F.col("match.capture.id").alias("response_id"),
-        F.col("match.capture.at").alias("response_at"),
+        F.col("latest.id").alias("response_id"),
+        F.col("latest.at").alias("response_at"),
         "outcome",
         F.when(resolved, headers).alias("headers"),
         F.when(resolved, F.col("payload")).alias("payload"),
@@ -87,17 +87,20 @@ def _with_latest_response(records: DataFrame) -> DataFrame:
     # At one instant a revisit sorts before a response, and so does not see it.
     history = OrderedGroups.of(events, ["canonical_url"], ["at", "is_full", "id"])
     revisits = history.with_columns(latest=running_max(usable)).where("is_revisit").rows()
-    match = "struct(canonical_url, latest AS capture) AS match"
-    return materialize(revisits.selectExpr("capture", "url", "message", match))
+    return materialize(revisits.select("capture", "url", "canonical_url", "message", "latest"))
 
 
 def _with_responses(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach the ``stored`` message and ``payload``, which are shuffled only this once."""
-    match = "struct(canonical_url, capture) AS match"
-    responses, keys = responses.selectExpr(match, "message AS stored", "payload"), ["match"]
+
+    def keyed(rows: DataFrame, capture: str) -> DataFrame:
+        return rows.selectExpr("*", f"{capture}.at AS at", f"ifnull({capture}.id, '') AS id")
+
+    revisits, keys = keyed(revisits, "latest"), ["canonical_url", "at", "id"]
+    responses = keyed(responses, "capture").selectExpr(*keys, "message AS stored", "payload")
     if hot := HotKeys.find(revisits, keys):
         revisits = revisits.withColumn("salt", hot.one_salt(keys))
-        responses, keys = responses.withColumn("salt", hot.every_salt(keys)), ["match", "salt"]
+        responses, keys = responses.withColumn("salt", hot.every_salt(keys)), [*keys, "salt"]
     return revisits.join(responses.dropDuplicates(keys).hint("merge"), keys, "left")
 
 
