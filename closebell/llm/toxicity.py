@@ -2,7 +2,9 @@
 
 The score is a noisy-or over a learned lexicon: each occurrence of a term is an independent chance
 for the text to be toxic. A term is a word or the beginning of one, so that it covers inflections.
-Terms that merely share texts with toxic words are explained away and get no weight.
+Terms that merely share texts with toxic words are explained away and get no weight. Each term
+has one weight for its count and one for its density, so the labels decide whether it is damning in
+a text of any length or only where it is frequent.
 """
 
 from dataclasses import dataclass
@@ -21,19 +23,19 @@ from closebell.operators.ordering import page
 from closebell.sources.parquet import materialize
 
 _STEM_LENGTHS = range(3, 9)
-
-# Each term is fitted as if it had also been seen this often in harmless texts of usual length.
-_HARMLESS_PRIOR = 1.0
 _USUAL_WORDS = 100
 _ITERATIONS = 300
 
+# Even a term that only one example attests can be learned, if nothing else explains that example.
+_MAX_DOUBT = 2
+
 # No text is taken to be certainly harmless, which keeps logarithms finite.
 _LEAST_RISK = 1e-4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of ``terms`` with their ``weights``. A whole word ends in a space."""
+    """A lexicon of ``terms``, each with its two ``weights``. A whole word ends in a space."""
 
     deobfuscator: Deobfuscator
     terms: pa.Array
@@ -41,8 +43,8 @@ class ToxicityModel:
     base_risk: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        text, term, amount = _occurrences(self.deobfuscator.restore(texts), self.terms)
-        risk = self.base_risk + np.bincount(text, amount * self.weights[term], len(texts))
+        text, feature, amount = _features(self.deobfuscator.restore(texts), self.terms)
+        risk = self.base_risk + np.bincount(text, amount * self.weights.flat[feature], len(texts))
         return -np.expm1(-risk)
 
 
@@ -61,19 +63,20 @@ def train_toxicity_model(
     deobfuscator = Deobfuscator.train(docs)
     examples = restore_texts(_examples(docs, labels, max_examples), deobfuscator)
     examples = materialize(examples.select("restored", "doc_id", "toxic"))
-    terms = _suspect_terms(examples, max_terms)
+    terms, doubts = _suspect_terms(examples, max_terms)
 
     def features(texts: pa.Array, ids: pa.Array, toxic: pa.Array) -> tuple:
-        text, term, amount = _occurrences(texts, terms)
-        return ids.take(text), toxic.take(text), term, amount
+        text, feature, amount = _features(texts, terms)
+        return ids.take(text), toxic.take(text), feature, amount
 
-    found = map_texts(examples, "doc_id bigint, toxic boolean, term int, amount double", features)
-    # Harmless texts matter only through each term's total.
-    totals = found.groupBy(F.expr("IF(toxic, doc_id, NULL) AS doc_id"), "term")
+    found = map_texts(examples, "id bigint, toxic boolean, feature int, amount double", features)
+    # Harmless texts matter only through each feature's total. Decimals add up alike in any order.
+    totals = found.groupBy(F.expr("IF(toxic, id, NULL) AS doc_id"), "feature")
     totals = totals.agg(F.expr("double(sum(CAST(amount AS decimal(18, 6)))) AS amount"))
     sizes = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    weights, base_risk = _fit_noisy_or(totals.toArrow(), len(terms), *sizes)
-    useful = weights > _LEAST_RISK
+    weights, base_risk = _fit_noisy_or(totals.toArrow(), np.repeat(doubts, 2), *sizes)
+    weights = weights.reshape(-1, 2)
+    useful = weights.sum(axis=1) > _LEAST_RISK
     return ToxicityModel(deobfuscator, terms.filter(useful), weights[useful], base_risk)
 
 
@@ -97,8 +100,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return examples.agg(F.min("text").alias("text"))
 
 
-def _suspect_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose excess in toxic texts is least likely to be chance, by Wilson's bound."""
+def _suspect_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms that most surely mark toxic texts, and the doubt about each.
+
+    A term's doubt is the odds that a text with it is harmless, at the end of Wilson's interval.
+    """
 
     def count(texts: pa.Array, toxic: pa.Array) -> tuple:
         words = Words.split(texts, NON_ALPHANUMERIC_ASCII)
@@ -111,9 +117,10 @@ def _suspect_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     counts = map_texts(examples.drop("doc_id"), "term string, uses double, toxic double", count)
     counts = counts.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
-    bound = F.expr("(toxic + 2 - 2 * sqrt(toxic * (uses - toxic) / uses + 1)) / (uses + 4)")
-    best = counts.where("toxic > 0").orderBy(bound.desc(), "term").limit(max_terms)
-    return best.toArrow()["term"].combine_chunks().cast(pa.large_string())
+    bound = "(toxic + 2 - 2 * sqrt(toxic * (uses - toxic) / uses + 1)) / (uses + 4)"
+    doubted = counts.where("toxic > 0").selectExpr("term", f"1 / ({bound}) - 1 AS doubt")
+    terms, doubts = doubted.orderBy("doubt", "term").limit(max_terms).toArrow().columns
+    return terms.combine_chunks().cast(pa.large_string()), doubts.to_numpy()
 
 
 def _terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -128,11 +135,8 @@ def _terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(of_word), pa.concat_arrays(terms)
 
 
-def _occurrences(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which text holds which term of a lexicon, and how much of it.
-
-    A long text meets more terms by chance, so counts shrink with the root of its length.
-    """
+def _features(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text has how much of which feature: a term's count, then its count per usual length."""
     words = Words.split(texts, NON_ALPHANUMERIC_ASCII)
     of_word, terms = _terms_of(words.vocabulary)
     entry = pc.index_in(terms, lexicon).fill_null(-1).to_numpy()
@@ -144,7 +148,8 @@ def _occurrences(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.nda
     term = entry[ranges(offsets(per_word)[codes], per_word[codes])]
     pairs, counts = np.unique(_pairs(text, term), return_counts=True)
     text, term = np.divmod(pairs, 1 << 32)
-    return text, term, counts / np.sqrt(np.maximum(words.counts[text] / _USUAL_WORDS, 1))
+    density = counts / np.maximum(words.counts[text] / _USUAL_WORDS, 1)
+    return np.tile(text, 2), np.append(2 * term, 2 * term + 1), np.append(counts, density)
 
 
 def _pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
@@ -152,22 +157,25 @@ def _pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
 
 
 def _fit_noisy_or(
-    found: pa.Table, terms: int, examples: int, toxic_examples: int
+    found: pa.Table, doubts: np.ndarray, examples: int, toxic_examples: int
 ) -> tuple[np.ndarray, float]:
     """The likeliest weights and base risk, by expectation maximisation.
 
-    ``found`` has the ``amount`` of each ``term`` in each toxic ``doc_id``, and in all harmless
-    texts under a null id. Each step shares the blame for a toxic text among its terms by their
-    present weights, and sets a term's weight to its blame per occurrence.
+    ``found`` has the ``amount`` of each ``feature`` in each toxic ``doc_id``, and in all harmless
+    texts under a null id. Each step shares the blame for a toxic text among its features by their
+    present weights, and sets a feature's weight to its blame per amount. A feature's doubt counts
+    as a further harmless amount, so that of two explanations the better attested one wins.
     """
-    found = found.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    exposure = np.bincount(found["term"], found["amount"], terms) + _HARMLESS_PRIOR
-    ids, term, amount = (column.to_numpy() for column in found.drop_null().columns)
+    features = len(doubts)
+    found = found.sort_by([("doc_id", "ascending"), ("feature", "ascending")])
+    exposure = np.bincount(found["feature"], found["amount"], features)
+    exposure = exposure + np.minimum(doubts, _MAX_DOUBT)
+    ids, feature, amount = (column.to_numpy() for column in found.drop_null().columns)
     text = np.unique(ids, return_inverse=True)[1]
-    weights, base_risk = np.full(terms, 0.1), 0.1
+    weights, base_risk = np.full(features, 0.1), 0.1
     for _ in range(_ITERATIONS):
-        risk = base_risk + np.bincount(text, amount * weights[term], toxic_examples)
+        risk = base_risk + np.bincount(text, amount * weights[feature], toxic_examples)
         blame = -1 / np.expm1(-risk)
-        weights *= np.bincount(term, amount * blame[text], terms) / exposure
-        base_risk = max(base_risk * blame.sum() / (examples + _HARMLESS_PRIOR), _LEAST_RISK)
+        weights *= np.bincount(feature, amount * blame[text], features) / exposure
+        base_risk = max(base_risk * blame.sum() / (examples + 1), _LEAST_RISK)
     return weights, float(base_risk)

@@ -81,7 +81,8 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(model):
 @given(st.lists(st.text("aist01$! .-\né😀İ\0", max_size=40), min_size=1, max_size=5))
 def test_a_text_is_restored_alike_whatever_shares_its_chunk(model, texts):
     restore = model.deobfuscator.restore
-    assert restore(pa.array(texts)).to_pylist() == [restore(pa.array([t]))[0].as_py() for t in texts]
+    alone = pa.concat_arrays([restore(pa.array([text])) for text in texts])
+    assert restore(pa.array(texts)) == alone
 
 
 @pytest.mark.parametrize("max_examples", [20_000, 150])
@@ -98,7 +99,7 @@ def test_a_disguised_insult_scores_like_a_plain_one(model):
 
 
 def test_odd_rows_are_scored_whole_and_keep_their_columns(spark, model):
-    late = f"{prose(1, 100_000)}{' you 1d10t' * 50}"
+    late = f"{prose(1, 100_000)} you 1d10t"
     odd = [(None, "loser"), (1, None), (2, ""), (3, "good"), (3, "good"), (4, late)]
     odd += [(5, "x " * 200_000), (6, "a1" * 200_000), (7, "o" * 400_000)]
     docs = with_clashes(with_ids(spark, odd), "score", "restored")
