@@ -100,7 +100,7 @@ def train_language_model(
     The model goes to every task, so its trees are pruned to ``max_entries`` counts in all: those
     with the greatest share of their language. A pruned byte is coded through an escape.
 
-    Rows with a null language, or a null or empty text, teach nothing. Repeated rows count each time.
+    A null language, or a null or empty text, teaches nothing. Repeated rows count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -165,7 +165,8 @@ def _grams(texts: pa.Array, order: int) -> np.ndarray:
     data = padding + padding.join(text_bytes(texts))
     windows = np.ndarray(len(data) - len(padding), ">i8", data, strides=1)
     ends = np.cumsum(byte_lengths(texts) + len(padding))[:-1] - len(padding)
-    return np.delete(_last_bytes(windows, order + 1), ranges(ends, np.full_like(ends, len(padding))))
+    between_texts = ranges(ends, np.full_like(ends, len(padding)))
+    return np.delete(_last_bytes(windows, order + 1), between_texts)
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:

@@ -23,7 +23,7 @@ Comparison = Callable[[pa.Array, slice, slice], np.ndarray]
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One stored row per non-null ``digest``: its ``node``, its ``copies`` and the other columns."""
+    """One stored row per non-null ``digest``, with its ``node`` and its number of ``copies``."""
     others = (F.first(name).alias(name) for name in rows.columns if name not in ("id", "digest"))
     copies = rows.where("digest IS NOT NULL").groupBy("digest")
     return materialize(copies.agg(F.min("id").alias("node"), F.count("*").alias("copies"), *others))
@@ -64,7 +64,7 @@ def compare_tiles(nodes: DataFrame, linked: Comparison) -> DataFrame:
 def classes_of_rows(
     rows: DataFrame, nodes: DataFrame, compared: DataFrame, roots: DataFrame
 ) -> DataFrame:
-    """Give each row of ``id`` and ``digest`` its ``n_links`` and the least id of its class, ``root``.
+    """Give each row of ``id`` and ``digest`` its ``n_links`` and its class's least id, ``root``.
 
     ``roots`` has the root of each linked node. A row without a digest links with nothing.
     """

@@ -83,7 +83,9 @@ def find_secrets(
     secrets = F.transform(
         F.sort_array(F.flatten(F.array_compact(F.array(*found)))),
         lambda span: F.struct(
-            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rule"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
         ),
     )
     return rows.select("row", once(secrets).alias("secrets")).select("row.*", "secrets")

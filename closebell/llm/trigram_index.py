@@ -33,10 +33,10 @@ class TrigramQuery:
         nested = ({part} if isinstance(part, bytes) else part.trigrams() for part in self.parts)
         return set().union(*nested)
 
-    def holds_for(self, trigrams: Column) -> Column:
+    def holds_for(self, held: Column) -> Column:
         """Whether an array of trigrams satisfies the query."""
         met = (
-            F.array_contains(trigrams, part) if isinstance(part, bytes) else part.holds_for(trigrams)
+            F.array_contains(held, part) if isinstance(part, bytes) else part.holds_for(held)
             for part in self.parts
         )
         return reduce(operator.and_ if self.needs_all else operator.or_, met)
@@ -55,7 +55,7 @@ def trigram_postings(docs: DataFrame) -> DataFrame:
 
 
 def candidates(postings: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
-    """Intersect postings: each ``doc_id`` that satisfies a query, and which of them it ``meets``."""
+    """Intersect postings: each ``doc_id`` that satisfies a query, and which ones it ``meets``."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries)))
     found = postings.where(F.col("trigram").isin(wanted)).groupBy("doc_id")
     meets = F.array(*(query.holds_for(F.col("trigrams")) for query in queries))
@@ -126,7 +126,8 @@ def _joined(heads: set[str], tails: set[str] | None) -> set[str] | None:
 
 def _one_of(spellings: set[str]) -> TrigramQuery | None:
     encoded = (spelling.encode() for spelling in spellings)
-    return _any_of([_all_of([text[at : at + 3] for at in range(len(text) - 2)]) for text in encoded])
+    trigrams = ([text[at : at + 3] for at in range(len(text) - 2)] for text in encoded)
+    return _any_of([_all_of(each) for each in trigrams])
 
 
 def _all_of(parts: list) -> TrigramQuery | None:

@@ -17,7 +17,8 @@ WORKING_NAMES = "row id key draw cell salt rank size digest node start count cop
 
 def prose(seed: int, words: int, syllables: list[str] = SYLLABLES) -> str:
     random = Random(seed)
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    parts = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -84,7 +84,7 @@ def test_spans_can_be_cut_out(spark):
 
 
 def test_odd_rows_get_a_result_each_and_keep_their_columns(spark):
-    odd = [(None, "la"), (1, None), (2, ""), (3, "la la"), (3, "la la"), (4, "la " * 300_000 + "end")]
+    odd = [(None, "la"), (1, None), (2, ""), *[(3, "la la")] * 2, (4, "la " * 300_000 + "end")]
     docs = with_clashes(with_ids(spark, odd), "spans", "n_hit", "contaminated")
     benchmark = benchmark_of(spark, [(None, "la la"), (5, "la end"), (5, "la end")])
     found = find_contamination(docs, benchmark, shard_bytes=1000).toArrow()

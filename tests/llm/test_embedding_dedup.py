@@ -8,7 +8,8 @@ from tests.support import INF, NAN, tuples_of
 
 
 def vectors_of(spark, rows):
-    return small_table(spark, rows, "vec_id bigint, embedding array<double>, label int").repartition(3)
+    schema = "vec_id bigint, embedding array<double>, label int"
+    return small_table(spark, rows, schema).repartition(3)
 
 
 def turned(vector: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:

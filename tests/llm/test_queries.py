@@ -29,7 +29,8 @@ def remainders(ids: pd.Series, modulus: int) -> pd.Series:
 
 
 @pytest.mark.parametrize(
-    "query", [queries.benchmark_overlap, queries.near_duplicate_classes, queries.embedding_components]
+    "query",
+    [queries.benchmark_overlap, queries.near_duplicate_classes, queries.embedding_components],
 )
 def test_the_result_equals_that_of_the_sql(spark, sample_dir, query):
     assert_same_table(query(spark, sample_dir), duck(sample_dir, queries.query_sql(query.__name__)))
@@ -72,7 +73,8 @@ def test_the_mix_meets_every_target(beside_documents):
     found = beside_documents(queries.source_mix)
     assert found["size"].equals(found.text.map(lambda text: len(text.encode().split())))
     assert found.eval("0 <= taken <= 2 * size").all()
-    sources = found.groupby(["source", "source_size", "target"])[["size", "taken"]].sum().reset_index()
+    by_source = found.groupby(["source", "source_size", "target"], as_index=False)
+    sources = by_source[["size", "taken"]].sum()
     assert sources.eval("source_size == size and target <= 2 * size").all()
     assert sources.target.sum() == pytest.approx(1.5 * found["size"].sum())
     assert (sources.taken - sources.target).abs().max() <= 0.5
@@ -82,7 +84,7 @@ def test_secrets_agree_with_a_plain_scan(beside_documents):
     found = beside_documents(queries.document_secrets)
     assert found.n_assign.any() and found.n_hex.any()
     for row in found.itertuples():
-        spans = ",".join("{kind}:{start}:{end}".format(**span) for span in secrets_by_hand(row.text))
+        spans = ",".join(map("{kind}:{start}:{end}".format_map, secrets_by_hand(row.text)))
         assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
         assert (row.n_assign, row.n_hex) == (spans.count("assign"), spans.count("hex"))
 
