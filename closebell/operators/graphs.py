@@ -1,7 +1,7 @@
 """Following links between symbols, in a number of steps logarithmic in the length of a chain.
 
 Each step is written to shared scratch space, so plans stay small and a lost executor costs at
-most one step.
+most one step. A step is removed once the next one is stored.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.skew import lookup_join
-from closebell.sources.parquet import materialize, materialize_observing
+from closebell.sources.parquet import materialize, materialize_observing, release
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -24,8 +24,10 @@ def chain_ends(links: DataFrame) -> DataFrame:
     walks = links.selectExpr("node", "successor AS reached", "1L AS hops", "false AS ended")
     walking = None
     while True:
-        walks, seen = materialize_observing(_double(_double(walks)), walking="count_if(NOT ended)")
-        before, walking = walking, seen["walking"]
+        longer, seen = materialize_observing(_double(_double(walks)), walking="count_if(NOT ended)")
+        if walking is not None:
+            release(walks)
+        walks, before, walking = longer, walking, seen["walking"]
         # Every step ends the shortest unfinished walk that has an end, so the rest have none.
         if walking in (0, before):
             return walks.selectExpr(
@@ -53,7 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_collapse_batches(edges.selectExpr("a AS node", "b AS root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        before, halfway = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(halfway))
+        release(before, halfway)
     return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
 
 

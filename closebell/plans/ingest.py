@@ -38,6 +38,7 @@ from closebell.sources.parquet import (
     materialize,
     read_as_stored,
     read_table,
+    scratch_scope,
     table_path,
 )
 from closebell.sources.publishing import publish
@@ -64,6 +65,7 @@ def errors_logged(job: str) -> Iterator[None]:
         raise
 
 
+@scratch_scope()
 def ingest_eod_job(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +81,7 @@ def ingest_eod_job(
 
 
 @errors_logged("Ingest")
+@scratch_scope()
 def ingest_responses(
     responses: DataFrame, first_pages: DataFrame, workspace: Workspace, output: str, strict: bool
 ) -> DataFrame:
@@ -98,6 +101,7 @@ def ingest_responses(
 
 
 @errors_logged("Ingest")
+@scratch_scope()
 def ingest_trade_dates_job(
     spark: SparkSession,
     data_dir: str,
@@ -116,6 +120,7 @@ def ingest_trade_dates_job(
 
 
 @errors_logged("Ingest and validation")
+@scratch_scope()
 def ingest_and_validate_job(
     spark: SparkSession,
     data_dir: str,
@@ -133,6 +138,7 @@ def ingest_and_validate_job(
     return results.select("ordinal", "success", "unexpected_count")
 
 
+@scratch_scope()
 def incremental_ingest_job(
     spark: SparkSession, data_dir: str, workdir: str | None = None
 ) -> DataFrame:
@@ -146,6 +152,7 @@ def incremental_ingest_job(
 
 
 @errors_logged("Pull")
+@scratch_scope()
 def pull_symbols_job(
     spark: SparkSession,
     data_dir: str,
@@ -180,6 +187,7 @@ def normalize_records(
 
 
 @errors_logged("Ingest")
+@scratch_scope()
 def ingest_json_records(
     spark: SparkSession,
     path: str,

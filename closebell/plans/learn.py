@@ -17,6 +17,7 @@ from closebell.sources.parquet import (
     read_as_stored,
     read_table,
     read_tables,
+    scratch_scope,
     table_path,
 )
 from closebell.sources.publishing import publish
@@ -83,6 +84,7 @@ def symbol_peer_groups(
     return peer_groups.assign(symbols, model)
 
 
+@scratch_scope()
 def suggest_suite(
     spark: SparkSession, data_dir: str, workdir: str | None = None, held_out: float = 0.2
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from closebell.sources.parquet import (
     read_as_stored,
     read_table,
     read_tables,
+    scratch_scope,
     table_path,
 )
 from closebell.sources.publishing import publish
@@ -143,6 +144,7 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_reports.quality_trend(*read_tables(spark, data_dir, "eod_bars", "tickers"))
 
 
+@scratch_scope()
 def quarantine_bars_job(
     spark: SparkSession, data_dir: str, workdir: str | None = None
 ) -> DataFrame:
@@ -159,6 +161,7 @@ def quarantine_bars_job(
     )
 
 
+@scratch_scope()
 def publish_valid_symbols_job(
     spark: SparkSession, data_dir: str, workdir: str | None = None
 ) -> DataFrame:

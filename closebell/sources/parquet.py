@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,7 @@ _CONVERSIONS = {
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -147,7 +149,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     files.discard_on_exit(scratch)
     if cleanup := _scratch_cleanup.get():
         cleanup.callback(files.discard, scratch)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    stored = spark.read.schema(rows.schema).parquet(scratch)
+    _scratch_folders[stored] = scratch
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, and that will not be read again."""
+    for table in tables:
+        scratch = _scratch_folders.pop(table)
+        FileSystem(table.sparkSession, scratch).discard(scratch)
 
 
 def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, int]]:

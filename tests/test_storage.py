@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell.plans import browse, derive, validate
 from closebell.session import new_folder, settings, small_table
 from closebell.sources.files import FileSystem
-from closebell.sources.parquet import materialize, read_as_stored, scratch_scope
+from closebell.sources.parquet import materialize, read_as_stored, release, scratch_scope
 from closebell.sources.partitioned import BatchLog, PeriodTable
 from closebell.sources.publishing import publish
 from closebell.workspace import Workspace
@@ -166,6 +166,10 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         inner = materialize(outer)
         assert is_stored(inner)
     assert is_stored(outer) and not is_stored(inner)
+    with pytest.raises(KeyError):
+        release(outer.select("id"))
+    release(outer)
+    assert not is_stored(outer)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
