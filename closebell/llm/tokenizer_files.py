@@ -4,6 +4,7 @@ import hashlib
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
 from pathlib import Path
 
@@ -20,8 +21,10 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 # An encoding takes about a hundred times the memory of its text.
 _ENCODED_AT_ONCE = 128 << 10
+_WORD_BYTES_AT_ONCE = 8 << 10
 
 Counter = Callable[[pa.Array], np.ndarray]
+Encoder = Callable[[list[str]], list]
 
 
 @dataclass(frozen=True)
@@ -51,11 +54,13 @@ class TokenizerFile:
         model = tokenizers.Tokenizer.from_buffer(self.content)
         model.no_truncation()
         model.no_padding()
-        count = _counter(lambda texts: model.encode_batch_fast(texts, add_special_tokens=False))
-        return _word_by_word(count) if _starts_afresh_at_spaces(json.loads(self.content)) else count
+        encode = partial(model.encode_batch_fast, add_special_tokens=False)
+        if _is_plain_byte_level(config := json.loads(self.content)):
+            return _WordCounter(encode, config)
+        return _counter(encode)
 
 
-def _counter(encode: Callable[[list[str]], list]) -> Counter:
+def _counter(encode: Encoder) -> Counter:
     def count(texts: pa.Array) -> np.ndarray:
         counts = np.zeros(len(texts), np.int64)
         for rows in bounded_slices(byte_lengths(texts), _ENCODED_AT_ONCE):
@@ -66,7 +71,7 @@ def _counter(encode: Callable[[list[str]], list]) -> Counter:
     return count
 
 
-def _starts_afresh_at_spaces(config: dict) -> bool:
+def _is_plain_byte_level(config: dict) -> bool:
     """Whether a text can be cut between a visible character and a space without changing a token.
 
     The byte-level pre-tokenizer always cuts there itself, and never looks across the cut.
@@ -74,6 +79,7 @@ def _starts_afresh_at_spaces(config: dict) -> bool:
     splitter = config.get("pre_tokenizer") or {}
     return (
         not config.get("normalizer")
+        and config["model"].get("type") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
@@ -81,17 +87,37 @@ def _starts_afresh_at_spaces(config: dict) -> bool:
     )
 
 
-def _word_by_word(count: Counter) -> Counter:
-    """Encode each different word of a chunk once, with the space before it, and add up."""
+class _WordCounter:
+    """Encodes each different word of a chunk once, with the space before it, and adds up."""
 
-    def count_words(texts: pa.Array) -> np.ndarray:
+    def __init__(self, encode: Encoder, config: dict):
+        self._encode, self._one_by_one = encode, _counter(encode)
+        sizes = {number: len(token) for token, number in config["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
+        self._token_bytes[list(sizes)] = list(sizes.values())
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
         joined, text_bounds = b"".join(text_bytes(texts)), offsets(byte_lengths(texts))
         data = np.frombuffer(joined, np.uint8)
-        visible = (data > ord(" ")) & (data <= ord("~"))
-        cuts = np.flatnonzero(visible[:-1] & (data[1:] == ord(" "))) + 1
-        bounds = distinct(np.concatenate([text_bounds, cuts]))
+        space, visible = data == ord(" "), (data > ord(" ")) & (data <= ord("~"))
+        bounds = distinct(np.append(text_bounds, np.flatnonzero(visible[:-1] & space[1:]) + 1))
         words = cut_bytes(joined, bounds).dictionary_encode()
-        tokens_before = offsets(count(words.dictionary)[words.indices.to_numpy()])
-        return np.diff(tokens_before[np.searchsorted(bounds, text_bounds)])
-
-    return count_words
+        codes, vocabulary = words.indices.to_numpy(), words.dictionary
+
+        is_inner, counts = np.zeros(len(vocabulary), bool), np.zeros(len(vocabulary), np.int64)
+        is_inner[codes] = space[bounds[:-1]] & visible[bounds[1:] - 1]
+        counts[~is_inner] = self._one_by_one(vocabulary.filter(~is_inner))
+        inner = np.flatnonzero(is_inner)
+        for some in bounded_slices(byte_lengths(vocabulary)[inner], _WORD_BYTES_AT_ONCE):
+            counts[inner[some]] = self._in_a_row(vocabulary.take(inner[some]))
+        return np.diff(offsets(counts[codes])[np.searchsorted(bounds, text_bounds)])
+
+    def _in_a_row(self, words: pa.Array) -> np.ndarray:
+        """Words that can follow each other are encoded as one text, whose tokens add up to them."""
+        (encoding,) = self._encode([b"".join(text_bytes(words)).decode(errors="replace")])
+        token_bounds = offsets(self._token_bytes[encoding.ids])
+        bounds = offsets(byte_lengths(words))
+        if token_bounds[-1] != bounds[-1]:
+            return self._one_by_one(words)
+        return np.diff(np.searchsorted(token_bounds, bounds))
