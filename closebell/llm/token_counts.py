@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.llm.batches import map_texts
-from closebell.llm.frames import join_side
 from closebell.llm.tokenizer_files import Counter, TokenizerFile
 from closebell.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from closebell.session import small_table
 from closebell.sources.files import FileSystem
-from closebell.sources.parquet import materialize, materialize_observing, write_parquet
+from closebell.sources.parquet import materialize_observing, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -76,15 +75,15 @@ def count_tokens(
     content = F.coalesce(normalise(F.col("text")), F.lit(""))
     contents = docs.select("doc_id", content.alias("content"))
     contents = contents.withColumn("digest", F.unhex(F.sha2("content", 256)))
-    rows = materialize(
-        contents.selectExpr("doc_id", "digest", "bigint(octet_length(content)) AS n_bytes")
-    )
+    sized = contents.selectExpr("doc_id", "digest", "bigint(octet_length(content)) AS n_bytes")
+    rows, given = materialize_observing(sized, count="count(*)")
 
     unknown = rows.select("digest").distinct().join(cache.read(), "digest", "left_anti")
     misses, seen = materialize_observing(unknown, count="count(*)")
     encoded = 0
     if seen["count"]:
-        missing = _contents_of(misses, seen["count"], contents)
+        few = seen["count"] <= min(given["count"] / 2, MAX_BROADCAST_ROWS)
+        missing = _contents_of(misses, few, contents)
         encoded = cache.append(map_texts(missing, _CACHE_SCHEMA, _Encoder(tokenizer), _CHUNK_BYTES))
     logger.info("Encoded %d texts that were not in the cache", encoded)
 
@@ -92,11 +91,11 @@ def count_tokens(
     return lookup_join(rows, counts, ["digest"])
 
 
-def _contents_of(misses: DataFrame, count: int, contents: DataFrame) -> DataFrame:
+def _contents_of(misses: DataFrame, few: bool, contents: DataFrame) -> DataFrame:
     """One ``content`` per missing ``digest``. Copies are dropped before they are shuffled."""
-    if count <= MAX_BROADCAST_ROWS:
+    if few:
         # Short hashes of the misses keep nearly all cached texts out of the shuffle.
-        short = join_side(misses.select(F.xxhash64("digest").alias("short")))
+        short = F.broadcast(misses.select(F.xxhash64("digest").alias("short")))
         contents = contents.join(short, F.xxhash64("digest") == F.col("short"), "left_semi")
     different = contents.groupBy("digest").agg(F.first("content").alias("content"))
     return different.join(misses.hint("merge"), "digest").select("content", "digest")
