@@ -4,25 +4,28 @@ A pass gives each vector a key of the signs of 63 random projections, sorts by i
 vector with the next few (Charikar, "Similarity Estimation Techniques from Rounding Algorithms",
 2002). The verified pairs of all passes are joined into components. A window cannot show all links
 of a group that is larger than itself, so the links inside each component are then counted exactly.
+
+Only keys and short sketches are sorted. A vector travels to a window just if its sketch is close
+to another there.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from closebell.llm.arrays import component_roots, distinct
 from closebell.llm.batches import bounded_slices
-from closebell.llm.frames import one_row_per_id
+from closebell.llm.frames import join_side, one_row_per_id
 from closebell.llm.links import classes_of_rows, collapse_copies, compare_tiles
 from closebell.operators.graphs import connected_components
 from closebell.operators.ordering import number_rows
 from closebell.operators.skew import lookup_join
-from closebell.operators.stacking import stack
 from closebell.sources.parquet import materialize
 
 BLOCK_VECTORS = 512
@@ -30,8 +33,9 @@ BLOCK_VECTORS = 512
 _KEY_BITS = 63
 _COMPONENTS_AT_ONCE = 1 << 20
 
-# Every pass shuffles all vectors, so running only a few together bounds the disk in use.
-_PASSES_AT_ONCE = 4
+# A sketch is this many further keys. It may cause this share of the allowed misses.
+_SKETCH_KEYS = 2
+_SKETCH_MISSES = 0.01
 
 _COMPARABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -67,12 +71,10 @@ def link_similar_vectors(
     )
     nodes = collapse_copies(rows)
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    passes = range(passes_needed(largest, threshold, recall, window))
-    edges = [
-        materialize(_window_links(nodes, _keys(nodes, some, seed), threshold, window, block_vectors))
-        for some in batched(passes, _PASSES_AT_ONCE)
-    ]
-    roots = materialize(connected_components(stack(edges)))
+    passes = passes_needed(largest, threshold, recall, window)
+    windows = _Windows(window, threshold, _max_different_bits(threshold, recall))
+    places = _sorted_places(_with_keys(nodes, passes, seed), window, block_vectors)
+    roots = materialize(connected_components(_verified_links(places, nodes, windows)))
 
     def linked(tile: pa.Array, first: slice, second: slice) -> np.ndarray:
         return _cosines(_matrix(tile), first, second) >= threshold
@@ -92,20 +94,32 @@ def passes_needed(vectors: int, threshold: float, recall: float, window: int) ->
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
-def _keys(nodes: DataFrame, passes: tuple[int, ...], seed: int) -> DataFrame:
-    """Each node's sort ``key`` in each ``pass``."""
+def _max_different_bits(threshold: float, recall: float) -> int:
+    """A projection tells two vectors apart with a probability that is their angle over pi."""
+    bits, differs = _SKETCH_KEYS * _KEY_BITS, math.acos(threshold) / math.pi
+    chances = [math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in range(bits)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_MISSES * (1 - recall)))
+
+
+def _with_keys(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each node's sort ``key`` in each ``pass``, and its ``sketch``."""
+    count = _SKETCH_KEYS + passes
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, width in _of_one_width(batches):
-            matrix, named = _matrix(chunk["value"]), chunk.drop_columns("value")
-            for number in passes:
-                planes = np.random.default_rng([seed, number]).normal(size=(width, _KEY_BITS))
-                keys = (matrix @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-                numbered = named.append_column("pass", pa.array(np.full(len(keys), number)))
-                yield numbered.append_column("key", pa.array(keys))
-
-    schema = nodes.selectExpr("node", "label", "width", "0L AS pass", "0L AS key").schema
-    return materialize(nodes.select("node", "label", "width", "value").mapInArrow(project, schema))
+            matrix, bit_values = _matrix(chunk["value"]), 1 << np.arange(_KEY_BITS)
+            planes = np.random.default_rng(seed).normal(size=(count, width, _KEY_BITS))
+            keys = np.column_stack([(matrix @ each > 0) @ bit_values for each in planes])
+            listed = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * count, keys.ravel())
+            yield chunk.drop_columns("value").append_column("keys", listed)
+
+    named = ("node", "label", "width")
+    schema = nodes.select(*named).schema.add("keys", ArrayType(LongType()))
+    return materialize(nodes.select(*named, "value").mapInArrow(project, schema)).selectExpr(
+        *named,
+        f"slice(keys, 1, {_SKETCH_KEYS}) AS sketch",
+        f"posexplode(slice(keys, {_SKETCH_KEYS + 1}, {passes})) AS (pass, key)",
+    )
 
 
 def _of_one_width(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int]]:
@@ -116,30 +130,50 @@ def _of_one_width(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
                 yield batch[rows].filter(widths[rows] == width), width
 
 
-def _window_links(
-    nodes: DataFrame, keys: DataFrame, threshold: float, window: int, block_vectors: int
-) -> DataFrame:
-    """A spanning forest of the links between vectors at most ``window`` apart in a pass's order.
+def _sorted_places(keyed: DataFrame, window: int, block_vectors: int) -> DataFrame:
+    """Cut the sorted passes into stretches that overlap by a window, whatever keys are equal."""
+    own, earlier = (f"greatest(row_index - {back}, 0) DIV {block_vectors}" for back in (0, window))
+    places = number_rows(keyed, ["pass", "label", "width", "key", "node"])
+    return places.selectExpr("*", f"explode(sequence({earlier}, {own})) AS cut").selectExpr(
+        "struct(pass, label, width, cut) AS stretch", "row_index", "node", "sketch"
+    )
 
-    The order is cut into stretches that overlap by a window, however many vectors share a key.
-    """
 
-    def compare(stretch: pa.Table) -> pa.Table:
+@dataclass(frozen=True)
+class _Windows:
+    """Compares each vector of a stretch with those at most ``size`` places after it."""
+
+    size: int
+    threshold: float
+    max_different_bits: int
+
+    def suspects(self, stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("row_index")
-        matrix, ids, pairs = _matrix(stretch["value"].combine_chunks()), stretch["node"], []
-        for start in range(0, len(ids), window):
-            near = _cosines(matrix, slice(start, start + window), slice(start, start + 2 * window))
-            pairs.append(start + np.argwhere(np.tril(np.triu(near >= threshold, 1), window)))
-        roots = component_roots(len(ids), *np.concatenate(pairs).T)
+        keys = stretch["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, _SKETCH_KEYS).T
+        suspected = np.zeros(len(stretch), bool)
+        for gap in range(1, min(self.size + 1, len(stretch))):
+            close = sum(np.bitwise_count(keys[:, gap:] ^ keys[:, :-gap])) <= self.max_different_bits
+            suspected[gap:] |= close
+            suspected[:-gap] |= close
+        return stretch.drop_columns("sketch").filter(suspected)
+
+    def links(self, suspects: pa.Table) -> pa.Table:
+        """A spanning forest of the pairs that reach the threshold."""
+        suspects = suspects.sort_by("row_index")
+        ids, places = suspects["node"], suspects["row_index"].to_numpy()
+        cosines = _cosines(_matrix(suspects["value"].combine_chunks()), slice(None), slice(None))
+        linked = (cosines >= self.threshold) & (places - places[:, None] <= self.size)
+        roots = component_roots(len(ids), *np.nonzero(np.triu(linked, 1)))
         return pa.table({"a": ids, "b": ids.take(roots)}).filter(roots != np.arange(len(ids)))
 
-    own, earlier = (f"greatest(row_index - {back}, 0) DIV {block_vectors}" for back in (0, window))
-    places = number_rows(keys, ["pass", "label", "width", "key", "node"]).selectExpr(
-        "node", "pass", "row_index", f"explode(sequence({earlier}, {own})) AS stretch"
-    )
-    placed = places.join(nodes.select("node", "label", "width", "value"), "node")
-    stretches = placed.groupBy("pass", "label", "width", "stretch")
-    return stretches.applyInArrow(compare, "a bigint, b bigint")
+
+def _verified_links(places: DataFrame, nodes: DataFrame, windows: _Windows) -> DataFrame:
+    schema = places.drop("sketch").schema
+    suspects = places.groupBy("stretch").applyInArrow(lambda rows: windows.suspects(rows), schema)
+    seats = suspects.groupBy("node").agg(F.expr("collect_list(struct(stretch, row_index)) seats"))
+    seated = nodes.join(join_side(seats, "sum(size(seats))"), "node")
+    stretches = seated.selectExpr("node", "value", "inline(seats)").groupBy("stretch")
+    return stretches.applyInArrow(lambda rows: windows.links(rows), "a bigint, b bigint")
 
 
 def _seats(roots: DataFrame, block_vectors: int) -> DataFrame:
