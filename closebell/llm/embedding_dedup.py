@@ -22,15 +22,15 @@ from pyspark.sql.types import ArrayType, LongType
 from closebell.llm.arrays import component_roots, distinct
 from closebell.llm.batches import bounded_slices
 from closebell.llm.frames import join_side, one_row_per_id
-from closebell.llm.links import classes_of_rows, collapse_copies, compare_tiles
+from closebell.llm.links import Comparison, LinkCounter, classes_of_rows, collapse_copies
 from closebell.operators.graphs import connected_components
 from closebell.operators.ordering import number_rows
-from closebell.operators.skew import lookup_join
 from closebell.sources.parquet import materialize
 
 BLOCK_VECTORS = 512
 
 _KEY_BITS = 63
+_ROUNDING = 1e-12
 _COMPONENTS_AT_ONCE = 1 << 20
 
 # A sketch is this many further keys. It may cause this share of the allowed misses.
@@ -76,10 +76,15 @@ def link_similar_vectors(
     places = _sorted_places(_with_keys(nodes, passes, seed), window, block_vectors)
     roots = materialize(connected_components(_verified_links(places, nodes, windows)))
 
-    def linked(tile: pa.Array, first: slice, second: slice) -> np.ndarray:
-        return _cosines(_matrix(tile), first, second) >= threshold
+    def at_least(least: float) -> Comparison:
+        return lambda tile, *sides: _cosines(_matrix(tile), *sides) >= least
 
-    compared = compare_tiles(nodes.join(_seats(roots, block_vectors), "node"), linked)
+    closeness = at_least(threshold), at_least(math.cos(math.acos(threshold) / 2) + _ROUNDING)
+    members = roots.join(nodes.select("node", "copies"), "node").selectExpr(
+        "node", "copies", "root AS group", "array(root) AS cells", "1 AS places"
+    )
+    counter = LinkCounter(nodes.select("node", "value"), *closeness, block_vectors)
+    compared = counter.count(materialize(members))
     return classes_of_rows(rows, nodes, compared, roots).selectExpr(
         "id AS vec_id", "n_links", "root AS component_id", "id = root AS kept"
     )
@@ -176,17 +181,6 @@ def _verified_links(places: DataFrame, nodes: DataFrame, windows: _Windows) -> D
     return stretches.applyInArrow(lambda rows: windows.links(rows), "a bigint, b bigint")
 
 
-def _seats(roots: DataFrame, block_vectors: int) -> DataFrame:
-    """Deal each component's nodes into blocks, all of which are their ``partners``."""
-    sizes = roots.groupBy("root").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    seated = lookup_join(roots, sizes.where("blocks > 1"), ["root"], "left").fillna(1, "blocks")
-    return seated.selectExpr(
-        "node",
-        "xxhash64(root, pmod(xxhash64(node), blocks)) AS block",
-        "transform(sequence(0, blocks - 1), number -> xxhash64(root, number)) AS partners",
-    )
-
-
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows, each scaled by a power of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

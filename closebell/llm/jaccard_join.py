@@ -4,7 +4,6 @@ Documents with equal shingles are collapsed first. The chosen-path search then w
 of a few hundred bytes each, and only the texts of its candidates are read again and compared.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,9 @@ from pyspark.sql import functions as F
 from closebell.llm.batches import map_texts
 from closebell.llm.chosen_path import ChosenPaths
 from closebell.llm.frames import join_side, one_row_per_id, packed
-from closebell.llm.links import classes_of_rows, collapse_copies, compare_tiles
+from closebell.llm.links import Comparison, LinkCounter, classes_of_rows, collapse_copies
 from closebell.llm.shingles import SUMMARY_SCHEMA, shingle_sets, similarities, summarise
 from closebell.operators.graphs import connected_components
-from closebell.operators.skew import lookup_join
 from closebell.sources.parquet import materialize
 
 BLOCK_SETS = 512
@@ -46,13 +44,14 @@ def jaccard_join(
     def summary(chunk: pa.Array, ids: pa.Array) -> tuple:
         return ids, *summarise(shingle_sets(chunk, shingle_words), seed)
 
-    def linked(tile: pa.Array, first: slice, second: slice) -> np.ndarray:
-        return similarities(shingle_sets(tile, shingle_words), first, second) >= threshold
+    def at_least(least: float) -> Comparison:
+        return lambda tile, *sides: similarities(shingle_sets(tile, shingle_words), *sides) >= least
 
     rows = materialize(map_texts(texts, f"id bigint, {SUMMARY_SCHEMA}", summary))
     sets = collapse_copies(rows)
-    seats = join_side(_seats(search.cells(sets), sets, block_sets), "sum(size(partners))")
-    compared = materialize(compare_tiles(texts.toDF("value", "node").join(seats, "node"), linked))
+    closeness = at_least(threshold), at_least((1 + threshold) / 2)
+    counter = LinkCounter(texts.toDF("value", "node"), *closeness, block_sets)
+    compared = counter.count(_grouped(search.cells(sets), sets))
     roots = connected_components(compared.where("node != root").selectExpr("node a", "root b"))
     return classes_of_rows(rows, sets, compared, roots).selectExpr(
         "id AS doc_id", "root AS class_id", "n_links", "id = root AS kept"
@@ -67,26 +66,11 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _seats(cells: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """Give each candidate ``node`` a ``block``, and as ``partners`` the blocks met in its cells.
+def _grouped(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Group the candidates by the least anchor of their cells.
 
-    Any choice of blocks would be right. Going by the least anchor puts most cells within one block,
-    so that most texts travel once.
+    Any grouping would be right. This one keeps most cells in one group, so most texts travel once.
     """
     nodes = cells.groupBy("node").agg(F.min("anchor"), F.collect_set("cell"))
-    nodes = nodes.toDF("node", "anchor", "cells")
-    nodes = materialize(nodes.join(sets.select("node", "size", "copies"), "node"))
-    places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-    crowded = nodes.groupBy("anchor").agg(F.ceil(places / block_sets).alias("blocks"))
-    seated = lookup_join(nodes, crowded.where("blocks > 1"), ["anchor"], "left").selectExpr(
-        "node",
-        "copies",
-        "xxhash64(anchor, pmod(xxhash64(node), ifnull(blocks, 1))) AS block",
-        "explode(cells) AS cell",
-    )
-    met = seated.groupBy("cell").agg(F.expr("sort_array(collect_set(block)) AS met"))
-    return (
-        lookup_join(seated, met.where("size(met) > 1"), ["cell"], "left")
-        .groupBy("node", "copies", "block")
-        .agg(F.expr("array_union(array(block), flatten(collect_set(met))) AS partners"))
-    )
+    sizes = sets.selectExpr("node", "copies", f"ceil(size / {_SHINGLES_PER_PLACE}) AS places")
+    return materialize(nodes.toDF("node", "group", "cells").join(sizes, "node"))

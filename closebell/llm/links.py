@@ -1,12 +1,16 @@
 """Counting links and forming classes of near duplicates, without a row for each pair.
 
-Exact copies are one *node*, named by their least id. Nodes are dealt into *blocks* of bounded size,
-and a *tile* is a pair of blocks, compared in one task. A pair of nodes belongs to exactly one tile,
-so tiles can add up links and need to pass on only a spanning forest of them. A large group of near
-copies thus becomes many small tasks.
+Exact copies are one *node*, named by their least id. A search puts nodes into *groups* of likely
+duplicates, which are dealt into *blocks* of bounded size. A *tile* is a pair of blocks, compared in
+one task. A pair of nodes belongs to exactly one tile, so tiles can add up links and need to pass on
+only a spanning forest of them.
+
+The *core* of a large group is its nodes within half the linking distance of its least one. By the
+triangle inequality they all link with each other, so they are counted without being compared.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.arrays import component_roots
+from closebell.llm.frames import join_side
 from closebell.operators.sizing import shuffle_partitions
 from closebell.operators.skew import lookup_join
-from closebell.sources.parquet import materialize
+from closebell.sources.parquet import materialize, materialize_observing
 
 # Takes some values and two slices of them. Tells which of the first link with which of the second.
 Comparison = Callable[[pa.Array, slice, slice], np.ndarray]
@@ -29,12 +34,87 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return materialize(copies.agg(F.min("id").alias("node"), F.count("*").alias("copies"), *others))
 
 
-def compare_tiles(nodes: DataFrame, linked: Comparison) -> DataFrame:
+@dataclass(frozen=True)
+class LinkCounter:
+    """Counts exactly the links of candidates, whose ``value`` is looked up by ``node``.
+
+    ``linked`` must test a metric against a limit, and ``half_as_far`` against at most half of it.
+    """
+
+    values: DataFrame
+    linked: Comparison
+    half_as_far: Comparison
+    block_places: int
+
+    def count(self, nodes: DataFrame) -> DataFrame:
+        """Rows of a ``node``, some of its ``links``, and a ``root`` that those reach.
+
+        A node has ``copies``, a ``group``, the ``places`` that it fills in a block, and ``cells``.
+        It is compared with every group that has a node in one of its cells.
+        """
+        cores = self._cores(nodes)
+        if cores is None:
+            nodes = nodes.withColumn("core", F.lit(False))
+        else:
+            marks = cores.selectExpr("node", "true AS core")
+            nodes = materialize(nodes.join(marks, "node", "left").fillna({"core": False}))
+        parts = ["group", "core"]
+        nodes = lookup_join(nodes, self._crowded(nodes, parts), parts, "left").fillna(1, "blocks")
+        nodes = nodes.withColumn("part", F.struct(*parts, "blocks"))
+        seats = _with_parts_met(nodes).selectExpr(
+            "node",
+            "copies",
+            "xxhash64(part, pmod(xxhash64(node), part.blocks)) AS block",
+            """flatten(transform(
+                filter(met, other -> NOT (other = part AND part.core)),
+                other -> transform(sequence(0, other.blocks - 1), n -> xxhash64(other, n))
+            )) AS partners""",
+        )
+        compared = self._compare(seats, self.linked)
+        return materialize(compared if cores is None else compared.unionByName(cores))
+
+    def _crowded(self, nodes: DataFrame, keys: list[str]) -> DataFrame:
+        blocks = F.ceil(F.sum("places") / self.block_places).alias("blocks")
+        return nodes.groupBy(keys).agg(blocks, F.min("node").alias("pivot")).where("blocks > 1")
+
+    def _cores(self, nodes: DataFrame) -> DataFrame | None:
+        """The links inside the cores, in the layout of ``count``; None without large groups."""
+        crowded, seen = materialize_observing(self._crowded(nodes, ["group"]), count="count(*)")
+        if not seen["count"]:
+            return None
+        own = "xxhash64(group, pmod(xxhash64(node), blocks))"
+        every = "transform(sequence(0, blocks - 1), n -> xxhash64(group, n))"
+        seats = lookup_join(nodes, crowded, ["group"]).selectExpr(
+            "node",
+            "copies",
+            f"IF(node = pivot, xxhash64(group), {own}) AS block",
+            f"IF(node = pivot, {every}, array(xxhash64(group))) AS partners",
+        )
+        members = materialize(self._compare(seats, self.half_as_far).drop("links").distinct())
+        sizes = members.groupBy("root").agg(F.sum("copies").alias("size"))
+        sized = lookup_join(members, sizes, ["root"])
+        return sized.selectExpr("node", "copies", "size - copies AS links", "root")
+
+    def _compare(self, seats: DataFrame, linked: Comparison) -> DataFrame:
+        seats = join_side(seats.where("size(partners) > 0"), "sum(size(partners))")
+        return _compare_tiles(self.values.join(seats, "node"), linked)
+
+
+def _with_parts_met(nodes: DataFrame) -> DataFrame:
+    members = nodes.selectExpr("node", "copies", "part", "explode(cells) AS cell")
+    met = members.groupBy("cell").agg(F.expr("sort_array(collect_set(part)) AS met"))
+    return (
+        lookup_join(members, met.where("size(met) > 1"), ["cell"], "left")
+        .groupBy("node", "copies", "part")
+        .agg(F.expr("array_union(array(part), flatten(collect_set(met))) AS met"))
+    )
+
+
+def _compare_tiles(nodes: DataFrame, linked: Comparison) -> DataFrame:
     """Compare the ``value`` of each ``node`` of a ``block`` within the tiles of its ``partners``.
 
-    ``partners`` are the different blocks that may hold a node's links, its own included. For every
-    tile in which a node has links, gives their number, ``links``, with each of the other node's
-    ``copies`` counted, and the least node that they reach, ``root``.
+    For every tile in which a node has links, gives their number, ``links``, with each of the other
+    node's ``copies`` counted, and the least node that they reach, ``root``.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -51,13 +131,14 @@ def compare_tiles(nodes: DataFrame, linked: Comparison) -> DataFrame:
         np.add.at(links, other, copies[one])
         roots, least = component_roots(len(ids), one, other), ids.copy()
         np.minimum.at(least, roots, ids)
-        return pa.table({"node": ids, "links": links, "root": least[roots]}).filter(links > 0)
+        found = {"node": ids, "copies": copies, "links": links, "root": least[roots]}
+        return pa.table(found).filter(links > 0)
 
     seats = nodes.selectExpr("node", "copies", "value", "block", "explode(partners) AS partner")
     seats = seats.selectExpr("*", "least(block, partner) low", "greatest(block, partner) high")
     # A tile costs far more than its bytes suggest, so its partitions must not be merged by size.
     tiles = seats.drop("partner").repartition(shuffle_partitions(seats), "low", "high")
-    schema = "node bigint, links bigint, root bigint"
+    schema = "node bigint, copies bigint, links bigint, root bigint"
     return tiles.groupBy("low", "high").applyInArrow(compare, schema)
 
 
