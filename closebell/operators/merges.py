@@ -10,7 +10,6 @@ from closebell.operators.bars import HAS_KEY, dated_within
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
 from closebell.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
-from closebell.sources.parquet import materialize
 
 
 def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -19,15 +18,11 @@ def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``. Columns that only the
     winners have are null in the rows kept.
     """
-    keys = winners.select(*BAR_KEY).withColumn("beaten", F.lit(True))
-    judged = materialize(lookup_join(stored, keys, BAR_KEY, "left"))
-    known = judged.where("beaten").select(*BAR_KEY, "beaten").distinct()
-    merged = winners.join(known, list(BAR_KEY), "left")
-    parts = [
-        merged.selectExpr(*winners.columns, "IF(beaten, 'updated', 'inserted') AS action"),
-        judged.where("beaten IS NULL").selectExpr(*BAR_COLUMNS, "'kept' AS action"),
-    ]
-    return stack(parts)
+    keys = winners.select(*BAR_KEY)
+    kept = lookup_join(stored, keys, BAR_KEY, "left_anti").withColumn("action", F.lit("kept"))
+    beaten = lookup_join(stored.select(*BAR_KEY), keys, BAR_KEY, "left_semi").distinct()
+    merged = winners.join(beaten.withColumn("action", F.lit("updated")), list(BAR_KEY), "left")
+    return stack([merged.fillna({"action": "inserted"}), kept])
 
 
 def daily_digests(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -46,20 +46,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema.
-
-    pandas infers types from values, so it may have stored an instant in nanoseconds or as a day,
-    and a double as an integer. Such columns are converted, with zone-less times taken as UTC.
-    """
+    """An input table with its declared schema."""
     path = readable_path(spark, table_path(data_dir, name))
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    stored = _stored_types(table)
-    conversions = {
-        column: _CONVERSIONS[stored[column], wanted]
-        for column, wanted in table.dtypes
-        if (stored.get(column), wanted) in _CONVERSIONS
-    }
-    return _converted(table, [path], conversions)
+    schema, converted = conversions_for(table)
+    return spark.read.schema(schema).parquet(path).withColumns(converted) if converted else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -87,12 +78,8 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             raise
         with settings(spark, {_NANOS_AS_LONG: "true"}):
             table = spark.read.parquet(*paths)
-    conversions = {
-        column: _CONVERSIONS[stored, _NANOSECOND_TYPES[stored]]
-        for column, stored in _stored_types(table).items()
-        if stored in _NANOSECOND_TYPES
-    }
-    return _converted(table, paths, conversions)
+    schema, converted = conversions_for(table, _NANOSECOND_TYPES)
+    return spark.read.schema(schema).parquet(*paths).withColumns(converted)
 
 
 def existing_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -108,24 +95,26 @@ def readable_path(spark: SparkSession, path: str) -> str:
     return set_aside if not files.exists(path) and files.exists(set_aside) else path
 
 
-def _stored_types(table: DataFrame) -> dict[str, str]:
+def conversions_for(
+    table: DataFrame, wanted_for: Mapping[str, str] | None = None
+) -> tuple[StructType, dict[str, Column]]:
+    """The schema in which a table's files can be read, and the columns that then give its types.
+
+    pandas infers types from values, so it may have stored an instant in nanoseconds or as a day,
+    and a double as an integer. ``wanted_for`` overrides the table's type for some stored types.
+    """
     files = table._jdf.inputFiles()
-    return FileSystem(table.sparkSession, files[0]).parquet_types(files[0]) if len(files) else {}
-
-
-def _converted(
-    table: DataFrame, paths: Sequence[str], conversions: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    if not conversions:
-        return table
-    fields = [
-        StructField(field.name, DataType.fromDDL(conversions[field.name][0]))
-        if field.name in conversions
-        else field
-        for field in table.schema
-    ]
-    converted = {name: F.expr(sql.format(quoted(name))) for name, (_, sql) in conversions.items()}
-    return table.sparkSession.read.schema(StructType(fields)).parquet(*paths).withColumns(converted)
+    stored = FileSystem(table.sparkSession, files[0]).parquet_types(files[0]) if len(files) else {}
+    schema, converted = StructType(), {}
+    for field in table.schema:
+        found = stored.get(field.name)
+        wanted = (wanted_for or {}).get(found, field.dataType.simpleString())
+        if (found, wanted) in _CONVERSIONS:
+            read_as, sql = _CONVERSIONS[found, wanted]
+            field = StructField(field.name, DataType.fromDDL(read_as))
+            converted[field.name] = F.expr(sql.format(quoted(field.name)))
+        schema.add(field)
+    return schema, converted
 
 
 def write_parquet(

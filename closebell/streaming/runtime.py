@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell.schemas import TABLE_SCHEMAS
 from closebell.session import settings
 from closebell.sources.files import FileSystem
-from closebell.sources.parquet import scratch_scope, table_path
+from closebell.sources.parquet import conversions_for, scratch_scope, table_path
 from closebell.workspace import Workspace
 
 # Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
@@ -40,22 +40,19 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    path = table_path(data_dir, name)
+    schema, converted = conversions_for(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path))
+    reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    path = table_path(data_dir, name)
     if FileSystem(spark, path).is_file(path):
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
         path = posixpath.join(data_dir, "{" + posixpath.basename(path) + "}")
-    return reader.parquet(path)
+    return reader.parquet(path).withColumns(converted)
 
 
 def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    workspace: Workspace,
-    pace: Pace,
-    output_mode: str = "update",
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], workspace: Workspace, pace: Pace
 ) -> None:
     """Call ``handle`` with each batch and its id. After a failure it gets the same batch again."""
     spark = stream.sparkSession
@@ -63,7 +60,7 @@ def run_batches(
     defaults = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     with settings(spark, defaults):
         query = (
-            stream.writeStream.outputMode(output_mode)
+            stream.writeStream.outputMode("update")
             .foreachBatch(scratch_scope()(handle))
             .option("checkpointLocation", workspace.path("checkpoint"))
             .trigger(**trigger)

@@ -13,6 +13,7 @@ from closebell.sources.files import FileSystem
 from closebell.sources.parquet import materialize, read_as_stored, release, scratch_scope
 from closebell.sources.partitioned import BatchLog, PeriodTable
 from closebell.sources.publishing import publish
+from closebell.streaming.quality_streams import stream_running_suite
 from closebell.workspace import Workspace
 from tests.support import assert_same_table, at, bar, tuples_of, write_tables
 
@@ -147,7 +148,8 @@ def test_reports_read_bars_that_pandas_wrote(spark, tmp_path, stored_as):
     frame["date"] = dates.get(stored_as, frame.date.dt.date)
     frame.to_parquet(f"{folder}/eod_bars.parquet")
     reports = [browse.preview_bars, browse.bars_in_date_range, browse.distinct_symbols]
-    for report in (*reports, derive.daily_returns, validate.failure_report):
+    reports += [derive.daily_returns, validate.failure_report, stream_running_suite]
+    for report in reports:
         assert_same_table(report(spark, folder), report(spark, native))
 
 
