@@ -1,7 +1,7 @@
 """Running numpy code over texts in chunks of bounded size.
 
-Arrow batches are cut by row count, so their size depends on the texts. The operators need many
-bytes of working memory per byte of text, and therefore cut each batch again by bytes.
+The operators need many bytes of working memory per byte of text, and the JVM and the worker each
+keep the memory of their largest Arrow batch. So batches are kept small, and cut again by bytes.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,6 +18,9 @@ from closebell.llm.arrays import offsets, run_starts
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes, without that of their last element, are below ``limit``."""
@@ -54,7 +57,7 @@ def map_texts(
             texts, *others = chunk.columns
             yield pa.record_batch(list(compute(texts.fill_null(""), *others)), schema=target)
 
-    return rows.mapInArrow(run, schema)
+    return _in_small_batches(rows).mapInArrow(run, schema)
 
 
 def with_text_columns(
@@ -80,10 +83,22 @@ def with_text_columns(
             more = pa.record_batch(list(compute(chunk[place].fill_null(""))), schema=added)
             yield pa.record_batch([*chunk.columns, *more.columns], names=names)
 
-    return plain.mapInArrow(run, result).toDF(*docs.columns, *added.names)
+    return _in_small_batches(plain).mapInArrow(run, result).toDF(*docs.columns, *added.names)
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Lower the session's limit on Arrow batches, unless one was chosen. It changes no result.
+
+    Spark reads the limit only when a query runs, so it cannot be restored here.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], place: int, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch[place]), limit):
             yield batch[rows]
+    # Workers outlive their tasks, and should not sit on memory while other stages run.
+    pa.default_memory_pool().release_unused()

@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,14 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *named)
 
 
+def kept_where(
+    docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column | str
+) -> DataFrame:
+    """Filter by columns that an operator adds from ``text``, without replacing or adding any."""
+    names = [name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)]
+    return annotate(docs.toDF(*names)).where(condition).select(names).toDF(*docs.columns)
+
+
 def join_side(rows: DataFrame, size: str = "count(*)") -> DataFrame:
     """Store narrow rows for a join, which broadcasts them only if their measured size is small."""
     stored, seen = materialize_observing(rows, size=f"coalesce({size}, 0)")

@@ -5,12 +5,13 @@ mixed to their weights, and the result is dealt into shards. Each stage's output
 Parquet and read again by the next, so a lost executor never repeats an earlier stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebell.llm import queries
 from closebell.llm.decontamination import find_contamination
-from closebell.llm.frames import packed
+from closebell.llm.frames import kept_where
 from closebell.llm.jaccard_join import drop_near_duplicates
 from closebell.llm.mixing import mix_sources, repeating_weights
 from closebell.llm.sharding import assign_shards, equal_shards
@@ -22,8 +23,7 @@ from closebell.sources.parquet import scratch_scope, write_parquet
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score below the toxic threshold, as null and empty texts normally do."""
     model = queries.toxicity_model(spark, docs, sf_dir)
-    scored = score_toxicity(packed(docs, text=F.col("text")), model)
-    return scored.where(F.col("score") < queries.TOXIC_FROM).select("row.*")
+    return kept_where(docs, partial(score_toxicity, model=model), f"score < {queries.TOXIC_FROM}")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows with a twentieth or more of their words from the benchmark; change no other."""
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
-    found = find_contamination(packed(docs, text=F.col("text")), benchmark)
-    return found.where("NOT contaminated").select("row.*")
+    return kept_where(docs, partial(find_contamination, benchmark=benchmark), "NOT contaminated")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
