@@ -61,7 +61,8 @@ def mix_sources(
     ``size`` is the number of words by default, so null and blank texts have none. Rows that agree
     in ``doc_id``, ``source`` and ``text`` all count, and one of them stands for all in the result.
     """
-    identity = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    # With a flat key, dropping copies and joining share one shuffle of the texts.
+    identity = F.unhex(F.md5(F.to_json(F.struct("doc_id", "source", F.xxhash64("text")))))
     size = word_count(F.col("text")) if size is None else size
     sized = docs.select(identity.alias("identity"), "source", size.alias("size"))
     plan = plan_mix(sized, weights, budget, key="identity").where("copies > 0")
