@@ -67,9 +67,9 @@ def test_full_sources_pass_their_excess_on_and_the_others_are_met_exactly(spark)
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
-    sources = [(name,) for name in (None, "b", "￿", "B", "😀", "b")]
+    sources = [(name,) for name in (None, "b", "\uffff", "B", "😀", "b")]
     dealt = repeating_weights(small_table(spark, sources, "source string"), [5, 2, 1])
-    assert dict(dealt.collect()) == {"B": 5, "b": 2, "￿": 1, "😀": 5, None: 2}
+    assert dict(dealt.collect()) == {"B": 5, "b": 2, "\uffff": 1, "😀": 5, None: 2}
 
 
 def test_odd_rows_are_mixed_one_by_one_and_keep_their_columns(spark):

@@ -47,7 +47,7 @@ def model(corpus):
         ("you are a s t u p i d fellow", "you are a stupid fellow"),
         ("l.o.s.e.r and i-d-1-0-t", "loser and idiot"),
         ("stuuuuupid worthlesssss gooood fellow", "stupid worthless good fellow"),
-        ("ＩＤＩＯＴ stu​pid lоsеr", "idiot stupid loser"),
+        ("ＩＤＩＯＴ stu\u200bpid lоsеr", "idiot stupid loser"),
         ("stupid! call 555 0134 soon, $5 + 1 0 1", "stupid! call 555 0134 soon, $5 + 1 0 1"),
         ("хорошо 😀", "хорошо 😀"),
     ],
