@@ -1,6 +1,7 @@
 """The usual indicators of a price series."""
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,12 @@ from closebell.operators.series import by_day, daily_series
 TREND_DAYS = 20
 STRENGTH_DAYS = 14
 
+_SMOOTHING_WEIGHTS = {
+    "ema_20": 2 / (TREND_DAYS + 1),
+    "gain": 1 / STRENGTH_DAYS,
+    "loss": 1 / STRENGTH_DAYS,
+}
+
 
 def price_indicators(bars: DataFrame) -> DataFrame:
     """Per symbol and day: moving averages, volatility, relative strength and drawdown.
@@ -17,10 +24,11 @@ def price_indicators(bars: DataFrame) -> DataFrame:
     pandas. A symbol's group is bounded by the calendar, and shares the shuffle of the windows.
     """
 
-    def smooth(days: pd.DataFrame) -> pd.DataFrame:
-        days, moves = days.sort_values("day_no"), ["gain", "loss"]
-        days["ema_20"] = days["ema_20"].ewm(span=TREND_DAYS, adjust=False).mean()
-        days[moves] = days[moves].ewm(alpha=1 / STRENGTH_DAYS, adjust=False).mean()
+    def smooth(days: pa.Table) -> pa.Table:
+        days = days.sort_by("day_no")
+        for name, weight in _SMOOTHING_WEIGHTS.items():
+            smoothed = pd.Series(days[name].to_numpy()).ewm(alpha=weight, adjust=False).mean()
+            days = days.set_column(days.column_names.index(name), name, pa.array(smoothed))
         return days
 
     def trailing(aggregate: Column, first_day: int) -> Column:
@@ -44,7 +52,7 @@ def price_indicators(bars: DataFrame) -> DataFrame:
         )
     )
     strength = f"IF(day_no > {STRENGTH_DAYS}, 100 * try_divide(gain, gain + loss), NULL) AS rsi_14"
-    smoothed = days.groupBy("symbol").applyInPandas(smooth, days.schema)
+    smoothed = days.groupBy("symbol").applyInArrow(smooth, days.schema)
     return smoothed.selectExpr(
         *("symbol", "trade_date", "adj_close"),
         *("mean_20", "volatility_20", "ema_20", strength, "drawdown"),

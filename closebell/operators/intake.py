@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import instant, written_day
 from closebell.functions.numbers import parse_number
 from closebell.operators.bars import IngestError
-from closebell.operators.ordering import first_per_key
 from closebell.operators.responses import (
     ALL_FIELDS,
     PAGE_KEY,
@@ -20,7 +19,7 @@ from closebell.operators.responses import (
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
 from closebell.schemas import BAR_COLUMNS, BAR_VALUES
-from closebell.sources.parquet import materialize, materialize_observing
+from closebell.sources.parquet import materialize
 
 ORIGIN = ("response_id", "record_no")
 
@@ -41,23 +40,25 @@ class Intake:
         self._source = responses
         undated = "coalesce(date, '') = ''" if keep_undated else "false"
         self._accepted = F.expr(f"instant IS NOT NULL OR {undated}")
-        rows, parsed = materialize_observing(_flatten(_parse(responses)), count="count_if(leads)")
-        # The contest is held among ids, so no page is ever shuffled. Each failure stands alone.
-        entries = rows.where("leads").selectExpr(
-            *("row_id", "response_id", *PAGE_KEY, "reason", "holds.*"),
-            "IF(reason IS NULL, NULL, response_id) AS failure_id",
+        self._rows = materialize(_flatten(_parse(responses)))
+        # The contest is held among ids, so no page is shuffled for it. Each failure stands alone.
+        keys = [*once_per, "failure_id"]
+        first = F.expr("min(struct(response_id, row_id AS taken, holds.*)) AS first")
+        contests = self._rows.where("leads").groupBy(keys).agg(first, F.count("*").alias("entries"))
+        observed = Observation()
+        contests = contests.observe(
+            observed,
+            F.expr("count(*) AS responses"),
+            F.expr("count(failure_id) AS failures"),
+            F.expr("coalesce(sum(first.records), 0) AS records"),
+            F.expr("count_if(entries > 1) AS contested"),
+            *(F.expr(f"count_if(first.{name}) AS {name}") for name in BAR_COLUMNS),
         )
-        taken, self._counts = materialize_observing(
-            first_per_key(entries, [*once_per, "failure_id"], ["response_id", "row_id"]),
-            responses="count(*)",
-            failures="count(reason)",
-            records="coalesce(sum(records), 0)",
-            **{name: f"count_if({name})" for name in BAR_COLUMNS},
-        )
-        self._rows = rows
-        if self.response_count < parsed["count"]:
-            beaten = materialize(entries.select("row_id").join(taken, "row_id", "left_anti"))
-            self._rows = lookup_join(rows, beaten, ["row_id"], "left_anti")
+        contested = materialize(contests.where("entries > 1").select(*keys, "first.taken"))
+        self._counts = observed.get
+        if self._counts["contested"]:
+            judged = lookup_join(self._rows, contested, keys, "left")
+            self._rows = judged.where("taken IS NULL OR taken = row_id")
 
     @property
     def response_count(self) -> int:
@@ -128,6 +129,7 @@ def _parse(responses: DataFrame) -> DataFrame:
             "row_id": F.monotonically_increasing_id(),
             "reason": F.when(failed, failure_reason()),
             "body": F.when(failed, F.col("body")),
+            "failure_id": F.when(failed, F.col("response_id")),
             "holds": F.expr(f"struct(array_size(array_compact(records)) AS records, {filled})"),
         }
     )
@@ -135,7 +137,7 @@ def _parse(responses: DataFrame) -> DataFrame:
 
 def _flatten(parsed: DataFrame) -> DataFrame:
     """One typed row per record. Each response has one row that ``leads``, even without records."""
-    shared = ("row_id", *_RESPONSE, "holds")
+    shared = ("row_id", *_RESPONSE, "failure_id", "holds")
     return (
         parsed.selectExpr(*shared, "posexplode_outer(records) AS (record_no, record)")
         .selectExpr(
