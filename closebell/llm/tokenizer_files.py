@@ -72,18 +72,19 @@ def _counter(encode: Encoder) -> Counter:
 
 
 def _is_plain_byte_level(config: dict) -> bool:
-    """Whether a text can be cut between a visible character and a space without changing a token.
+    """Whether a text can be cut into words without changing a token.
 
-    The byte-level pre-tokenizer always cuts there itself, and never looks across the cut.
+    The byte-level pre-tokenizer always cuts before a space that follows a visible character, and
+    before a stop or comma that follows a letter. It never looks across a cut.
     """
-    splitter = config.get("pre_tokenizer") or {}
+    splitter, added = config.get("pre_tokenizer") or {}, config["added_tokens"]
     return (
         not config.get("normalizer")
         and config["model"].get("type") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(" " in token["content"] or token["rstrip"] for token in config["added_tokens"])
+        and not any(set(token["content"]) & set(" .,") or token["rstrip"] for token in added)
     )
 
 
@@ -101,7 +102,12 @@ class _WordCounter:
         joined, text_bounds = b"".join(text_bytes(texts)), offsets(byte_lengths(texts))
         data = np.frombuffer(joined, np.uint8)
         space, visible = data == ord(" "), (data > ord(" ")) & (data <= ord("~"))
-        bounds = distinct(np.append(text_bounds, np.flatnonzero(visible[:-1] & space[1:]) + 1))
+        # No character from U+00C0 to U+07FF is white space.
+        visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        letter = (data >= ord("a")) & (data <= ord("z"))
+        stop = (data == ord(".")) | (data == ord(","))
+        cuts = np.flatnonzero(visible[:-1] & space[1:] | letter[:-1] & stop[1:]) + 1
+        bounds = distinct(np.append(text_bounds, cuts))
         words = cut_bytes(joined, bounds).dictionary_encode()
         codes, vocabulary = words.indices.to_numpy(), words.dictionary
 

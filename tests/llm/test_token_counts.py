@@ -18,7 +18,7 @@ from tests.support import tuples_of
 
 BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-AWKWARD_PIECES = [*" \n\t\xa0 \x85\x1c\0'.a1é😀", "  ", "'s", "the", "<|endoftext|>"]
+AWKWARD_PIECES = [*" \n\t\xa0\u2003\x85\x1c\0'.,a1éà×😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def path_of(name: str) -> str:
