@@ -38,7 +38,8 @@ def jaccard_join(
     with nothing. Rows that share an id are one document, with the least of their texts, and rows
     without an id are left out. An empty table stays empty, and other columns are ignored.
     """
-    texts = one_row_per_id(docs.selectExpr("text", "bigint(doc_id) AS id"), "id", "text")
+    texts = docs.selectExpr("make_valid_utf8(text) AS text", "bigint(doc_id) AS id")
+    texts = one_row_per_id(texts, "id", "text")
     threshold, seed = search.threshold, search.seed
 
     def summary(chunk: pa.Array, ids: pa.Array) -> tuple:

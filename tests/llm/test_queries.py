@@ -93,3 +93,26 @@ def test_token_counts_agree_with_the_library(beside_documents):
     found = beside_documents(queries.document_token_counts)
     assert found.n_tokens.equals(found.text.map(plain_counter(queries.TOKENIZER)))
     assert found.over_limit.equals(found.n_tokens > 1024)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.toxicity_scores,
+        queries.benchmark_overlap,
+        queries.document_shards,
+        queries.near_duplicate_classes,
+        queries.document_languages,
+        queries.source_mix,
+        queries.document_secrets,
+        queries.document_token_counts,
+    ],
+)
+def test_null_columns_and_broken_encodings_get_a_result(spark, sample_dir, tmp_path, query):
+    # The bytes that are not UTF-8 are made up for the test.
+    text = "string(array(NULL, X'', X'61FF20C320', X'80206120F0')[id]) AS text"
+    docs = spark.range(4).selectExpr("id doc_id", text, "string(NULL) lang", "string(NULL) source")
+    docs.coalesce(1).write.parquet(table_path(str(tmp_path), "documents"))
+    for name in ("labels", "benchmark"):
+        (tmp_path / f"{name}.parquet").symlink_to(table_path(sample_dir, name))
+    assert sorted(query(spark, str(tmp_path)).toArrow()["doc_id"].to_pylist()) == [0, 1, 2, 3]
