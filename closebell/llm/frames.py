@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.sizing import shuffle_partitions
 from closebell.operators.skew import MAX_BROADCAST_ROWS, HotKeys
 from closebell.sources.parquet import materialize, materialize_observing
 
@@ -47,6 +48,11 @@ def one_row_per_id(rows: DataFrame, id_column: str, least: str) -> DataFrame:
     return candidates.groupBy("id").agg(F.min_by("row", "order").alias("row")).select("row.*")
 
 
+def max_pieces(rows: DataFrame) -> int:
+    """Pieces are dealt to tasks by hash, and it takes several per task to even out their load."""
+    return 8 * shuffle_partitions(rows)
+
+
 def with_rank(
     rows: DataFrame, group: Sequence[str], pieces: Column, ties: Sequence[Column | str]
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebell.llm.frames import packed, uniform, with_rank
+from closebell.llm.frames import max_pieces, packed, uniform, with_rank
 from closebell.operators.ordering import number_rows
 from closebell.operators.skew import lookup_join
 from closebell.sources.parquet import materialize
@@ -96,7 +96,7 @@ def plan_mix(
 
     rows = lookup_join(rows, materialize(quotas), ["source", "size"])
     rows = rows.withColumn("draw", uniform(F.lit(budget.seed), "key"))
-    pieces = F.ceil(F.col("documents") / _DOCUMENTS_PER_PIECE)
+    pieces = F.least(F.ceil(F.col("documents") / _DOCUMENTS_PER_PIECE), F.lit(max_pieces(rows)))
     copies = F.expr("epochs + int(rank < picked) AS copies")
     return with_rank(rows, ["source", "size"], pieces, ties=["key"]).select(
         F.col("key").alias(key), "source", "size", "source_size", "target", copies

@@ -12,11 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import packed, uniform, with_rank
-from closebell.operators.sizing import shuffle_partitions
-
-# Pieces are dealt to tasks by hash, and it takes several per task to even out their load.
-_PIECES_PER_TASK = 8
+from closebell.llm.frames import max_pieces, packed, uniform, with_rank
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -53,6 +49,6 @@ def assign_shards(
         draw=uniform(F.lit(seed), F.col(key).cast("string")),
     )
     largest_share = max(weights.values()) / sum(weights.values())
-    pieces = math.ceil(_PIECES_PER_TASK * shuffle_partitions(records) * largest_share)
+    pieces = math.ceil(max_pieces(records) * largest_share)
     ranked = with_rank(records, ["shard"], F.lit(pieces), ties=[F.col("row")[key]])
     return ranked.select("row.*", "shard", F.col("rank").alias("slot"))
