@@ -36,6 +36,14 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def text_place(docs: DataFrame) -> int:
+    """Which column is ``text``: the one spelt so, or else the first that differs only in case."""
+    names = docs.columns if "text" in docs.columns else [name.lower() for name in docs.columns]
+    if "text" not in names:
+        raise ValueError(f"There is no text among the columns {docs.columns}")
+    return names.index("text")
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -72,7 +80,7 @@ def with_text_columns(
     """
     added = arrow_schema(schema)
     docs = docs.drop(*added.names)
-    place = [name.lower() for name in docs.columns].index("text")
+    place = text_place(docs)
     # Python tasks cannot take names that hold dots or occur twice.
     plain = docs.toDF(*(f"_{number}" for number in range(len(docs.columns))))
     result = StructType([*plain.schema, *StructType.fromDDL(schema)])

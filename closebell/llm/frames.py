@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.llm.batches import text_place
 from closebell.operators.sizing import shuffle_partitions
 from closebell.operators.skew import MAX_BROADCAST_ROWS, HotKeys
 from closebell.sources.parquet import materialize, materialize_observing
@@ -25,7 +26,8 @@ def kept_where(
     docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column | str
 ) -> DataFrame:
     """Filter by columns that an operator adds from ``text``, without replacing or adding any."""
-    names = [name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)]
+    names = [f"_{place}" for place in range(len(docs.columns))]
+    names[text_place(docs)] = "text"
     return annotate(docs.toDF(*names)).where(condition).select(names).toDF(*docs.columns)
 
 

@@ -51,6 +51,14 @@ def test_each_stage_drops_only_its_own_cases_and_passes_on_odd_rows_and_columns(
     assert keeps_clashes(rows_of(corpus_pipeline.shard(spark, mixed, data_dir)))
 
 
+def test_the_text_is_found_in_any_case_but_the_exact_spelling_wins(spark, data_dir):
+    docs = small_table(spark, DOCUMENTS, SCHEMA)
+    shouted = docs.withColumnRenamed("text", "TEXT")
+    for table in (shouted, docs.selectExpr(f"'{ITEM}' AS Text", "*")):
+        kept = corpus_pipeline.drop_contaminated(spark, table, data_dir)
+        assert kept.columns == table.columns and kept.count() == len(DOCUMENTS) - len(LEAKS)
+
+
 def test_a_run_shards_one_and_a_half_times_the_clean_words(spark, data_dir):
     rows = rows_of(corpus_pipeline.run(spark, data_dir))
     turns = Counter(row["doc_id"] for row in rows)
