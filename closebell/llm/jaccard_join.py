@@ -4,6 +4,8 @@ Documents with equal shingles are collapsed first. The chosen-path search then w
 of a few hundred bytes each, and only the texts of its candidates are read again and compared.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,14 @@ from pyspark.sql import functions as F
 from closebell.llm.batches import map_texts
 from closebell.llm.chosen_path import ChosenPaths
 from closebell.llm.frames import join_side, one_row_per_id, packed
-from closebell.llm.links import Comparison, LinkCounter, classes_of_rows, collapse_copies
+from closebell.llm.links import (
+    Comparison,
+    LinkCounter,
+    class_roots,
+    classes_of_rows,
+    collapse_copies,
+)
 from closebell.llm.shingles import SUMMARY_SCHEMA, shingle_sets, similarities, summarise
-from closebell.operators.graphs import connected_components
 from closebell.sources.parquet import materialize
 
 BLOCK_SETS = 512
@@ -38,8 +45,40 @@ def jaccard_join(
     with nothing. Rows that share an id are one document, with the least of their texts, and rows
     without an id are left out. An empty table stays empty, and other columns are ignored.
     """
-    texts = docs.selectExpr("make_valid_utf8(text) AS text", "bigint(doc_id) AS id")
-    texts = one_row_per_id(texts, "id", "text")
+    texts = one_row_per_id(_texts(docs), "id", "text")
+    return _classes(texts, search, shingle_words, block_sets, LinkCounter.count).selectExpr(
+        "id AS doc_id", "root AS class_id", "n_links", "id = root AS kept"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    search: ChosenPaths = ChosenPaths(),
+    shingle_words: int = 5,
+    block_sets: int = BLOCK_SETS,
+) -> DataFrame:
+    """Keep one row of each class of ``jaccard_join``, with all columns, and rows without an id.
+
+    No links are counted, so documents already known to share a class are not compared.
+    """
+    named = one_row_per_id(docs, "doc_id", "text")
+    classes = _classes(_texts(named), search, shingle_words, block_sets, LinkCounter.connect)
+    dropped = join_side(classes.where("id != root").select("id"))
+    kept = packed(named).join(dropped, F.expr("row.doc_id = id"), "left_anti")
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("make_valid_utf8(text) AS text", "bigint(doc_id) AS id")
+
+
+def _classes(
+    texts: DataFrame,
+    search: ChosenPaths,
+    shingle_words: int,
+    block_sets: int,
+    find_links: Callable[[LinkCounter, DataFrame], DataFrame],
+) -> DataFrame:
     threshold, seed = search.threshold, search.seed
 
     def summary(chunk: pa.Array, ids: pa.Array) -> tuple:
@@ -52,19 +91,8 @@ def jaccard_join(
     sets = collapse_copies(rows)
     closeness = at_least(threshold), at_least((1 + threshold) / 2)
     counter = LinkCounter(texts.toDF("value", "node"), *closeness, block_sets)
-    compared = counter.count(_grouped(search.cells(sets), sets))
-    roots = connected_components(compared.where("node != root").selectExpr("node a", "root b"))
-    return classes_of_rows(rows, sets, compared, roots).selectExpr(
-        "id AS doc_id", "root AS class_id", "n_links", "id = root AS kept"
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> DataFrame:
-    """Keep one row of each class of ``jaccard_join``, with all columns, and rows without an id."""
-    named = one_row_per_id(docs, "doc_id", "text")
-    dropped = join_side(jaccard_join(named, search).where("NOT kept").select("doc_id"))
-    kept = packed(named).join(dropped, F.expr("row.doc_id = doc_id"), "left_anti")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    compared = find_links(counter, _grouped(search.cells(sets), sets))
+    return classes_of_rows(rows, sets, compared, class_roots(compared))
 
 
 def _grouped(cells: DataFrame, sets: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ only a spanning forest of them.
 
 The *core* of a large group is its nodes within half the linking distance of its least one. By the
 triangle inequality they all link with each other, so they are counted without being compared.
+Where only the classes are wanted, the core is all that one block of the group connects.
 """
 
 from collections.abc import Callable
@@ -19,13 +20,19 @@ from pyspark.sql import functions as F
 
 from closebell.llm.arrays import component_roots
 from closebell.llm.frames import join_side
+from closebell.operators.graphs import connected_components
 from closebell.operators.sizing import shuffle_partitions
 from closebell.operators.skew import lookup_join
+from closebell.operators.stacking import stack
 from closebell.sources.parquet import materialize, materialize_observing
 
 # Takes some values and two slices of them. Tells which of the first link with which of the second.
 Comparison = Callable[[pa.Array, slice, slice], np.ndarray]
 
+_BLOCK_NUMBER = "pmod(xxhash64(node), blocks)"
+_OWN_BLOCK = f"xxhash64(group, {_BLOCK_NUMBER})"
+_EVERY_BLOCK = "transform(sequence(0, blocks - 1), n -> xxhash64(group, n))"
+
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """One stored row per non-null ``digest``, with its ``node`` and its number of ``copies``."""
@@ -52,7 +59,16 @@ class LinkCounter:
         A node has ``copies``, a ``group``, the ``places`` that it fills in a block, and ``cells``.
         It is compared with every group that has a node in one of its cells.
         """
-        cores = self._cores(nodes)
+        return self._links(nodes, self._tight_cores)
+
+    def connect(self, nodes: DataFrame) -> DataFrame:
+        """Like ``count``, but with only enough of the links to give the same classes."""
+        return self._links(nodes, self._connected_cores)
+
+    def _links(self, nodes: DataFrame, find_cores: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The links inside the cores of large groups, and those of all other pairs that meet."""
+        crowded, seen = materialize_observing(self._crowded(nodes, ["group"]), count="count(*)")
+        cores = find_cores(lookup_join(nodes, crowded, ["group"])) if seen["count"] else None
         if cores is None:
             nodes = nodes.withColumn("core", F.lit(False))
         else:
@@ -71,30 +87,39 @@ class LinkCounter:
             )) AS partners""",
         )
         compared = self._compare(seats, self.linked)
-        return materialize(compared if cores is None else compared.unionByName(cores))
+        return materialize(compared if cores is None else stack([compared, cores]))
 
     def _crowded(self, nodes: DataFrame, keys: list[str]) -> DataFrame:
         blocks = F.ceil(F.sum("places") / self.block_places).alias("blocks")
         return nodes.groupBy(keys).agg(blocks, F.min("node").alias("pivot")).where("blocks > 1")
 
-    def _cores(self, nodes: DataFrame) -> DataFrame | None:
-        """The links inside the cores, in the layout of ``count``; None without large groups."""
-        crowded, seen = materialize_observing(self._crowded(nodes, ["group"]), count="count(*)")
-        if not seen["count"]:
-            return None
-        own = "xxhash64(group, pmod(xxhash64(node), blocks))"
-        every = "transform(sequence(0, blocks - 1), n -> xxhash64(group, n))"
-        seats = lookup_join(nodes, crowded, ["group"]).selectExpr(
+    def _tight_cores(self, crowded: DataFrame) -> DataFrame:
+        """The nodes near their group's ``pivot``, with the links that they have to each other."""
+        seats = crowded.selectExpr(
             "node",
             "copies",
-            f"IF(node = pivot, xxhash64(group), {own}) AS block",
-            f"IF(node = pivot, {every}, array(xxhash64(group))) AS partners",
+            f"IF(node = pivot, xxhash64(group), {_OWN_BLOCK}) AS block",
+            f"IF(node = pivot, {_EVERY_BLOCK}, array(xxhash64(group))) AS partners",
         )
         members = materialize(self._compare(seats, self.half_as_far).drop("links").distinct())
         sizes = members.groupBy("root").agg(F.sum("copies").alias("size"))
         sized = lookup_join(members, sizes, ["root"])
         return sized.selectExpr("node", "copies", "size - copies AS links", "root")
 
+    def _connected_cores(self, crowded: DataFrame) -> DataFrame:
+        """Of each group, the largest class that the links of its first block form."""
+        seats = crowded.selectExpr(
+            "node",
+            "copies",
+            f"{_OWN_BLOCK} AS block",
+            f"IF({_BLOCK_NUMBER} = 0, {_EVERY_BLOCK}, array(xxhash64(group, 0L))) AS partners",
+        )
+        roots = class_roots(self._compare(seats, self.linked))
+        members = materialize(roots.join(crowded.select("node", "group"), "node"))
+        sizes = members.groupBy("group", "root").count()
+        largest = sizes.groupBy("group").agg(F.expr("max_by(root, struct(count, root)) AS root"))
+        return lookup_join(members, largest, ["group", "root"]).drop("group")
+
     def _compare(self, seats: DataFrame, linked: Comparison) -> DataFrame:
         seats = join_side(seats.where("size(partners) > 0"), "sum(size(partners))")
         return _compare_tiles(self.values.join(seats, "node"), linked)
@@ -142,6 +167,11 @@ def _compare_tiles(nodes: DataFrame, linked: Comparison) -> DataFrame:
     return tiles.groupBy("low", "high").applyInArrow(compare, schema)
 
 
+def class_roots(compared: DataFrame) -> DataFrame:
+    """Join what each tile connects, giving every linked ``node`` the ``root`` of its class."""
+    return connected_components(compared.where("node != root").selectExpr("node a", "root b"))
+
+
 def classes_of_rows(
     rows: DataFrame, nodes: DataFrame, compared: DataFrame, roots: DataFrame
 ) -> DataFrame:
@@ -153,7 +183,7 @@ def classes_of_rows(
     linked = (
         nodes.select("digest", "node", "copies")
         .join(links.join(roots, "node"), "node", "left")
-        .where("copies > 1 OR links > 0")
+        .where("copies > 1 OR root IS NOT NULL")
         .selectExpr("digest", "copies - 1 + ifnull(links, 0) n_links", "ifnull(root, node) root")
     )
     return lookup_join(rows.select("id", "digest"), linked, ["digest"], "left").selectExpr(

@@ -50,6 +50,14 @@ def test_dense_groups_chains_and_shared_passages_agree_with_brute_force(spark, m
     assert int(re.search(r"to a depth of (\d+)", log())[1]) > 1
 
 
+def test_dropping_keeps_the_least_of_each_class_of_a_loose_group(spark):
+    random = Random(1)
+    texts = [edited(prose(1, 150), random.randrange(1, 5), random) for _ in range(300)]
+    kept = drop_near_duplicates(documents(spark, texts), block_sets=16)
+    classes = sorted({(root,) for _, root, _ in by_brute_force(texts)})
+    assert tuples_of(kept, "doc_id") == classes and len(classes) > 1
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_pairs_exactly_at_the_threshold_reach_the_recall_and_none_below_links(spark, recall):
     # Of 50 shingles, the second text of an even pair has 40 and that of an odd pair has 39.

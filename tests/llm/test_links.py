@@ -1,15 +1,13 @@
 import numpy as np
 import pytest
 
-from closebell.llm.links import LinkCounter
+from closebell.llm.links import LinkCounter, class_roots
 from closebell.session import small_table
 from tests.support import tuples_of
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_tight_group_is_counted_exactly_without_comparing_its_pairs(spark):
-    points = np.array([*np.linspace(0, 0.5, 2000), -0.75, 1.25, 9.0])
-    copies = 1 + np.arange(len(points)) % 3
+def on_a_line(spark, points: np.ndarray, copies: np.ndarray, block_places: int):
+    """A group of points that link at a distance up to 1, its counter, and the pairs compared."""
     rows = zip(range(len(points)), points, copies)
     nodes = small_table(spark, rows, "node bigint, value double, copies bigint")
     pairs = spark.sparkContext.accumulator(0)
@@ -22,9 +20,26 @@ def test_a_tight_group_is_counted_exactly_without_comparing_its_pairs(spark):
 
         return compare
 
-    counter = LinkCounter(nodes.drop("copies"), within(1), within(0.5), block_places=100)
+    counter = LinkCounter(nodes.drop("copies"), within(1), within(0.5), block_places)
     grouped = nodes.selectExpr("node", "copies", "0 AS group", "array(0) AS cells", "1 AS places")
+    return grouped, counter, pairs
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_tight_group_is_counted_exactly_without_comparing_its_pairs(spark):
+    points = np.array([*np.linspace(0, 0.5, 2000), -0.75, 1.25, 9.0])
+    copies = 1 + np.arange(len(points)) % 3
+    grouped, counter, pairs = on_a_line(spark, points, copies, block_places=100)
     links = tuples_of(counter.count(grouped).groupBy("node").sum("links"))
     expected = (np.abs(points[:, None] - points) <= 1) @ copies - copies
     assert links == list(enumerate(expected))[:-1]
     assert pairs.value < 5 * len(points)
+
+
+def test_a_loose_group_is_connected_exactly_without_comparing_its_pairs(spark):
+    loose, chain, apart = np.linspace(0, 4, 4000), [4.9, 5.8, 6.7], [9.0, 9.5, 20.0]
+    points = np.array([*loose, *chain, *apart])
+    grouped, counter, pairs = on_a_line(spark, points, np.ones(len(points), int), block_places=50)
+    roots = tuples_of(class_roots(counter.connect(grouped)))
+    assert roots == [*((node, 0) for node in range(4003)), (4003, 4003), (4004, 4003)]
+    assert pairs.value < 100 * len(points)
