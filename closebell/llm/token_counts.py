@@ -5,7 +5,8 @@ The cache is a Parquet table of ``digest`` and ``n_tokens``::
     CACHE/tokenizer=<digest of the tokenizer>/run=<name>/part-*.parquet
 
 Each run adds one folder by a rename, so a failed run adds nothing. Runs may overlap: at worst both
-store a digest, with the same count.
+store a digest, with the same count. A run reads the cache once, and one of up to a million rows
+shuffles only the entries that it asks for.
 """
 
 import logging
@@ -16,13 +17,12 @@ from collections.abc import Callable
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.llm.batches import map_texts
 from closebell.llm.tokenizer_files import Counter, TokenizerFile
 from closebell.operators.skew import MAX_BROADCAST_ROWS, lookup_join
-from closebell.session import small_table
 from closebell.sources.files import FileSystem
 from closebell.sources.parquet import materialize_observing, write_parquet
 
@@ -41,18 +41,24 @@ class CountCache:
         self._spark, self._root, self._files = spark, folder, FileSystem(spark, folder)
         self._folder = posixpath.join(folder, f"tokenizer={tokenizer.digest()}")
 
-    def read(self) -> DataFrame:
+    def look_up(self, digests: DataFrame, few: bool) -> DataFrame:
+        """Give each of some distinct digests its ``n_tokens``, which is null for a miss."""
         if not self._files.names(self._folder):
-            return small_table(self._spark, [], _CACHE_SCHEMA)
-        return self._spark.read.schema(_CACHE_SCHEMA).parquet(self._folder).drop("run")
-
-    def append(self, counts: DataFrame) -> int:
-        """Store new counts, and tell how many they were."""
-        run, written = f"run=r{uuid.uuid4().hex}", Observation()
+            return digests.withColumn("n_tokens", F.lit(None).cast("bigint"))
+        stored = self._read(self._folder)
+        stored = (_narrowed(stored, digests) if few else stored).groupBy("digest")
+        return digests.join(stored.agg(F.min("n_tokens").alias("n_tokens")), "digest", "left")
+
+    def append(self, counts: DataFrame) -> DataFrame:
+        """Store new counts, and read them back."""
+        run = f"run=r{uuid.uuid4().hex}"
         staged = posixpath.join(self._root, "_staged", run)
-        write_parquet(counts.observe(written, F.count("*").alias("rows")), staged)
+        write_parquet(counts, staged)
         self._files.move(staged, posixpath.join(self._folder, run))
-        return written.get["rows"]
+        return self._read(posixpath.join(self._folder, run))
+
+    def _read(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(_CACHE_SCHEMA).parquet(folder).drop("run")
 
 
 def count_tokens(
@@ -78,29 +84,31 @@ def count_tokens(
     sized = contents.selectExpr("doc_id", "digest", "bigint(octet_length(content)) AS n_bytes")
     rows, given = materialize_observing(sized, count="count(*)")
 
-    unknown = rows.select("digest").distinct().join(cache.read(), "digest", "left_anti")
-    misses, seen = materialize_observing(unknown, count="count(*)")
-    encoded = 0
-    if seen["count"]:
-        few = seen["count"] <= min(given["count"] / 2, MAX_BROADCAST_ROWS)
-        missing = _contents_of(misses, few, contents)
-        encoded = cache.append(map_texts(missing, _CACHE_SCHEMA, _Encoder(tokenizer), _CHUNK_BYTES))
-    logger.info("Encoded %d texts that were not in the cache", encoded)
-
-    counts = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    wanted = cache.look_up(rows.select("digest").distinct(), given["count"] <= MAX_BROADCAST_ROWS)
+    wanted, seen = materialize_observing(wanted, misses="count_if(n_tokens IS NULL)")
+    counts = wanted.where("n_tokens IS NOT NULL")
+    if seen["misses"]:
+        few = seen["misses"] <= min(given["count"] / 2, MAX_BROADCAST_ROWS)
+        missing = _contents_of(wanted.where("n_tokens IS NULL").select("digest"), few, contents)
+        encoded = map_texts(missing, _CACHE_SCHEMA, _Encoder(tokenizer), _CHUNK_BYTES)
+        counts = counts.unionByName(cache.append(encoded))
+    logger.info("Encoded %d texts that were not in the cache", seen["misses"])
     return lookup_join(rows, counts, ["digest"])
 
 
 def _contents_of(misses: DataFrame, few: bool, contents: DataFrame) -> DataFrame:
     """One ``content`` per missing ``digest``. Copies are dropped before they are shuffled."""
-    if few:
-        # Short hashes of the misses keep nearly all cached texts out of the shuffle.
-        short = F.broadcast(misses.select(F.xxhash64("digest").alias("short")))
-        contents = contents.join(short, F.xxhash64("digest") == F.col("short"), "left_semi")
+    contents = _narrowed(contents, misses) if few else contents
     different = contents.groupBy("digest").agg(F.first("content").alias("content"))
     return different.join(misses.hint("merge"), "digest").select("content", "digest")
 
 
+def _narrowed(rows: DataFrame, few_digests: DataFrame) -> DataFrame:
+    """Keep nearly all rows with other digests out of a shuffle, by broadcasting short hashes."""
+    short = F.broadcast(few_digests.select(F.xxhash64("digest").alias("short")))
+    return rows.join(short, F.xxhash64("digest") == F.col("short"), "left_semi")
+
+
 class _Encoder:
     """Counts chunks of texts, and loads its tokenizer once per task."""
 

@@ -1,4 +1,5 @@
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -77,6 +78,16 @@ def test_equal_contents_share_an_entry_but_two_tokenizers_do_not(spark, tmp_path
     assert tuples_of(tmp_path, "n_tokens") == [(2,), (3,)]
 
 
+def test_stored_counts_are_used_once_even_if_overlapping_runs_both_stored_them(spark, tmp_path):
+    docs = documents(spark, ["a b", "c d e"])
+    count_tokens(docs.where("doc_id = 0"), path_of(BYTE_LEVEL), tmp_path)
+    (run,) = tmp_path.glob("tokenizer=*/run=*")
+    shutil.copytree(run, run.with_name("run=other"))
+    counts = count_tokens(docs, path_of(BYTE_LEVEL), tmp_path)
+    assert tuples_of(counts, "doc_id", "n_tokens") == [(0, 2), (1, 3)]
+    assert not any(run.name in file for file in counts.inputFiles())
+
+
 def test_a_run_that_fails_adds_nothing(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise OSError("stopped")
