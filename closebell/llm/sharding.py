@@ -12,7 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.evaluation import once
 from closebell.llm.frames import max_pieces, packed, uniform, with_rank
+from closebell.sources.publishing import publish
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -52,3 +54,33 @@ def assign_shards(
     pieces = math.ceil(max_pieces(records) * largest_share)
     ranked = with_rank(records, ["shard"], F.lit(pieces), ties=[F.col("row")[key]])
     return ranked.select("row.*", "shard", F.col("rank").alias("slot"))
+
+
+def write_shards(
+    records: DataFrame, weights: Mapping[int, float], path: str, key: str = "doc_id", seed: int = 0
+) -> DataFrame:
+    """Store the result of ``assign_shards`` as Parquet, a folder per shard, and read it back.
+
+    Each file is in the order of its slots, and a shard without records has no folder. The shards
+    appear all at once, so a failed run leaves the earlier ones.
+    """
+    placed = assign_shards(records, weights, key, seed)
+    return publish(placed.sortWithinPartitions("shard", "slot"), path, partition_by="shard")
+
+
+def moved_records(
+    records: DataFrame,
+    before: Mapping[int, float],
+    after: Mapping[int, float],
+    key: str = "doc_id",
+    seed: int = 0,
+) -> DataFrame:
+    """The records that a change of shards or weights moves ``from_shard`` and ``to_shard``.
+
+    Nothing is shuffled. Records with the same key, null included, move together or not at all. An
+    empty table stays empty, and columns with one of the two names are replaced.
+    """
+    old, new = (shard_of(F.col(key), weights, seed) for weights in (before, after))
+    move = once(F.struct(old.alias("from_shard"), new.alias("to_shard")))
+    moves = packed(records.drop("from_shard", "to_shard"), move=move)
+    return moves.where("move.from_shard != move.to_shard").select("row.*", "move.*")

@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.llm.frames import packed
-from closebell.llm.sharding import assign_shards, equal_shards, shard_of
+from closebell.llm.sharding import (
+    assign_shards,
+    equal_shards,
+    moved_records,
+    shard_of,
+    write_shards,
+)
 from closebell.session import settings
 from tests.llm.corpus import documents, keeps_clashes, runs_python, with_clashes, with_ids
 from tests.support import plan_of, rows_of, tuples_of
@@ -65,6 +71,30 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
     assert assign_shards(documents(spark, []), equal_shards(3)).count() == 0
 
 
+def test_the_moves_turn_one_layout_into_the_other(spark):
+    odd = [(None, "a"), (None, None), (1, ""), (1, ""), *((n, "text") for n in range(2, 200))]
+    records, layouts = with_ids(spark, odd), (equal_shards(3), {0: 1, 2: 3, 5: 1})
+    old, new = (tuples_of(assign_shards(records, each), "doc_id", "shard") for each in layouts)
+    expected = [(*was, now[1]) for was, now in zip(old, new) if was != now]
+    moved = moved_records(with_clashes(records, "to_shard", "move"), *layouts)
+    assert tuples_of(moved, "doc_id", "from_shard", "to_shard") == expected
+    assert keeps_clashes(rows_of(moved))
+    assert moved_records(records.limit(0), *layouts).count() == 0
+
+
+def test_each_shard_is_stored_in_its_own_folder_in_the_order_of_its_slots(spark, tmp_path):
+    records, path = documents(spark, [None, "", *map(str, range(500))]), tmp_path / "shards"
+    stored = write_shards(records, equal_shards(3), str(path))
+    columns = ("doc_id", "text", "shard", "slot")
+    expected = assign_shards(records, equal_shards(3))
+    assert tuples_of(stored, *columns) == tuples_of(expected, *columns)
+    assert sorted(each.name for each in path.glob("shard=*")) == ["shard=0", "shard=1", "shard=2"]
+    for file in path.glob("*/*.parquet"):
+        slots = [row["slot"] for row in rows_of(file)]
+        assert slots == sorted(slots)
+    assert write_shards(records.limit(0), equal_shards(3), str(path)).count() == 0
+
+
 @pytest.mark.parametrize("weights", [{}, {0: 0}, {0: -1}, {0: float("nan")}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
