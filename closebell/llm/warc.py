@@ -8,6 +8,10 @@ from closebell.functions.evaluation import once
 # Query parameters that track a visit and do not select a resource.
 _TRACKING = r"^(utm_[a-z]+|gclid|fbclid)(=|$)"
 
+# The scheme, login, host with port, path and query of a URL; and what never needs an escape there.
+_URL_PARTS = r"^\s*([A-Za-z][A-Za-z0-9+.-]*://)([^/?#\s]*@)?([^/?#\s]+)([^?#]*)\??([^#]*)"
+_ESCAPE, _UNRESERVED = "%[0-9A-Fa-f]{2}", "[A-Za-z0-9._~-]"
+
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -58,17 +62,42 @@ def header(headers: Column, name: str) -> Column:
 
 
 def canonical_url(url: Column) -> Column:
-    """One spelling for the URLs of one resource; null for what is no absolute URL.
+    """One spelling for the URLs of one resource (RFC 3986, section 6); null for a relative one.
 
-    Scheme and host go to lower case, an empty path becomes ``/`` and parameters are sorted. The
-    default port, the fragment and tracking parameters are dropped.
+    Scheme and host go to lower case, needless escapes are decoded and the others go to upper case,
+    ``.`` and ``..`` are resolved, an empty path becomes ``/`` and parameters are sorted. The
+    default port, the fragment and tracking parameters are dropped. A login keeps its case.
     """
 
     def part(group: int) -> Column:
-        parts = r"^\s*([A-Za-z][A-Za-z0-9+.-]*://[^/?#\s]+)([^?#]*)\??([^#]*)"
-        return F.regexp_extract(F.rtrim(url), parts, group)
+        return F.regexp_extract(F.rtrim(url), _URL_PARTS, group)
 
-    origin = F.regexp_replace(F.lower(part(1)), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-    kept = F.filter(F.split(part(3), "&"), lambda each: (each != "") & ~each.rlike(_TRACKING))
+    origin = F.concat(F.lower(part(1)), part(2), F.lower(part(3)))
+    origin = F.regexp_replace(origin, r"^(http://.*):(?:80)?$|^(https://.*):(?:443)?$", "$1$2")
+    path = _without_dot_segments(_plainly_escaped(part(4)))
+    parameters = F.split(_plainly_escaped(part(5)), "&")
+    kept = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
     query = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), r"^(?=.)", "?")
-    return F.concat(F.nullif(origin, F.lit("")), F.regexp_replace(part(2), "^$", "/"), query)
+    return F.concat(F.nullif(origin, F.lit("")), path, query)
+
+
+def _plainly_escaped(text: Column) -> Column:
+    def respelt(piece: Column) -> Column:
+        digits, rest = F.upper(F.substring(piece, 2, 2)), F.substr(piece, F.lit(4))
+        meant = F.char(F.conv(digits, 16, 10).cast("int"))
+        plain = F.when(meant.rlike(_UNRESERVED), meant).otherwise(F.concat(F.lit("%"), digits))
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.concat(plain, rest)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), respelt), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(reached: Column, segment: Column) -> Column:
+        parent = F.slice(reached, 1, F.greatest(F.size(reached) - 1, F.lit(0)))
+        deeper = F.array_append(reached, segment)
+        return F.when(segment == "..", parent).when(segment == ".", reached).otherwise(deeper)
+
+    # A path that ends in dots names a folder.
+    segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit(2)), "/")
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.concat(F.lit("/"), F.array_join(resolved, "/"))

@@ -62,6 +62,10 @@ def test_spellings_of_one_url_agree_and_other_urls_stay_apart(spark):
         "HTTP://Example.ORG:80": "http://example.org/",
         "https://example.org:443/A?b=2&utm_source=x&a=1#top": "https://example.org/A?a=1&b=2",
         "https://example.org:80/a/?&": "https://example.org:80/a/",
+        "http://Ann@Example.org:/%7eann/%41%2f%c3%a9": "http://Ann@example.org/~ann/A%2F%C3%A9",
+        "http://example.org/%/%zz%4?%62=%26&a=%2541": "http://example.org/%/%zz%4?a=%2541&b=%26",
+        "http://example.org/a/./b/../../../c//d/..": "http://example.org/c//",
+        "http://example.org/a/%2E%2e/..b/.": "http://example.org/..b/",
         **dict.fromkeys(["/relative", "", None]),
     }
     urls = small_table(spark, zip(spellings), "url string")
