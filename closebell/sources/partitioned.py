@@ -1,8 +1,8 @@
-"""Two Parquet layouts that can be updated without rewriting everything."""
+"""Parquet layouts that can be updated without rewriting everything."""
 
 import operator
 import posixpath
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -20,6 +20,9 @@ from closebell.sources.publishing import publish, publish_folder, publish_partit
 # A UTC day, week or month is known by its first day. None is the period of undated rows.
 Period = date | None
 
+# A change log merges this many batches into a run, and this many runs into a longer one.
+FAN_IN = 64
+
 _FREQUENCIES = {"day": "D", "week": "W", "month": "M"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -169,3 +172,47 @@ class BatchLog:
 
     def _folder(self, batch_id: int) -> str:
         return posixpath.join(self.path, f"batch_id={batch_id}")
+
+
+@dataclass(frozen=True)
+class ChangeLog(BatchLog):
+    """The changes that every batch of a stream makes to a table, and how to ``merge`` them.
+
+    Finished batches are merged into ever longer runs, so ``merge`` must accept its own results. For
+    each length of run, a change is rewritten once and a reader opens at most ``FAN_IN`` folders.
+    Merged batches stay in place, as a reader may be using them.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch. Those before it are final by now, so the run that ends here is merged."""
+        length = 1
+        while batch_id and batch_id % (length * FAN_IN) == 0:
+            length *= FAN_IN
+        run = (batch_id - length, batch_id)
+        if length > 1 and run not in self._runs():
+            publish(self._merged(*run), self._run_folder(*run))
+        super().write(rows, batch_id)
+
+    def current(self) -> DataFrame:
+        """The table that all changes so far add up to."""
+        return self._merged(0, self.next_batch_id())
+
+    def _merged(self, first: int, end: int) -> DataFrame:
+        longest = {start: stop for start, stop in sorted(self._runs()) if stop <= end}
+        folders = []
+        while first < end:
+            stop = longest.get(first)
+            folders.append(self._run_folder(first, stop) if stop else self._folder(first))
+            first = stop or first + 1
+        if not folders:
+            return self.merge(self.read(before=0))
+        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
+
+    def _runs(self) -> set[tuple[int, ...]]:
+        names = FileSystem(self.spark, self.path).names(posixpath.join(self.path, "_runs"))
+        return {tuple(map(int, name.split("-"))) for name in names if not name.startswith(".")}
+
+    def _run_folder(self, first: int, end: int) -> str:
+        return posixpath.join(self.path, "_runs", f"{first}-{end}")

@@ -7,7 +7,7 @@ from closebell.operators.loading import ResponseLoader
 from closebell.operators.stacking import stack
 from closebell.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, TABLE_SCHEMAS
 from closebell.sources.parquet import materialize
-from closebell.sources.partitioned import BatchLog
+from closebell.sources.partitioned import BatchLog, ChangeLog
 from closebell.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -70,10 +70,10 @@ def stream_upsert_bars(
 
 def read_current_bars(spark: SparkSession, workdir: str) -> DataFrame:
     """The table that ``stream_upsert_bars`` keeps."""
-    return latest_deliveries(_current_bars(spark, workdir)[1].read())
+    return _current_bars(spark, workdir)[1].current()
 
 
-def _current_bars(spark: SparkSession, workdir: str) -> tuple[Workspace, BatchLog]:
+def _current_bars(spark: SparkSession, workdir: str) -> tuple[Workspace, ChangeLog]:
     workspace = Workspace(spark, workdir).within("current_bars")
     schema = f"{BAR_SCHEMA}, record_id bigint, received_at timestamp"
-    return workspace, BatchLog(spark, workspace.path("bars"), schema)
+    return workspace, ChangeLog(spark, workspace.path("bars"), schema, latest_deliveries)

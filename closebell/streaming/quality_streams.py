@@ -13,7 +13,7 @@ from closebell.quality.suites import ONE_BAR_PER_KEY, bar_suite
 from closebell.schemas import BAR_KEY
 from closebell.session import small_table
 from closebell.sources.parquet import materialize, read_table
-from closebell.sources.partitioned import BatchLog, PeriodTable
+from closebell.sources.partitioned import BatchLog, ChangeLog, PeriodTable
 from closebell.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -48,15 +48,18 @@ def stream_quality_windows(
 
 def read_quality_windows(spark: SparkSession, workdir: str) -> DataFrame:
     """The table that ``stream_quality_windows`` keeps."""
-    increments = _quality_windows(spark, workdir)[1].read()
-    return increments.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
+    return _quality_windows(spark, workdir)[1].current()
 
 
-def _quality_windows(spark: SparkSession, workdir: str) -> tuple[Workspace, BatchLog]:
+def _quality_windows(spark: SparkSession, workdir: str) -> tuple[Workspace, ChangeLog]:
     workspace = Workspace(spark, workdir).within("quality_windows")
     counts = ", ".join(f"{name} bigint" for name in HOURLY_COUNTS)
     schema = f"window_start timestamp, exchange string, {counts}"
-    return workspace, BatchLog(spark, workspace.path("counts"), schema)
+    return workspace, ChangeLog(spark, workspace.path("counts"), schema, _added_up)
+
+
+def _added_up(increments: DataFrame) -> DataFrame:
+    return increments.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
 
 
 def stream_running_suite(

@@ -8,7 +8,7 @@ from closebell.operators.ordering import first_per_key
 from closebell.operators.skew import lookup_join
 from closebell.operators.stacking import stack
 from closebell.sources.parquet import materialize
-from closebell.sources.partitioned import BatchLog, PeriodTable
+from closebell.sources.partitioned import ChangeLog, PeriodTable
 from closebell.streaming.runtime import CATCH_UP, Pace, read_stream, run_batches
 from closebell.workspace import Workspace
 
@@ -53,15 +53,19 @@ def stream_request_outcomes(
 
 
 def read_request_outcomes(spark: SparkSession, workdir: str) -> DataFrame:
-    """The table that ``stream_request_outcomes`` keeps. The version that saw most calls holds."""
-    versions = _request_outcomes(spark, workdir)[1].read()
-    return first_per_key(versions, ["request_id"], [F.desc("attempts")])
+    """The table that ``stream_request_outcomes`` keeps."""
+    return _request_outcomes(spark, workdir)[1].current()
 
 
-def _request_outcomes(spark: SparkSession, workdir: str) -> tuple[Workspace, BatchLog]:
+def _request_outcomes(spark: SparkSession, workdir: str) -> tuple[Workspace, ChangeLog]:
     workspace = Workspace(spark, workdir).within("request_outcomes")
     schema = "request_id bigint, attempts bigint, first_ok_at timestamp, outcome string"
-    return workspace, BatchLog(spark, workspace.path("outcomes"), schema)
+    return workspace, ChangeLog(spark, workspace.path("outcomes"), schema, _best_informed)
+
+
+def _best_informed(outcomes: DataFrame) -> DataFrame:
+    """Of the versions of a request's outcome, the one that saw most calls holds."""
+    return first_per_key(outcomes, ["request_id"], [F.desc("attempts")])
 
 
 def stream_failure_bursts(

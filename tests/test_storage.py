@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from closebell.plans import browse, derive, validate
 from closebell.session import new_folder, settings, small_table
+from closebell.sources import partitioned
 from closebell.sources.files import FileSystem
 from closebell.sources.parquet import materialize, read_as_stored, release, scratch_scope
-from closebell.sources.partitioned import BatchLog, PeriodTable
+from closebell.sources.partitioned import BatchLog, ChangeLog, PeriodTable
 from closebell.sources.publishing import publish
 from closebell.streaming.quality_streams import stream_running_suite
 from closebell.workspace import Workspace
@@ -124,6 +125,17 @@ def test_a_batch_written_again_replaces_its_first_attempt(spark, tmp_path):
     assert tuples_of(log.read(before=1)) == [(0,)]
 
 
+def test_a_long_change_log_is_read_from_its_longest_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "FAN_IN", 2)
+    log = ChangeLog(spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) id"))
+    assert tuples_of(log.current()) == [(None,)]
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
+        log.write(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
+        assert tuples_of(log.current()) == [(int("1" * (batch_id + 1)),)]
+    opened = {file.split("/")[-2] for file in log.current().inputFiles()}
+    assert opened == {"0-4", "4-6", "batch_id=6"} and log.read().count() == 7
+
+
 def test_nanosecond_timestamps_keep_their_kind(spark, tmp_path):
     moments = pd.to_datetime(["2025-01-03 01:02:03.000004999", "1969-12-31 23:59:59.999999999"])
     path = str(tmp_path / "with space.parquet")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from closebell.sources import partitioned
 from closebell.sources.partitioned import BatchLog, PeriodTable
 from closebell.specs import spec_sql
 from closebell.streaming import bar_streams, quality_streams, service_health
@@ -50,7 +51,8 @@ def forget_last_commit(workdir: Path) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_restart_and_a_replay(spark, tmp_path, name):
+def test_shuffled_batches_with_a_restart_and_a_replay(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(partitioned, "FAN_IN", 2)
     job, inputs = STREAMS[name]
     tables, folder, workdir = odd_tables(seed=2), tmp_path / "in", tmp_path / "out"
     data_dir = write_tables(folder, tickers=tables["tickers"])
