@@ -56,13 +56,16 @@ def drop_near_duplicates(
     search: ChosenPaths = ChosenPaths(),
     shingle_words: int = 5,
     block_sets: int = BLOCK_SETS,
+    loose_groups: bool = False,
 ) -> DataFrame:
     """Keep one row of each class of ``jaccard_join``, with all columns, and rows without an id.
 
-    No links are counted, so documents already known to share a class are not compared.
+    With ``loose_groups``, documents already known to share a class are not compared. That keeps the
+    same rows and takes more jobs, but spares a huge group of loose variants most of its pairs.
     """
     named = one_row_per_id(docs, "doc_id", "text")
-    classes = _classes(_texts(named), search, shingle_words, block_sets, LinkCounter.connect)
+    find_links = LinkCounter.connect if loose_groups else LinkCounter.count
+    classes = _classes(_texts(named), search, shingle_words, block_sets, find_links)
     dropped = join_side(classes.where("id != root").select("id"))
     kept = packed(named).join(dropped, F.expr("row.doc_id = id"), "left_anti")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))

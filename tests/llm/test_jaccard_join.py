@@ -53,7 +53,7 @@ def test_dense_groups_chains_and_shared_passages_agree_with_brute_force(spark, m
 def test_dropping_keeps_the_least_of_each_class_of_a_loose_group(spark):
     random = Random(1)
     texts = [edited(prose(1, 150), random.randrange(1, 5), random) for _ in range(300)]
-    kept = drop_near_duplicates(documents(spark, texts), block_sets=16)
+    kept = drop_near_duplicates(documents(spark, texts), block_sets=16, loose_groups=True)
     classes = sorted({(root,) for _, root, _ in by_brute_force(texts)})
     assert tuples_of(kept, "doc_id") == classes and len(classes) > 1
 
