@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from closebell.llm import frames
 from closebell.llm.embedding_dedup import link_similar_vectors, passes_needed
 from closebell.session import small_table
 from tests.llm.corpus import classes_by_brute_force, with_clashes
@@ -24,7 +25,8 @@ def unit_vectors(count: int, random: np.random.Generator) -> list[np.ndarray]:
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_groups_larger_than_the_window_and_chains_agree_with_brute_force(spark):
+def test_groups_larger_than_the_window_and_chains_agree_with_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     random = np.random.default_rng(0)
     points = unit_vectors(200, random)
     points += [turned(points[0], random.uniform(0.986, 0.999), random) for _ in range(120)]
