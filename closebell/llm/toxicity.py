@@ -15,17 +15,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.arrays import distinct, offsets, owners, ranges
+from closebell.llm.arrays import offsets, owners, ranges
 from closebell.llm.batches import map_texts, with_text_columns
 from closebell.llm.deobfuscation import Deobfuscator, restore_texts
+from closebell.llm.frames import one_row_per_id
+from closebell.llm.shingles import SAMPLES, SKETCH_BITS, shingle_sets, summarise
 from closebell.llm.words import NON_ALPHANUMERIC_ASCII, Words
 from closebell.operators.ordering import page
+from closebell.operators.skew import lookup_join
 from closebell.sources.parquet import materialize
 
 _STEM_LENGTHS = range(3, 9)
 _USUAL_WORDS = 100
 _ITERATIONS = 300
 
+# Densities are added up in whole parts of this size, which gives one sum in any order.
+_DENSITY_UNIT = 1e-6
+
+# Near copies agree in a whole band of their shingle samples, and in this share of all of them.
+# It is two standard errors below a Jaccard similarity of 0.8.
+_COPY_AGREEMENT = 0.7
+_BAND_SAMPLES = 4
+_SHINGLE_WORDS = 5
+
 # Even a term that only one example attests can be learned, if nothing else explains that example.
 _MAX_DOUBT = 2
 
@@ -43,19 +55,20 @@ class ToxicityModel:
     base_risk: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        text, feature, amount = _features(self.deobfuscator.restore(texts), self.terms)
-        risk = self.base_risk + np.bincount(text, amount * self.weights.flat[feature], len(texts))
-        return -np.expm1(-risk)
+        text, term, counts, lengths = _term_counts(self.deobfuscator.restore(texts), self.terms)
+        per_use = self.weights[term, 0] + self.weights[term, 1] / lengths[text]
+        return -np.expm1(-self.base_risk - np.bincount(text, counts * per_use, len(texts)))
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the lexicon from labelled ones.
 
-    ``labels`` has a ``doc_id`` and ``toxic``, which is 0 or 1. The lexicon is fitted on at most
-    ``max_examples`` of them, chosen by the hash of their id, and has at most ``max_terms`` terms.
-    Those two numbers bound what leaves the executors.
+    ``labels`` has a ``doc_id`` and ``toxic``, which is 0 or 1. Copies and near copies with the same
+    label are one example. The lexicon is fitted on at most ``max_examples`` examples, chosen by the
+    hash of their id. Every term of the toxic ones enters the fit, and only its weight decides
+    whether it stays. Their term counts and each term's totals are what leaves the executors.
 
     Null ids and labels teach nothing. An id with several labels takes the greatest, and one with
     several texts the least. Without toxic examples, every text scores near 0.
@@ -63,19 +76,11 @@ def train_toxicity_model(
     deobfuscator = Deobfuscator.train(docs)
     examples = restore_texts(_examples(docs, labels, max_examples), deobfuscator)
     examples = materialize(examples.select("restored", "doc_id", "toxic"))
-    terms, doubts = _suspect_terms(examples, max_terms)
-
-    def features(texts: pa.Array, ids: pa.Array, toxic: pa.Array) -> tuple:
-        text, feature, amount = _features(texts, terms)
-        return ids.take(text), toxic.take(text), feature, amount
-
-    found = map_texts(examples, "id bigint, toxic boolean, feature int, amount double", features)
-    # Harmless texts matter only through each feature's total. Decimals add up alike in any order.
-    totals = found.groupBy(F.expr("IF(toxic, id, NULL) AS doc_id"), "feature")
-    totals = totals.agg(F.expr("double(sum(CAST(amount AS decimal(18, 6)))) AS amount"))
-    sizes = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    weights, base_risk = _fit_noisy_or(totals.toArrow(), np.repeat(doubts, 2), *sizes)
-    weights = weights.reshape(-1, 2)
+    terms, doubts = _suspect_terms(examples)
+    amounts = _total_amounts(examples, terms)
+    # A doubt is a density, so that a long text cannot outweigh it by repeating its own words.
+    exposure = amounts * (1 + np.minimum(doubts, _MAX_DOUBT) / amounts[1])
+    weights, base_risk = _fit_noisy_or(_toxic_counts(examples, terms), exposure, examples.count())
     useful = weights.sum(axis=1) > _LEAST_RISK
     return ToxicityModel(deobfuscator, terms.filter(useful), weights[useful], base_risk)
 
@@ -90,39 +95,95 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), "doc_id", "text")
     labels = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) > 0 AS toxic").dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = labels.join(texts.select("doc_id").distinct(), "doc_id")
+    known = _without_copies(materialize(labels.join(_fingerprints(texts), "doc_id")))
     known = materialize(known.withColumn("draw", F.xxhash64("doc_id")))
     chosen = page(known, ["draw", "doc_id"], max_examples).select("doc_id", "toxic")
-    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
-    return examples.agg(F.min("text").alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id")
+
+
+def _fingerprints(texts: DataFrame) -> DataFrame:
+    """The ``bands`` and ``sketch`` of each ``doc_id``, which travel in place of its text."""
+
+    def summary(chunk: pa.Array, ids: pa.Array) -> tuple:
+        *_, tokens, sketches = summarise(shingle_sets(chunk, _SHINGLE_WORDS), seed=0)
+        sketches = np.frombuffer(b"".join(sketches), np.int64)
+        return ids, tokens, pa.FixedSizeListArray.from_arrays(sketches, SKETCH_BITS)
 
+    valid = texts.selectExpr("make_valid_utf8(text) AS text", "doc_id")
+    summaries = map_texts(valid, "doc_id bigint, tokens array<int>, sketch array<bigint>", summary)
+    starts = range(1, SAMPLES, _BAND_SAMPLES)
+    bands = (F.xxhash64(F.slice("tokens", start, _BAND_SAMPLES)) for start in starts)
+    return summaries.select("doc_id", "sketch", F.array(*bands).alias("bands"))
 
-def _suspect_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that most surely mark toxic texts, and the doubt about each.
+
+def _without_copies(known: DataFrame) -> DataFrame:
+    """Leave out each text that nearly equals the first with its label in one of its bands."""
+    bits = range(SKETCH_BITS)
+    seats = known.selectExpr("doc_id", "toxic", "sketch", "explode(bands) AS band")
+    firsts = seats.groupBy("toxic", "band").agg(
+        F.expr("count(*) AS texts"),
+        F.expr("min(doc_id) AS first"),
+        *(F.expr(f"min_by(sketch[{bit}], doc_id) AS first_{bit}") for bit in bits),
+    )
+    pairs = lookup_join(seats, firsts.where("texts > 1"), ["toxic", "band"]).where("doc_id > first")
+    different = " | ".join(f"(sketch[{bit}] ^ first_{bit})" for bit in bits)
+    copies = pairs.where(f"1 - bit_count({different}) / {SAMPLES} >= {_COPY_AGREEMENT}")
+    return known.select("doc_id", "toxic").join(copies.select("doc_id"), "doc_id", "left_anti")
+
+
+def _suspect_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Every term of the toxic texts, and the doubt about each. No other could get a weight.
 
     A term's doubt is the odds that a text with it is harmless, at the end of Wilson's interval.
     """
 
     def count(texts: pa.Array, toxic: pa.Array) -> tuple:
         words = Words.split(texts, NON_ALPHANUMERIC_ASCII)
-        word, text = np.divmod(distinct(_pairs(words.codes, owners(words.counts))), 1 << 32)
-        in_toxic = np.bincount(word, toxic.to_numpy(zero_copy_only=False)[text])
-        of_word, terms = _terms_of(words.vocabulary)
-        terms = terms.dictionary_encode()
-        uses = (np.bincount(terms.indices, each[of_word]) for each in (np.bincount(word), in_toxic))
-        return terms.dictionary, *uses
+        terms = _terms_of(words.vocabulary)[1].unique()
+        text, term, *_ = _count_in_words(words, terms)
+        in_toxic = toxic.to_numpy(zero_copy_only=False)[text]
+        return terms, np.bincount(term).astype(float), np.bincount(term, in_toxic)
 
     counts = map_texts(examples.drop("doc_id"), "term string, uses double, toxic double", count)
     counts = counts.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
     bound = "(toxic + 2 - 2 * sqrt(toxic * (uses - toxic) / uses + 1)) / (uses + 4)"
     doubted = counts.where("toxic > 0").selectExpr("term", f"1 / ({bound}) - 1 AS doubt")
-    terms, doubts = doubted.orderBy("doubt", "term").limit(max_terms).toArrow().columns
+    terms, doubts = doubted.toArrow().sort_by("term").columns
     return terms.combine_chunks().cast(pa.large_string()), doubts.to_numpy()
 
 
+def _total_amounts(examples: DataFrame, terms: pa.Array) -> np.ndarray:
+    """A row of each term's count in all examples, and a row of the sum of its densities."""
+
+    def add_up(texts: pa.Array) -> tuple:
+        text, term, counts, lengths = _term_counts(texts, terms)
+        seen, which = np.unique(term, return_inverse=True)
+        amounts = counts, np.ceil(counts / lengths[text] / _DENSITY_UNIT)
+        return seen, *(np.bincount(which, each).astype(np.int64) for each in amounts)
+
+    found = map_texts(examples.select("restored"), "term int, uses bigint, density bigint", add_up)
+    totals = found.groupBy("term").agg(F.sum("uses"), F.sum("density")).toArrow()
+    term, uses, density = (column.to_numpy() for column in totals.columns)
+    amounts = uses, density * _DENSITY_UNIT
+    return np.stack([np.bincount(term, each, len(terms)) for each in amounts])
+
+
+def _toxic_counts(examples: DataFrame, terms: pa.Array) -> pa.Table:
+    """A row per toxic text, in the order of their ids: its ``length``, ``terms`` and ``counts``."""
+
+    def listed(texts: pa.Array, ids: pa.Array) -> tuple:
+        text, term, counts, lengths = _term_counts(texts, terms)
+        starts = offsets(np.bincount(text, minlength=len(texts)))
+        return ids, lengths, *(pa.ListArray.from_arrays(starts, each) for each in (term, counts))
+
+    schema = "doc_id bigint, length double, terms array<int>, counts array<int>"
+    found = map_texts(examples.where("toxic").drop("toxic"), schema, listed)
+    return found.toArrow().sort_by("doc_id")
+
+
 def _terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Every term of some words, after the number of its word."""
     space, nothing = pa.array([" ", ""], vocabulary.type)
@@ -135,9 +196,12 @@ def _terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(of_word), pa.concat_arrays(terms)
 
 
-def _features(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which text has how much of which feature: a term's count, then its count per usual length."""
-    words = Words.split(texts, NON_ALPHANUMERIC_ASCII)
+def _term_counts(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, ...]:
+    """Which text has which term how often, and each text's length in usual ones, at least 1."""
+    return _count_in_words(Words.split(texts, NON_ALPHANUMERIC_ASCII), lexicon)
+
+
+def _count_in_words(words: Words, lexicon: pa.Array) -> tuple[np.ndarray, ...]:
     of_word, terms = _terms_of(words.vocabulary)
     entry = pc.index_in(terms, lexicon).fill_null(-1).to_numpy()
     of_word, entry = np.divmod(np.sort(_pairs(of_word, entry)[entry >= 0]), 1 << 32)
@@ -148,34 +212,33 @@ def _features(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarra
     term = entry[ranges(offsets(per_word)[codes], per_word[codes])]
     pairs, counts = np.unique(_pairs(text, term), return_counts=True)
     text, term = np.divmod(pairs, 1 << 32)
-    density = counts / np.maximum(words.counts[text] / _USUAL_WORDS, 1)
-    return np.tile(text, 2), np.append(2 * term, 2 * term + 1), np.append(counts, density)
+    return text, term, counts, np.maximum(words.counts / _USUAL_WORDS, 1)
 
 
 def _pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     return major.astype(np.int64) << 32 | minor
 
 
-def _fit_noisy_or(
-    found: pa.Table, doubts: np.ndarray, examples: int, toxic_examples: int
-) -> tuple[np.ndarray, float]:
-    """The likeliest weights and base risk, by expectation maximisation.
+def _fit_noisy_or(toxic: pa.Table, exposure: np.ndarray, examples: int) -> tuple[np.ndarray, float]:
+    """The likeliest two weights of each term and the base risk, by expectation maximisation.
 
-    ``found`` has the ``amount`` of each ``feature`` in each toxic ``doc_id``, and in all harmless
-    texts under a null id. Each step shares the blame for a toxic text among its features by their
-    present weights, and sets a feature's weight to its blame per amount. A feature's doubt counts
-    as a further harmless amount, so that of two explanations the better attested one wins.
+    Each step shares the blame for a ``toxic`` text among its terms by their present weights, and
+    sets a weight to its blame per ``exposure``. That is the term's amount in all examples, with its
+    doubt as a further harmless amount, so that of two explanations the better attested one wins.
     """
-    features = len(doubts)
-    found = found.sort_by([("doc_id", "ascending"), ("feature", "ascending")])
-    exposure = np.bincount(found["feature"], found["amount"], features)
-    exposure = exposure + np.minimum(doubts, _MAX_DOUBT)
-    ids, feature, amount = (column.to_numpy() for column in found.drop_null().columns)
-    text = np.unique(ids, return_inverse=True)[1]
-    weights, base_risk = np.full(features, 0.1), 0.1
+    terms, counts = (toxic[name].combine_chunks() for name in ("terms", "counts"))
+    sizes = terms.value_lengths().to_numpy()
+    term, count = terms.flatten().to_numpy().astype(np.intp), counts.flatten().to_numpy()
+    starts, filled = offsets(sizes)[:-1][sizes > 0], sizes > 0
+    scales = np.ones(len(toxic)), 1 / toxic["length"].to_numpy()
+    weights, base_risk = np.full(exposure.shape, 0.1), 0.1
     for _ in range(_ITERATIONS):
-        risk = base_risk + np.bincount(text, amount * weights[feature], toxic_examples)
+        risk = np.full(len(toxic), base_risk)
+        for weight, scale in zip(weights, scales):
+            risk[filled] += scale[filled] * np.add.reduceat(count * weight[term], starts)
         blame = -1 / np.expm1(-risk)
-        weights *= np.bincount(feature, amount * blame[text], features) / exposure
+        for weight, scale, exposed in zip(weights, scales, exposure):
+            blamed = np.bincount(term, count * np.repeat(blame * scale, sizes), len(weight))
+            weight *= blamed / exposed
         base_risk = max(base_risk * blame.sum() / (examples + 1), _LEAST_RISK)
-    return weights, float(base_risk)
+    return weights.T, float(base_risk)

@@ -93,6 +93,33 @@ def test_documents_without_a_label_are_classified_rightly(corpus, max_examples):
     assert all((score >= 0.5) == (doc_id % 4 == 0) for doc_id, score in scores)
 
 
+@pytest.mark.parametrize("changed_words", [0, 5])
+def test_copies_of_a_long_toxic_text_neither_hide_insults_nor_taint_its_words(
+    spark, corpus, changed_words
+):
+    docs, labels = corpus
+    filler = prose(0, 3000, "bry clo dwe fru gly kna plo sme tri zwo".split()).split()
+
+    def copy(number: int) -> tuple[int, str]:
+        changed = Random(number).sample(range(len(filler)), changed_words)
+        words = ("good" if place in changed else word for place, word in enumerate(filler))
+        return number, " ".join([*words, "stupid", "idiot"])
+
+    copies = with_ids(spark, map(copy, range(1000, 1150)))
+    model = train_toxicity_model(docs.union(copies), labels.union(copies.selectExpr("doc_id", "1")))
+    scores = tuples_of(score_toxicity(docs.where("doc_id >= 300"), model), "doc_id", "score")
+    assert all((score >= 0.5) == (doc_id % 4 == 0) for doc_id, score in scores)
+    assert model.scores(pa.array([" ".join(filler[:200])]))[0] < 0.5
+
+
+def test_the_lexicon_holds_as_many_insults_as_the_examples_attest(spark):
+    insults = ["".join(letters) for letters in itertools.permutations("bcdfghjkmnpqrvw", 3)]
+    texts = [f"{insult} " * 5 for insult in insults] + [prose(n, 20) for n in range(6000)]
+    labels = labels_of(spark, [(n, int(n < len(insults))) for n in range(len(texts))])
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert list(np.flatnonzero(model.scores(pa.array(texts)) >= 0.5)) == list(range(len(insults)))
+
+
 def test_a_disguised_insult_scores_like_a_plain_one(model):
     plain, *disguised = model.scores(pa.array(["idiot", "1d10t", "i d i o t", "idiooooot"]))
     assert plain > 0.5 and disguised == [plain] * 3
