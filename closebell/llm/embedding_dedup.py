@@ -5,6 +5,11 @@ vector with the next few (Charikar, "Similarity Estimation Techniques from Round
 2002). The verified pairs of all passes are joined into components. A window cannot show all links
 of a group that is larger than itself, so the links inside each component are then counted exactly.
 
+The passes are so many that a linked pair is likely to share a key prefix in one of them. Where
+vectors crowd in one direction, the run with that prefix is longer than a window, and all its pairs
+are compared in tiles. So the recall does not depend on how the vectors are spread, but the time is
+quadratic in such a run, unless the windows have already connected it.
+
 Only keys and short sketches are sorted. A vector travels to a window just if its sketch is close
 to another there.
 """
@@ -25,7 +30,8 @@ from closebell.llm.frames import join_side, one_row_per_id
 from closebell.llm.links import Comparison, LinkCounter, classes_of_rows, collapse_copies
 from closebell.operators.graphs import connected_components
 from closebell.operators.ordering import number_rows
-from closebell.sources.parquet import materialize
+from closebell.operators.skew import lookup_join
+from closebell.sources.parquet import materialize, materialize_observing
 
 BLOCK_VECTORS = 512
 
@@ -55,7 +61,7 @@ def link_similar_vectors(
     Gives one row per ``vec_id``: ``n_links``, the other vectors linked directly; ``component_id``,
     the least id that links reach; and ``kept``, whether that is its own. Cosines are computed in
     double precision. The number of passes grows with the largest label, so that a lone pair at the
-    threshold is found with a probability of about ``recall``.
+    threshold is found with a probability of at least ``recall``, however many others are near it.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds
     a null or non-finite component. Vectors of different lengths never link. Rows that share an id
@@ -73,17 +79,19 @@ def link_similar_vectors(
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     passes = passes_needed(largest, threshold, recall, window)
     windows = _Windows(window, threshold, _max_different_bits(threshold, recall))
-    places = _sorted_places(_with_keys(nodes, passes, seed), window, block_vectors)
+    keyed = _with_keys(nodes, passes, seed)
+    places = _sorted_places(keyed, window, block_vectors)
     roots = materialize(connected_components(_verified_links(places, nodes, windows)))
 
     def at_least(least: float) -> Comparison:
         return lambda tile, *sides: _cosines(_matrix(tile), *sides) >= least
 
     closeness = at_least(threshold), at_least(math.cos(math.acos(threshold) / 2) + _ROUNDING)
+    counter = LinkCounter(nodes.select("node", "value"), *closeness, block_vectors)
+    roots = _join_crowded_runs(keyed, roots, counter, _prefix_bits(largest, window), window)
     members = roots.join(nodes.select("node", "copies"), "node").selectExpr(
         "node", "copies", "root AS group", "array(root) AS cells", "1 AS places"
     )
-    counter = LinkCounter(nodes.select("node", "value"), *closeness, block_vectors)
     compared = counter.count(materialize(members))
     return classes_of_rows(rows, nodes, compared, roots).selectExpr(
         "id AS vec_id", "n_links", "root AS component_id", "id = root AS kept"
@@ -91,12 +99,16 @@ def link_similar_vectors(
 
 
 def passes_needed(vectors: int, threshold: float, recall: float, window: int) -> int:
-    """A pair meets if its keys share so many leading bits that less than a window of others do."""
+    """A pair meets in a pass if its keys have the same prefix."""
     if vectors <= window + 1 or threshold == 1:
         return 1
-    leading_bits = math.log2(vectors / window) + 1
-    meets = (1 - math.acos(threshold) / math.pi) ** leading_bits
-    return math.ceil(math.log1p(-recall) / math.log1p(-meets))
+    meets = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
+    return math.ceil(math.log((1 - _SKETCH_MISSES) * (1 - recall)) / math.log1p(-meets))
+
+
+def _prefix_bits(vectors: int, window: int) -> int:
+    """So many leading bits part evenly spread vectors into runs of at most half a window."""
+    return math.ceil(math.log2(max(vectors / window, 1))) + 1
 
 
 def _max_different_bits(threshold: float, recall: float) -> int:
@@ -181,6 +193,19 @@ def _verified_links(places: DataFrame, nodes: DataFrame, windows: _Windows) -> D
     return stretches.applyInArrow(lambda rows: windows.links(rows), "a bigint, b bigint")
 
 
+def _join_crowded_runs(
+    keyed: DataFrame, roots: DataFrame, counter: LinkCounter, prefix_bits: int, window: int
+) -> DataFrame:
+    """Join the components that link within a run of one key prefix that no window spans."""
+    prefix = f"shiftright(key, {_KEY_BITS - prefix_bits})"
+    members = keyed.selectExpr("node", f"xxhash64(pass, label, width, {prefix}) AS cell")
+    crowded = members.groupBy("cell").count().where(f"count > {window + 1}").select("cell")
+    crowded, seen = materialize_observing(crowded, runs="count(*)")
+    if not seen["runs"]:
+        return roots
+    return counter.join_classes(roots, lookup_join(members, crowded, ["cell"]))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows, each scaled by a power of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -65,6 +65,35 @@ class LinkCounter:
         """Like ``count``, but with only enough of the links to give the same classes."""
         return self._links(nodes, self._connected_cores)
 
+    def join_classes(self, roots: DataFrame, members: DataFrame) -> DataFrame:
+        """The ``roots`` after adding every link between two ``members`` of a ``cell``.
+
+        A ``node`` may be in many cells. Those of a cell's largest class are not compared with each
+        other, so a cell that is nearly all one class takes linear time.
+        """
+        members = members.join(roots, "node", "left")
+        members = materialize(members.selectExpr("cell", "node", "ifnull(root, node) AS root"))
+        classes = members.groupBy("cell", "root").count()
+        cells = classes.groupBy("cell").agg(
+            F.expr("max_by(root, struct(count, root)) AS core"),
+            F.expr(f"ceil(max(count) / {self.block_places}) AS inside"),
+            F.expr(f"ceil((sum(count) - max(count)) / {self.block_places}) AS outside"),
+        )
+        # The blocks of the largest class have the negative numbers.
+        own = "IF(root = core, -1 - pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
+        met = "sequence(IF(root = core, 0, -inside), outside - 1)"
+        seats = join_side(lookup_join(members, cells.where("outside > 0"), ["cell"]))
+        seated = self.values.join(seats, "node").selectExpr(
+            "root AS node",
+            "1L AS copies",
+            "value",
+            f"xxhash64(cell, {own}) AS block",
+            f"transform({met}, n -> xxhash64(cell, n)) AS partners",
+        )
+        bridges = _compare_tiles(seated, self.linked).where("node != root").select("node", "root")
+        bridges, seen = materialize_observing(bridges, count="count(*)")
+        return materialize(class_roots(stack([roots, bridges]))) if seen["count"] else roots
+
     def _links(self, nodes: DataFrame, find_cores: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The links inside the cores of large groups, and those of all other pairs that meet."""
         crowded, seen = materialize_observing(self._crowded(nodes, ["group"]), count="count(*)")

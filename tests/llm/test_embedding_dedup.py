@@ -50,6 +50,18 @@ def test_lone_pairs_just_above_the_threshold_reach_the_recall_and_none_below_lin
     assert all(pair % 2 == 0 for pair in pairs) and len(pairs) >= 0.99 * 1500
 
 
+def test_pairs_inside_a_dense_cluster_reach_the_recall(spark):
+    random, centre = np.random.default_rng(2), np.full(64, 1 / 8)
+    points = [turned(centre, 0.96, random) for _ in range(20_000)]
+    points = np.array(points + [turned(point, 0.981, random) for point in points[:1000]])
+    rows = [(number, point, 0) for number, point in enumerate(points.tolist())]
+    linked = link_similar_vectors(vectors_of(spark, rows))
+    _, roots, links = np.array(tuples_of(linked, "vec_id", "component_id", "n_links")).T
+    expected = np.array([(points @ point >= 0.98).sum() - 1 for point in points[:1000]])
+    assert (roots[:1000] == roots[-1000:]).sum() >= 999
+    assert (links[:1000] == expected).sum() >= 999 and (links[:1000] <= expected).all()
+
+
 def test_passes_grow_slowly_with_the_number_of_vectors():
     passes = [passes_needed(10**power, 0.98, 0.999, 64) for power in (1, 4, 9)]
     assert 1 == passes[0] < passes[1] < passes[2] < 40
