@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.llm.arrays import offsets, ranges
@@ -40,6 +40,9 @@ class _Level:
 class ContextTree:
     """One language's code, from the ``count`` of each ``gram`` whose context has a ``depth``.
 
+    Each entry has the ``total`` count of its context and the ``kinds`` of bytes seen there, so it
+    costs the same bits whichever other entries were pruned.
+
     After an escape, the bytes that the longer context knew are excluded from the shorter one. That
     scales all probabilities there by one factor, which is stored as part of the escape's cost.
     """
@@ -50,9 +53,9 @@ class ContextTree:
         grams_below, shares_below = np.arange(256), np.full(256, 1 / 256)
         for depth, level in entries.sort_values("gram").groupby("depth"):
             grams, counts = level["gram"].to_numpy(), level["count"].to_numpy()
-            contexts, context = np.unique(grams >> 8, return_inverse=True)
-            kinds = np.bincount(context)
-            mass = np.bincount(context, counts) + kinds
+            contexts, first, context = np.unique(grams >> 8, return_index=True, return_inverse=True)
+            kinds = level["kinds"].to_numpy()[first]
+            mass = level["total"].to_numpy()[first] + kinds
             below = np.searchsorted(grams_below, _last_bytes(grams, max(int(depth), 1)))
             excluded = np.bincount(context, shares_below[below])
             escape_bits = np.log2(mass / kinds * np.maximum(1 - excluded, np.finfo(float).tiny))
@@ -98,7 +101,8 @@ def train_language_model(
     """Count the bytes after contexts of up to ``order`` bytes, in every ``text`` of each ``lang``.
 
     The model goes to every task, so its trees are pruned to ``max_entries`` counts in all: those
-    with the greatest share of their language. A pruned byte is coded through an escape.
+    with the greatest share of their language. These keep the code lengths that all counts give
+    them. A pruned byte is coded through an escape.
 
     A null language, or a null or empty text, teaches nothing. Repeated rows count each time.
     """
@@ -125,6 +129,10 @@ def train_language_model(
         .agg(total),
         entries="count(*)",
     )
+    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
+    entries = entries.withColumns(
+        {"total": F.sum("count").over(context), "kinds": F.count("*").over(context)}
+    )
     if seen["entries"] > max_entries:
         entries = _prune(entries, max_entries)
     by_language = entries.toArrow().to_pandas().groupby("lang")

@@ -65,6 +65,14 @@ def test_unseen_texts_are_identified_even_by_a_pruned_model(spark, training, max
     assert all(row["lang_pred"] == row["lang"] and 0.5 < row["score"] <= 1 for row in found)
 
 
+def test_pruning_leaves_the_code_lengths_of_the_kept_entries_exact(spark):
+    known = ["abab"] * 20 + ["ac", "ad", "be", "f"]
+    rows = examples(spark, [(text, "aa") for text in known])
+    model = train_language_model(rows, order=1, max_entries=5)
+    [[bits]] = model.code_lengths(pa.array(["abab"]))
+    assert bits == pytest.approx(bits_by_hand(known, "abab", 1))
+
+
 def test_odd_rows_are_scored_whole_and_keep_their_columns(spark, training):
     mostly_bb = f"{prose(1, 20_000, LANGUAGES['aa'])} {prose(2, 400_000, LANGUAGES['bb'])}"
     docs = with_clashes(documents(spark, [None, "", "12 !?", "ç", "ç", mostly_bb]), "score")
