@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from time import monotonic
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,15 +12,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from closebell.schemas import TABLE_SCHEMAS
+from closebell.session import settings
 from closebell.sources import service
 from closebell.sources.files import FileSystem
-from closebell.sources.parquet import materialize_observing, write_parquet
+from closebell.sources.parquet import materialize, materialize_observing, write_parquet
 
 # The client travels with its tasks, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(service)
 
 _WAVE_PER_CONNECTION = 32
 
+# Each wave is a Spark job. It should last long against a job's fixed cost, yet be cheap to repeat.
+_WAVE_SECONDS = 30
+_MAX_WAVE_GROWTH = 4
+
+# Readers take thousands of rows at once, however large the bodies, but never more than a row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
+
 
 def land_responses(
     requests: DataFrame,
@@ -35,8 +44,9 @@ def land_responses(
     default there is one per core.
 
     Answers are stored before anything reads them, so no later plan can repeat a call. They are
-    committed in waves of about ``wave_size`` requests, so a crash repeats at most one wave, and a
-    lost executor only its part of one.
+    committed in waves, so a crash repeats at most one wave, and a lost executor only its part of
+    one. A wave has about ``wave_size`` requests. By default the first is small, and each later one
+    takes about half a minute at the pace of the one before, but is no smaller than the first.
     """
     spark = requests.sparkSession
     schema = StructType.fromDDL(TABLE_SCHEMAS["eod_responses"])
@@ -56,23 +66,43 @@ def land_responses(
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     connections = connections or spark.sparkContext.defaultParallelism
-    calls, seen = materialize_observing(_calls(requests), count="count(*)")
-    waves = max(math.ceil(seen["count"] / (wave_size or _WAVE_PER_CONNECTION * connections)), 1)
+    lot_size = wave_size or _WAVE_PER_CONNECTION * connections
     next_id = first_id
-    for wave in range(waves):
+    for wave in _waves(_calls(requests), lot_size, paced=not wave_size):
         landed = Observation()
         attempts = (
-            calls.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
-            .repartition(connections, "request_id")
+            wave.repartition(connections, "request_id")
             .mapInArrow(fetch, attempt_schema)
             .select((F.monotonically_increasing_id() + next_id).alias("response_id"), "*")
             .observe(landed, F.expr(f"coalesce(max(response_id) + 1, {next_id}) AS next_id"))
         )
-        write_parquet(attempts, path, append=True)
+        with settings(spark, _SMALL_ROW_GROUPS):
+            write_parquet(attempts, path, append=True)
         next_id = landed.get["next_id"]
     return spark.read.schema(schema).parquet(path).where(F.col("response_id") >= first_id)
 
 
+def _waves(calls: DataFrame, lot_size: int, paced: bool) -> Iterator[DataFrame]:
+    """Deal the calls into lots of about ``lot_size``, and give every lot once.
+
+    A wave is one lot or, if ``paced``, as many as fit the time of a wave, going by how long the
+    caller took over the last. Lots are stored in order, so a wave's scan skips the others.
+    """
+    calls, seen = materialize_observing(calls, count="count(*)")
+    lots = max(math.ceil(seen["count"] / lot_size), 1)
+    calls = calls.withColumn("lot", F.pmod(F.xxhash64("request_id"), F.lit(lots)))
+    if lots > 1:
+        calls = materialize(calls.sort("lot"))
+    first, width = 0, 1
+    while first < lots:
+        started = monotonic()
+        yield calls.where(F.col("lot").between(first, first + width - 1)).drop("lot")
+        first += width
+        if paced:
+            growth = min(_WAVE_SECONDS / (monotonic() - started), _MAX_WAVE_GROWTH)
+            width = max(int(width * growth), 1)
+
+
 def _calls(requests: DataFrame) -> DataFrame:
     return requests.selectExpr(
         "request_id",

@@ -1,6 +1,7 @@
 """Nothing here opens a connection. The address and the access key are made up for the tests."""
 
 import io
+import itertools
 import json
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
@@ -11,7 +12,7 @@ from pyspark import TaskContext, cloudpickle
 
 from closebell.operators.bars import IngestError
 from closebell.plans import fetch, ingest
-from closebell.sources import service
+from closebell.sources import fetching, service
 from closebell.sources.parquet import read_table
 from closebell.sources.service import ACCESS_KEY_VARIABLE, HttpTransport, Pager
 from tests.support import request, sent, tuples_of, write_tables
@@ -207,3 +208,42 @@ def test_a_large_pull_is_fetched_by_several_tasks_and_a_string_is_one_symbol(spa
     bars = fetch.pull_from_service(spark, pager, symbols=symbols, start="2022-01-01")
     assert bars.count() == 4 * 250 and len(set(tuples_of(bars, "volume"))) > 1
     assert tuples_of(fetch.pull_from_service(spark, pager, symbols="AB"), "symbol") == [("AB",)]
+
+
+def waves_to_fetch(spark, tmp_path, count: int, **options) -> int:
+    """Fetch requests of two pages over one connection, which lands one file per wave."""
+    requests = [request(number, page_limit=2) for number in range(count)]
+    folder = write_tables(tmp_path, eod_requests=requests)
+    table = read_table(spark, folder, "eod_requests")
+    progress = fetch.fetch_requests(table, Pager(holding(3)), folder, connections=1, **options)
+    assert tuples_of(progress) == [(number, 2, 3, True, None) for number in range(count)]
+
+    landed = tmp_path / "eod_responses.parquet"
+    pages = list(itertools.product(range(count), (0, 2)))
+    assert tuples_of(landed, "request_id", "page_offset") == pages
+    assert len(set(tuples_of(landed, "response_id"))) == len(pages)
+    return len(list(landed.glob("*.parquet")))
+
+
+def test_a_quick_service_is_fetched_in_few_waves(spark, tmp_path):
+    assert waves_to_fetch(spark, tmp_path, 640) <= 5
+
+
+def test_a_given_wave_size_holds_however_quick_the_service_is(spark, tmp_path):
+    assert waves_to_fetch(spark, tmp_path, 80, wave_size=20) == 4
+
+
+def test_waves_shrink_again_when_the_service_slows_down(spark, monkeypatch):
+    seconds, sizes = [], []
+    monkeypatch.setattr(fetching, "monotonic", lambda: sum(seconds))
+    for wave in fetching._waves(spark.range(800).toDF("request_id"), 100, paced=True):
+        sizes.append(wave.count())
+        seconds.append(600 if seconds else 1)
+    assert sum(sizes) == 800 and [round(size / 100) for size in sizes] == [1, 4, 1, 1, 1]
+
+
+def test_a_wave_does_not_scan_all_requests(spark):
+    wave = next(fetching._waves(spark.range(400_000).toDF("request_id"), 100, paced=False))
+    assert wave.collect()
+    scan = wave._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000
