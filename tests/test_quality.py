@@ -71,6 +71,26 @@ def test_which_rows_keep_and_break_a_rule(spark, rule, schema, kept, exempt, bre
     assert results_of(sound, rule, allowed=allowed)[0]["success"] and not result["success"]
 
 
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_a_lookup_does_not_change_what_the_rules_beside_it_count(spark, copies):
+    rows = [("x", 2.0, 1.0), ("x", NAN, None), ("", 1.0, 1.0), (None, None, 1.0), (None, INF, 0.0)]
+    table = small_table(spark, rows * copies, "name string, copies double, key_0 double")
+    allowed = small_table(spark, [("x",), ("x",), (None,), ("unused",)], "name string")
+    rules = [NotNull("name"), NotNull("copies"), GreaterThan("copies", "key_0"), RowCount(1, 5)]
+    *beside, lookup = results_of(table, *rules, InTable("name", "allowed", "name"), allowed=allowed)
+    assert beside == results_of(table, *rules)
+    assert [result["unexpected_count"] for result in beside] == [2 * copies] * 3 + [None]
+    assert beside[-1]["success"] == (copies == 1)
+    assert (lookup["missing_count"], lookup["unexpected_count"]) == (2 * copies, copies)
+
+
+def test_a_number_that_equals_two_allowed_values_is_one_row_to_other_rules(spark):
+    table = small_table(spark, [(2.0**53,)], "a double")
+    allowed = small_table(spark, [(2**53,), (2**53 + 1,)], "a bigint")
+    filled, _ = results_of(table, NotNull("a"), InTable("a", "allowed", "a"), allowed=allowed)
+    assert filled["element_count"] == 1
+
+
 def test_a_tolerance_lets_a_share_of_the_rows_break_a_rule(spark):
     table = spark.range(10).selectExpr("IF(id < 3, NULL, id) AS a")
     results = results_of(table, NotNull("a", tolerance=0.29), NotNull("a", tolerance=0.3))

@@ -6,6 +6,7 @@ from closebell.operators.bars import delivered_between, delivered_bars, latest_d
 from closebell.operators.responses import first_pages
 from closebell.plans import audit, browse, derive, fetch, validate
 from closebell.quality.results import run_suite
+from closebell.quality.rows import with_examples
 from closebell.quality.rules import KeyRule
 from closebell.quality.suites import Suite, bar_suite
 from closebell.session import settings
@@ -44,6 +45,17 @@ def test_all_local_rules_share_one_scan(spark, odd_dir):
     assert plan_of(run_suite(read_table(spark, odd_dir, "eod_bars"), local)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_standard_suite_and_its_examples_take_three_scans(spark, odd_dir, broadcast_limit):
+    bars, suite = read_table(spark, odd_dir, "eod_bars"), bar_suite()
+    tables = {"tickers": read_table(spark, odd_dir, "tickers")}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        results = with_examples(run_suite(bars, suite, tables), bars, suite, tables)
+        results.collect()
+    executed = plan_of(results).partition("== Initial Plan ==")[0]
+    assert executed.count("eod_bars.parquet") == 3
+
+
 def test_bodies_and_dates_are_parsed_once_and_reduced_before_the_shuffle(spark, odd_dir):
     pages = plan_of(first_pages(read_table(spark, odd_dir, "eod_responses")))
     winners = plan_of(latest_deliveries(delivered_bars(read_table(spark, odd_dir, "eod_records"))))
