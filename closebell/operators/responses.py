response_records_table: drop copies before building the records

Symptom: Removing responses that landed twice shuffled about three times the size of the input.
Evidence: On 0.02 GB the only exchange wrote and read 57 MB for 15,100 responses. It carried each record as a parsed map, which is larger than the JSON it came from.
Fix: Shuffle the bodies and build the records afterwards. Copies are still reduced within each task first, and a quick count of the records makes a sound row win over a damaged one with its id. record_field_census and refetched_page_changes share this step.
Effect: at 1 GB of input CPU 360 -> 309 s, shuffle 0.56 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 303 -> 168 MB; at 6 GB of input CPU 1074 -> 995 s, shuffle 3.35 -> 2.12 GB, spill 0.49 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 907 -> 471 MB; with hot keys, at 1 GB of input CPU 389 -> 358 s, shuffle 0.56 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 303 -> 168 MB.

@@ -1,8 +1,8 @@
 """From the service's raw answers to pages and records.
 
 A response is *usable* if its status is 200 and its body is a JSON object whose ``data`` is an
-array. Rows with the same ``response_id`` are copies. Bodies are parsed where they are read, so
-that shuffles carry only the fields that a job needs.
+array. Rows with the same ``response_id`` are copies. A shuffle carries either a body or the fields
+that a job needs of it, never both.
 """
 
 from collections.abc import Sequence
@@ -55,14 +55,20 @@ def answers_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return lookup_join(responses, unknown, ["request_id"], "left_anti")
 
 
-def drop_copies(responses: DataFrame) -> DataFrame:
-    """Keep one row per ``response_id``."""
-    return first_per_key(responses, ["response_id"], ["response_id"])
+def drop_copies(responses: DataFrame, order: Column | str = "response_id") -> DataFrame:
+    """Keep one row per ``response_id``, the first in ``order``."""
+    return first_per_key(responses, ["response_id"], [order])
 
 
 def usable_responses(responses: DataFrame, record_type: str = BAR_FIELDS) -> DataFrame:
-    """Every usable response once, with ``records`` in place of its body."""
-    return drop_copies(_usable(responses, record_type))
+    """Every usable response once, with ``records`` in place of its body.
+
+    Parsed records are larger than their JSON text, so they are built only after the shuffle that
+    drops copies. Before it they are merely counted, lest a damaged copy displace a sound one.
+    """
+    answers = with_record_count(responses.where("status = 200"))
+    kept = drop_copies(answers, order=F.isnull("record_count")).drop("record_count")
+    return _usable(kept, record_type)
 
 
 def first_pages(responses: DataFrame, record_type: str = BAR_FIELDS) -> DataFrame:

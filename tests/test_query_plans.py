@@ -66,6 +66,12 @@ def test_bodies_and_dates_are_parsed_once_and_reduced_before_the_shuffle(spark,
         assert "Partial" in plan.partition("Exchange")[2]
 
 
+def test_records_are_built_only_after_the_shuffle_that_drops_copies(spark, odd_dir):
+    after, before = plan_of(fetch.response_records_table(spark, odd_dir)).split("Exchange")
+    assert "MapType" in after and "MapType" not in before
+    assert "Partial" in before and before.count("FileScan") == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "report",
