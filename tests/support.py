@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,20 @@ def delivery(record_id: int, received: str, day="2025-01-02", symbol="AAA", **ch
     return {"record_id": record_id, "received_at": at(received), **sent(day, symbol, **changes)}
 
 
+def steady_feed(spark: SparkSession, deliveries_per_bar: int = 1) -> DataFrame:
+    """A feed of 100 days for each of 400 symbols, with a split or a dividend now and then."""
+    return spark.range(40_000 * deliveries_per_bar).selectExpr(
+        "id AS record_id",
+        "timestamp_seconds(id) AS received_at",
+        "string(DATE '2025-01-01' + int(id DIV 400 % 100)) AS date",
+        "'S' || id % 400 AS symbol",
+        *(f"10D + id % 7 AS {name}" for name in ("open", "high", "low", "close", "adj_close")),
+        "100L AS volume",
+        "IF(id % 101 = 0, 2D, 1D) AS split_factor",
+        "IF(id % 53 = 0, 0.5D, 0D) AS dividend",
+    )
+
+
 def response(response_id: int, body: list | str | None, request_id: int = 1, **changes) -> dict:
     """A response with status 200. A list of records is wrapped in an envelope."""
     return {

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators import ordering, sizing, skew
+from closebell.operators import deliveries, ordering, sizing, skew
 from closebell.operators.graphs import chain_ends, connected_components
 from closebell.operators.ordered_groups import (
     OrderedGroups,
@@ -19,8 +19,22 @@ from closebell.operators.ordered_groups import (
 )
 from closebell.operators.quantiles import quantile, rank_values
 from closebell.operators.skew import HotKeys, lookup_join
+from closebell.operators.stacking import stack
 from closebell.session import settings, small_table
-from tests.support import assert_same_rows, assert_same_table, plan_of, tuples_of
+from closebell.sources.parquet import read_table, table_path, write_parquet
+from closebell.specs import spec_sql
+from tests.support import (
+    INF,
+    NAN,
+    arrow_table,
+    assert_same_rows,
+    assert_same_table,
+    delivery,
+    duck,
+    plan_of,
+    steady_feed,
+    tuples_of,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -107,6 +121,26 @@ def test_quantiles_are_exact(skewed):
     )
 
 
+def test_adjusted_closes_are_right_for_hot_and_ordinary_symbols_alike(spark, tmp_path):
+    changes = [{"close": close} for close in (None, NAN, INF, 0.0, 20.0)]
+    changes += [{"adj_close": None}, {"split_factor": 0.0}, {"dividend": 99.0}]
+    changes += [{"date": text} for text in (None, "", "2025-02-30", "1969-12-31T23:00:00-0500")]
+    odd = [
+        delivery(-1 - day - 100 * place, "2025-06-01", f"2025-01-{day + 1:02}", symbol, **changed)
+        for place, symbol in enumerate([None, "", *(f"S{number}" for number in range(8))])
+        for day, changed in enumerate(changes)
+    ]
+    hot = steady_feed(spark, deliveries_per_bar=100).where("symbol = 'S0'")
+    feed = [steady_feed(spark), hot, spark.createDataFrame(arrow_table("eod_records", odd * 2))]
+    write_parquet(stack(feed), table_path(str(tmp_path), "eod_records"))
+    records = read_table(spark, str(tmp_path), "eod_records")
+    audited = deliveries.adjusted_close_audit(records)
+    assert_same_table(audited, duck(str(tmp_path), spec_sql("adjusted_close_audit")))
+    reduced_first = records.where(deliveries._often_redelivered(records)).select("symbol")
+    symbols = tuples_of(reduced_first.distinct())
+    assert ("S0",) in symbols and len(symbols) < 100
+
+
 def test_a_sort_spreads_the_copies_of_one_key(skewed):
     assert largest_task(ordering.sort_rows(skewed.select("key"), ["key"])) < ROWS / 4
     assert largest_task(ordering.sort_rows(skewed.coalesce(2), ["key"])) < ROWS / 4

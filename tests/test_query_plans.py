@@ -3,6 +3,7 @@
 import pytest
 
 from closebell.operators.bars import delivered_between, delivered_bars, latest_deliveries
+from closebell.operators.deliveries import adjusted_close_audit
 from closebell.operators.responses import first_pages
 from closebell.plans import audit, browse, derive, fetch, validate
 from closebell.quality.results import run_suite
@@ -11,7 +12,7 @@ from closebell.quality.rules import KeyRule
 from closebell.quality.suites import Suite, bar_suite
 from closebell.session import settings
 from closebell.sources.parquet import read_table
-from tests.support import plan_of
+from tests.support import plan_of, steady_feed
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +73,15 @@ def test_records_are_built_only_after_the_shuffle_that_drops_copies(spark, odd_d
     assert "Partial" in before and before.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("deliveries_per_bar, shuffles", [(1, 1), (5, 2)])
+def test_adjusted_closes_take_one_shuffle_unless_most_deliveries_repeat(
+    spark, deliveries_per_bar, shuffles
+):
+    plan = plan_of(adjusted_close_audit(steady_feed(spark, deliveries_per_bar)))
+    assert plan.count("Exchange") == shuffles
+    assert plan.partition("Exchange")[0].count("Sort [") == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "report",
